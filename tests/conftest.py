@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.samples import awkward_tables, write_snapshot
 from tillhouse.runtime.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
@@ -13,8 +14,10 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # The tables are tiny, so optimising compilation would cost more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -24,9 +27,14 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the snapshots sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def snapshots(tmp_path_factory) -> dict[str, str]:
+    """Snapshot folders by name: three sizes from ``TEST_DATA_DIR``, an awkward one and an empty one."""
+    given = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        **{size: str(given / size) for size in ("sf0.001", "sf0.01", "sf0.1")},
+        "awkward": write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        "empty": write_snapshot(tmp_path_factory.mktemp("empty"), {}),
+    }
 
 
 @pytest.fixture

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 SNAPSHOT_TABLES = (
@@ -21,6 +23,9 @@ SNAPSHOT_TABLES = (
 )
 _SPARK_TYPES = {"varchar": "string", "varchar[]": "array<string>", "integer": "int", "timestamp": "timestamp_ntz"}
 
+# With these settings, a few rows take the routes that a large table would.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def open_snapshot(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of a snapshot."""
@@ -57,6 +62,28 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
+def write_files(folder: Path, files: Mapping[str, str | bytes]) -> Path:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+    return folder
+
+
+@contextmanager
+def cases_started_together(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[str, Future]]:
+    """For a fixture: start ``check`` on the parameters of every selected test that uses it, keyed by test name.
+
+    On small tables Spark mostly waits, so overlapping the cases saves most of their time.
+    """
+    cases = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {case.name: pool.submit(check, **case.callspec.params) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
@@ -65,7 +92,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     try:
         yield
     finally:
-        for name, value in before.items():
+        for name, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(name)
             else:

@@ -49,7 +49,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
     """
     name, value, count = F.col("column_name"), F.col("value"), F.col("count")
     counted = raw.unpivot([], list(LINE_FIELDS), "column_name", "value").groupBy(name, value).count()
-    every_field = raw.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(LINE_FIELDS))).alias("column_name"))
+    every_field = raw.sparkSession.tvf.explode(F.lit(list(LINE_FIELDS))).toDF("column_name")
     is_unreadable = value.isNotNull() & (
         (name.isin(*_NUMBER_FIELDS) & parse_number(value).isNull())
         | ((name == "invoice_date") & parse_time(value).isNull())

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.audits import catalogue, constraints, profiles, reconciliation
+from tillhouse.audits import catalogue, constraints, deliveries, profiles, reconciliation
 from tillhouse.operators.quality import classify, validation_counts
 from tillhouse.operators.staging import unstaged_rows
+from tillhouse.plans.backfill import combine_sheets
 from tillhouse.schemas import INGESTION_LOG
-from tillhouse.sources.snapshot import read_archive, read_raw, read_staged, read_table
+from tillhouse.sources.snapshot import read_archive, read_raw, read_sheets, read_staged, read_table
 
 
 def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +85,18 @@ def product_description_conflicts(spark: SparkSession, data_dir: str) -> DataFra
 def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged lines priced over five times above or below their product's median."""
     return catalogue.price_outliers(read_staged(spark, data_dir))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded files that repeat rows of earlier files under a new name, which the log cannot tell."""
+    return deliveries.resent_lines(read_raw(spark, data_dir))
+
+
+def sheet_overlap_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that several of a snapshot's source sheets hold, and the rows on which they disagree."""
+    return deliveries.sheet_overlaps(combine_sheets(read_sheets(spark, data_dir)))
+
+
+def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a country's revenue is far from usual for the weekday, as after a lost file or a price slip."""
+    return deliveries.revenue_anomalies(read_staged(spark, data_dir))

@@ -27,7 +27,8 @@ def file_row_accounting(raw: DataFrame, staged: DataFrame) -> DataFrame:
         F.count_if(is_valid).alias("valid"),
         F.count_if(is_valid & is_storable()).alias("storable"),
     )
-    added = new_lines(batch, staged).groupBy("source_file").agg(F.count("*").alias("added"), total("revenue").alias("revenue"))
+    lines = new_lines(batch, staged)
+    added = lines.groupBy("source_file").agg(F.count("*").alias("added"), total("revenue").alias("revenue"))
     files = sizes.join(checked, "source_file", "left").join(added, "source_file", "left").fillna(0)
     return files.selectExpr(
         "source_file",

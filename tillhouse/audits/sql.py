@@ -6,6 +6,7 @@ from tillhouse.plans.sql import (
     ADDED_LINES,
     CLASSIFIED_ROWS,
     FIELD_NAMES,
+    FIELDS,
     FITS_STAGING,
     classified_of,
     csv_records_of,
@@ -164,3 +165,38 @@ JOIN (SELECT stock_code, list(unit_price ORDER BY unit_price)[(count(*) + 1) //
       FROM sales_valid GROUP BY stock_code) USING (stock_code)
 WHERE median_price > 0 AND (unit_price > 5 * median_price OR 5 * unit_price < median_price)
 """
+
+RESENT_FILES = f"""
+WITH traced AS (
+    SELECT source_file, nullif(first(source_file) OVER (PARTITION BY {FIELDS} ORDER BY id), source_file) AS original
+    FROM sales_raw)
+SELECT source_file, count(*) AS raw_rows, count(original) AS resent_rows,
+       first(original ORDER BY n DESC, original) AS main_original
+FROM (SELECT *, count(original) OVER (PARTITION BY source_file, original) AS n FROM traced)
+GROUP BY source_file HAVING resent_rows > 0
+"""
+
+SHEET_OVERLAPS = """
+SELECT invoicedate::DATE AS date_key, count(*) AS row_count, count(*) FILTER (sheets = 1) AS unmatched_rows
+FROM (SELECT *, count(DISTINCT sheet) OVER same_line AS sheets
+      FROM (SELECT 1 AS sheet, * FROM workbook_year1 UNION ALL BY NAME SELECT 2 AS sheet, * FROM workbook_year2)
+      WINDOW same_line AS (
+          PARTITION BY invoice, stockcode, description, quantity, invoicedate, price, customerid, country))
+WHERE invoicedate IS NOT NULL GROUP BY date_key HAVING count(DISTINCT sheet) > 1
+"""
+
+REVENUE_ANOMALIES = f"""
+WITH calendar AS (
+    SELECT unnest(generate_series(min(invoice_date)::DATE, max(invoice_date)::DATE, INTERVAL 1 DAY))::DATE AS date_key
+    FROM sales_valid),
+days AS (
+    SELECT country, date_key, {money("sum(revenue)")} AS revenue
+    FROM (SELECT date_key, unnest((SELECT list(DISTINCT country) FROM sales_valid)) AS country FROM calendar)
+    LEFT JOIN (SELECT *, invoice_date::DATE AS date_key FROM sales_valid) USING (country, date_key) GROUP BY ALL),
+usual AS (
+    SELECT country, date_key, list(revenue ORDER BY revenue)[4] AS usual_revenue
+    FROM (SELECT country, revenue, date_key + 7 * unnest(range(1, 9))::INT AS date_key FROM days)
+    GROUP BY ALL HAVING count(*) = 8)
+SELECT *, CASE WHEN revenue > 4 * usual_revenue THEN 'spike' WHEN 4 * revenue < usual_revenue THEN 'drop' END AS kind
+FROM days JOIN usual USING (country, date_key) WHERE usual_revenue > 0 AND kind IS NOT NULL
+"""

@@ -6,6 +6,9 @@ clock change can shift it. These stay on dates and intervals instead.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +21,11 @@ def day_of(time: Column | str) -> Column:
     return _column(time).cast("date")
 
 
+def is_among(day: Column | str, days: Iterable[date]) -> Column:
+    """Whether a day is one of the given ones. They go as text, since PySpark cannot pass a date before year 1000."""
+    return _column(day).isin([F.lit(other.isoformat()).cast("date") for other in days])
+
+
 def month_of(time: Column | str) -> Column:
     """The first day of the month: cheaper to group by than its text."""
     return F.trunc(day_of(time), "MM")

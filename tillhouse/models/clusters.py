@@ -47,8 +47,8 @@ def fit_clusters(rfm: DataFrame, clusters: int = CLUSTERS) -> CustomerClusters:
     Customers are first pooled into the weighted cells of a fine grid, so the iterations cost about the same
     for a billion customers as for a million. Groups are numbered from the most recent buyers onwards.
     """
-    moments = [F.struct(F.avg(_logarithm(name)), F.stddev_pop(_logarithm(name))) for name in MEASURES]
-    scales = [(round(mean or 0.0, _DIGITS), round(spread or 0.0, _DIGITS)) for mean, spread in rfm.agg(*moments).first()]
+    moments = rfm.agg(*[F.struct(F.avg(_logarithm(name)), F.stddev_pop(_logarithm(name))) for name in MEASURES])
+    scales = [(round(mean or 0.0, _DIGITS), round(spread or 0.0, _DIGITS)) for mean, spread in moments.first()]
 
     point = _coordinates(scales)
     cells = materialize(
@@ -57,8 +57,8 @@ def fit_clusters(rfm: DataFrame, clusters: int = CLUSTERS) -> CustomerClusters:
         )
     )
     size = cells.count()
-    if size == 0:
-        return CustomerClusters(scales, [[0.0] * len(MEASURES)])
+    if size <= clusters:
+        return CustomerClusters(scales, sorted(cell.mean for cell in cells.collect()) or [[0.0] * len(MEASURES)])
 
     points = in_fixed_layout(cells, size, "cell").select(array_to_vector(F.col("mean")).alias("features"), "weight")
     starts = [KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=60, tol=0.005) for seed in range(_STARTS)]
@@ -72,4 +72,6 @@ def _logarithm(measure: str) -> Column:
 
 
 def _coordinates(scales: list[tuple[float, float]]) -> list[Column]:
-    return [(_logarithm(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(MEASURES, scales)]
+    return [
+        (_logarithm(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(MEASURES, scales)
+    ]

@@ -68,7 +68,8 @@ def _measured_values(staged: DataFrame, days: int) -> DataFrame:
     customers = orders.groupBy("customer_id").agg(F.array(totals("baseline"), totals("current")).alias("both"))
     in_baseline = F.col("mart") == "baseline"
     as_of = F.when(in_baseline, latest_sale(split.history)).otherwise(latest_sale(staged))
-    rfm = customers.select(F.inline("both")).where("frequency > 0").withColumn("recency_days", elapsed_days("last", as_of))
+    present = customers.select(F.inline("both")).where("frequency > 0")
+    rfm = present.withColumn("recency_days", elapsed_days("last", as_of))
     return (
         rfm.unpivot("mart", [F.col(name).cast(TOTAL).alias(name) for name in MEASURES], "measure", "value")
         .groupBy("measure", "value")

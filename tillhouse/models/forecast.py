@@ -52,7 +52,8 @@ def backtest_forecast(staged: DataFrame, horizon_days: int = HORIZON_DAYS) -> Da
     daily = materialize(revenue_by_day(staged))
     last_known_day = daily.agg(F.date_sub(F.max("date_key"), horizon_days).cast("string")).first()[0]
     compared = forecast_revenue(daily, F.lit(last_known_day), horizon_days).join(daily, ["country", "date_key"], "left")
-    return compared.select("country", "date_key", as_total(F.col("revenue")).alias("actual_revenue"), "forecast_revenue")
+    actual = as_total(F.col("revenue")).alias("actual_revenue")
+    return compared.select("country", "date_key", actual, "forecast_revenue")
 
 
 def forecast_quality(backtest: DataFrame) -> DataFrame:
@@ -67,9 +68,9 @@ def forecast_quality(backtest: DataFrame) -> DataFrame:
 
 def _weekday_factors(business: DataFrame) -> Column:
     """A map from a day's age modulo 7 to its typical revenue, relative to that of the average day."""
-    weekday = F.pmod("age", 7).alias("weekday")
-    typical = business.where(F.col("age") < 7 * _PROFILE_WEEKS).groupBy(weekday).agg(F.median("revenue").alias("typical"))
-    factors = typical.select("weekday", ratio(F.col("typical"), F.avg("typical").over(Window.partitionBy())).alias("factor"))
+    recent = business.where(F.col("age") < 7 * _PROFILE_WEEKS)
+    weekdays = recent.groupBy(F.pmod("age", 7).alias("weekday")).agg(F.median("revenue").alias("typical"))
+    factors = weekdays.withColumn("factor", ratio(F.col("typical"), F.avg("typical").over(Window.partitionBy())))
     return factors.agg(F.map_from_entries(F.collect_list(F.struct("weekday", "factor")))).scalar()
 
 

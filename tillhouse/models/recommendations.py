@@ -9,7 +9,7 @@ whole catalogue and the work grows only with the history.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +37,8 @@ def recommend(history: DataFrame, suggestions: int = SUGGESTIONS, max_groups: in
     members = materialize(_taste_groups(bought, max_groups))
     rankings = _rankings(bought, members)
 
-    candidates = members.select("customer_id", "taste", F.explode(F.sequence(F.lit(1), F.col("products") + suggestions)).alias("rank"))
+    leading_ranks = F.sequence(F.lit(1), F.col("products") + suggestions)
+    candidates = members.select("customer_id", "taste", F.explode(leading_ranks).alias("rank"))
     offers = lookup(candidates, rankings, ["taste", "rank"], spread_by="customer_id")
     best = top_per_group(offers.join(bought, bought.columns, "left_anti"), ["customer_id"], suggestions, ["rank"])
     return best.select("customer_id", "place", "stock_code", "score")
@@ -59,15 +60,17 @@ def _taste_groups(bought: DataFrame, max_groups: int) -> DataFrame:
     customers = materialize(
         bought.groupBy("customer_id").agg(F.collect_set(feature).alias("terms"), F.count("*").alias("products"))
     )
-    size = customers.count()
+    points = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True).transform(customers)
+    # Customers with the same purchases train as one weighted point, so the starting centres always differ.
+    patterns = points.groupBy("features").agg(F.count("*").alias("weight"), F.min("customer_id").alias("customer_id"))
+    size = patterns.count()
     groups = min(max_groups, size // _MIN_CUSTOMERS_PER_GROUP)
     if groups < 2:
         return customers.select("customer_id", "products", F.lit(0).alias("taste"))
 
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
-    points = hashing.transform(in_fixed_layout(customers, size, "customer_id"))
-    clustering = KMeans(k=groups, distanceMeasure="cosine", predictionCol="taste", initMode="random", maxIter=8, seed=0)
-    return clustering.fit(points).transform(points).select("customer_id", "products", "taste")
+    clustering = KMeans(k=groups, distanceMeasure="cosine", weightCol="weight", initMode="random", maxIter=8, seed=0)
+    grouped = clustering.fit(in_fixed_layout(patterns, size, "customer_id")).transform(points)
+    return grouped.selectExpr("customer_id", "products", "prediction AS taste")
 
 
 def _rankings(bought: DataFrame, members: DataFrame) -> DataFrame:
@@ -75,11 +78,9 @@ def _rankings(bought: DataFrame, members: DataFrame) -> DataFrame:
     # At most one row per taste group.
     sizes = dict(members.groupBy("taste").count().collect()) or {0: 0}
     purchases = lookup(bought, members.select("customer_id", "taste"), ["customer_id"], spread_by="stock_code")
-    buyers = (
-        purchases.groupBy("stock_code", "taste")
-        .count()
-        .groupBy("stock_code")
-        .agg(F.map_from_entries(F.collect_list(F.struct("taste", "count"))).alias("by_taste"), F.sum("count").alias("all"))
+    counts = purchases.groupBy("stock_code", "taste").count()
+    buyers = counts.groupBy("stock_code").agg(
+        F.map_from_entries(F.collect_list(F.struct("taste", "count"))).alias("by_taste"), F.sum("count").alias("all")
     )
     size_of = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
     in_group = F.coalesce(F.try_element_at("by_taste", F.col("taste")), F.lit(0))

@@ -40,5 +40,6 @@ def latest_at_or_before(
     days = timeline.groupBy(*keys, "_day").agg(F.max("event").alias("event"))
     carried = days.select(*keys, "_day", F.last("event", True).over(earlier_days).alias("_carried"))
 
-    answers = same_day.join(carried, [*keys, "_day"]).select(*keys, time, F.coalesce("event", "_carried").alias("event"))
+    latest = F.coalesce("event", "_carried").alias("event")
+    answers = same_day.join(carried, [*keys, "_day"]).select(*keys, time, latest)
     return lookup(probes, answers, [*keys, time], "left", spread_by=spread_by)

@@ -20,16 +20,20 @@ PIECE_KEY = ["source_file", "piece"]
 
 
 def parse_records(pieces: DataFrame) -> DataFrame:
-    """One row per record, headers included, with its ``position`` in its piece and its ``fields``."""
+    """One row per record, headers included, with its ``position`` in its piece and its ``fields``.
+
+    What the file checks need has columns of its own, so that they can leave stored ``fields`` unread.
+    """
     checked = pieces.withColumn("is_utf8", F.is_valid_utf8("text"))
     numbered = F.posexplode(split_records(F.col("text"))).alias("position", "record")
-    return checked.select(*PIECE_KEY, "is_utf8", numbered).select(
+    records = checked.select(*PIECE_KEY, "is_utf8", numbered).select(
         *PIECE_KEY,
         "position",
         "is_utf8",
         ends_in_quotes(F.col("record")).alias("is_cut_off"),
         split_fields(F.col("record")).alias("fields"),
     )
+    return records.selectExpr("*", "size(fields) AS width", "if(position = 0, fields, NULL) AS opening")
 
 
 def missing_columns(header: Column, required: Sequence[str] = LINE_FIELDS) -> Column:
@@ -44,18 +48,18 @@ def inspect_files(records: DataFrame, required: Sequence[str] = LINE_FIELDS) ->
     """
     pieces = records.groupBy(*PIECE_KEY).agg(
         F.count("*").alias("records"),
-        F.max(F.size("fields")).alias("width"),
+        F.max("width").alias("width"),
         F.bool_or("is_cut_off").alias("is_cut_off"),
         F.bool_and("is_utf8").alias("is_utf8"),
     )
-    openings = records.where("position = 0").select(*PIECE_KEY, "fields")
+    openings = records.where("position = 0").select(*PIECE_KEY, "opening")
 
     in_order = Window.partitionBy("source_file").orderBy("piece")
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     files = pieces.join(openings, PIECE_KEY).select(
         *PIECE_KEY,
         (F.sum("records").over(in_order) - F.col("records")).alias("records_before"),
-        F.first("fields").over(whole_file).alias("header"),
+        F.first("opening").over(whole_file).alias("header"),
         (F.sum("records").over(whole_file) - 1).alias("row_count"),
         F.max("width").over(whole_file).alias("width"),
         F.bool_or("is_cut_off").over(whole_file).alias("is_cut_off"),

@@ -23,24 +23,26 @@ MAX_RECORD_CHARACTERS = 64 * 1024 * 1024
 def pieces_from_lines(lines: DataFrame) -> DataFrame:
     """Turn lines into pieces of whole records.
 
-    ``lines`` has ``source_file``, ``piece`` (which groups a bounded run of consecutive lines),
+    ``lines`` has ``source_file``, its ``file_size``, ``piece`` (which groups a bounded run of consecutive lines),
     ``line_no`` (their order in it) and ``line`` (the text without its line feed).
     """
     text = F.concat(_joined("line_no", "line", "\n"), F.lit("\n"))
     resumed = F.concat(F.lit('"'), F.col("text"))
     chunks = materialize(
-        lines.groupBy(*PIECE_KEY)
+        lines.groupBy(*PIECE_KEY, "file_size")
         .agg(text.alias("text"))
         .select(
             "*",
             F.length("text").alias("length"),
+            F.octet_length("text").alias("bytes"),
             ends_in_quotes(F.col("text")).alias("opens"),
             ends_in_quotes(resumed).alias("stays_open"),
             (length_to_line_end(resumed) - 1).alias("overhang"),
         )
     )
-    continued = materialize(_chunks_starting_in_quotes(chunks))
-    marked = lookup(chunks.select(*PIECE_KEY, "text"), continued, PIECE_KEY, "left", spread_by="piece")
+    repairs = materialize(_chunks_to_repair(chunks))
+    marked = lookup(chunks.select(*PIECE_KEY, "text"), repairs, PIECE_KEY, "left", spread_by="piece")
+    marked = marked.withColumn("text", F.coalesce(F.left("text", "true_length"), "text"))
 
     overhangs = (
         marked.where(F.col("moved") <= MAX_RECORD_CHARACTERS)
@@ -54,8 +56,12 @@ def pieces_from_lines(lines: DataFrame) -> DataFrame:
     return completed.select(*PIECE_KEY, F.concat_ws("", own_text, "rest").alias("text"))
 
 
-def _chunks_starting_in_quotes(chunks: DataFrame) -> DataFrame:
-    """For each such chunk: its ``overhang``, the ``owner`` chunk where that record began, and all ``moved`` there."""
+def _chunks_to_repair(chunks: DataFrame) -> DataFrame:
+    """The chunks that start inside quotes or were given a last line feed that their file lacks.
+
+    The former have an ``overhang``, the ``owner`` chunk where that record began, and all that is ``moved`` there.
+    The latter have their ``true_length``.
+    """
     in_order = Window.partitionBy("source_file").orderBy("piece")
     opens, stays_open = F.col("opens"), F.col("stays_open")
 
@@ -64,15 +70,19 @@ def _chunks_starting_in_quotes(chunks: DataFrame) -> DataFrame:
     forced = F.when(opens == stays_open, opens.cast("int") - F.col("flips"))
     ends_open = (F.coalesce(F.last(forced, True).over(in_order), F.lit(0)) + F.col("flips")) % 2 == 1
     begins_record = ~F.col("starts_open") | (F.col("overhang") < F.col("length"))
+    # The scan also drops a byte order mark, which takes three bytes.
+    surplus = F.sum("bytes").over(in_order) - F.col("file_size")
+    is_padded = F.lead("piece").over(in_order).isNull() & surplus.isin(1, 1 - 3)
     return (
-        chunks.withColumn("flips", flips)
+        chunks.withColumns({"flips": flips, "true_length": F.when(is_padded, F.col("length") - 1)})
         .withColumn("ends_open", ends_open)
         .withColumn("starts_open", F.lag("ends_open", 1, False).over(in_order))
         .withColumn("last_beginning", F.last(F.when(begins_record, F.col("piece")), True).over(in_order))
         .withColumn("owner", F.lag("last_beginning").over(in_order))
-        .where("starts_open")
+        .where("starts_open OR true_length IS NOT NULL")
+        .withColumn("overhang", F.when(F.col("starts_open"), F.col("overhang")))
         .withColumn("moved", F.sum("overhang").over(Window.partitionBy("source_file", "owner")))
-        .select(*PIECE_KEY, "overhang", "owner", "moved")
+        .select(*PIECE_KEY, "overhang", "owner", "moved", "true_length")
     )
 
 

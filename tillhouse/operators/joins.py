@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import shuffle_partitions
 
 # A key is split once it would fill more than this part of an evenly loaded task.
 _HOT_SHARE_OF_TASK = 0.25
@@ -49,7 +50,7 @@ def _fits_broadcast(frame: DataFrame) -> bool:
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys to split, and into how many slices. At most four per shuffle partition can qualify."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     counts = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
     slice_size = counts.agg(F.sum("count") * _HOT_SHARE_OF_TASK / tasks).scalar()
     renamed = [F.col(key).alias(f"_hot_{key}") for key in keys]

@@ -27,14 +27,6 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return frame.groupBy(*keys).agg(*firsts).select(*frame.columns)
 
 
-def even_cuts(frame: DataFrame, number: Column | str, parts: int) -> list[int]:
-    """Ascending values of a whole-number column that divide the rows into about equal parts."""
-    if parts < 2:
-        return []
-    shares = [part / parts for part in range(1, parts)]
-    return frame.agg(F.percentile_approx(number, shares, 1000)).first()[0] or []
-
-
 def sort_into_ranges(frame: DataFrame, order: Order) -> DataFrame:
     """Sort across the cluster, noting each row's evenly sized ``RANGE`` and its ``SLOT``.
 

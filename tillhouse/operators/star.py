@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_name, day_of, month_name
-from tillhouse.functions.measures import order_segment
+from tillhouse.functions.measures import order_segment, total
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import first_per_key, with_row_number
+from tillhouse.operators.ordering import first_per_key
+from tillhouse.operators.ranges import number_chosen
 from tillhouse.schemas import FACT_SALES
 
 
@@ -20,6 +21,15 @@ def last_load_seq() -> Column:
     return F.max("load_seq").alias("load_seq")
 
 
+def order_days(staged: DataFrame) -> DataFrame:
+    """Lines added up per invoice, customer, country and day, with the latest of their times.
+
+    Whatever does not concern products comes out the same from these rows as from the many more lines.
+    """
+    orders = staged.groupBy("invoice_no", "customer_id", "country", day_of("invoice_date").alias("date_key"))
+    return orders.agg(F.max("invoice_date").alias("invoice_date"), total("revenue").alias("revenue"), last_load_seq())
+
+
 def dim_date(staged: DataFrame) -> DataFrame:
     """One row per day with a sale. Days without one are not filled in."""
     days = staged.groupBy(day_of("invoice_date").alias("date_key")).agg(last_load_seq())
@@ -82,18 +92,19 @@ def fact_lines(staged: DataFrame) -> DataFrame:
 
     Staging tells lines apart by their time, so the fact can hold less revenue than staging and the marts.
     """
-    columns = [name for name in FACT_SALES.columns if name != "id"]
-    lines = staged.withColumn("date_key", day_of("invoice_date")).select(*columns)
-    return first_per_key(lines, FACT_SALES.key, "load_seq")
+    return first_per_key(_in_fact_shape(staged), FACT_SALES.key, "load_seq")
 
 
-def number_facts(lines: DataFrame, first_id: int = 1) -> DataFrame:
-    """Give fact lines consecutive ids in load order."""
-    return with_row_number(lines, "id", ["load_seq"], start=first_id)
+def fact_sales(staged: DataFrame, stored: DataFrame | None = None, first_id: int = 1) -> DataFrame:
+    """The ``fact_lines`` with consecutive ids in load order, less those whose key a ``stored`` fact has.
 
-
-def fact_sales(staged: DataFrame) -> DataFrame:
-    return number_facts(fact_lines(staged))
+    Each task holds one stretch of the load order, and therefore few months of sale.
+    """
+    lines = _in_fact_shape(staged)
+    firsts = lines.groupBy(*FACT_SALES.key).agg(F.min("load_seq").alias("load_seq"))
+    if stored is not None:
+        firsts = firsts.join(stored, list(FACT_SALES.key), "left_anti")
+    return number_chosen(lines, firsts, "load_seq", "id", start=first_id)
 
 
 def sales_with_product(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -101,3 +112,8 @@ def sales_with_product(fact: DataFrame, products: DataFrame) -> DataFrame:
     names = products.select("stock_code", "description")
     sales = lookup(fact, names, ["stock_code"], "left", spread_by="invoice_no")
     return sales.select("invoice_no", "quantity", "unit_price", "revenue", "country", "date_key", "description")
+
+
+def _in_fact_shape(staged: DataFrame) -> DataFrame:
+    columns = [name for name in FACT_SALES.columns if name != "id"]
+    return staged.withColumn("date_key", day_of("invoice_date")).select(*columns)

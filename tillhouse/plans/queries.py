@@ -21,9 +21,15 @@ from tillhouse.plans.backfill import WORKBOOK_ORDER, backfill, combine_sheets, e
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.ingest import ingest, summarize
 from tillhouse.plans.publish import publish
-from tillhouse.plans.rebuild import rebuild, rebuild_dim_product, stored_totals
+from tillhouse.plans.rebuild import (
+    rebuild,
+    rebuild_customer_rfm,
+    rebuild_dim_product,
+    rebuild_fact_sales,
+    stored_totals,
+)
 from tillhouse.plans.recovery import run_with_stops
-from tillhouse.plans.validate import quarantine, validate
+from tillhouse.plans.validate import quarantine, quarantine_unstorable, validate
 from tillhouse.runtime.parallel import concurrently
 from tillhouse.runtime.scratch import materialize, scratch_scope
 from tillhouse.schemas import (
@@ -39,6 +45,7 @@ from tillhouse.schemas import (
     SALES_MONTHLY,
     SALES_RAW,
     SALES_VALID,
+    UNSTORABLE_RECORDS,
     Table,
 )
 from tillhouse.sources.database import Database
@@ -94,16 +101,14 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that a load of the landing folder stores, with each row's position in its file."""
     warehouse, landing = _with_delivery(spark, data_dir, INGESTION_LOG)
-    with scratch_scope(spark):
-        ingest(warehouse, landing)
+    ingest(warehouse, landing)
     return warehouse.read(SALES_RAW).select("source_file", "row_seq", *LINE_FIELDS)
 
 
 def ingest_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingestion log after a load, showing which entries are new and which carry an error."""
     warehouse, landing = _with_delivery(spark, data_dir, INGESTION_LOG)
-    with scratch_scope(spark):
-        ingest(warehouse, landing)
+    ingest(warehouse, landing)
     last_old_id = read_table(spark, data_dir, INGESTION_LOG).agg(F.max("id")).scalar()
     return warehouse.read(INGESTION_LOG).select(
         "source_file",
@@ -147,11 +152,17 @@ def validate_and_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rejects once every raw row has been put to the quality rules."""
     warehouse = new_warehouse(spark).create()
-    with scratch_scope(spark):
-        quarantine(warehouse, classify(read_raw(spark, data_dir)))
+    quarantine(warehouse, classify(read_raw(spark, data_dir)))
     return warehouse.read(REJECTED_RECORDS).selectExpr("id AS raw_id", *LINE_FIELDS, "reject_reason", "source_file")
 
 
+def quarantine_unstorable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows that pass the quality rules but do not fit staging, with the columns at fault."""
+    warehouse = new_warehouse(spark)
+    quarantine_unstorable(warehouse, classify(read_raw(spark, data_dir)))
+    return warehouse.read(UNSTORABLE_RECORDS).selectExpr("id AS raw_id", *LINE_FIELDS, "unfit_columns", "source_file")
+
+
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and revenue of the seven derived tables after a rebuild from staging."""
     warehouse = new_warehouse(spark).create()
@@ -181,7 +192,9 @@ def build_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact: one row per invoice, product and day, numbered in load order."""
-    return _build(spark, data_dir, FACT_SALES, star.fact_sales)
+    warehouse = new_warehouse(spark)
+    rebuild_fact_sales(warehouse, read_staged(spark, data_dir))
+    return _published(warehouse, FACT_SALES)
 
 
 def build_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,9 +209,8 @@ def build_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of the staged history, after the lines of the raw backlog are merged into it."""
-    warehouse, staged = _before_merge(spark, data_dir, _storing(FACT_SALES, star.fact_sales))
-    with scratch_scope(spark):
-        merge.merge_fact_sales(warehouse, staged)
+    warehouse, staged = _before_merge(spark, data_dir, rebuild_fact_sales)
+    merge.merge_fact_sales(warehouse, staged)
     return _published(warehouse, FACT_SALES)
 
 
@@ -221,6 +233,19 @@ def merge_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.select(*SALES_MONTHLY.columns, "added_revenue", "added_orders").drop("load_seq")
 
 
+def merge_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer mart of the staged history, after the lines of the raw backlog are merged into it."""
+
+    def store(warehouse: Warehouse, history: DataFrame) -> None:
+        warehouse.replace(DIM_CUSTOMER, star.dim_customer(history))
+        rebuild_customer_rfm(warehouse, history)
+
+    warehouse, staged = _before_merge(spark, data_dir, store)
+    with scratch_scope(spark):
+        merge.merge_customer_rfm(warehouse, staged)
+    return _published(warehouse, CUSTOMER_RFM)
+
+
 def export_monthly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source sheets written as monthly landing files, and read back from those."""
     sheets, folder = read_sheets(spark, data_dir), new_landing(spark).folder
@@ -256,16 +281,12 @@ def _published(warehouse: Warehouse, table: Table) -> DataFrame:
 
 
 def _storing(table: Table, derive: Callable[[DataFrame], DataFrame]) -> Callable[[Warehouse, DataFrame], None]:
-    def store(warehouse: Warehouse, staged: DataFrame) -> None:
-        with scratch_scope(warehouse.spark):
-            warehouse.replace(table, derive(staged))
-
-    return store
+    return lambda warehouse, staged: warehouse.replace(table, derive(staged))
 
 
 def _build(spark: SparkSession, data_dir: str, table: Table, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
     warehouse = new_warehouse(spark)
-    _storing(table, derive)(warehouse, read_staged(spark, data_dir))
+    warehouse.replace(table, derive(read_staged(spark, data_dir)))
     return _published(warehouse, table)
 
 

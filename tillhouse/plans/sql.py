@@ -27,7 +27,7 @@ def time(text: str) -> str:
 
 
 def segment(orders: str) -> str:
-    return f"CASE WHEN {orders} >= 5 THEN 'Loyal' WHEN {orders} >= 2 THEN 'Repeat' WHEN {orders} = 1 THEN 'One-time' END"
+    return f"CASE WHEN {orders} > 4 THEN 'Loyal' WHEN {orders} > 1 THEN 'Repeat' WHEN {orders} = 1 THEN 'One-time' END"
 
 
 def elapsed_days(start: str, end: str) -> str:
@@ -211,11 +211,20 @@ CLASSIFIED_ROWS = classified_of("sales_raw")
 REJECTED_ROWS = f"""
 SELECT id AS raw_id, {FIELDS}, reject_reason, source_file FROM ({CLASSIFIED_ROWS}) WHERE reject_reason IS NOT NULL
 """
+UNSTORABLE_ROWS = f"""
+SELECT id AS raw_id, {FIELDS},
+       list_where(['invoice_no', 'stock_code', 'quantity', 'unit_price', 'revenue'],
+                  [invoice_no IS NULL, stock_code IS NULL, trunc(q) > 2147483647, round(p, 2) >= 10000000000,
+                   round(q * p, 2) >= 1000000000000]) AS unfit_columns,
+       source_file
+FROM ({CLASSIFIED_ROWS}) WHERE reject_reason IS NULL AND NOT {FITS_STAGING}
+"""
 ADDED_LINES = _added_lines_of("sales_raw")
 
 _EXTENDED_STAGING = _staging_after("sales_raw")
 MERGED_FACT_SALES = fact_of(_EXTENDED_STAGING)
 MERGED_DIM_CUSTOMER = dim_customer_of(_EXTENDED_STAGING)
+MERGED_CUSTOMER_RFM = customer_rfm_of(_EXTENDED_STAGING)
 MERGED_DIM_PRODUCT = f"""
 SELECT stock_code, merged.description,
        CASE WHEN earlier.stock_code IS NULL THEN 'inserted'

@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of, elapsed_days, month_index, month_key, month_of
 from tillhouse.functions.measures import SEGMENTS, as_total, order_segment, quotient, ratio, total
 from tillhouse.operators.marts import latest_sale, rfm_columns
-from tillhouse.operators.ordering import with_row_number
+from tillhouse.operators.ordering import with_row_number, with_running_totals
 from tillhouse.operators.series import day_span, fill_days
 from tillhouse.operators.versions import value_versions
+from tillhouse.schemas import TOTAL
 
 ACTIVITY_SPANS = (1, 7, 30, 90)
+TOP_SCORE = 5
 
 
 def cohort_retention(staged: DataFrame) -> DataFrame:
     """For each month's first-time buyers: how many of them buy in each later month, and for how much."""
-    months = staged.groupBy("customer_id", month_of("invoice_date").alias("month")).agg(total("revenue").alias("revenue"))
     activity = (
-        months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+        staged.groupBy("customer_id", month_of("invoice_date").alias("month"))
+        .agg(total("revenue").alias("revenue"))
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort", "month")
         .agg(F.count("*").alias("active_customers"), total("revenue").alias("revenue"))
         .withColumn("cohort_size", F.first("active_customers").over(Window.partitionBy("cohort").orderBy("month")))
@@ -46,7 +49,8 @@ def buyer_types(staged: DataFrame) -> DataFrame:
         F.countDistinct("invoice_no").alias("orders"), total("revenue").alias("revenue")
     )
     previous = F.lag("month").over(_customer_timeline())
-    kind = F.when(previous.isNull(), "new").when(previous == F.add_months("month", -1), "retained").otherwise("reactivated")
+    bought_last_month = previous == F.add_months("month", -1)
+    kind = F.when(previous.isNull(), "new").when(bought_last_month, "retained").otherwise("reactivated")
     return (
         months.withColumn("buyer_type", kind)
         .groupBy("month", "buyer_type")
@@ -133,9 +137,8 @@ def country_history(staged: DataFrame) -> DataFrame:
 
 def value_deciles(rfm: DataFrame) -> DataFrame:
     """Revenue by tenths of the customer base, best customers first."""
-    ranked = with_row_number(
-        rfm.select("customer_id", "monetary", "is_repeat_customer"), "rank", [F.desc("monetary"), "customer_id"], start=0
-    )
+    values = rfm.select("customer_id", "monetary", "is_repeat_customer")
+    ranked = with_row_number(values, "rank", [F.desc("monetary"), "customer_id"], start=0)
     decile = quotient(10 * F.col("rank"), ranked.agg(F.count("*")).scalar()) + 1
     tenths = ranked.withColumn("decile", decile.cast("int")).groupBy("decile")
     return tenths.agg(
@@ -146,6 +149,26 @@ def value_deciles(rfm: DataFrame) -> DataFrame:
     ).withColumn("revenue_share", ratio(F.col("revenue"), F.sum("revenue").over(Window.partitionBy())))
 
 
+def rfm_scores(rfm: DataFrame, top_score: int = TOP_SCORE) -> DataFrame:
+    """Score a stored customer mart from 1 to ``top_score`` on each measure, by the share of customers who do worse.
+
+    Equal values always score alike. Only distinct values are ranked, which gives the least value that earns
+    each score. Customers are then compared with those few thresholds and are never sorted or joined.
+    """
+    merits = {"recency": -F.col("recency_days"), "frequency": F.col("frequency"), "monetary": F.col("monetary")}
+    stacked = rfm.unpivot([], [merit.cast(TOTAL).alias(name) for name, merit in merits.items()], "measure", "merit")
+    values = stacked.groupBy("measure", "merit").count()
+    ranked = with_running_totals(values, {"reached": F.col("count")}, ["merit"], keys=["measure"])
+    step = quotient(top_score * (F.col("reached") - F.col("count")), F.col("reached_total"))
+    thresholds = ranked.groupBy("measure", (step + 1).alias("score")).agg(F.min("merit").alias("least")).collect()
+
+    scores = {}
+    for name, merit in merits.items():
+        earned = [F.when(merit >= row.least, row.score) for row in thresholds if row.measure == name]
+        scores[f"{name}_score"] = F.array_max(F.array(F.lit(1), *earned))
+    return rfm.select("customer_id", "recency_days", "frequency", "monetary").withColumns(scores)
+
+
 def _customer_timeline() -> WindowSpec:
     return Window.partitionBy("customer_id").orderBy("month")
 

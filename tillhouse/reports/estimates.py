@@ -68,7 +68,8 @@ def frequent_products(staged: DataFrame, min_share: float = 0.002) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(stock_code, {_TRACKED_PRODUCTS})").alias("sketch"), F.count("*").alias("lines")
     )
     merged = sketches.agg(
-        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PRODUCTS})").alias("sketch"), F.sum("lines").alias("total_lines")
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PRODUCTS})").alias("sketch"),
+        F.sum("lines").alias("total_lines"),
     )
     estimates = merged.where("total_lines > 0").selectExpr(
         f"inline(approx_top_k_estimate(sketch, {_TRACKED_PRODUCTS})) AS (stock_code, lines_estimate)", "total_lines"

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_key, month_of
+from tillhouse.functions.dates import day_of, month_key, month_of
 from tillhouse.functions.measures import as_total, ratio, total
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.cooccurrence import collect_baskets, frequent_pairs
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import top_per_group, with_running_totals
+from tillhouse.operators.star import most_frequent
 from tillhouse.reports.dashboard import TOP_LIST_SIZE
 from tillhouse.runtime.scratch import materialize
 
@@ -23,7 +24,8 @@ def top_products_by_country_month(fact: DataFrame, products: DataFrame, size: in
     """The best-selling descriptions of every country and month."""
     group = ["country", "month"]
     names = products.select("stock_code", "description").dropna()
-    codes = fact.groupBy("country", month_of("date_key").alias("month"), "stock_code").agg(total("revenue").alias("revenue"))
+    sales = fact.withColumn("month", month_of("date_key"))
+    codes = sales.groupBy(*group, "stock_code").agg(total("revenue").alias("revenue"))
     named = lookup(codes, names, ["stock_code"], spread_by="month")
     revenues = named.groupBy(*group, "description").agg(total("revenue").alias("revenue"))
     best = top_per_group(revenues, group, size, [F.desc("revenue"), "description"])
@@ -47,6 +49,25 @@ def abc_classes(fact: DataFrame) -> DataFrame:
     )
 
 
+def price_history(staged: DataFrame) -> DataFrame:
+    """Each product's prices as dated versions. A day's price is that of most lines, the lowest on a tie.
+
+    ``valid_to`` is the first day of the next version, and null for the current one.
+    """
+    prices = staged.groupBy("stock_code", day_of("invoice_date").alias("day"), "unit_price").count()
+    days = prices.groupBy("stock_code", "day").agg(most_frequent("unit_price", "count").alias("unit_price"))
+    timeline = Window.partitionBy("stock_code").orderBy("day")
+    compared = days.withColumn("previous_price", F.lag("unit_price").over(timeline))
+    return compared.where("unit_price IS DISTINCT FROM previous_price").select(
+        "stock_code",
+        F.row_number().over(timeline).alias("version_no"),
+        "unit_price",
+        "previous_price",
+        F.col("day").alias("valid_from"),
+        F.lead("day").over(timeline).alias("valid_to"),
+    )
+
+
 def basket_pairs(staged: DataFrame, min_orders: int = 5) -> DataFrame:
     """Pairs of products on at least ``min_orders`` invoices, with the confidence either way and the lift."""
     baskets = collect_baskets(staged, "invoice_no", "stock_code", min_orders)
@@ -90,6 +111,8 @@ def identity_groups(staged: DataFrame) -> DataFrame:
     group_code: Column = F.coalesce("root", "stock_code").alias("group_code")
     codes = uses.groupBy("stock_code").agg(total("revenue").alias("revenue"))
     members = codes.join(roots, "stock_code", "left").select("stock_code", group_code, "revenue")
-    groups = members.groupBy("group_code").agg(F.count("*").alias("group_size"), total("revenue").alias("group_revenue"))
+    groups = members.groupBy("group_code").agg(
+        F.count("*").alias("group_size"), total("revenue").alias("group_revenue")
+    )
     grouped = lookup(members, groups, ["group_code"], spread_by="stock_code")
     return grouped.select("stock_code", "group_code", "group_size", "group_revenue")

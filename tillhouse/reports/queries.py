@@ -16,7 +16,7 @@ from tillhouse.operators.quality import classify, rejected_rows
 from tillhouse.operators.series import day_span
 from tillhouse.plans.rebuild import rebuild
 from tillhouse.plans.validate import quarantine
-from tillhouse.reports import customers, dashboard, estimates, products, sales
+from tillhouse.reports import cancellations, customers, dashboard, estimates, products, sales
 from tillhouse.runtime.parallel import concurrently
 from tillhouse.runtime.scratch import materialize
 from tillhouse.schemas import DAILY_SUMMARIES, RFM_SNAPSHOTS, Table
@@ -67,6 +67,11 @@ def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.segment_counts(marts.customer_rfm(read_staged(spark, data_dir)))
 
 
+def rfm_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer as a point of the plot of recency against monetary value."""
+    return dashboard.rfm_points(marts.customer_rfm(read_staged(spark, data_dir)))
+
+
 def frequency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per number of orders, with ten or more pooled."""
     return dashboard.frequency_distribution(marts.customer_rfm(read_staged(spark, data_dir)))
@@ -122,6 +127,11 @@ def customer_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.value_deciles(marts.customer_rfm(read_staged(spark, data_dir)))
 
 
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on recency, frequency and monetary value, for targeting campaigns."""
+    return customers.rfm_scores(materialize(marts.customer_rfm(read_staged(spark, data_dir))))
+
+
 def star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact by calendar period, region and customer segment, with all subtotals."""
     staged = read_staged(spark, data_dir)
@@ -139,14 +149,24 @@ def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.invoice_totals(read_staged(spark, data_dir))
 
 
+def revenue_bridge_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into gained and lost products, volume and price."""
+    return sales.revenue_bridge(read_staged(spark, data_dir))
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each product's sales comes back as cancellations."""
+    return cancellations.return_rates(read_raw(spark, data_dir))
+
+
 def net_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue with guests' sales added and cancellations subtracted."""
-    return sales.net_revenue(read_raw(spark, data_dir))
+    return cancellations.net_revenue(read_raw(spark, data_dir))
 
 
 def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cancellation line traced to the latest earlier sale of that product to that customer."""
-    return sales.match_cancellations(read_raw(spark, data_dir))
+    return cancellations.match_cancellations(read_raw(spark, data_dir))
 
 
 def top_products_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +180,11 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.abc_classes(star.fact_lines(read_staged(spark, data_dir)))
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's changes of its prevailing price as dated versions."""
+    return products.price_history(read_staged(spark, data_dir))
+
+
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products bought together on at least five invoices, with confidence and lift."""
     return products.basket_pairs(read_staged(spark, data_dir))

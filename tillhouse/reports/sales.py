@@ -1,4 +1,4 @@
-"""Sales by period, place and order, and what cancellations take away from them."""
+"""Sales by period, place and order."""
 
 from __future__ import annotations
 
@@ -8,17 +8,15 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of, elapsed_days, month_key, month_of
-from tillhouse.functions.measures import as_total, total
-from tillhouse.functions.parsing import line_revenue, to_money, truncate
-from tillhouse.operators import quality
-from tillhouse.operators.asof import latest_at_or_before
+from tillhouse.functions.dates import day_of, month_key, month_of
+from tillhouse.functions.measures import as_total, ratio, total
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import first_per_key
+from tillhouse.operators.marts import latest_sale
 from tillhouse.operators.series import fill_days, trailing_sum
-from tillhouse.schemas import SALES_VALID
+from tillhouse.schemas import TOTAL
 
 TRAILING_DAYS = (7, 28)
+_SOLD = ("units", "revenue")
 
 
 def star_rollup(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -80,40 +78,30 @@ def invoice_totals(staged: DataFrame) -> DataFrame:
     )
 
 
-def net_revenue(raw: DataFrame) -> DataFrame:
-    """Monthly revenue as the till saw it: with guests' sales, and less cancellations, both of which staging drops."""
-    is_cancellation = quality.cancelled_order()
-    units, price = F.abs("parsed_quantity"), F.col("parsed_price")
-    priced = quality.with_parsed_values(raw).where(
-        ~quality.invalid_unit_price() & (is_cancellation | ~quality.invalid_quantity())
+def revenue_bridge(staged: DataFrame) -> DataFrame:
+    """Why each month's revenue differs from the calendar month before, in four parts that add up exactly.
+
+    ``gained_products`` sold only in this month and ``lost_products`` only in the one before. For the others,
+    ``volume_effect`` is the change in units at the earlier average price, to the penny below, and
+    ``price_effect`` is the rest.
+    """
+    sold = staged.groupBy(month_of("invoice_date").alias("month"), "stock_code").agg(
+        F.struct(F.sum("quantity").alias("units"), total("revenue").alias("revenue")).alias("sold")
     )
-    lines = priced.where(truncate(units, "int").isNotNull() & to_money(price).isNotNull()).select(
-        "id",
-        "invoice_no",
-        "stock_code",
-        F.col("parsed_time").alias("invoice_date"),
-        line_revenue(units, price).alias("value"),
-        quality.missing_customer_id().alias("is_guest"),
+    pairs = (
+        sold.selectExpr("stock_code", "stack(2, month, sold, NULL, add_months(month, 1), NULL, sold) AS (at, now, was)")
+        .groupBy("at", "stock_code")
+        .agg(*[F.sum(f"{when}.{what}").alias(f"{when}_{what}") for when, what in product(("now", "was"), _SOLD)])
     )
-
-    value, is_guest = F.col("value"), F.col("is_guest")
-    months = first_per_key(lines.dropna(), SALES_VALID.key, "id").groupBy(month_of("invoice_date").alias("month_key"))
+    now, was = F.col("now_revenue"), F.col("was_revenue")
+    more_units = (F.col("now_units") - F.col("was_units")).cast("double")
+    volume = F.floor(ratio(more_units * (was * 100), F.col("was_units"))).cast(TOTAL) / 100
+    months = pairs.where(F.col("at") <= month_of(latest_sale(staged))).groupBy(F.col("at").alias("month_key"))
     return months.agg(
-        total(F.when(~is_cancellation & ~is_guest, value)).alias("customer_revenue"),
-        total(F.when(~is_cancellation & is_guest, value)).alias("guest_revenue"),
-        total(F.when(is_cancellation, value)).alias("cancelled_value"),
-        total(F.when(is_cancellation, -value).otherwise(value)).alias("net_revenue"),
+        total(was).alias("prior_revenue"),
+        total(F.when(was.isNull(), now)).alias("gained_products"),
+        total(F.when(now.isNull(), -was)).alias("lost_products"),
+        total(volume).alias("volume_effect"),
+        total(now - was - F.coalesce(volume, F.lit(0))).alias("price_effect"),
+        total(now).alias("revenue"),
     ).withColumn("month_key", month_key("month_key"))
-
-
-def match_cancellations(raw: DataFrame) -> DataFrame:
-    """Each cancellation line with the latest valid sale of that product to that customer, up to its own time."""
-    columns = ["id", "stock_code", truncate(F.col("parsed_customer")).alias("customer"), "parsed_time"]
-    cancellations = quality.with_parsed_values(raw.where(quality.cancelled_order())).select(*columns)
-    sales = quality.valid_rows(quality.classify(raw)).select(*columns, "invoice_no")
-    return latest_at_or_before(cancellations, sales, ["customer", "stock_code"], "parsed_time", spread_by="id").select(
-        F.col("id").alias("cancel_id"),
-        F.col("event.id").alias("sale_id"),
-        F.col("event.invoice_no").alias("sale_invoice_no"),
-        elapsed_days("event.parsed_time", "parsed_time").alias("days_elapsed"),
-    )

@@ -77,6 +77,8 @@ REJECT_SUMMARY = _ranked(
     f"SELECT reject_reason, count(*) AS row_count FROM ({REJECTED_ROWS}) GROUP BY ALL", "reject_reason", "row_count"
 )
 
+RFM_POINTS = f"SELECT customer_id, recency_days, monetary, frequency, segment FROM ({CUSTOMER_RFM})"
+
 FREQUENCY_DISTRIBUTION = f"""
 SELECT least(frequency, 10)::INT AS orders_bucket, count(*) AS customers FROM ({CUSTOMER_RFM}) GROUP BY ALL
 """
@@ -191,6 +193,14 @@ FROM (SELECT *, (10 * (row_number() OVER (ORDER BY monetary DESC, customer_id) -
 GROUP BY decile
 """
 
+RFM_SCORES = f"""
+SELECT customer_id, recency_days, frequency, monetary,
+       (5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () + 1)::INT AS recency_score,
+       (5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER () + 1)::INT AS frequency_score,
+       (5 * (rank() OVER (ORDER BY monetary) - 1) // count(*) OVER () + 1)::INT AS monetary_score
+FROM ({CUSTOMER_RFM})
+"""
+
 STAR_ROLLUP = f"""
 SELECT period_key, region, customer_segment, count(*) AS line_count, sum(quantity)::BIGINT AS units, {_REVENUE},
        count(DISTINCT invoice_no) AS order_count
@@ -220,17 +230,42 @@ SELECT invoice_no, arg_min(customer_id, load_seq) AS customer_id, arg_min(countr
 FROM sales_valid GROUP BY invoice_no
 """
 
+REVENUE_BRIDGE = f"""
+WITH sold AS (SELECT month, stock_code, sum(quantity) AS units, {_REVENUE} FROM {_LINES} GROUP BY ALL),
+pairs AS (
+    SELECT month, this.revenue AS now, prior.revenue AS was,
+           floor((this.units - prior.units)::DOUBLE * (prior.revenue * 100)::HUGEINT / nullif(prior.units, 0))::BIGINT
+               * 0.01 AS volume
+    FROM sold this FULL JOIN (SELECT * REPLACE (month + INTERVAL 1 MONTH AS month) FROM sold) prior
+    USING (month, stock_code))
+SELECT strftime(month, '%Y-%m') AS month_key, {money("sum(was)")} AS prior_revenue,
+       {money("sum(now) FILTER (was IS NULL)")} AS gained_products,
+       {money("-sum(was) FILTER (now IS NULL)")} AS lost_products, {money("sum(volume)")} AS volume_effect,
+       {money("sum(now - was) - volume_effect")} AS price_effect, {money("sum(now)")} AS revenue
+FROM pairs WHERE month <= (SELECT max(month) FROM sold) GROUP BY month
+"""
+
+_TILL_LINES = f"""(
+SELECT stock_code, t, c, starts_with(invoice_no, 'C') AS is_cancellation, round(abs(q) * p, 2) AS value
+FROM ({CLASSIFIED_ROWS}) WHERE t IS NOT NULL AND p > 0 AND (is_cancellation OR q > 0) AND {FITS_STAGING}
+QUALIFY row_number() OVER (PARTITION BY invoice_no, stock_code, t ORDER BY id) = 1)"""
+
+RETURN_RATES = f"""
+SELECT stock_code, count(*) FILTER (NOT is_cancellation) AS sold_lines,
+       {money("sum(value) FILTER (NOT is_cancellation)")} AS sold_value,
+       count(*) FILTER (is_cancellation) AS cancelled_lines,
+       {money("sum(value) FILTER (is_cancellation)")} AS cancelled_value,
+       cancelled_value::DOUBLE / nullif(sold_value, 0) AS return_rate
+FROM {_TILL_LINES} GROUP BY stock_code
+"""
+
 NET_REVENUE = f"""
-WITH lines AS (
-    SELECT t, c, starts_with(invoice_no, 'C') AS is_cancellation, round(abs(q) * p, 2) AS value
-    FROM ({CLASSIFIED_ROWS}) WHERE t IS NOT NULL AND p > 0 AND (is_cancellation OR q > 0) AND {FITS_STAGING}
-    QUALIFY row_number() OVER (PARTITION BY invoice_no, stock_code, t ORDER BY id) = 1)
 SELECT strftime(t, '%Y-%m') AS month_key,
        {money("sum(value) FILTER (NOT is_cancellation AND c IS NOT NULL)")} AS customer_revenue,
        {money("sum(value) FILTER (NOT is_cancellation AND c IS NULL)")} AS guest_revenue,
        {money("sum(value) FILTER (is_cancellation)")} AS cancelled_value,
        {money("customer_revenue + guest_revenue - cancelled_value")} AS net_revenue
-FROM lines GROUP BY month_key
+FROM {_TILL_LINES} GROUP BY month_key
 """
 
 MATCHED_CANCELLATIONS = f"""
@@ -263,6 +298,18 @@ SELECT stock_code, place, revenue, {money("so_far")} AS cumulative_revenue,
 FROM ranked
 """
 
+PRICE_HISTORY = """
+WITH days AS (
+    SELECT stock_code, invoice_date::DATE AS day, unit_price FROM sales_valid GROUP BY stock_code, day, unit_price
+    QUALIFY row_number() OVER (PARTITION BY stock_code, day ORDER BY count(*) DESC, unit_price) = 1),
+changes AS (
+    SELECT *, lag(unit_price) OVER (PARTITION BY stock_code ORDER BY day) AS previous_price FROM days
+    QUALIFY unit_price IS DISTINCT FROM previous_price)
+SELECT stock_code, (row_number() OVER w)::INT AS version_no, unit_price, previous_price, day AS valid_from,
+       lead(day) OVER w AS valid_to
+FROM changes WINDOW w AS (PARTITION BY stock_code ORDER BY day)
+"""
+
 BASKET_PAIRS = f"""
 WITH members AS (
     SELECT *, count(*) OVER (PARTITION BY stock_code) AS orders, count(DISTINCT invoice_no) OVER () AS all_orders

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -23,11 +24,12 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(location))
         self._storage = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._storage.makeQualified(given)
-        self.location: str = self._path.toString()
+        self.location: str = self._storage.makeQualified(given).toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.location}/{name}")
+        subfolder = copy(self)
+        subfolder.location = f"{self.location.rstrip('/')}/{name}"
+        return subfolder
 
     @property
     def pattern(self) -> str:
@@ -68,5 +70,9 @@ class Folder:
         if not self._storage.rename(self._child(name), self._child(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self.location}")
 
+    @property
+    def _path(self):
+        return self._hadoop_path(self.location)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.location}/{name}")

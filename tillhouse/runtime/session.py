@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run compiles several hundred plans, and a stream compiles the same ones for every increment.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every stream would compile its plans anew and look up classes remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -23,6 +27,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks share this process, and with it its disks and memory."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

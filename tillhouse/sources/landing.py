@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import accumulate
 
 import pyarrow as pa
@@ -37,9 +36,9 @@ def is_scannable(entry: FileEntry) -> bool:
     return entry.size > 0 and not _UNREADABLE_NAME.search(entry.name)
 
 
-def scanned_name(folder: Folder) -> Column:
-    """In a scan of ``folder``: the path of each row's file within it."""
-    path = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+def name_within(folder: Folder, uri: str = "_metadata.file_path") -> Column:
+    """The path within ``folder`` of the file that a scan reports in the column ``uri``."""
+    path = F.regexp_replace(uri, _SCHEME_AND_HOST, "")
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     return F.substr(decoded, F.lit(len(re.sub(_SCHEME_AND_HOST, "", folder.location).rstrip("/")) + 2))
 
@@ -90,23 +89,32 @@ class Landing:
     def _read_pieces(self, folder: Folder, files: Sequence[FileEntry]) -> DataFrame:
         small = [name for name, size in files if size <= self.whole_file_bytes]
         large = [name for name, size in files if size > self.whole_file_bytes]
-        text = without_byte_order_mark(F.col("value")).alias("text")
-        parts = [_scan(folder, small, wholetext=True).select("source_file", _piece(F.lit(0)), text)]
-        if large:
-            lines = _scan(folder, large, lineSep="\n").withColumn("line_no", F.monotonically_increasing_id())
-            piece = _piece(quotient(F.col("line_no"), self.lines_per_piece))
-            parts.append(pieces_from_lines(lines.select("source_file", piece, "line_no", F.col("value").alias("line"))))
-        return reduce(DataFrame.unionByName, parts)
-
-
-def _scan(folder: Folder, names: Sequence[str], **options) -> DataFrame:
-    """The text of the named files. Spark applies the filter to its listing and opens no other file."""
-    text = folder.spark.read.options(recursiveFileLookup=True, **options).format("text").load(folder.pattern)
-    named = text.select("value", "_metadata.file_block_start", scanned_name(folder).alias("source_file"))
+        pieces = _read_whole_files(folder, small)
+        return pieces.unionByName(_read_split_files(folder, large, self.lines_per_piece)) if large else pieces
+
+
+def _read_whole_files(folder: Folder, names: Sequence[str]) -> DataFrame:
+    """Small files come in great numbers, so the folder is listed once. Spark opens only the files that match."""
+    files = folder.spark.read.options(recursiveFileLookup=True, wholetext=True).format("text").load(folder.pattern)
+    text = without_byte_order_mark(F.col("value")).alias("text")
+    pieces = files.select(name_within(folder).alias("source_file"), _piece(F.lit(0)), text)
     # One SQL list is far quicker to build than a column per name, and hex needs no quoting.
     wanted = ", ".join(f"'{name.encode().hex().upper()}'" for name in names)
-    return named.where(f"hex(source_file) IN ({wanted})" if names else "false")
+    return pieces.where(f"hex(source_file) IN ({wanted})" if names else "false")
+
+
+def _read_split_files(folder: Folder, names: Sequence[str], lines_per_piece: int) -> DataFrame:
+    text = folder.spark.read.text([(folder / name).pattern for name in names], lineSep="\n")
+    lines = text.withColumn("line_no", F.monotonically_increasing_id()).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        "_metadata.file_size",
+        _piece(quotient(F.col("line_no"), lines_per_piece)),
+        "line_no",
+        F.col("value").alias("line"),
+    )
+    return pieces_from_lines(lines).withColumn("source_file", name_within(folder, "source_file"))
 
 
 def _piece(part: Column) -> Column:
-    return F.struct(F.col("file_block_start").alias("block"), part.cast("bigint").alias("part")).alias("piece")
+    block = F.col("_metadata.file_block_start")
+    return F.struct(block.alias("block"), part.cast("bigint").alias("part")).alias("piece")

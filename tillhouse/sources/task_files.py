@@ -21,7 +21,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def unpack_files(archive: DataFrame, folder: Folder) -> None:
-    """Write each row's ``content`` to the file ``file_name`` in a folder. A retried task writes the same again."""
+    """Write each row's ``content`` to the file ``file_name`` in a folder. A retried task writes the same again.
+
+    A name that is not that of a file inside the folder, such as ``../notes.csv``, is passed over.
+    """
     folder.create()
     location = folder.location
 
@@ -29,7 +32,8 @@ def unpack_files(archive: DataFrame, folder: Folder) -> None:
         with _create(*opened(location), row["file_name"]) as target:
             target.write(row["content"])
 
-    _for_each_row(archive.select("file_name", F.col("content").cast("binary")), write)
+    inside = archive.where(~F.arrays_overlap(F.split("file_name", "/"), F.lit(["", ".", ".."])))
+    _for_each_row(inside.select("file_name", F.col("content").cast("binary")), write)
 
 
 def copy_files(names: DataFrame, source: Folder, target: Folder) -> None:
@@ -65,7 +69,5 @@ def _for_each_row(rows: DataFrame, action: Callable[[dict, Callable], None]) ->
 
 
 def _create(storage: FileSystem, root: str, name: str) -> pa.NativeFile:
-    if name.startswith("/") or ".." in name.split("/"):
-        raise ValueError(f"the file name {name!r} leads out of its folder")
     storage.create_dir(posixpath.dirname(f"{root}/{name}"))
     return storage.open_output_stream(f"{root}/{name}", compression=None)

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import is_among
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime.files import Folder
 from tillhouse.schemas import LAYERS, TABLES, WORK_AREA, Table, ddl
@@ -28,7 +29,14 @@ def load_time() -> Column:
     return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
+def partitions_of(table: Table, rows: DataFrame) -> list[date]:
+    """The partitions of a table that the rows belong in: at most one per day of the calendar."""
+    return rows.agg(F.collect_set(F.expr(table.partition.expression))).first()[0]
+
+
 class Warehouse:
+    """The tables under one ``root`` folder."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
@@ -66,7 +74,7 @@ class Warehouse:
         """A table's declared columns, from all its partitions or from the given ones."""
         stored = self._scan(table)
         if partitions is not None:
-            stored = stored.where(F.col(table.partition.column).isin([_date(day) for day in partitions]))
+            stored = stored.where(is_among(table.partition.column, partitions))
         return stored.selectExpr(*table.columns)
 
     def highest(self, table: Table, column: str) -> Any:
@@ -85,12 +93,12 @@ class Warehouse:
         return reduce(DataFrame.unionByName, counts)
 
     def append(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Add rows. If they are ``clustered``, such as rows of one load date, they need no regrouping."""
+        """Add rows. They are ``clustered``, and need no regrouping, if each task has rows of few partitions."""
         self._writer(table, rows, clustered).mode("append").parquet(self.folder(table).location)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace a table's contents with rows that were not read from it."""
-        writer = self._writer(table, rows, clustered=False).option("partitionOverwriteMode", "static")
+        writer = self._writer(table, rows, clustered).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.folder(table).location)
 
     def insert_absent(self, table: Table, rows: DataFrame, partitions: Sequence[date] | None = None) -> None:
@@ -105,22 +113,32 @@ class Warehouse:
 
         Only partitions that hold such leftovers are rewritten, which normally is none of them.
         """
-        column = table.partition.column
-        listed = files.select("source_file", F.lit(True).alias("is_stale"))
-        stored = lookup(self._scan(table), listed, ["source_file"], "left", spread_by="id")
-        counts = stored.groupBy(column).agg(F.count("is_stale").alias("stale"), F.count("*").alias("rows"))
-        affected = counts.where("stale > 0").collect()
-
-        location = self.folder(table).location
-        shared = [_date(day) for day, stale, size in affected if stale < size]
-        if shared:
-            kept = stored.where(F.col(column).isin(shared) & F.col("is_stale").isNull())
-            writer = self._writer(table, kept, clustered=True).option("partitionOverwriteMode", "dynamic")
+        names = files.select("source_file")
+        if affected := self._partitions_holding(table, names):
+            kept = lookup(self.read(table, affected), names, ["source_file"], "left_anti", spread_by="id")
+            self._replace_partitions(table, affected, kept)
+        self.append(table, rows, clustered=True)
+
+    def _partitions_holding(self, table: Table, names: DataFrame) -> list[date]:
+        folder = self.folder(table)
+        if not (folder.exists() and folder.subfolders()):
+            return []
+        first, last = names.agg(F.min("source_file"), F.max("source_file")).first()
+        if first is None:
+            return []
+        # File names tend to rise with time, so Parquet's statistics rule out most of the history unread.
+        candidates = self.read(table).where(F.col("source_file").between(first, last))
+        return partitions_of(table, lookup(candidates, names, ["source_file"], "left_semi", spread_by="id"))
+
+    def _replace_partitions(self, table: Table, partitions: Sequence[date], rows: DataFrame) -> None:
+        location, column = self.folder(table).location, table.partition.column
+        filled = partitions_of(table, rows)
+        if filled:
+            writer = self._writer(table, rows, clustered=True).option("partitionOverwriteMode", "dynamic")
             writer.mode("overwrite").parquet(location)
-        # A dynamic overwrite would leave these as they are, having no row to put there.
-        for day in [day for day, stale, size in affected if stale == size]:
+        # A dynamic overwrite leaves a partition as it is if there is no row to put there.
+        for day in set(partitions) - set(filled):
             self._empty(table).drop(column).write.mode("overwrite").parquet(f"{location}/{column}={day}")
-        self.append(table, rows, clustered=True)
 
     def _scan(self, table: Table) -> DataFrame:
         folder = self.folder(table)
@@ -144,9 +162,5 @@ class Warehouse:
         return (placed if clustered else placed.hint("rebalance", column)).write.partitionBy(column)
 
 
-def _date(day: date) -> Column:
-    return F.lit(day.isoformat()).cast("date")
-
-
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.ingest import ingest
+from tillhouse.plans.ingest import FILES_PER_LOAD, files_without_entry, ingest
 from tillhouse.runtime.files import FileEntry
-from tillhouse.runtime.scratch import scratch_scope
 from tillhouse.schemas import INGESTION_LOG
-from tillhouse.sources.landing import Landing, is_landing_name, is_scannable, manifest, scanned_name
+from tillhouse.sources.landing import Landing, is_landing_name, is_scannable, name_within
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start
 
@@ -19,34 +18,36 @@ _ANY_FILE_AGE = "36500d"
 
 
 def stream_landing(
-    warehouse: Warehouse, landing: Landing, checkpoint: str, *, every: str | None = None, files_per_load: int = 50_000
+    warehouse: Warehouse,
+    landing: Landing,
+    checkpoint: str,
+    *,
+    every: str | None = None,
+    files_per_load: int = FILES_PER_LOAD,
 ) -> StreamingQuery:
     """Load each new landing file once, with the batch load's checks and into its raw table and log.
 
-    The stream tracks which files are new, and hands their names to the batch load. The log makes a replayed
-    increment harmless, and lets stream and batch runs take turns on one folder. The stream offers a file
-    only once, so a failed file that has been repaired is for the batch load to pick up.
+    The stream tracks which files are new, and hands up to ``files_per_load`` names at a time to the batch load.
+    The log makes a replayed increment harmless, and lets stream and batch runs take turns on one folder. The
+    stream offers a file only once, so a failed file that has been repaired is for the batch load to pick up.
 
-    Spark's file source does not report empty or hidden files. Those are tried each time the stream starts.
+    Spark's file source does not report empty or hidden files, so those are tried along with every increment.
     """
-    _load_unreported_files(warehouse, landing)
+    untried = files_without_entry(landing.files(), warehouse.create().read(INGESTION_LOG))
+    if untried and not any(map(is_scannable, untried)):
+        # No increment would come to take these along.
+        ingest(warehouse, landing, untried)
+
     source = warehouse.spark.readStream.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_load, maxFileAge=_ANY_FILE_AGE
     )
     files = source.schema("path string, modificationTime timestamp, length long, content binary")
-    arrivals = files.load(landing.folder.pattern).select(scanned_name(landing.folder).alias("name"), "length")
+    arrivals = files.load(landing.folder.pattern).select(name_within(landing.folder).alias("name"), "length")
     if not landing.recursive:
         arrivals = arrivals.where(is_landing_name(F.col("name")))
 
     def load(increment: DataFrame, _: int) -> None:
-        ingest(warehouse, landing, [FileEntry(*row) for row in increment.collect()])
+        unreported = [entry for entry in landing.files() if not is_scannable(entry)]
+        ingest(warehouse, landing, [FileEntry(*row) for row in increment.collect()] + unreported)
 
     return start(arrivals, load, checkpoint, every=every)
-
-
-def _load_unreported_files(warehouse: Warehouse, landing: Landing) -> None:
-    unreported = [entry for entry in landing.files() if not is_scannable(entry)]
-    log = warehouse.create().read(INGESTION_LOG)
-    if unreported and not manifest(warehouse.spark, unreported).join(log, "source_file", "left_anti").isEmpty():
-        with scratch_scope(warehouse.spark):
-            ingest(warehouse, landing, unreported)

@@ -6,6 +6,10 @@ the orders of a busy month or customer are spread over all tasks rather than gat
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +24,8 @@ from tillhouse.streaming.runner import start, state_on_disk
 
 _TOTALS = {"customer_id": "bigint", "last_purchase": "timestamp_ntz", "frequency": "bigint", "monetary": TOTAL}
 # Increments write these two in turn, so the one that a replayed increment builds on is still whole.
-_CUSTOMER_TOTALS = [Table(WORK_AREA, f"customer_totals_{turn}", _TOTALS, key=("customer_id",)) for turn in ("even", "odd")]
+_CUSTOMER_TOTALS = [Table(WORK_AREA, f"totals_{turn}", _TOTALS, key=("customer_id",)) for turn in ("even", "odd")]
+_BATCHES_THINNED_TOGETHER = 100
 
 
 def stream_sales_monthly(
@@ -80,6 +85,17 @@ def stream_reject_rates(
 
 
 def _with_order_marks(lines: DataFrame, key: str) -> DataFrame:
-    """The lines, plus one row marked ``opens_order`` when an invoice first appears under a key."""
-    firsts = lines.select(key, "invoice_no").dropDuplicates().withColumn("opens_order", F.lit(True))
+    """The lines, plus one row marked ``opens_order`` when an invoice first appears under a key.
+
+    On a stream, ``dropDuplicates`` shuffles every row. Thinning out repeats within each task first keeps the
+    lines of one huge invoice from all going to the same place.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_THINNED_TOGETHER):
+            rows = pa.Table.from_batches(some)
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    orders = lines.select(key, "invoice_no")
+    firsts = orders.mapInArrow(thin_out, orders.schema).dropDuplicates().withColumn("opens_order", F.lit(True))
     return lines.unionByName(firsts, allowMissingColumns=True)

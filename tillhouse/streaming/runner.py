@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.ordering import even_cuts
+from tillhouse.operators.ranges import even_cuts
 from tillhouse.runtime.files import Folder
 from tillhouse.runtime.scratch import scratch_scope
 from tillhouse.schemas import Table, ddl
@@ -67,9 +67,8 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 def in_increments(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
     """All rows, divided into at most ``count`` similar parts that ascend in a non-null whole number."""
-    cuts = sorted(set(even_cuts(rows, order, count)))
-    after = [F.lit(True), *[order > cut for cut in cuts], F.lit(False)]
-    return [rows.where(after_start & ~after_end) for after_start, after_end in pairwise(after)]
+    reached = [F.lit(True), *[order >= cut for cut in even_cuts(rows, order, count)], F.lit(False)]
+    return [rows.where(this_part & ~next_part) for this_part, next_part in pairwise(reached)]
 
 
 def replay(
