@@ -46,6 +46,10 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(frame: DataFrame, data_dir: Path | str, statement: str) -> None:
     """The same column names, types and rows, in any order. Only doubles get a tolerance."""
     connection = open_snapshot(data_dir)

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.support import rows_of, sql_rows
+from tests.support import AS_IF_LARGE, rows_of, settings, sql_rows
 from tillhouse.operators.marts import customer_rfm
 from tillhouse.reports import estimates, queries
 from tillhouse.reports.sql import RFM_POINTS
@@ -54,7 +54,8 @@ def test_frequent_products_are_found_among_more_codes_than_the_sketch_holds(spar
     code = "CAST(if(id % 2 = 0, id, -floor(pow(300, pmod(hash(id), 1000) / 1000))) AS STRING) AS stock_code"
     lines = spark.range(size).selectExpr(code)
     exact = Counter(lines.toArrow()["stock_code"].to_pylist())
-    found = {code: (estimate, total) for code, estimate, total in rows_of(estimates.frequent_products(lines))}
+    with settings(spark, AS_IF_LARGE):
+        found = {code: counts for code, *counts in rows_of(estimates.frequent_products(lines, tasks_per_merge=3))}
     assert {code for code, count in exact.items() if count >= 0.002 * size} <= found.keys()
     for code, (estimate, total) in found.items():
         assert total == size

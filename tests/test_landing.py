@@ -43,6 +43,7 @@ def test_any_text_is_cut_into_the_same_records_as_by_a_plain_reader(spark, tmp_p
     random = Random(3)
     parts = ['"', '"', '""', ",", ",", ',"', "\n", "\n", "\r\n", "\r", " ", "a", "\\", "\N{WRAPPED PRESENT}"]
     files = {f"{n} [a]+%.csv": "".join(random.choices(parts, k=random.randrange(150))) + "z" for n in range(30)}
+    files |= {"ended.csv": "a\nb\nc\n", "half ended.csv": "a\r\nb\r\nc\r", "quoted end.csv": 'a\n"b\nc"'}
     found, cut_off = defaultdict(list), set()
     for record in records_in(spark, tmp_path, files, **options).orderBy("piece", "position").collect():
         found[record.source_file].append(record.fields)

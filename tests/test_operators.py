@@ -94,8 +94,8 @@ def test_chosen_rows_keep_an_order_too_fine_for_doubles(spark):
 
 
 def test_too_few_rows_are_not_cut(events):
-    assert even_cuts(events.limit(0), "id", 4) == []
-    assert len(even_cuts(events, "id", 4, min_rows=2000)) == 1
+    assert even_cuts(events.limit(0), 0, "id", parts=4) == []
+    assert even_cuts(events.where("id < 2"), 2, "id", parts=4) == [1]
 
 
 def test_top_lists_settle_ties_by_the_later_columns(events):

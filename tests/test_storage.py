@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, rows_of, settings
+from tests.support import assert_matches_sql, rows_of, settings, write_files
 from tillhouse.plans.backfill import UNDATED_SUBFOLDER, WORKBOOK_ORDER, combine_sheets, export_by_month
 from tillhouse.plans.ingest import ingest
 from tillhouse.plans.publish import publish
@@ -69,6 +69,13 @@ def test_a_repeated_export_replaces_the_files_and_is_skipped_by_the_load(spark,
     assert_matches_sql(read_months(folder, lines.drop(*WORKBOOK_ORDER).schema), snapshots["awkward"], EXPORTED_LINES)
 
 
+def test_an_export_does_not_replace_other_files(spark, snapshots, tmp_path):
+    write_files(tmp_path, {"monthly/budget.csv": "keep"})
+    with pytest.raises(FileExistsError, match="budget.csv"):
+        export_by_month(read_sheets(spark, snapshots["empty"]), Folder(spark, tmp_path))
+    assert (tmp_path / "monthly/budget.csv").read_text() == "keep"
+
+
 def test_publishing_twice_keeps_each_customer_once_and_exactly(spark, warehouse):
     database = Database.in_memory(spark)
     warehouse.replace(CUSTOMER_RFM, spark.createDataFrame(CUSTOMERS, ddl(CUSTOMER_RFM.columns)))

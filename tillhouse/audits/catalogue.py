@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordering import with_running_totals
 from tillhouse.operators.star import most_frequent
 from tillhouse.runtime.scratch import materialize
 
@@ -34,9 +35,8 @@ def description_conflicts(staged: DataFrame) -> DataFrame:
 def median_prices(staged: DataFrame) -> DataFrame:
     """The exact lower median of each product's unit price, from its distinct prices rather than its lines."""
     prices = staged.groupBy("stock_code", "unit_price").count()
-    product = Window.partitionBy("stock_code")
-    reaches_half = 2 * F.sum("count").over(product.orderBy("unit_price")) >= F.sum("count").over(product)
-    upper_half = prices.withColumn("reaches_half", reaches_half).where("reaches_half")
+    ranked = with_running_totals(prices, {"reached": F.col("count")}, ["unit_price"], keys=["stock_code"])
+    upper_half = ranked.where("2 * reached >= reached_total")
     return upper_half.groupBy("stock_code").agg(F.min("unit_price").alias("median_price"))
 
 

@@ -51,7 +51,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     try:
         options.run(spark or build_session(), options)
-    except (WarehouseError, FileNotFoundError) as error:
+    except (WarehouseError, FileNotFoundError, FileExistsError) as error:
         print(f"tillhouse {options.command}: {error}", file=sys.stderr)
         return 1
     return 0
@@ -88,7 +88,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 
 
 def _check(spark: SparkSession, options: Namespace) -> None:
-    """Fail unless the keys of the stored star are unique and the fact has no orphans."""
+    """Fail unless the stored star has unique keys, and a fact without nulls or orphans."""
     check_star(_warehouse(spark, options))
 
 

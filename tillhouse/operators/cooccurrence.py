@@ -23,8 +23,9 @@ from tillhouse.functions.measures import quotient
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_row_number
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import shuffle_partitions
 
-CELLS_PER_BAND = 1 << 22
+MIN_CELLS_PER_BAND, MAX_CELLS_PER_BAND = 1 << 14, 1 << 22
 ITEMS_PER_TASK = 1 << 20
 _PAIRS_PER_STEP = 1 << 21
 
@@ -62,9 +63,10 @@ def collect_baskets(lines: DataFrame, basket: str, item: str, min_count: int, mi
 
 
 def frequent_pairs(
-    baskets: Baskets, *, cells_per_band: int = CELLS_PER_BAND, items_per_task: int = ITEMS_PER_TASK
+    baskets: Baskets, *, cells_per_band: int | None = None, items_per_task: int = ITEMS_PER_TASK
 ) -> DataFrame:
     """The ranks ``low`` and ``high`` of all pairs in at least ``min_count`` baskets, and their exact ``count``."""
+    cells_per_band = cells_per_band or _band_size(baskets.items)
 
     def band_of(rank: Column) -> Column:
         return quotient(rank.cast("bigint") * (rank - 1), 2 * cells_per_band)
@@ -83,10 +85,19 @@ def frequent_pairs(
         F.pmod(F.xxhash64("basket"), "slices").alias("slice"),
         "ranks",
     )
-    counts = routed.groupBy("first", "last", "floor", "slice").applyInArrow(_count_band, "low int, high int, n bigint")
+    # A task's work far exceeds its input, so Spark must not merge tasks for being small.
+    unit = ["first", "last", "floor", "slice"]
+    tasks = routed.repartition(shuffle_partitions(routed.sparkSession), *unit)
+    counts = tasks.groupBy(*unit).applyInArrow(_count_band, "low int, high int, n bigint")
     return counts.groupBy("low", "high").agg(F.sum("n").alias("count")).where(F.col("count") >= baskets.min_count)
 
 
+def _band_size(items: DataFrame) -> int:
+    """Cells per band: few enough for every core to get a band, within what is worth a task and what fits one."""
+    even_share = items.count() ** 2 // (2 * items.sparkSession.sparkContext.defaultParallelism)
+    return min(max(even_share, MIN_CELLS_PER_BAND), MAX_CELLS_PER_BAND)
+
+
 def _count_band(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the pairs whose higher rank lies in one band. The row of rank r has a cell for each lower rank."""
     first, last, floor, _ = (part.as_py() for part in key)

@@ -19,12 +19,9 @@ SLOT = "_slot"
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Keep, for each key, the row with the lowest value in the unique column ``order``.
 
-    Copies are combined before the shuffle. With one aggregate per column, Spark drops the columns that
-    the caller does not go on to use.
+    Each task drops its own later copies before the shuffle, so a key's task receives one row per task at most.
     """
-    others = [name for name in frame.columns if name not in (*keys, order)]
-    firsts = [F.min(order).alias(order), *[F.min_by(name, order).alias(name) for name in others]]
-    return frame.groupBy(*keys).agg(*firsts).select(*frame.columns)
+    return top_per_group(frame, keys, 1, [order]).drop("place")
 
 
 def sort_into_ranges(frame: DataFrame, order: Order) -> DataFrame:

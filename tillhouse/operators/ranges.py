@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.runtime.session import shuffle_partitions
 
-MIN_ROWS_PER_RANGE = 25_000
+# Every core gets a range if ranges keep the lower size. There are more of them only if they keep the higher.
+MIN_ROWS_PER_RANGE, _AMPLE_ROWS_PER_RANGE = 25_000, 2_000_000
 _SAMPLED_PER_PART = 100
 
 
-def even_cuts(frame: DataFrame, number: Column | str, parts: int, min_rows: int = 1) -> list[int]:
-    """The ascending values at which new parts start, for at most ``parts`` similar parts of ``min_rows`` or more.
+def even_cuts(frame: DataFrame, size: int, number: Column | str, parts: int) -> list[int]:
+    """The ascending values at which new parts start, for at most ``parts`` similar parts of ``size`` rows in all.
 
     The cuts come from about a hundred sampled values per part. They decide where a row goes, never whether.
     """
-    size = frame.count()
-    parts = min(parts, size // min_rows)
+    parts = min(parts, size)
     if parts < 2:
         return []
     sample = frame.select(number).sample(min(1.0, _SAMPLED_PER_PART * parts / size), seed=0)
@@ -34,27 +34,23 @@ def number_chosen(
 ) -> DataFrame:
     """Keep the rows whose unique ``order`` is listed, once, in ``chosen``, and number them from ``start`` along it.
 
-    The choice can thus be made on a few narrow columns, and whole rows are shuffled only once. They travel to
-    their range along with a mark for each chosen value, which sorts just before its row. A row's number is the
-    count of marks up to there plus those in earlier ranges. Each task ends up with one range, in order.
+    The choice can thus be made on a few narrow columns, and whole rows are shuffled only once: to the task of
+    their range, which both picks and numbers them. The chosen values alone tell where each range starts.
     """
-    cuts = even_cuts(rows, order, shuffle_partitions(rows.sparkSession), min_rows)
-    marks = _with_range(chosen.select(order, F.lit(True).alias("_mark")), order, cuts)
-    merged = _with_range(rows, order, cuts).unionByName(marks, allowMissingColumns=True)
+    spark, size = rows.sparkSession, rows.count()
+    useful = max(min(spark.sparkContext.defaultParallelism, size // min_rows), size // _AMPLE_ROWS_PER_RANGE)
+    cuts = even_cuts(rows, size, order, min(useful, shuffle_partitions(spark)))
 
-    in_range = Window.partitionBy("_range").orderBy(order, F.desc_nulls_last("_mark"))
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = (
-        merged.repartitionById(len(cuts) + 1, "_range")
-        .withColumns({"_is_chosen": F.lag("_mark").over(in_range), "_place": F.count("_mark").over(so_far)})
-        .where("_is_chosen")
-    )
+    candidates, picks = _with_range(rows, order, cuts), _with_range(chosen.select(order), order, cuts)
+    left, right = (side.repartitionById(len(cuts) + 1, "_range") for side in (candidates, picks))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(order))
+    numbered = left.join(right.hint("merge"), [order, "_range"]).withColumn("_place", place)
 
     # At most one row per shuffle partition.
     before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    offsets = F.broadcast(marks.groupBy("_range").count().select("_range", before.alias("_before")))
+    offsets = F.broadcast(picks.groupBy("_range").count().select("_range", before.alias("_before")))
     number = F.col("_before") + F.col("_place") + (start - 1)
-    return numbered.join(offsets, "_range", "left").select(number.alias(name), *rows.columns)
+    return numbered.join(offsets, "_range").select(number.alias(name), *rows.columns)
 
 
 def _with_range(frame: DataFrame, number: str, cuts: Sequence[int]) -> DataFrame:

@@ -16,7 +16,6 @@ _DISTINCT_SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2000
 # A count is off by at most 3.5 parts in this many of all lines.
 _TRACKED_PRODUCTS = 12_000
-_TASKS_PER_MERGE = 512
 
 ORDER_VALUE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -57,21 +56,22 @@ def order_value_quantiles(staged: DataFrame) -> DataFrame:
     return months.select(month_key("month").alias("month_key"), "order_count", *named)
 
 
-def frequent_products(staged: DataFrame, min_share: float = 0.002) -> DataFrame:
+def frequent_products(staged: DataFrame, min_share: float = 0.002, *, tasks_per_merge: int = 512) -> DataFrame:
     """Every product on at least ``min_share`` of all lines, found in one pass with fixed memory.
 
     An estimate is never too low, and too high by at most 0.03% of all lines. The tasks' sketches are merged
     in two steps, so that no single task has to take them all.
     """
-    tagged = staged.withColumn("merge_group", quotient(F.spark_partition_id(), _TASKS_PER_MERGE))
+    tagged = staged.withColumn("merge_group", quotient(F.spark_partition_id(), tasks_per_merge))
     sketches = tagged.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(stock_code, {_TRACKED_PRODUCTS})").alias("sketch"), F.count("*").alias("lines")
     )
-    merged = sketches.agg(
+    # Without a grouping key, a task that has no sketch would emit a blank one, which Spark fails to serialize.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PRODUCTS})").alias("sketch"),
         F.sum("lines").alias("total_lines"),
     )
-    estimates = merged.where("total_lines > 0").selectExpr(
+    estimates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {_TRACKED_PRODUCTS})) AS (stock_code, lines_estimate)", "total_lines"
     )
     return estimates.where(ratio(F.col("lines_estimate"), F.col("total_lines")) >= min_share)

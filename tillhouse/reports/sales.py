@@ -62,19 +62,25 @@ def daily_revenue(fact: DataFrame, span: Column, trailing_days: Sequence[int] =
 
 def invoice_totals(staged: DataFrame) -> DataFrame:
     """One row per invoice, under the customer and country of its first line, and whether other lines differ."""
-
-    def varies(value: Column) -> Column:
-        return F.min(value) != F.max(value)
-
-    return staged.groupBy("invoice_no").agg(
+    parts = staged.groupBy("invoice_no", "customer_id", "country", day_of("invoice_date")).agg(
+        F.min("load_seq").alias("load_seq"),
+        F.min("invoice_date").alias("time"),
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("units"),
+        total("revenue").alias("revenue"),
+    )
+    # Counted apart, or Spark would carry all the other figures through a shuffle by invoice and product.
+    variety = staged.groupBy("invoice_no").agg(F.countDistinct("stock_code").alias("products"))
+    invoices = parts.unionByName(variety, allowMissingColumns=True).groupBy("invoice_no")
+    return invoices.agg(
         F.min_by("customer_id", "load_seq").alias("customer_id"),
         F.min_by("country", "load_seq").alias("country"),
-        F.min("invoice_date").alias("ordered_at"),
-        F.count("*").alias("line_count"),
-        F.countDistinct("stock_code").alias("product_count"),
-        F.sum("quantity").alias("units"),
+        F.min("time").alias("ordered_at"),
+        F.sum("lines").alias("line_count"),
+        F.sum("products").alias("product_count"),
+        F.sum("units").alias("units"),
         total("revenue").alias("revenue"),
-        (varies(F.col("customer_id")) | varies(F.col("country")) | varies(day_of("invoice_date"))).alias("is_mixed"),
+        (F.count("lines") > 1).alias("is_mixed"),
     )
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from copy import copy
+from functools import cache
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject, JVMView, get_java_class
 from pyspark.sql import SparkSession
 
 
@@ -47,8 +49,7 @@ class Folder:
             raise OSError(f"cannot create {self.location}")
 
     def subfolders(self) -> list[str]:
-        found = self._storage.listStatus(self._path)
-        return sorted(status.getPath().getName() for status in found if status.isDirectory())
+        return sorted(name for name, is_file, _ in self._listing() if not is_file)
 
     def files(self, recursive: bool = False) -> list[FileEntry]:
         """All files in name order, including the empty and hidden ones that Spark's scans pass over.
@@ -58,21 +59,48 @@ class Folder:
         if not self.exists():
             raise FileNotFoundError(f"no such folder: {self.location}")
         entries = []
-        for status in self._storage.listStatus(self._path):
-            name = status.getPath().getName()
-            if status.isFile():
-                entries.append(FileEntry(name, status.getLen()))
+        for name, is_file, size in self._listing():
+            if is_file:
+                entries.append(FileEntry(name, size))
             elif recursive and not name.startswith((".", "_")):
-                entries += [FileEntry(f"{name}/{inner}", size) for inner, size in (self / name).files(True)]
+                entries += [FileEntry(f"{name}/{inner.name}", inner.size) for inner in (self / name).files(True)]
         return sorted(entries)
 
     def rename(self, name: str, new_name: str) -> None:
         if not self._storage.rename(self._child(name), self._child(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self.location}")
 
+    def _listing(self) -> list[tuple[str, bool, int]]:
+        """The name of each thing directly inside, whether it is a file, and its size."""
+        jvm = self.spark._jvm
+        found = self._storage.listStatusIterator(self._path)
+        statuses = getattr(jvm, "org.apache.hadoop.util.functional.RemoteIterators").toList(found)
+        names = _text_of_each(jvm, statuses, "FileStatus.getPath", "Path.getName")
+        kinds, sizes = (_text_of_each(jvm, statuses, getter) for getter in ("FileStatus.isFile", "FileStatus.getLen"))
+        return [(name, kind == "true", int(size)) for name, kind, size in zip(names, kinds, sizes, strict=True)]
+
     @property
-    def _path(self):
+    def _path(self) -> JavaObject:
         return self._hadoop_path(self.location)
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.location}/{name}")
+
+
+def _text_of_each(jvm: JVMView, items: JavaObject, *getters: str) -> list[str]:
+    """Apply Hadoop getters to a whole Java list inside the JVM. Asking file by file takes a second per thousand."""
+    values = getattr(jvm, "java.util.ArrayList")(items)
+    for getter in getters:
+        values.replaceAll(_as_operator(jvm, f"org.apache.hadoop.fs.{getter}"))
+    values.replaceAll(_as_operator(jvm, "java.lang.Object.toString"))
+    joined = getattr(jvm, "java.lang.String").join("/", values)
+    return joined.split("/") if joined else []
+
+
+@cache
+def _as_operator(jvm: JVMView, getter: str) -> JavaObject:
+    """What ``Class::getter`` is in Java."""
+    owner, _, name = getter.rpartition(".")
+    invoke, method = jvm.java.lang.invoke, get_java_class(getattr(jvm, owner)).getMethod(name, None)
+    handle = invoke.MethodHandles.publicLookup().unreflect(method)
+    return invoke.MethodHandleProxies.asInterfaceInstance(get_java_class(jvm.java.util.function.UnaryOperator), handle)

@@ -20,6 +20,7 @@ from tillhouse.sources.task_files import copy_files
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 # Spark's file sources pass over names that start with a dot or an underscore, and cannot open one with a colon.
 _UNREADABLE_NAME = re.compile(r"(^|/)[._]|:")
+_BYTES_PER_TASK, _BYTES_WORTH_AN_OPEN = 64 * 1024 * 1024, 64 * 1024
 
 
 def is_landing_name(name: Column) -> Column:
@@ -87,24 +88,27 @@ class Landing:
         return named.selectExpr("name AS source_file", "piece", "text")
 
     def _read_pieces(self, folder: Folder, files: Sequence[FileEntry]) -> DataFrame:
-        small = [name for name, size in files if size <= self.whole_file_bytes]
-        large = [name for name, size in files if size > self.whole_file_bytes]
+        small = [entry for entry in files if entry.size <= self.whole_file_bytes]
+        large = [entry for entry in files if entry.size > self.whole_file_bytes]
         pieces = _read_whole_files(folder, small)
         return pieces.unionByName(_read_split_files(folder, large, self.lines_per_piece)) if large else pieces
 
 
-def _read_whole_files(folder: Folder, names: Sequence[str]) -> DataFrame:
+def _read_whole_files(folder: Folder, files: Sequence[FileEntry]) -> DataFrame:
     """Small files come in great numbers, so the folder is listed once. Spark opens only the files that match."""
-    files = folder.spark.read.options(recursiveFileLookup=True, wholetext=True).format("text").load(folder.pattern)
+    scan = folder.spark.read.options(recursiveFileLookup=True, wholetext=True).format("text").load(folder.pattern)
     text = without_byte_order_mark(F.col("value")).alias("text")
-    pieces = files.select(name_within(folder).alias("source_file"), _piece(F.lit(0)), text)
+    pieces = scan.select(name_within(folder).alias("source_file"), _piece(F.lit(0)), text)
     # One SQL list is far quicker to build than a column per name, and hex needs no quoting.
-    wanted = ", ".join(f"'{name.encode().hex().upper()}'" for name in names)
-    return pieces.where(f"hex(source_file) IN ({wanted})" if names else "false")
+    wanted = ", ".join(f"'{name.encode().hex().upper()}'" for name, _ in files)
+    # Left to itself, Spark starts a task for every 32 files, however tiny they are.
+    work = sum(size + _BYTES_WORTH_AN_OPEN for _, size in files)
+    tasks = max(folder.spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK)
+    return pieces.where(f"hex(source_file) IN ({wanted})" if files else "false").coalesce(tasks)
 
 
-def _read_split_files(folder: Folder, names: Sequence[str], lines_per_piece: int) -> DataFrame:
-    text = folder.spark.read.text([(folder / name).pattern for name in names], lineSep="\n")
+def _read_split_files(folder: Folder, files: Sequence[FileEntry], lines_per_piece: int) -> DataFrame:
+    text = folder.spark.read.text([(folder / name).pattern for name, _ in files], lineSep="\n")
     lines = text.withColumn("line_no", F.monotonically_increasing_id()).select(
         F.col("_metadata.file_path").alias("source_file"),
         "_metadata.file_size",

@@ -26,6 +26,7 @@ from tillhouse.sources.landing import Landing
 ROWS_PER_FILE = 100_000
 
 _SUBFOLDER = "monthly"
+_EXPORTED_NAME = re.compile(r"_SUCCESS|month_key=([^/]+)/(\1_\d+|part-[^/]+)\.csv")
 # The landing dialect. By default Spark would escape with backslashes, trim values and put a T in times.
 _CSV_OPTIONS = {
     "header": True,
@@ -45,11 +46,12 @@ def write_months(lines: DataFrame, order: Sequence[str], folder: Folder, rows_pe
     A month's files, in name order, follow the columns ``order``, which are not themselves written.
     A large month is written by many tasks.
     """
+    target = folder / _SUBFOLDER
+    _refuse_foreign_files(target)
     dated = lines.withColumn("month_key", month_key("invoice_date"))
     numbered = with_row_number(dated, "position", order, keys=["month_key"], start=0)
     in_files = numbered.repartitionByRange("month_key", quotient(F.col("position"), rows_per_file))
     writer = in_files.sortWithinPartitions("month_key", "position").drop("position", *order).write
-    target = folder / _SUBFOLDER
     writer.options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static", **_CSV_OPTIONS)
     writer.partitionBy("month_key").mode("overwrite").format("csv").save(target.location)
     for name in target.subfolders():
@@ -75,6 +77,13 @@ def read_months(folder: Folder, schema: StructType) -> DataFrame:
     )
 
 
+def _refuse_foreign_files(target: Folder) -> None:
+    """Only an earlier export may be replaced."""
+    present = target.files(recursive=True) if target.exists() else []
+    if foreign := [name for name, _ in present if not _EXPORTED_NAME.fullmatch(name)]:
+        raise FileExistsError(f"{target.location} holds files that no export wrote, such as {foreign[0]}")
+
+
 def _give_lasting_names(folder: Folder, month: str) -> None:
     """Spark's names hold a task number, a random part and a file counter. Keep only their order."""
 

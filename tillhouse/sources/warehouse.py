@@ -19,6 +19,9 @@ from tillhouse.operators.joins import lookup
 from tillhouse.runtime.files import Folder
 from tillhouse.schemas import LAYERS, TABLES, WORK_AREA, Table, ddl
 
+# Some clusters turn off the marker file by which a complete table is told from a half-written one.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class WarehouseError(RuntimeError):
     """The warehouse is missing, incomplete or inconsistent."""
@@ -155,11 +158,12 @@ class Warehouse:
     def _writer(self, table: Table, rows: DataFrame, clustered: bool) -> DataFrameWriter:
         declared = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()])
         if not table.partition:
-            return declared.write
+            return declared.write.options(**_MARK_SUCCESS)
         column, expression = table.partition
         placed = declared.withColumn(column, F.expr(expression))
         # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-        return (placed if clustered else placed.hint("rebalance", column)).write.partitionBy(column)
+        grouped = placed if clustered else placed.hint("rebalance", column)
+        return grouped.write.options(**_MARK_SUCCESS).partitionBy(column)
 
 
 def _sql_text(text: str) -> str:

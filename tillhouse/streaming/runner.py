@@ -67,7 +67,8 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 def in_increments(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
     """All rows, divided into at most ``count`` similar parts that ascend in a non-null whole number."""
-    reached = [F.lit(True), *[order >= cut for cut in even_cuts(rows, order, count)], F.lit(False)]
+    cuts = even_cuts(rows, rows.count(), order, count)
+    reached = [F.lit(True), *[order >= cut for cut in cuts], F.lit(False)]
     return [rows.where(this_part & ~next_part) for this_part, next_part in pairwise(reached)]
 
 
