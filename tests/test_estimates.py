@@ -6,10 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.support import AS_IF_LARGE, rows_of, settings, sql_rows
+from tests.support import AS_IF_LARGE, rows_of, sql_rows
 from tillhouse.operators.marts import customer_rfm
 from tillhouse.reports import estimates, queries
 from tillhouse.reports.sql import RFM_POINTS
+from tillhouse.runtime.session import settings
 from tillhouse.sources.snapshot import read_staged
 
 EXACT_DISTINCT_COUNTS = """

@@ -8,8 +8,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings
 from tillhouse.functions import dates, measures, parsing
+from tillhouse.runtime.session import settings
 
 
 def apply(spark, function, values, kinds="string"):

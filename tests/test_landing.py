@@ -6,10 +6,11 @@ from random import Random
 import pytest
 
 from tests.samples import BYTE_ORDER_MARK, HEADER
-from tests.support import rows_of, settings, write_files
+from tests.support import rows_of, write_files
 from tillhouse.operators.csv_records import bind_columns, inspect_files, parse_records
 from tillhouse.runtime.files import Folder
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import settings
 from tillhouse.sources.landing import Landing
 
 WHOLE, SPLIT = {}, {"whole_file_bytes": 0, "lines_per_piece": 2}

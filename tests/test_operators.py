@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, rows_of
 from tillhouse.operators.asof import latest_at_or_before
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.cooccurrence import collect_baskets, frequent_pairs
@@ -18,6 +18,7 @@ from tillhouse.operators.ordering import first_per_key, top, top_per_group, with
 from tillhouse.operators.ranges import even_cuts, number_chosen
 from tillhouse.operators.versions import value_versions
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import settings
 
 _random = Random(11)
 # Half of all events have key 0. Ids are unique but very unevenly spaced.

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, rows_of, settings, write_files
+from tests.support import assert_matches_sql, rows_of, write_files
 from tillhouse.plans.backfill import UNDATED_SUBFOLDER, WORKBOOK_ORDER, combine_sheets, export_by_month
 from tillhouse.plans.ingest import ingest
 from tillhouse.plans.publish import publish
@@ -14,6 +14,7 @@ from tillhouse.plans.sql import EXPORTED_LINES
 from tillhouse.runtime.files import Folder
 from tillhouse.runtime.parallel import concurrently
 from tillhouse.runtime.scratch import materialize, scratch_scope
+from tillhouse.runtime.session import settings
 from tillhouse.schemas import CUSTOMER_RFM, DIM_PRODUCT, SALES_RAW, TABLES, ddl
 from tillhouse.sources.database import Database
 from tillhouse.sources.landing import Landing

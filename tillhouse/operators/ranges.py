@@ -9,10 +9,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.runtime.session import shuffle_partitions
+from tillhouse.runtime.session import MIN_ROWS_PER_TASK, useful_tasks
 
-# Every core gets a range if ranges keep the lower size. There are more of them only if they keep the higher.
-MIN_ROWS_PER_RANGE, _AMPLE_ROWS_PER_RANGE = 25_000, 2_000_000
 _SAMPLED_PER_PART = 100
 
 
@@ -30,16 +28,15 @@ def even_cuts(frame: DataFrame, size: int, number: Column | str, parts: int) ->
 
 
 def number_chosen(
-    rows: DataFrame, chosen: DataFrame, order: str, name: str, *, start: int = 1, min_rows: int = MIN_ROWS_PER_RANGE
+    rows: DataFrame, chosen: DataFrame, order: str, name: str, *, start: int = 1, min_rows: int = MIN_ROWS_PER_TASK
 ) -> DataFrame:
     """Keep the rows whose unique ``order`` is listed, once, in ``chosen``, and number them from ``start`` along it.
 
     The choice can thus be made on a few narrow columns, and whole rows are shuffled only once: to the task of
     their range, which both picks and numbers them. The chosen values alone tell where each range starts.
     """
-    spark, size = rows.sparkSession, rows.count()
-    useful = max(min(spark.sparkContext.defaultParallelism, size // min_rows), size // _AMPLE_ROWS_PER_RANGE)
-    cuts = even_cuts(rows, size, order, min(useful, shuffle_partitions(spark)))
+    size = rows.count()
+    cuts = even_cuts(rows, size, order, useful_tasks(rows.sparkSession, size, min_rows))
 
     candidates, picks = _with_range(rows, order, cuts), _with_range(chosen.select(order), order, cuts)
     left, right = (side.repartitionById(len(cuts) + 1, "_range") for side in (candidates, picks))

@@ -21,13 +21,13 @@ BOUNDED_NUMBERS = ("quantity", "unit_price", "revenue")
 REQUIRED = (*REQUIRED_TEXT, *BOUNDED_NUMBERS, "invoice_date", "customer_id", "country")
 
 
-def staged_files(staged: DataFrame) -> DataFrame:
-    return staged.select("source_file").distinct()
+def source_files(rows: DataFrame) -> DataFrame:
+    return rows.select("source_file").distinct()
 
 
 def unstaged_rows(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """The raw rows of files that have no staged line."""
-    return lookup(raw, staged_files(staged), ["source_file"], "left_anti", spread_by="id")
+    return lookup(raw, source_files(staged), ["source_file"], "left_anti", spread_by="id")
 
 
 def typed_values() -> dict[str, Column]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import marts, star
 from tillhouse.operators.quality import classify
-from tillhouse.operators.staging import continue_load_order, new_lines, typed_values, unstaged_rows
+from tillhouse.operators.staging import continue_load_order, new_lines, source_files, typed_values, unstaged_rows
 from tillhouse.plans import merge
 from tillhouse.plans.backfill import WORKBOOK_ORDER, backfill, combine_sheets, export_by_month
 from tillhouse.plans.daily import run_daily
@@ -151,15 +151,15 @@ def validate_and_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rejects once every raw row has been put to the quality rules."""
-    warehouse = new_warehouse(spark).create()
-    quarantine(warehouse, classify(read_raw(spark, data_dir)))
+    warehouse, raw = new_warehouse(spark).create(), read_raw(spark, data_dir)
+    quarantine(warehouse, classify(raw), replacing=source_files(raw))
     return warehouse.read(REJECTED_RECORDS).selectExpr("id AS raw_id", *LINE_FIELDS, "reject_reason", "source_file")
 
 
 def quarantine_unstorable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that pass the quality rules but do not fit staging, with the columns at fault."""
-    warehouse = new_warehouse(spark)
-    quarantine_unstorable(warehouse, classify(read_raw(spark, data_dir)))
+    warehouse, raw = new_warehouse(spark), read_raw(spark, data_dir)
+    quarantine_unstorable(warehouse, classify(raw), replacing=source_files(raw))
     return warehouse.read(UNSTORABLE_RECORDS).selectExpr("id AS raw_id", *LINE_FIELDS, "unfit_columns", "source_file")
 
 

@@ -14,6 +14,7 @@ from tillhouse.functions.dates import day_of
 from tillhouse.operators import marts, star
 from tillhouse.operators.quality import classify, rejected_rows
 from tillhouse.operators.series import day_span
+from tillhouse.operators.staging import source_files
 from tillhouse.plans.rebuild import rebuild
 from tillhouse.plans.validate import quarantine
 from tillhouse.reports import cancellations, customers, dashboard, estimates, products, sales
@@ -25,11 +26,11 @@ from tillhouse.sources.snapshot import new_warehouse, read_raw, read_staged
 
 def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure of the dashboard as one feed, read from a freshly built warehouse."""
-    warehouse = new_warehouse(spark).create()
+    warehouse, raw = new_warehouse(spark).create(), read_raw(spark, data_dir)
     concurrently(
         spark,
         partial(rebuild, warehouse, read_staged(spark, data_dir)),
-        lambda: quarantine(warehouse, classify(read_raw(spark, data_dir))),
+        lambda: quarantine(warehouse, classify(raw), replacing=source_files(raw)),
     )
     return dashboard.all_figures(dashboard.dashboard(warehouse))
 

@@ -13,6 +13,7 @@ from tillhouse.functions.measures import as_total, ratio, total
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.marts import latest_sale
 from tillhouse.operators.series import fill_days, trailing_sum
+from tillhouse.runtime.scratch import materialize
 from tillhouse.schemas import TOTAL
 
 TRAILING_DAYS = (7, 28)
@@ -31,8 +32,10 @@ def star_rollup(fact: DataFrame, customers: DataFrame) -> DataFrame:
     lines = fact.withColumns(
         {"month": month_of("date_key"), "region": F.col("country"), "line_count": F.lit(1), "units": F.col("quantity")}
     )
+    # Customers are too many to broadcast in a large business, so lines are added up before they are joined.
+    parts = materialize(lines.groupBy("invoice_no", "customer_id", "month", "region").agg(*sums))
     segments = customers.select("customer_id", "customer_segment")
-    orders = lookup(lines, segments, ["customer_id"], spread_by="load_seq").groupBy("invoice_no", *cell).agg(*sums)
+    orders = lookup(parts, segments, ["customer_id"], spread_by="invoice_no").groupBy("invoice_no", *cell).agg(*sums)
 
     in_several_cells = F.count("*").over(Window.partitionBy("invoice_no")) > 1
     cells = (

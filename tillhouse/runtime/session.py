@@ -1,9 +1,10 @@
-"""The Spark session that the command line uses."""
+"""The Spark session: how the command line starts one, and what the jobs ask of any."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,18 +20,44 @@ SETTINGS = {
     # With a class loader per session, every stream would compile its plans anew and look up classes remotely.
     "spark.sql.artifact.isolation.enabled": "false",
 }
+MIN_ROWS_PER_TASK, _AMPLE_ROWS_PER_TASK = 25_000, 2_000_000
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and all sizing default to what spark-submit was given."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of the block. A stream started inside keeps them."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in reversed(before.items()):
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def useful_tasks(spark: SparkSession, rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
+    """Into how many parts to shuffle rows where Spark cannot adapt that itself; never more than its setting.
+
+    Every core gets a part if parts keep ``min_rows``. There are more than that only if they stay large.
+    """
+    parts = max(min(spark.sparkContext.defaultParallelism, rows // min_rows), rows // _AMPLE_ROWS_PER_TASK, 2)
+    return min(parts, shuffle_partitions(spark))
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks share this process, and with it its disks and memory."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

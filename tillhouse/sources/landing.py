@@ -95,8 +95,12 @@ class Landing:
 
 
 def _read_whole_files(folder: Folder, files: Sequence[FileEntry]) -> DataFrame:
-    """Small files come in great numbers, so the folder is listed once. Spark opens only the files that match."""
-    scan = folder.spark.read.options(recursiveFileLookup=True, wholetext=True).format("text").load(folder.pattern)
+    """Small files come in great numbers, so the folder is listed once. Spark opens only the files that match.
+
+    A file that cannot be read gives no piece at all. The load logs it as failed, and tries it again next time.
+    """
+    reader = folder.spark.read.options(wholetext=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    scan = reader.format("text").load(folder.pattern, recursiveFileLookup=True)
     text = without_byte_order_mark(F.col("value")).alias("text")
     pieces = scan.select(name_within(folder).alias("source_file"), _piece(F.lit(0)), text)
     # One SQL list is far quicker to build than a column per name, and hex needs no quoting.

@@ -20,7 +20,7 @@ from tillhouse.operators.marts import latest_purchase, rfm_columns, with_average
 from tillhouse.operators.quality import classify
 from tillhouse.schemas import CUSTOMER_RFM, REJECT_RATES, SALES_MONTHLY, TOTAL, WORK_AREA, Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import start, state_on_disk
+from tillhouse.streaming.runner import start, state_layout
 
 _TOTALS = {"customer_id": "bigint", "last_purchase": "timestamp_ntz", "frequency": "bigint", "monetary": TOTAL}
 # Increments write these two in turn, so the one that a replayed increment builds on is still whole.
@@ -29,7 +29,7 @@ _BATCHES_THINNED_TOGETHER = 100
 
 
 def stream_sales_monthly(
-    warehouse: Warehouse, staged: DataFrame, checkpoint: str, *, every: str | None = None
+    warehouse: Warehouse, staged: DataFrame, checkpoint: str, *, every: str | None = None, partitions: int | None = None
 ) -> StreamingQuery:
     """Store the monthly mart anew after each increment of staged lines."""
     lines = staged.select(month_of("invoice_date").alias("month"), "invoice_no", "revenue")
@@ -41,12 +41,12 @@ def stream_sales_monthly(
         named = all_months.withColumns({"month_key": month_key("month"), "load_seq": F.lit(None)})
         warehouse.replace(SALES_MONTHLY, with_average_order_value(named))
 
-    with state_on_disk(warehouse.spark):
+    with state_layout(warehouse.spark, partitions):
         return start(totals, store, checkpoint, mode="complete", every=every)
 
 
 def stream_customer_rfm(
-    warehouse: Warehouse, staged: DataFrame, checkpoint: str, *, every: str | None = None
+    warehouse: Warehouse, staged: DataFrame, checkpoint: str, *, every: str | None = None, partitions: int | None = None
 ) -> StreamingQuery:
     """Upsert the customers of each increment of staged lines, and bring everyone's recency up to date."""
     lines = staged.select("customer_id", "invoice_no", "invoice_date", "revenue")
@@ -66,12 +66,12 @@ def stream_customer_rfm(
         everyone = notes.read(latest)
         warehouse.replace(CUSTOMER_RFM, everyone.select(*rfm_columns(latest_purchase(everyone))))
 
-    with state_on_disk(warehouse.spark):
+    with state_layout(warehouse.spark, partitions):
         return start(totals, store, checkpoint, mode="update", every=every)
 
 
 def stream_reject_rates(
-    warehouse: Warehouse, raw: DataFrame, checkpoint: str, *, every: str | None = None
+    warehouse: Warehouse, raw: DataFrame, checkpoint: str, *, every: str | None = None, partitions: int | None = None
 ) -> StreamingQuery:
     """Store, after each increment of raw rows, the share of each reject reason and of valid rows per load day."""
     outcome = F.coalesce("reject_reason", F.lit("valid")).alias("outcome")
@@ -81,7 +81,8 @@ def stream_reject_rates(
         share = ratio(F.col("row_count"), F.sum("row_count").over(Window.partitionBy("load_date")))
         warehouse.replace(REJECT_RATES, all_counts.withColumn("row_share", share))
 
-    return start(counts, store, checkpoint, mode="complete", every=every)
+    with state_layout(warehouse.spark, partitions):
+        return start(counts, store, checkpoint, mode="complete", every=every)
 
 
 def _with_order_marks(lines: DataFrame, key: str) -> DataFrame:

@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.runtime.files import Folder
 from tillhouse.runtime.scratch import new_location
+from tillhouse.runtime.session import useful_tasks
 from tillhouse.schemas import (
     CUSTOMER_RFM,
     FACT_SALES,
@@ -34,7 +35,10 @@ from tillhouse.streaming.landing import stream_landing
 from tillhouse.streaming.runner import in_increments, read_stream, replay
 from tillhouse.streaming.staging import stream_into_warehouse
 
+Start = Callable[..., StreamingQuery]
+
 INCREMENTS = 3
+_LOAD_ORDER = {SALES_RAW: "id", SALES_VALID: "load_seq"}
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str, increments: int = INCREMENTS) -> DataFrame:
@@ -51,43 +55,38 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str, increments: int =
 def stream_to_warehouse(spark: SparkSession, data_dir: str, increments: int = INCREMENTS) -> DataFrame:
     """The stored fact after the raw rows have streamed, in load order, into a warehouse with staged history."""
     warehouse = restore(new_warehouse(spark), data_dir, SALES_VALID)
-    _replay_table(warehouse, data_dir, SALES_RAW, F.col("id"), increments, stream_into_warehouse)
+    _replay_table(warehouse, data_dir, SALES_RAW, stream_into_warehouse, increments)
     return warehouse.read(FACT_SALES).drop("id", "load_seq")
 
 
 def stream_sales_monthly(spark: SparkSession, data_dir: str, increments: int = INCREMENTS) -> DataFrame:
     """The monthly mart as kept current by a stream of staged lines."""
-    warehouse = new_warehouse(spark)
-    _replay_table(warehouse, data_dir, SALES_VALID, F.col("load_seq"), increments, marts.stream_sales_monthly)
+    warehouse = _replay_with_state(spark, data_dir, SALES_VALID, marts.stream_sales_monthly, increments)
     return warehouse.read(SALES_MONTHLY).drop("load_seq")
 
 
 def stream_customer_rfm(spark: SparkSession, data_dir: str, increments: int = INCREMENTS) -> DataFrame:
     """The customer mart as kept current by a stream of staged lines."""
-    warehouse = new_warehouse(spark)
-    _replay_table(warehouse, data_dir, SALES_VALID, F.col("load_seq"), increments, marts.stream_customer_rfm)
-    return warehouse.read(CUSTOMER_RFM)
+    return _replay_with_state(spark, data_dir, SALES_VALID, marts.stream_customer_rfm, increments).read(CUSTOMER_RFM)
 
 
 def stream_reject_rates(spark: SparkSession, data_dir: str, increments: int = INCREMENTS) -> DataFrame:
     """The share of each reject reason per load day, as kept current by a stream of raw rows."""
-    warehouse = new_warehouse(spark)
-    _replay_table(warehouse, data_dir, SALES_RAW, F.col("id"), increments, marts.stream_reject_rates)
-    return warehouse.read(REJECT_RATES)
-
-
-def _replay_table(
-    warehouse: Warehouse,
-    data_dir: str,
-    table: Table,
-    order: Column,
-    increments: int,
-    start: Callable[[Warehouse, DataFrame, str], StreamingQuery],
-) -> None:
+    return _replay_with_state(spark, data_dir, SALES_RAW, marts.stream_reject_rates, increments).read(REJECT_RATES)
+
+
+def _replay_with_state(spark: SparkSession, data_dir: str, table: Table, start: Start, increments: int) -> Warehouse:
+    """The size of a replayed table is known, so its state gets no more partitions than it needs."""
+    warehouse, partitions = new_warehouse(spark), useful_tasks(spark, read_table(spark, data_dir, table).count())
+    _replay_table(warehouse, data_dir, table, partial(start, partitions=partitions), increments)
+    return warehouse
+
+
+def _replay_table(warehouse: Warehouse, data_dir: str, table: Table, start: Start, increments: int) -> None:
     spark = warehouse.spark
     inbox, checkpoint = Folder(spark, new_location(spark, "inbox")), new_location(spark, "checkpoint")
     replay(
-        in_increments(read_table(spark, data_dir, table), order, increments),
+        in_increments(read_table(spark, data_dir, table), F.col(_LOAD_ORDER[table]), increments),
         lambda rows: rows.write.parquet(inbox.location, mode="append"),
         lambda: start(warehouse, read_stream(inbox, table), checkpoint),
     )

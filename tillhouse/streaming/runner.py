@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.ranges import even_cuts
 from tillhouse.runtime.files import Folder
 from tillhouse.runtime.scratch import scratch_scope
+from tillhouse.runtime.session import settings
 from tillhouse.schemas import Table, ddl
 
-# State that never expires outgrows the heap, so it goes to RocksDB unless the session says otherwise.
+# State that never expires would outgrow the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting_query = Lock()
 
 
 def read_stream(folder: Folder, table: Table) -> DataFrame:
@@ -53,16 +56,17 @@ def start(
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let the queries started inside the block keep their state in RocksDB. A query copies its settings."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def state_layout(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Let a query started inside the block keep its state in RocksDB, unless the session says otherwise.
+
+    The number of state ``partitions``, by default that of shuffle partitions, is fixed when it first starts.
+    """
+    with _starting_query:
+        layout = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+        if partitions:
+            layout["spark.sql.shuffle.partitions"] = str(partitions)
+        with settings(spark, layout):
+            yield
 
 
 def in_increments(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.staging import staged_files, unstaged_rows
+from tillhouse.operators.staging import source_files
 from tillhouse.plans.merge import merge_all
 from tillhouse.plans.validate import stage_batch
 from tillhouse.schemas import SALES_VALID, WORK_AREA, Table
@@ -26,10 +26,10 @@ def stream_into_warehouse(
     """
     notes = Warehouse(warehouse.spark, checkpoint)
     if not notes.is_complete(_STAGED_AT_START):
-        notes.replace(_STAGED_AT_START, staged_files(warehouse.create().read(SALES_VALID)))
+        notes.replace(_STAGED_AT_START, source_files(warehouse.create().read(SALES_VALID)))
 
     def store(increment: DataFrame, _: int) -> None:
-        stage_batch(warehouse, unstaged_rows(increment, notes.read(_STAGED_AT_START)), whole_files=False)
+        stage_batch(warehouse, increment, notes.read(_STAGED_AT_START), whole_files=False)
         merge_all(warehouse)
 
     return start(raw, store, checkpoint, every=every)
