@@ -1,20 +1,31 @@
-"""The command line, step by step from a landing folder to saved reports."""
+"""The command line, from a landing folder or source sheets to saved and published results."""
 
 from decimal import Decimal
 
+import pytest
+
 from tests.samples import FIRST_DELIVERY
-from tests.support import rows_of, write_files
+from tests.support import assert_matches_sql, rows_of, write_files
 from tillhouse.cli import main
+from tillhouse.plans.sql import BACKFILLED_CUSTOMER_RFM
 from tillhouse.queries import QUERIES
+from tillhouse.sources.database import URL_VARIABLE, Database
+from tillhouse.sources.snapshot import SHEETS
 
 
-def test_steps_run_alone_and_reports_read_the_live_warehouse(spark, tmp_path, capsys):
-    landing, root, output = write_files(tmp_path / "landing", FIRST_DELIVERY), tmp_path / "warehouse", tmp_path / "out"
+@pytest.fixture
+def run(spark, capsys):
+    """Run a command that must succeed, and return what it printed."""
 
-    def run(*arguments) -> str:
+    def run_command(*arguments) -> str:
         assert main([str(argument) for argument in arguments], spark) == 0
         return capsys.readouterr().out
 
+    return run_command
+
+
+def test_steps_run_alone_and_reports_read_the_live_warehouse(spark, run, tmp_path):
+    landing, root, output = write_files(tmp_path / "landing", FIRST_DELIVERY), tmp_path / "warehouse", tmp_path / "out"
     assert "the header lacks country" in run("ingest", "--warehouse", root, "--landing", landing)
     assert "valid_rows=7, rejected_rows=7" in run("validate", "--warehouse", root)
     run("stream", "sales-monthly", "--warehouse", root, "--checkpoint", tmp_path / "checkpoint")
@@ -25,12 +36,34 @@ def test_steps_run_alone_and_reports_read_the_live_warehouse(spark, tmp_path, ca
     assert rows_of(spark.read.parquet(f"{output}/fact_mart_revenue_gap"), "revenue_gap") == [(0,), (Decimal("2.5"),)]
 
 
+def test_headers_are_checked_without_loading(spark, run, tmp_path):
+    run("headers", "--landing", write_files(tmp_path / "landing", FIRST_DELIVERY), "--output", tmp_path)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/headers"), "file_name", "column_count", "extra_columns") == [
+        ("2010-02.csv", 9, ["note"]),
+        ("2010-03.csv", 7, []),
+        ("2010-06.csv", 0, []),
+    ]
+
+
+def test_a_backfill_can_be_repeated_and_its_mart_published(spark, run, snapshots, tmp_path, monkeypatch):
+    root, sheets = tmp_path / "warehouse", [f"{snapshots['awkward']}/{name}.parquet" for name in SHEETS]
+    backfill = ("backfill", *sheets, "--warehouse", root, "--landing", tmp_path / "landing")
+    assert "skipped_files=0" in run(*backfill)
+    row_counts = run("create", "--warehouse", root)
+    assert "loaded_files=0" in run(*backfill)
+    assert run("create", "--warehouse", root) == row_counts
+
+    database = Database.in_memory(spark)
+    monkeypatch.setenv(URL_VARIABLE, database.url)
+    run("publish", "--warehouse", root)
+    assert_matches_sql(database.read(spark, "customer_rfm"), snapshots["awkward"], BACKFILLED_CUSTOMER_RFM)
+
+
 def test_a_failed_job_explains_itself_and_exits_with_one(spark, tmp_path, capsys):
     assert main(["daily", "--warehouse", str(tmp_path), "--landing", str(tmp_path / "nowhere")], spark) == 1
     assert "no such folder" in capsys.readouterr().err
 
 
-def test_every_query_is_listed_with_its_purpose(capsys):
-    assert main(["list"]) == 0
-    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+def test_every_query_is_listed_with_its_purpose(run):
+    listed = dict(line.split(maxsplit=1) for line in run("list").splitlines())
     assert listed.keys() == QUERIES.keys()

@@ -17,8 +17,7 @@ from tillhouse.runtime.scratch import materialize, scratch_scope
 from tillhouse.runtime.session import settings
 from tillhouse.schemas import CUSTOMER_RFM, DIM_PRODUCT, SALES_RAW, TABLES, ddl
 from tillhouse.sources.database import Database
-from tillhouse.sources.landing import Landing
-from tillhouse.sources.monthly_csv import read_months
+from tillhouse.sources.monthly_csv import exported_files, read_months
 from tillhouse.sources.snapshot import read_sheets
 from tillhouse.sources.warehouse import Warehouse
 
@@ -59,7 +58,7 @@ def test_replacing_a_file_rewrites_only_the_partitions_that_hold_it(spark, wareh
 
 def test_a_repeated_export_replaces_the_files_and_is_skipped_by_the_load(spark, snapshots, warehouse, tmp_path):
     sheets, folder = read_sheets(spark, snapshots["awkward"]), Folder(spark, tmp_path / "landing")
-    lines, landing = combine_sheets(sheets), Landing(folder, recursive=True)
+    lines, landing = combine_sheets(sheets), exported_files(folder)
     for outcome in ("loaded", "skipped"):
         months = export_by_month(sheets, folder, rows_per_file=7)
         assert set(rows_of(ingest(warehouse, landing), "outcome")) == {(outcome,)}

@@ -11,16 +11,28 @@ from tillhouse.operators.csv_records import missing_columns
 from tillhouse.operators.quality import RULES, Rules, with_parsed_values
 from tillhouse.operators.star import most_frequent
 from tillhouse.schemas import LINE_FIELDS
-from tillhouse.sources.landing import is_landing_name, without_byte_order_mark
+from tillhouse.sources.landing import Landing, is_landing_name, manifest, without_byte_order_mark
 
 _NUMBER_FIELDS = ("quantity", "unit_price", "customer_id")
 
 
-def header_drift(archive: DataFrame) -> DataFrame:
+def archived_header_drift(archive: DataFrame) -> DataFrame:
     """For each landing file among rows of ``file_name`` and ``content``: how its header departs from the standard."""
-    standard, header = F.lit(list(LINE_FIELDS)), F.col("header")
     files = archive.where(is_landing_name(F.col("file_name")))
-    records = files.select("file_name", first_record(without_byte_order_mark(F.col("content"))).alias("record"))
+    return _header_drift(files.withColumn("record", first_record(without_byte_order_mark(F.col("content")))))
+
+
+def folder_header_drift(landing: Landing) -> DataFrame:
+    """The same for the files that are in a landing folder now, whether or not they have been loaded."""
+    files = landing.files()
+    openings = landing.read(files).withColumn("record", first_record(F.col("text"))).where("record != ''")
+    headers = openings.groupBy("source_file").agg(F.min_by("record", "piece").alias("record"))
+    listed = manifest(landing.folder.spark, files).join(headers, "source_file", "left")
+    return _header_drift(listed.withColumnRenamed("source_file", "file_name"))
+
+
+def _header_drift(records: DataFrame) -> DataFrame:
+    standard, header = F.lit(list(LINE_FIELDS)), F.col("header")
     has_names = (F.col("record") != "") & ~ends_in_quotes(F.col("record"))
     headers = records.withColumn("header", F.when(has_names, split_fields(F.col("record"))).otherwise(F.array()))
 

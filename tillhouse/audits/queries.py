@@ -14,7 +14,7 @@ from tillhouse.sources.snapshot import read_archive, read_raw, read_sheets, read
 
 def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, extra and reordered columns in each of a snapshot's landing files."""
-    return profiles.header_drift(read_archive(spark, data_dir))
+    return profiles.archived_header_drift(read_archive(spark, data_dir))
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.audits.profiles import folder_header_drift
 from tillhouse.plans.backfill import backfill, export_by_month
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.ingest import FAILED, ingest, summarize
@@ -67,6 +68,11 @@ def _daily(spark: SparkSession, options: Namespace) -> None:
     print(run_daily(_warehouse(spark, options), _landing(spark, options), incremental=options.incremental))
 
 
+def _headers(spark: SparkSession, options: Namespace) -> None:
+    """Show or save the landing files whose header is not the standard one."""
+    _deliver("headers", folder_header_drift(_landing(spark, options)).where("NOT is_standard"), options)
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load new landing files into the raw table."""
     outcomes = ingest(_warehouse(spark, options), _landing(spark, options))
@@ -93,7 +99,7 @@ def _check(spark: SparkSession, options: Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
-    """Write source sheets as monthly landing files."""
+    """Write source sheets as monthly landing files, into the subfolder 'monthly'."""
     months = export_by_month(_sheets(spark, options), Folder(spark, options.landing))
     months.orderBy("month_key").show(options.rows)
 
@@ -178,6 +184,7 @@ _OPTIONS = {
 _COMMANDS = {
     "create": (_create, "--warehouse"),
     "daily": (_daily, "--warehouse", "--landing", "--recursive", "--incremental"),
+    "headers": (_headers, "--landing", "--recursive", "--output", "--rows"),
     "ingest": (_ingest, "--warehouse", "--landing", "--recursive", "--rows"),
     "validate": (_validate, "--warehouse", "--again"),
     "refresh": (_refresh, "--warehouse", "--incremental"),

@@ -5,13 +5,12 @@ Medians are used throughout, so that one huge order or a closed week does not ca
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.measures import as_total, quotient, ratio, total
+from tillhouse.models.training import latest
 from tillhouse.operators.series import fill_days
 from tillhouse.runtime.scratch import materialize
 
@@ -25,9 +24,8 @@ def revenue_by_day(staged: DataFrame) -> DataFrame:
     return staged.groupBy("country", day_of("invoice_date").alias("date_key")).agg(total("revenue").alias("revenue"))
 
 
-def forecast_revenue(daily: DataFrame, last_day: Column | date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def forecast_revenue(daily: DataFrame, last_day: Column, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Every country's ``forecast_revenue`` for the days after ``last_day``, from ``revenue_by_day`` up to it."""
-    last_day = F.lit(last_day).cast("date")
     known = daily.where(F.col("date_key") <= last_day)
     span = F.struct(known.agg(F.min("date_key")).scalar().alias("first"), last_day.alias("last"))
     history = fill_days(known, ["country"], span).withColumn("age", F.datediff(last_day, "date_key"))
@@ -47,11 +45,17 @@ def forecast_revenue(daily: DataFrame, last_day: Column | date, horizon_days: in
     )
 
 
+def forecast_ahead(staged: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Forecast the days after the latest sale."""
+    daily = materialize(revenue_by_day(staged))
+    return forecast_revenue(daily, latest(daily, "date_key"), horizon_days)
+
+
 def backtest_forecast(staged: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the latest days from those before them, and put the ``actual_revenue`` beside each forecast."""
     daily = materialize(revenue_by_day(staged))
-    last_known_day = daily.agg(F.date_sub(F.max("date_key"), horizon_days).cast("string")).first()[0]
-    compared = forecast_revenue(daily, F.lit(last_known_day), horizon_days).join(daily, ["country", "date_key"], "left")
+    last_known_day = F.date_sub(latest(daily, "date_key"), horizon_days)
+    compared = forecast_revenue(daily, last_known_day, horizon_days).join(daily, ["country", "date_key"], "left")
     actual = as_total(F.col("revenue")).alias("actual_revenue")
     return compared.select("country", "date_key", actual, "forecast_revenue")
 

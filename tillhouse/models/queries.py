@@ -10,11 +10,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import drift
-from tillhouse.models.churn import backtest_churn, churn_quality
+from tillhouse.models.churn import backtest_churn, churn_probabilities, churn_quality
 from tillhouse.models.clusters import fit_clusters
-from tillhouse.models.forecast import backtest_forecast, forecast_quality
+from tillhouse.models.forecast import backtest_forecast, forecast_ahead, forecast_quality
 from tillhouse.models.recommendations import recommend, recommendation_quality
-from tillhouse.models.training import hold_out
+from tillhouse.models.training import hold_out, latest
 from tillhouse.operators.marts import customer_rfm
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.snapshot import read_staged
@@ -40,6 +40,12 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def churn_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's probability of not buying in the 90 days after the latest sale, learned from all sales."""
+    staged = read_staged(spark, data_dir)
+    return churn_probabilities(staged, latest(staged, "invoice_date"))
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each customer that they had not bought 90 days before the latest sale."""
     split = hold_out(read_staged(spark, data_dir))
@@ -55,5 +61,10 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest
 
 
+def revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's expected daily revenue in the four weeks after the latest sale, learned from all sales."""
+    return forecast_ahead(read_staged(spark, data_dir))
+
+
 def _report(model: str, quality: DataFrame) -> None:
     logger.info("%s on held-out sales: %s", model, quality.first().asDict())

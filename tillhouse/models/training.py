@@ -22,10 +22,15 @@ class Holdout:
     later: DataFrame
 
 
+def latest(rows: DataFrame, time: str) -> Column:
+    """The latest value of a day or time column as a constant, so that scans can skip by it."""
+    text = rows.agg(F.max(time).cast("string")).first()[0]
+    return F.lit(text).cast(rows.schema[time].dataType)
+
+
 def hold_out(staged: DataFrame, days: int = HOLDOUT_DAYS) -> Holdout:
-    """Cut ``days`` times 24 hours before the latest sale. The cutoff is a constant, so scans can skip by it."""
-    latest = staged.agg(F.max("invoice_date").cast("string")).first()[0]
-    cutoff = days_before(F.lit(latest).cast("timestamp_ntz"), days)
+    """Cut ``days`` times 24 hours before the latest sale."""
+    cutoff = days_before(latest(staged, "invoice_date"), days)
     time = F.col("invoice_date")
     return Holdout(cutoff, staged.where(time <= cutoff), staged.where(time > cutoff))
 

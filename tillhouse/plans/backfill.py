@@ -13,8 +13,7 @@ from tillhouse.plans.daily import DailyReport, run_daily
 from tillhouse.runtime.files import Folder
 from tillhouse.runtime.parallel import concurrently
 from tillhouse.runtime.scratch import scratch_scope
-from tillhouse.sources.landing import Landing
-from tillhouse.sources.monthly_csv import ROWS_PER_FILE, write_months
+from tillhouse.sources.monthly_csv import ROWS_PER_FILE, exported_files, write_months
 from tillhouse.sources.warehouse import Warehouse
 
 # Headings of the source sheets, in lower case and without spaces, and their standard names.
@@ -64,4 +63,4 @@ def backfill(warehouse: Warehouse, sheets: Sequence[DataFrame], folder: Folder)
     Where sheets overlap, the earlier sheet's line wins. A second run skips every file.
     """
     export_by_month(sheets, folder)
-    return run_daily(warehouse, Landing(folder, recursive=True))
+    return run_daily(warehouse, exported_files(folder))

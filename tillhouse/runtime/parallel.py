@@ -10,14 +10,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_THREADS = 16
+
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run all actions to their end, then return their results in order or raise the first one's error.
 
     Each action keeps the caller's job group, tags and scratch scope.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
-        ]
+    with ThreadPoolExecutor(max_workers=_MAX_THREADS) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -1,13 +1,14 @@
 """Invoice lines as landing CSV files, split by month of sale.
 
-Files lie at ``<folder>/monthly/month_key=<month>/<month>_<part>.csv``. The same lines always give the same
-names and contents, so a load that knows files by their path can resume across a repeated export.
+Files lie at ``<folder>/monthly/<month>_<part>.csv``. The same lines always give the same names and contents,
+so a load that knows files by their name can resume across a repeated export.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,13 +21,14 @@ from tillhouse.operators.csv_records import bind_columns, inspect_files, parse_r
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_row_number
 from tillhouse.runtime.files import Folder
+from tillhouse.runtime.parallel import concurrently
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.landing import Landing
 
 ROWS_PER_FILE = 100_000
 
 _SUBFOLDER = "monthly"
-_EXPORTED_NAME = re.compile(r"_SUCCESS|month_key=([^/]+)/(\1_\d+|part-[^/]+)\.csv")
+_EXPORTED_NAME = r"([^/]+)_\d{8}\.csv"
 # The landing dialect. By default Spark would escape with backslashes, trim values and put a T in times.
 _CSV_OPTIONS = {
     "header": True,
@@ -40,6 +42,11 @@ _CSV_OPTIONS = {
 }
 
 
+def exported_files(folder: Folder) -> Landing:
+    """The monthly files in a folder, as the load takes them."""
+    return Landing(folder / _SUBFOLDER)
+
+
 def write_months(lines: DataFrame, order: Sequence[str], folder: Folder, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace the folder's monthly files with these dated lines.
 
@@ -48,23 +55,22 @@ def write_months(lines: DataFrame, order: Sequence[str], folder: Folder, rows_pe
     """
     target = folder / _SUBFOLDER
     _refuse_foreign_files(target)
-    dated = lines.withColumn("month_key", month_key("invoice_date"))
-    numbered = with_row_number(dated, "position", order, keys=["month_key"], start=0)
-    in_files = numbered.repartitionByRange("month_key", quotient(F.col("position"), rows_per_file))
-    writer = in_files.sortWithinPartitions("month_key", "position").drop("position", *order).write
+    dated = lines.withColumn("_month", month_key("invoice_date"))
+    numbered = with_row_number(dated, "_position", order, keys=["_month"], start=0)
+    in_files = numbered.repartitionByRange("_month", quotient(F.col("_position"), rows_per_file))
+    writer = in_files.sortWithinPartitions("_month", "_position").drop("_position", *order).write
     writer.options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static", **_CSV_OPTIONS)
-    writer.partitionBy("month_key").mode("overwrite").format("csv").save(target.location)
-    for name in target.subfolders():
-        _give_lasting_names(target / name, name.removeprefix("month_key="))
+    writer.partitionBy("_month").mode("overwrite").format("csv").save(target.location)
+    concurrently(folder.spark, *[partial(_give_lasting_names, target, month) for month in target.subfolders()])
 
 
 def read_months(folder: Folder, schema: StructType) -> DataFrame:
     """The lines as written, with ``month_key`` from their path and ``row_seq`` counting from 1 in the month."""
-    landing = Landing(folder / _SUBFOLDER, recursive=True)
+    landing = exported_files(folder)
     records = parse_records(landing.read(landing.files()))
     verdicts = materialize(inspect_files(records, schema.names))
 
-    month = F.regexp_extract("source_file", "^month_key=([^/]*)", 1)
+    month = F.regexp_extract("source_file", _EXPORTED_NAME, 1)
     rows_before = F.sum("row_count").over(Window.partitionBy(month).orderBy("source_file")) - F.col("row_count")
     files = verdicts.where("records_before = 0").select(
         "source_file", month.alias("month_key"), rows_before.alias("rows_before")
@@ -80,17 +86,17 @@ def read_months(folder: Folder, schema: StructType) -> DataFrame:
 def _refuse_foreign_files(target: Folder) -> None:
     """Only an earlier export may be replaced."""
     present = target.files(recursive=True) if target.exists() else []
-    if foreign := [name for name, _ in present if not _EXPORTED_NAME.fullmatch(name)]:
+    if foreign := [name for name, _ in present if not re.fullmatch(f"_SUCCESS|{_EXPORTED_NAME}", name)]:
         raise FileExistsError(f"{target.location} holds files that no export wrote, such as {foreign[0]}")
 
 
-def _give_lasting_names(folder: Folder, month: str) -> None:
-    """Spark's names hold a task number, a random part and a file counter. Keep only their order."""
+def _give_lasting_names(target: Folder, subfolder: str) -> None:
+    """Spark's names hold a task number, a random part and a file counter. Keep only the month and their order."""
 
     def written_order(name: str) -> tuple[int, int]:
         numbers = re.findall(r"\d+", name)
         return int(numbers[0]), int(numbers[-1])
 
-    written = [entry.name for entry in Landing(folder).files()]
+    month, written = subfolder.removeprefix("_month="), [name for name, _ in (target / subfolder).files()]
     for part, name in enumerate(sorted(written, key=written_order)):
-        folder.rename(name, f"{month}_{part:08d}.csv")
+        target.rename(f"{subfolder}/{name}", f"{month}_{part:08d}.csv")
