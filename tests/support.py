@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pytest
@@ -22,23 +23,24 @@ SNAPSHOT_TABLES = (
     "workbook_year2",
 )
 _SPARK_TYPES = {"varchar": "string", "varchar[]": "array<string>", "integer": "int", "timestamp": "timestamp_ntz"}
+_using_duckdb = Lock()
 
 # With these settings, a few rows take the routes that a large table would.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def open_snapshot(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view for each table of a snapshot."""
-    connection = duckdb.connect()
-    for name in SNAPSHOT_TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-    return connection
+@contextmanager
+def open_snapshot(data_dir: Path | str) -> Iterator[duckdb.DuckDBPyConnection]:
+    """A DuckDB connection with a view for each table of a snapshot. Threads take turns."""
+    with _using_duckdb, duckdb.connect() as connection:
+        for name in SNAPSHOT_TABLES:
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        yield connection
 
 
 def sql_rows(data_dir: Path | str, statement: str) -> list[tuple]:
-    return open_snapshot(data_dir).execute(statement).fetchall()
+    with open_snapshot(data_dir) as connection:
+        return connection.execute(statement).fetchall()
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -52,11 +54,11 @@ def physical_plan(frame: DataFrame) -> str:
 
 def assert_matches_sql(frame: DataFrame, data_dir: Path | str, statement: str) -> None:
     """The same column names, types and rows, in any order. Only doubles get a tolerance."""
-    connection = open_snapshot(data_dir)
-    expected = connection.sql(statement)
-    types = [str(kind).lower() for kind in expected.types]
-    assert frame.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
-    assert_same_rows(rows_of(frame), expected.fetchall())
+    with open_snapshot(data_dir) as connection:
+        result = connection.sql(statement)
+        names, types, expected = result.columns, [str(kind).lower() for kind in result.types], result.fetchall()
+    assert frame.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(names, types)]
+    assert_same_rows(rows_of(frame), expected)
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:

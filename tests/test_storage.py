@@ -76,6 +76,12 @@ def test_an_export_does_not_replace_other_files(spark, snapshots, tmp_path):
     assert (tmp_path / "monthly/budget.csv").read_text() == "keep"
 
 
+def test_reading_back_a_damaged_export_is_an_error(spark, tmp_path):
+    write_files(tmp_path, {"monthly/2024-01_00000000.csv": 'id\n"cut off for this test'})
+    with pytest.raises(ValueError, match="never closed"):
+        read_months(Folder(spark, tmp_path), spark.range(1).schema)
+
+
 def test_publishing_twice_keeps_each_customer_once_and_exactly(spark, warehouse):
     database = Database.in_memory(spark)
     warehouse.replace(CUSTOMER_RFM, spark.createDataFrame(CUSTOMERS, ddl(CUSTOMER_RFM.columns)))

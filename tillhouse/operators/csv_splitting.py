@@ -18,6 +18,12 @@ from tillhouse.runtime.scratch import materialize
 
 # A quoted field that runs on for longer is taken for a quote that was never closed, which fails its file.
 MAX_RECORD_CHARACTERS = 64 * 1024 * 1024
+# A chunk is a row of a megabyte or more. By default Parquet would buffer a hundred before it looks at their size.
+_LARGE_ROWS = {
+    "parquet.block.size": 8 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
 
 
 def pieces_from_lines(lines: DataFrame) -> DataFrame:
@@ -38,7 +44,8 @@ def pieces_from_lines(lines: DataFrame) -> DataFrame:
             ends_in_quotes(F.col("text")).alias("opens"),
             ends_in_quotes(resumed).alias("stays_open"),
             (length_to_line_end(resumed) - 1).alias("overhang"),
-        )
+        ),
+        **_LARGE_ROWS,
     )
     repairs = materialize(_chunks_to_repair(chunks))
     marked = lookup(chunks.select(*PIECE_KEY, "text"), repairs, PIECE_KEY, "left", spread_by="piece")

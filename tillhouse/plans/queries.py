@@ -209,16 +209,17 @@ def build_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of the staged history, after the lines of the raw backlog are merged into it."""
-    warehouse, staged = _before_merge(spark, data_dir, rebuild_fact_sales)
-    merge.merge_fact_sales(warehouse, staged)
+    warehouse, staging = _before_merge(spark, data_dir, rebuild_fact_sales)
+    with scratch_scope(spark):
+        merge.merge_fact_sales(warehouse, staging)
     return _published(warehouse, FACT_SALES)
 
 
 def merge_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension of the staged history, after the lines of the raw backlog are merged into it."""
-    warehouse, staged = _before_merge(spark, data_dir, _storing(DIM_CUSTOMER, star.dim_customer))
+    warehouse, staging = _before_merge(spark, data_dir, _storing(DIM_CUSTOMER, star.dim_customer))
     with scratch_scope(spark):
-        merge.merge_dim_customer(warehouse, staged)
+        merge.merge_dim_customer(warehouse, staging)
     return _published(warehouse, DIM_CUSTOMER)
 
 
@@ -240,9 +241,9 @@ def merge_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.replace(DIM_CUSTOMER, star.dim_customer(history))
         rebuild_customer_rfm(warehouse, history)
 
-    warehouse, staged = _before_merge(spark, data_dir, store)
+    warehouse, staging = _before_merge(spark, data_dir, store)
     with scratch_scope(spark):
-        merge.merge_customer_rfm(warehouse, staged)
+        merge.merge_customer_rfm(warehouse, staging)
     return _published(warehouse, CUSTOMER_RFM)
 
 
@@ -292,7 +293,7 @@ def _build(spark: SparkSession, data_dir: str, table: Table, derive: Callable[[D
 
 def _before_merge(
     spark: SparkSession, data_dir: str, store: Callable[[Warehouse, DataFrame], None]
-) -> tuple[Warehouse, DataFrame]:
+) -> tuple[Warehouse, merge.Staging]:
     """A warehouse with one table built from the staged history, and staging as validation would extend it."""
     warehouse, history, raw = new_warehouse(spark), read_staged(spark, data_dir), read_raw(spark, data_dir)
     _, added, (last_load_seq,), (first_raw_id,) = concurrently(
@@ -303,4 +304,4 @@ def _before_merge(
         raw.agg(F.min("id")).first,
     )
     increment = continue_load_order(added, last_load_seq, first_raw_id or 0)
-    return warehouse, history.unionByName(increment, allowMissingColumns=True)
+    return warehouse, merge.Staging(history.unionByName(increment, allowMissingColumns=True))

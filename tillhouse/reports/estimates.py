@@ -10,7 +10,7 @@ from tillhouse.functions.measures import quotient, ratio, total
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.reports.dashboard import rfm_points
 
-# 2^14 registers take 8 KB at most and give a standard error of 0.8%.
+# 2^14 registers take 16 KB at most and give a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 # A quantile's position is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000

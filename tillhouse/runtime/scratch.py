@@ -71,13 +71,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _open_scope.reset(token)
 
 
-def materialize(frame: DataFrame, location: str | None = None) -> DataFrame:
+def materialize(frame: DataFrame, location: str | None = None, **parquet_options: int) -> DataFrame:
     """Compute ``frame`` once, now, and return it as read from shared storage.
 
     To let the result outlive a ``scratch_scope``, pass a ``new_location`` taken before the scope began.
     """
     location = location or new_location(frame.sparkSession, "table")
-    frame.write.parquet(location)
+    frame.write.options(**parquet_options).parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 

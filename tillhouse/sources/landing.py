@@ -65,17 +65,20 @@ class Landing:
     folder: Folder
     recursive: bool = False
     whole_file_bytes: int = 16 * 1024 * 1024
-    lines_per_piece: int = 20_000
+    lines_per_piece: int = 10_000
 
     def files(self) -> list[FileEntry]:
         """The landing files in name order. Raises ``FileNotFoundError`` if the folder is missing."""
         return [entry for entry in self.folder.files(self.recursive) if entry.name.endswith(".csv")]
 
-    def read(self, files: Sequence[FileEntry]) -> DataFrame:
-        """The text of the given files in pieces of whole records. An empty file has none."""
+    def read(self, files: Sequence[FileEntry], *, omit_unreadable: bool = False) -> DataFrame:
+        """The text of the given files in pieces of whole records. An empty file has none.
+
+        With ``omit_unreadable``, neither has a small file that cannot be read, and the caller must report it.
+        """
         direct = [entry for entry in files if is_scannable(entry)]
         awkward = [entry for entry in files if entry.size > 0 and not is_scannable(entry)]
-        pieces = self._read_pieces(self.folder, direct)
+        pieces = self._read_pieces(self.folder, direct, omit_unreadable)
         return pieces.unionByName(self._read_copies(awkward)) if awkward else pieces
 
     def _read_copies(self, files: Sequence[FileEntry]) -> DataFrame:
@@ -87,20 +90,17 @@ class Landing:
         named = pieces.withColumnRenamed("source_file", "new_name").join(names, "new_name")
         return named.selectExpr("name AS source_file", "piece", "text")
 
-    def _read_pieces(self, folder: Folder, files: Sequence[FileEntry]) -> DataFrame:
+    def _read_pieces(self, folder: Folder, files: Sequence[FileEntry], omit_unreadable: bool = False) -> DataFrame:
         small = [entry for entry in files if entry.size <= self.whole_file_bytes]
         large = [entry for entry in files if entry.size > self.whole_file_bytes]
-        pieces = _read_whole_files(folder, small)
+        pieces = _read_whole_files(folder, small, omit_unreadable)
         return pieces.unionByName(_read_split_files(folder, large, self.lines_per_piece)) if large else pieces
 
 
-def _read_whole_files(folder: Folder, files: Sequence[FileEntry]) -> DataFrame:
-    """Small files come in great numbers, so the folder is listed once. Spark opens only the files that match.
-
-    A file that cannot be read gives no piece at all. The load logs it as failed, and tries it again next time.
-    """
-    reader = folder.spark.read.options(wholetext=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    scan = reader.format("text").load(folder.pattern, recursiveFileLookup=True)
+def _read_whole_files(folder: Folder, files: Sequence[FileEntry], omit_unreadable: bool) -> DataFrame:
+    """Small files come in great numbers, so the folder is listed once. Spark opens only the files that match."""
+    reader = folder.spark.read.options(ignoreCorruptFiles=omit_unreadable, ignoreMissingFiles=omit_unreadable)
+    scan = reader.format("text").load(folder.pattern, wholetext=True, recursiveFileLookup=True)
     text = without_byte_order_mark(F.col("value")).alias("text")
     pieces = scan.select(name_within(folder).alias("source_file"), _piece(F.lit(0)), text)
     # One SQL list is far quicker to build than a column per name, and hex needs no quoting.

@@ -69,6 +69,8 @@ def read_months(folder: Folder, schema: StructType) -> DataFrame:
     landing = exported_files(folder)
     records = parse_records(landing.read(landing.files()))
     verdicts = materialize(inspect_files(records, schema.names))
+    if damaged := verdicts.where("error_message IS NOT NULL").first():
+        raise ValueError(f"{damaged.source_file} is not as it was exported: {damaged.error_message}")
 
     month = F.regexp_extract("source_file", _EXPORTED_NAME, 1)
     rows_before = F.sum("row_count").over(Window.partitionBy(month).orderBy("source_file")) - F.col("row_count")
