@@ -1,5 +1,6 @@
 """The command line, from a landing folder or source sheets to saved and published results."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -36,6 +37,22 @@ def test_steps_run_alone_and_reports_read_the_live_warehouse(spark, run, tmp_pat
     assert rows_of(spark.read.parquet(f"{output}/fact_mart_revenue_gap"), "revenue_gap") == [(0,), (Decimal("2.5"),)]
 
 
+def test_streams_take_files_from_subfolders_all_the_way_to_the_star(spark, run, tmp_path):
+    landing = write_files(tmp_path / "landing", {f"shop/{name}": text for name, text in FIRST_DELIVERY.items()})
+    root = tmp_path / "warehouse"
+    run("watch", "--warehouse", root, "--landing", landing, "--recursive", "--checkpoint", tmp_path / "load")
+    run("stream", "staging", "--warehouse", root, "--checkpoint", tmp_path / "staging")
+    run("check", "--warehouse", root)
+    assert sum(revenue for (revenue,) in rows_of(spark.read.parquet(f"{root}/dw/fact_sales"), "revenue")) * 100 == 2801
+
+
+def test_export_reports_the_rows_of_each_month(run, snapshots, tmp_path):
+    printed = run("export", f"{snapshots['awkward']}/{SHEETS[0]}.parquet", "--landing", tmp_path)
+    months = sorted(path.name.split("_")[0] for path in tmp_path.glob("monthly/*.csv"))
+    assert months
+    assert re.findall(r"\d{4}-\d\d", printed) == months
+
+
 def test_headers_are_checked_without_loading(spark, run, tmp_path):
     run("headers", "--landing", write_files(tmp_path / "landing", FIRST_DELIVERY), "--output", tmp_path)
     assert rows_of(spark.read.parquet(f"{tmp_path}/headers"), "file_name", "column_count", "extra_columns") == [

@@ -73,6 +73,20 @@ def test_a_replayed_increment_changes_nothing(replays, request, stream):
     replays[request.node.name].result()
 
 
+def test_a_stream_with_an_interval_keeps_going(spark, snapshots, warehouse, tmp_path):
+    staged = read_stream(warehouse.folder(SALES_VALID), SALES_VALID)
+    query = marts.stream_sales_monthly(warehouse, staged, str(tmp_path / "checkpoint"), every="1 second", partitions=2)
+    try:
+        restore(warehouse, snapshots["awkward"], SALES_VALID)
+        # The first wait can end with a look at the folder that began before the rows were there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert_matches_sql(warehouse.read(SALES_MONTHLY).drop("load_seq"), snapshots["awkward"], jobs_sql.SALES_MONTHLY)
+
+
 def test_stream_and_batch_load_take_turns_on_one_folder(spark, warehouse, tmp_path):
     folder = write_files(tmp_path / "landing", {"_hidden.csv": HEADER + "1\n"})
     landing = Landing(Folder(spark, folder))

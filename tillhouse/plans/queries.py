@@ -90,6 +90,14 @@ def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(warehouse, SALES_MONTHLY)
 
 
+def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and revenue of the seven derived tables after a daily run that merges into those of the day before."""
+    warehouse, landing = _with_delivery(spark, data_dir, *_SNAPSHOT_TABLES)
+    rebuild(warehouse)
+    run_daily(warehouse, landing, incremental=True)
+    return stored_totals(warehouse)
+
+
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table's row count after a daily run that was stopped three times, finished, and run once more."""
     warehouse, landing = _with_delivery(spark, data_dir, *_SNAPSHOT_TABLES)

@@ -81,6 +81,19 @@ FROM {staged} GROUP BY month_key
 """
 
 
+def _derived_totals_of(staged: str) -> str:
+    return f"""
+SELECT 'dw.fact_sales' AS table_name, count(*) AS row_count, sum(revenue)::DECIMAL(24,2) AS revenue
+FROM ({fact_of(staged)})
+UNION ALL SELECT 'dw.dim_date', count(DISTINCT invoice_date::DATE), NULL FROM {staged}
+UNION ALL SELECT 'dw.dim_geography', count(DISTINCT country), NULL FROM {staged}
+UNION ALL SELECT 'dw.dim_product', count(DISTINCT stock_code), NULL FROM {staged}
+UNION ALL SELECT 'dw.dim_customer', count(DISTINCT customer_id), NULL FROM {staged}
+UNION ALL SELECT 'mart.customer_rfm', count(*), sum(monetary)::DECIMAL(24,2) FROM ({customer_rfm_of(staged)})
+UNION ALL SELECT 'mart.sales_monthly', count(*), sum(revenue)::DECIMAL(24,2) FROM ({sales_monthly_of(staged)})
+"""
+
+
 def classified_of(raw: str) -> str:
     return f"""
 SELECT *, CASE WHEN starts_with(invoice_no, 'C') THEN 'cancelled_order'
@@ -188,15 +201,7 @@ FACT_SALES = fact_of("sales_valid")
 CUSTOMER_RFM = customer_rfm_of("sales_valid")
 SALES_MONTHLY = sales_monthly_of("sales_valid")
 
-DERIVED_TABLE_TOTALS = f"""
-SELECT 'dw.fact_sales' AS table_name, count(*) AS row_count, sum(revenue)::DECIMAL(24,2) AS revenue FROM ({FACT_SALES})
-UNION ALL SELECT 'dw.dim_date', count(*), NULL FROM ({DIM_DATE})
-UNION ALL SELECT 'dw.dim_geography', count(*), NULL FROM ({DIM_GEOGRAPHY})
-UNION ALL SELECT 'dw.dim_product', count(*), NULL FROM ({DIM_PRODUCT})
-UNION ALL SELECT 'dw.dim_customer', count(*), NULL FROM ({DIM_CUSTOMER})
-UNION ALL SELECT 'mart.customer_rfm', count(*), sum(monetary)::DECIMAL(24,2) FROM ({CUSTOMER_RFM})
-UNION ALL SELECT 'mart.sales_monthly', count(*), sum(revenue)::DECIMAL(24,2) FROM ({SALES_MONTHLY})
-"""
+DERIVED_TABLE_TOTALS = _derived_totals_of("sales_valid")
 
 RESTORED_ROW_COUNTS = """
 SELECT 'meta' AS layer, 'ingestion_log' AS table_name, count(*) AS row_count FROM ingestion_log
@@ -283,6 +288,7 @@ WITH raw AS MATERIALIZED (
 staging AS MATERIALIZED {_staging_after("raw")}
 """
 MONTHLY_AFTER_DAILY_RUN = _AFTER_DAILY_RUN + sales_monthly_of("staging")
+TOTALS_AFTER_DAILY_RUN = _AFTER_DAILY_RUN + _derived_totals_of("staging")
 ROW_COUNTS_AFTER_DAILY_RUN = f"""{_AFTER_DAILY_RUN}
 SELECT 'meta.ingestion_log' AS table_name, count(*) AS row_count FROM ({LOG_AFTER_LOAD})
 UNION ALL SELECT 'raw.sales_raw', count(*) FROM raw
