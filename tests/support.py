@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import io
+import json
 import math
+import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from threading import Lock
 
 import duckdb
+import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SNAPSHOT_TABLES = (
     "sales_raw",
@@ -30,10 +34,10 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive
 
 
 @contextmanager
-def open_snapshot(data_dir: Path | str) -> Iterator[duckdb.DuckDBPyConnection]:
+def open_snapshot(data_dir: Path | str, tables: Iterable[str] = SNAPSHOT_TABLES) -> Iterator[duckdb.DuckDBPyConnection]:
     """A DuckDB connection with a view for each table of a snapshot. Threads take turns."""
     with _using_duckdb, duckdb.connect() as connection:
-        for name in SNAPSHOT_TABLES:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         yield connection
 
@@ -52,9 +56,37 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: Path | str, statement: str) -> None:
+@contextmanager
+def logged_events(spark: SparkSession, kind: str, detail: Callable[[dict], object] = dict) -> Iterator[list]:
+    """Keep an event log during the block. Afterwards the list holds the ``detail`` of each event of one kind."""
+    jvm, context, found = spark._jvm, spark._jsc.sc(), []
+    conf = context.getConf().set("spark.eventLog.rolling.enabled", "false").set("spark.eventLog.compress", "true")
+    with tempfile.TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, conf)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.listenerBus().addToEventLogQueue(log)
+        try:
+            yield found
+        finally:
+            context.listenerBus().waitUntilEmpty(120_000)
+            context.removeSparkListener(log)
+            log.stop()
+        with io.BufferedReader(pa.input_stream(f"{folder}/events.zstd", compression="zstd")) as lines:
+            found += [detail(json.loads(line)) for line in lines if f'{kind}"'.encode() in line[:100]]
+
+
+def executed_plans(spark: SparkSession) -> AbstractContextManager[list[str]]:
+    """The physical plan of everything that runs in the block, stored intermediate results included."""
+    return logged_events(spark, "SQLExecutionStart", lambda event: event["physicalPlanDescription"])
+
+
+def assert_matches_sql(
+    frame: DataFrame, data_dir: Path | str, statement: str, tables: Iterable[str] = SNAPSHOT_TABLES
+) -> None:
     """The same column names, types and rows, in any order. Only doubles get a tolerance."""
-    with open_snapshot(data_dir) as connection:
+    with open_snapshot(data_dir, tables) as connection:
         result = connection.sql(statement)
         names, types, expected = result.columns, [str(kind).lower() for kind in result.types], result.fetchall()
     assert frame.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(names, types)]
