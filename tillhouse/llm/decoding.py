@@ -151,5 +151,6 @@ def _decompressed(data: bytes, room: Callable[[], int]) -> Iterator[tuple]:
                 end += len(step) - len(stream.unused_data)
         except (zlib.error, lzma.LZMAError, OSError):
             end = min(end + _DECOMPRESS_STEP, len(data))
-        yield bytes(content), partial(lambda span, *_: span, (opening.start(), end))
+        span = opening.start(), end if len(content) < room() else len(data)
+        yield bytes(content), partial(lambda whole, *_: whole, span)
         position = end if stream.eof else opening.start() + 1

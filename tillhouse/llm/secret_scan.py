@@ -70,19 +70,29 @@ def find_secrets(text: bytes, max_decoded_bytes: int = MAX_DECODED_BYTES) -> lis
     Layers are unwrapped to any depth. Against decompression bombs, they may together be 16 times as long as the text,
     plus ``max_decoded_bytes``. What does not fit is not passed over but reported, as a finding of kind ``unopened``.
     """
-    found: dict[tuple[int, int, int], tuple[str, ...]] = {}
-    order = (*KINDS, UNOPENED)
-    for layer in layers(text, 16 * len(text) + max_decoded_bytes):
-        for kind, start, end in _matches(layer.data) if layer.is_whole else [(UNOPENED, 0, len(layer.data))]:
-            start, end = layer.origin(start, end)
-            found.setdefault((start, order.index(kind), end), layer.encodings)
-    if not found:
+    in_bytes = [
+        Finding(kind, *layer.origin(start, end), layer.encodings)
+        for layer in layers(text, 16 * len(text) + max_decoded_bytes)
+        for kind, start, end in (_matches(layer.data) if layer.is_whole else [(UNOPENED, 0, len(layer.data))])
+    ]
+    if not in_bytes:
         return []
     continuing = np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 == 2)
-    return [
-        Finding(order[kind], *(int(byte - continuing.searchsorted(byte)) for byte in (start, end)), encodings)
-        for (start, kind, end), encodings in sorted(found.items())
-    ]
+
+    def code_point(byte: int) -> int:
+        return int(byte - continuing.searchsorted(byte))
+
+    found = (one._replace(start=code_point(one.start), end=code_point(one.end)) for one in _without_echoes(in_bytes))
+    return sorted(found, key=lambda one: (one.start, (*KINDS, UNOPENED).index(one.kind), one.end))
+
+
+def _without_echoes(findings: list[Finding]) -> Iterator[Finding]:
+    """A secret shows again in each layer decoded around it. Drop decoded findings that lie in one of their kind."""
+    reached: dict[str, int] = {}
+    for one in sorted(findings, key=lambda one: (one.start, -one.end, len(one.encodings))):
+        if one.end > reached.get(one.kind, 0) or not one.encodings:
+            yield one
+        reached[one.kind] = max(one.end, reached.get(one.kind, 0))
 
 
 def _matches(data: bytes) -> Iterator[tuple[str, int, int]]:
