@@ -9,7 +9,7 @@ import zlib
 from base64 import b64encode, encodebytes, urlsafe_b64encode
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
@@ -53,6 +53,7 @@ def test_plain_findings_equal_the_patterns(text):
 
 
 @settings(deadline=None, database=None, max_examples=200)
+@example(["wrapped base64", "UTF-16"])
 @given(st.lists(st.sampled_from(list(WRAPPERS)), min_size=1, max_size=4))
 def test_any_nesting_is_unwrapped_and_traced_to_its_place(names):
     wrapped = KEY

@@ -72,8 +72,8 @@ def layers(text: bytes, max_bytes: int) -> Iterator[Layer]:
 
 def _unwrap(layer: Layer, room: Callable[[], int]) -> Iterator[Layer]:
     decoded = {
-        "url": _unescaped_lines(layer.data, _PERCENT_ESCAPE, lambda escape: bytes([int(escape[1:], 16)])),
-        "unicode": _unescaped_lines(layer.data, _UNICODE_ESCAPE, _plain_character),
+        "url": _unescaped(layer.data, _PERCENT_ESCAPE, lambda escape: bytes([int(escape[1:], 16)])),
+        "unicode": _unescaped(layer.data, _UNICODE_ESCAPE, _plain_character),
         "base64": _from_base64(layer.data),
         # A text cannot hold compressed bytes unless they are encoded.
         "compressed": _decompressed(layer.data, room) if layer.parent else (),
@@ -83,20 +83,16 @@ def _unwrap(layer: Layer, room: Callable[[], int]) -> Iterator[Layer]:
             yield Layer(data, (*layer.encodings, name), layer, trace)
 
 
-def _unescaped_lines(data: bytes, escape: re.Pattern, plain: Callable[[bytes], bytes]) -> Iterator[tuple]:
-    """Each line that has escapes, decoded whole: a secret's name may be plain while its value is not."""
-    position = 0
-    while first := escape.search(data, position):
-        position, line_end = data.rfind(b"\n", 0, first.start()) + 1, data.find(b"\n", first.end())
-        line_end = len(data) if line_end < 0 else line_end
-        pieces, sources = [], [position]
-        for match in escape.finditer(data, first.start(), line_end):
-            pieces += [data[sources[-1] : match.start()], plain(match[0])]
-            sources += match.span()
-        pieces.append(data[sources[-1] : line_end])
-        position = line_end
+def _unescaped(data: bytes, escape: re.Pattern, plain: Callable[[bytes], bytes]) -> Iterator[tuple]:
+    """All the data with its escapes decoded in place, if it has any: a secret may be only partly escaped."""
+    pieces, sources = [], [0]
+    for match in escape.finditer(data):
+        pieces += [data[sources[-1] : match.start()], plain(match[0])]
+        sources += match.span()
+    if pieces:
+        pieces.append(data[sources[-1] :])
         bounds = np.cumsum([0, *map(len, pieces)])
-        yield b"".join(pieces), partial(_trace_pieces, bounds, np.array([*sources, line_end]))
+        yield b"".join(pieces), partial(_trace_pieces, bounds, np.array([*sources, len(data)]))
 
 
 def _trace_pieces(bounds: np.ndarray, sources: np.ndarray, start: int, end: int) -> Span:
