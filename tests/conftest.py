@@ -11,6 +11,15 @@ from tillhouse.sources.warehouse import Warehouse
 pytest.register_assert_rewrite("tests.support")
 
 
+class Snapshots(dict):
+    """Given snapshots are looked up on demand, so that tests which build their own need no ``TEST_DATA_DIR``."""
+
+    def __missing__(self, size: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the snapshot {size}")
+        return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
@@ -29,12 +38,10 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def snapshots(tmp_path_factory) -> dict[str, str]:
     """Snapshot folders by name: three sizes from ``TEST_DATA_DIR``, an awkward one and an empty one."""
-    given = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        **{size: str(given / size) for size in ("sf0.001", "sf0.01", "sf0.1")},
-        "awkward": write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_tables()),
-        "empty": write_snapshot(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return Snapshots(
+        awkward=write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        empty=write_snapshot(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture

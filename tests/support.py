@@ -11,12 +11,15 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from threading import Lock
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.runtime.files import Folder
+
 SNAPSHOT_TABLES = (
     "sales_raw",
     "sales_valid",
@@ -82,6 +85,13 @@ def executed_plans(spark: SparkSession) -> AbstractContextManager[list[str]]:
     return logged_events(spark, "SQLExecutionStart", lambda event: event["physicalPlanDescription"])
 
 
+@contextmanager
+def noted_listings() -> Iterator[list]:
+    """The calls made during the block that list a folder."""
+    with patch.object(Folder, "files", autospec=True, side_effect=Folder.files) as listing:
+        yield listing.call_args_list
+
+
 def assert_matches_sql(
     frame: DataFrame, data_dir: Path | str, statement: str, tables: Iterable[str] = SNAPSHOT_TABLES
 ) -> None:

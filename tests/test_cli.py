@@ -10,8 +10,10 @@ from tests.support import assert_matches_sql, rows_of, write_files
 from tillhouse.cli import main
 from tillhouse.plans.sql import BACKFILLED_CUSTOMER_RFM
 from tillhouse.queries import QUERIES
+from tillhouse.schemas import FACT_SALES, SALES_MONTHLY
 from tillhouse.sources.database import URL_VARIABLE, Database
 from tillhouse.sources.snapshot import SHEETS
+from tillhouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -30,7 +32,7 @@ def test_steps_run_alone_and_reports_read_the_live_warehouse(spark, run, tmp_pat
     assert "the header lacks country" in run("ingest", "--warehouse", root, "--landing", landing)
     assert "valid_rows=7, rejected_rows=7" in run("validate", "--warehouse", root)
     run("stream", "sales-monthly", "--warehouse", root, "--checkpoint", tmp_path / "checkpoint")
-    assert rows_of(spark.read.parquet(f"{root}/mart/sales_monthly"), "order_count") == [(1,), (4,)]
+    assert rows_of(Warehouse(spark, root).read(SALES_MONTHLY), "order_count") == [(1,), (4,)]
     assert "28.01" in run("refresh", "--warehouse", root)
     assert "£28" in run("dashboard", "--warehouse", root)
     run("query", "fact_mart_revenue_gap", "--data", root, "--output", output)
@@ -43,7 +45,7 @@ def test_streams_take_files_from_subfolders_all_the_way_to_the_star(spark, run,
     run("watch", "--warehouse", root, "--landing", landing, "--recursive", "--checkpoint", tmp_path / "load")
     run("stream", "staging", "--warehouse", root, "--checkpoint", tmp_path / "staging")
     run("check", "--warehouse", root)
-    assert sum(revenue for (revenue,) in rows_of(spark.read.parquet(f"{root}/dw/fact_sales"), "revenue")) * 100 == 2801
+    assert sum(revenue for (revenue,) in rows_of(Warehouse(spark, root).read(FACT_SALES), "revenue")) * 100 == 2801
 
 
 def test_export_reports_the_rows_of_each_month(run, snapshots, tmp_path):

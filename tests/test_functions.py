@@ -3,6 +3,7 @@
 import re
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 from random import Random
 
 import pytest
@@ -48,6 +49,28 @@ def test_times_need_the_exact_format_and_a_real_date(spark):
     assert parsed == [datetime.fromisoformat(text) for text in good] + [None] * len(bad)
 
 
+def test_times_in_other_formats(spark):
+    formats = ["yyyy-MM-dd'T'HH:mm:ss", "dd.MM.yyyy", "M/d/yyyy H:mm", "yyyyMMdd"]
+    good = {
+        "2024-03-10T02:30:01": datetime(2024, 3, 10, 2, 30, 1),
+        "29.02.2024": datetime(2024, 2, 29),
+        "12/1/2009 7:45": datetime(2009, 12, 1, 7, 45),
+        "00010101": datetime(1, 1, 1),
+    }
+    bad = ["29.02.2023", "1.02.2024", "29x02x2024", "12/1/2009 24:00", "2024-01-01 10:00:00", "20240101\n", None]
+    parsed = apply(spark, lambda text: parsing.parse_time(text, formats), [*good, *bad])
+    assert parsed == [*good.values()] + [None] * len(bad)
+    with pytest.raises(ValueError, match="a year"):
+        parsing.parse_time(F.col("text"), "dd/MM/yy")
+
+
+def test_strict_parsing_names_the_text_that_is_no_time(spark):
+    strictly = partial(parsing.parse_time, fmt="yyyy-MM-dd", strict=True)
+    assert apply(spark, strictly, ["2024-01-02", None]) == [datetime(2024, 1, 2), None]
+    with pytest.raises(Exception, match="not a time in the format yyyy-MM-dd: soon"):
+        apply(spark, strictly, ["soon"])
+
+
 def test_only_whole_markers_are_missing_values(spark):
     texts = ["", "NA", "#N/A N/A", " NA", "na", " "]
     assert apply(spark, parsing.null_if_missing, texts) == [None, None, None, " NA", "na", " "]

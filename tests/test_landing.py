@@ -1,17 +1,22 @@
 """Reading landing files, against a character-by-character reader. The broken files are made up for these tests."""
 
+import zlib
 from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.samples import BYTE_ORDER_MARK, HEADER
 from tests.support import rows_of, write_files
 from tillhouse.operators.csv_records import bind_columns, inspect_files, parse_records
+from tillhouse.plans.ingest import ingest
 from tillhouse.runtime.files import Folder
 from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.session import settings
+from tillhouse.schemas import INGESTION_LOG, SALES_RAW
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.manifest import in_steps
 
 WHOLE, SPLIT = {}, {"whole_file_bytes": 0, "lines_per_piece": 2}
 
@@ -36,7 +41,7 @@ def read_slowly(text):
 
 def records_in(spark, folder, files, **options):
     landing = Landing(Folder(spark, write_files(folder, files)), **options)
-    return materialize(parse_records(landing.read(landing.files())))
+    return materialize(parse_records(landing.read(next(in_steps(landing.files())))))
 
 
 @pytest.mark.parametrize("options", [WHOLE, SPLIT], ids=["whole", "split"])
@@ -45,11 +50,55 @@ def test_any_text_is_cut_into_the_same_records_as_by_a_plain_reader(spark, tmp_p
     parts = ['"', '"', '""', ",", ",", ',"', "\n", "\n", "\r\n", "\r", " ", "a", "\\", "\N{WRAPPED PRESENT}"]
     files = {f"{n} [a]+%.csv": "".join(random.choices(parts, k=random.randrange(150))) + "z" for n in range(30)}
     files |= {"ended.csv": "a\nb\nc\n", "half ended.csv": "a\r\nb\r\nc\r", "quoted end.csv": 'a\n"b\nc"'}
+    files |= {f"closed {name}": f'{text}"' for name, text in files.items() if read_slowly(text)[1]}
     found, cut_off = defaultdict(list), set()
-    for record in records_in(spark, tmp_path, files, **options).orderBy("piece", "position").collect():
+    records = records_in(spark, tmp_path, files, **options).where("position IS NOT NULL")
+    for record in records.orderBy("piece", "position").collect():
         found[record.source_file].append(record.fields)
         cut_off |= {record.source_file} if record.is_cut_off else set()
-    assert {name: (found[name], name in cut_off) for name in files} == {n: read_slowly(t) for n, t in files.items()}
+    assert cut_off == {name for name, text in files.items() if read_slowly(text)[1]}
+    # A split file that ends inside quotes fails without its records being put together.
+    compared = files.keys() - cut_off if options is SPLIT else files
+    assert {name: found[name] for name in compared} == {name: read_slowly(files[name])[0] for name in compared}
+
+
+def test_a_closed_field_may_span_any_number_of_pieces_and_an_open_one_is_not_gathered(spark, tmp_path):
+    field = "line\n" * 2000
+    files = {"closed.csv": f'{HEADER}1,A1,"{field}"\n2\n', "open.csv": f'{HEADER}1,A1,"{field}'}
+    records = records_in(spark, tmp_path, files, whole_file_bytes=0, lines_per_piece=10)
+    verdicts = inspect_files(records)
+    assert rows_of(bind_columns(records, verdicts), "invoice_no", "description") == [("1", field), ("2", None)]
+    assert dict(rows_of(verdicts, "source_file", "error_message"))["open.csv"] == "a quoted field is never closed"
+    longest = records.where("source_file = 'open.csv'").agg(F.max(F.length(F.array_join("fields", ",")))).first()[0]
+    assert longest < 100
+
+
+def checksums(content, wrong_block):
+    """A made-up Hadoop checksum file, which makes reading fail at one block of 512 bytes."""
+    sums = [zlib.crc32(content[start : start + 512]) for start in range(0, len(content), 512)]
+    sums[wrong_block] ^= 1
+    return b"crc\0\0\0\2\0" + b"".join(one.to_bytes(4) for one in sums)
+
+
+def test_unreadable_files_are_logged_with_their_cause_and_load_nothing(spark, warehouse, tmp_path):
+    small, large = (HEADER + "1\n").encode(), (HEADER + "1,A1,MUG\n" * 60_000).encode()
+    good = {"small.csv": small, "large.csv": large, "_hidden.csv": small, "10:30.csv": large}
+    damaged = {"a.csv": small, ".a.csv.crc": checksums(small, 0), "b.csv": large, ".b.csv.crc": checksums(large, 600)}
+    folder = write_files(tmp_path / "landing", good | damaged | dict.fromkeys(["c.csv", "_d.csv", "e.csv"], small))
+    landing = Landing(Folder(spark, folder), whole_file_bytes=1000)
+    listed = landing.files()
+    (folder / "c.csv").unlink()
+    (folder / "_d.csv").unlink()
+    (folder / "e.csv").write_bytes(small + b"2\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200000"}):
+        ingest(warehouse, landing, listed)
+
+    assert rows_of(warehouse.read(SALES_RAW).groupBy("source_file").count()) == sorted(
+        (name, content.count(b"\n") - 1) for name, content in good.items()
+    )
+    errors = dict(rows_of(warehouse.read(INGESTION_LOG).where("status = 'failed'"), "source_file", "error_message"))
+    causes = {"a.csv": "Checksum", "b.csv": "Checksum", "c.csv": "not exist", "_d.csv": "No such", "e.csv": "changed"}
+    assert {name: causes[name] in message for name, message in errors.items()} == dict.fromkeys(causes, True), errors
 
 
 def test_a_large_file_is_shared_by_tasks_and_keeps_its_order(spark, tmp_path):
@@ -83,5 +132,14 @@ def test_a_bad_file_is_told_why(spark, tmp_path, options):
 def test_listing_is_in_name_order_and_enters_subfolders_only_on_request(spark, tmp_path):
     names = ["b.csv", "_a.csv", "B.csv", "c.CSV", "d.csv.tmp", "old/e.csv", "_temporary/f.csv"]
     folder = Folder(spark, write_files(tmp_path, dict.fromkeys(names, "")))
-    assert [entry.name for entry in Landing(folder).files()] == ["B.csv", "_a.csv", "b.csv"]
-    assert [entry.name for entry in Landing(folder, recursive=True).files()][3:] == ["old/e.csv"]
+    assert rows_of(Landing(folder).files(), "source_file") == [("B.csv",), ("_a.csv",), ("b.csv",)]
+    steps = in_steps(Landing(folder, recursive=True).files(), 3)
+    assert [[entry.name for entry in step] for step in steps] == [["B.csv", "_a.csv", "b.csv"], ["old/e.csv"]]
+
+
+def test_a_listing_of_several_pages_is_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.runtime.files._ENTRIES_PER_PAGE", 4)
+    monkeypatch.setattr("tillhouse.sources.manifest.FILES_PER_STEP", 5)
+    files = {f"{n:02}.csv": "x" * n for n in range(12)}
+    listed = Landing(Folder(spark, write_files(tmp_path, files))).files()
+    assert rows_of(listed, "source_file", "size") == [(name, len(text)) for name, text in files.items()]

@@ -4,11 +4,16 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import physical_plan
+from tests.support import AS_IF_LARGE, executed_plans, logged_events, physical_plan, rows_of
 from tillhouse.operators.ranges import number_chosen
+from tillhouse.plans.merge import merge_all
+from tillhouse.plans.rebuild import rebuild
+from tillhouse.plans.validate import validate
 from tillhouse.queries import QUERIES
-from tillhouse.schemas import SALES_VALID
+from tillhouse.runtime.session import settings
+from tillhouse.schemas import DERIVED_TABLES, SALES_RAW, SALES_VALID
 from tillhouse.sources.snapshot import read_staged, restore
 
 
@@ -56,3 +61,41 @@ def test_reading_some_months_skips_the_other_partitions(warehouse, snapshots):
     restore(warehouse, snapshots["awkward"], SALES_VALID)
     january = warehouse.read(SALES_VALID, [date(2024, 1, 1)])
     assert re.search(r"PartitionFilters: \[[^\]]*sale_month[^\]]*2024-01-01", physical_plan(january))
+
+
+def test_validation_parses_a_batch_once(spark, warehouse, snapshots):
+    restore(warehouse, snapshots["sf0.001"], SALES_RAW)
+    with executed_plans(spark) as plans:
+        validate(warehouse)
+    assert len(re.findall(r"RLIKE\(invoice_date", "".join(plans))) == 1
+
+
+def test_a_merge_costs_what_it_brings(spark, warehouse, snapshots):
+    def stage_one_line(number):
+        line = warehouse.read(SALES_VALID).orderBy("load_seq").limit(1)
+        changes = {"load_seq": F.lit(warehouse.highest(SALES_VALID) + 1), "stock_code": F.lit(f"NEW{number}")}
+        warehouse.append(SALES_VALID, line.withColumns(changes))
+
+    def shuffled(task):
+        return task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+    # Many old lines, of so few customers, products and days that rewriting those hardly counts.
+    history = read_staged(spark, snapshots["sf0.001"]).limit(50).withColumn("copy", F.explode(F.lit(list(range(600)))))
+    unique = {"load_seq": F.expr("load_seq * 600 + copy"), "invoice_no": F.concat_ws("-", "invoice_no", "copy")}
+    warehouse.append(SALES_VALID, history.withColumns(unique))
+    with logged_events(spark, "JobStart") as rebuild_jobs:
+        rebuild(warehouse)
+    stage_one_line(1)
+    with logged_events(spark, "JobStart") as merge_jobs:
+        merge_all(warehouse)
+    stage_one_line(2)
+    with settings(spark, AS_IF_LARGE), logged_events(spark, "TaskEnd", shuffled) as records:
+        merge_all(warehouse)
+    with logged_events(spark, "JobStart") as idle_jobs:
+        merge_all(warehouse)
+    assert len(idle_jobs) == 0 < len(merge_jobs) < len(rebuild_jobs)
+    assert sum(records) < 600
+
+    merged = [rows_of(warehouse.read(table)) for table in DERIVED_TABLES]
+    rebuild(warehouse)
+    assert [rows_of(warehouse.read(table)) for table in DERIVED_TABLES] == merged

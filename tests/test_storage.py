@@ -3,15 +3,17 @@
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from tests.support import assert_matches_sql, rows_of, write_files
 from tillhouse.plans.backfill import UNDATED_SUBFOLDER, WORKBOOK_ORDER, combine_sheets, export_by_month
 from tillhouse.plans.ingest import ingest
 from tillhouse.plans.publish import publish
 from tillhouse.plans.sql import EXPORTED_LINES
-from tillhouse.runtime.files import Folder
+from tillhouse.runtime.files import Folder, Note
 from tillhouse.runtime.parallel import concurrently
 from tillhouse.runtime.scratch import materialize, scratch_scope
 from tillhouse.runtime.session import settings
@@ -19,8 +21,10 @@ from tillhouse.schemas import CUSTOMER_RFM, DIM_PRODUCT, SALES_RAW, TABLES, ddl
 from tillhouse.sources.database import Database
 from tillhouse.sources.monthly_csv import exported_files, read_months
 from tillhouse.sources.snapshot import read_sheets
+from tillhouse.sources.task_files import opener
 from tillhouse.sources.warehouse import Warehouse
 
+DECLARED_TYPES = {table.name: table.columns for table in TABLES}
 CUSTOMERS = [
     (-1, 0, 1, Decimal("0.01"), False, "One-time"),
     (7, 12, 3, Decimal("20.50"), True, "Repeat"),
@@ -35,7 +39,7 @@ def raw_rows(spark, *rows):
 
 
 def test_new_tables_are_empty_and_have_their_declared_types(warehouse):
-    assert {table.name: dict(warehouse.read(table).dtypes) for table in TABLES} == {t.name: t.columns for t in TABLES}
+    assert {table.name: dict(warehouse.read(table).dtypes) for table in TABLES} == DECLARED_TYPES
     assert rows_of(warehouse.row_counts(), "row_count") == [(0,)] * 11
 
 
@@ -46,14 +50,58 @@ def test_a_stored_row_wins_over_an_inserted_one(spark, tmp_path):
     assert rows_of(warehouse.read(DIM_PRODUCT)) == [("A1", "first", 1), ("a1", None, 3)]
 
 
-def test_replacing_a_file_rewrites_only_the_partitions_that_hold_it(spark, warehouse, tmp_path):
+def test_replacing_a_file_supersedes_only_the_folders_that_hold_it(spark, warehouse, tmp_path):
     warehouse.append(SALES_RAW, raw_rows(spark, (1, "a", 1), (2, "b", 1), (3, "c", 2), (4, "b", 3)))
-    untouched = tmp_path / "warehouse/raw/sales_raw/load_date=2024-01-03"
-    before = sorted(untouched.iterdir())
+    warehouse.append(SALES_RAW, raw_rows(spark, (5, "b", 1)))
+    before = set(tmp_path.glob("warehouse/raw/**/*.parquet"))
     files = spark.createDataFrame([("a",), ("c",)], "source_file string")
-    warehouse.replace_files(SALES_RAW, files, raw_rows(spark, (5, "a", 2)))
-    assert rows_of(warehouse.read(SALES_RAW), "id", "source_file") == [(2, "b"), (4, "b"), (5, "a")]
-    assert sorted(untouched.iterdir()) == before
+    warehouse.replace_files(SALES_RAW, files, raw_rows(spark, (6, "a", 2)))
+    assert rows_of(warehouse.read(SALES_RAW), "id", "source_file") == [(2, "b"), (4, "b"), (5, "b"), (6, "a")]
+    assert [name[-2:] for name in warehouse.superseded_folders(SALES_RAW)] == ["01", "02"]
+    assert before < set(tmp_path.glob("warehouse/raw/**/*.parquet"))
+
+    warehouse.register("replaced_")
+    assert rows_of(spark.table("replaced_raw.sales_raw")) == rows_of(warehouse.read(SALES_RAW))
+    assert {t.name: dict(spark.table(f"replaced_{t.full_name}").dtypes) for t in TABLES} == DECLARED_TYPES
+
+
+@pytest.mark.parametrize("notes_written", range(4))
+def test_a_replacement_stopped_at_any_note_loses_and_doubles_nothing(spark, warehouse, notes_written):
+    warehouse.append(SALES_RAW, raw_rows(spark, (1, "a", 1), (2, "b", 1)))
+    files, allowed, update = raw_rows(spark, (0, "a", 1)), iter(range(notes_written)), Note.update
+
+    def update_until_stopped(note, changes):
+        next(allowed)
+        update(note, changes)
+
+    with patch.object(Note, "update", update_until_stopped), pytest.raises(StopIteration):
+        warehouse.replace_files(SALES_RAW, files, raw_rows(spark, (3, "a", 2)))
+    assert rows_of(warehouse.read(SALES_RAW).where("source_file = 'b'"), "id") == [(2,)]
+    assert warehouse.highest(SALES_RAW) == max(rows_of(warehouse.read(SALES_RAW), "id"))[0]
+    warehouse.replace_files(SALES_RAW, files, raw_rows(spark, (4, "a", 2)))
+    assert rows_of(warehouse.read(SALES_RAW), "id") == [(2,), (4,)]
+
+
+@pytest.mark.parametrize("remains", [b"", b'{"version": 3, "con'])
+def test_a_note_that_was_cut_short_does_not_count(spark, tmp_path, remains):
+    note = Note(Folder(spark, tmp_path), "marks")
+    for changes in ({"a": 1}, {"b": 2}, {"a": 3}):
+        note.update(changes)
+    assert note.read() == {"a": 3, "b": 2}
+    (tmp_path / "marks.odd.json").write_bytes(remains)
+    assert note.read() == {"a": 1, "b": 2}
+
+
+def test_tasks_open_remote_storage_with_the_hadoop_settings(spark, tmp_path):
+    remote = Folder(spark, tmp_path)
+    remote.location = f"s3a://made-up-bucket{tmp_path}"
+    with settings(spark, {"fs.s3a.endpoint": "storage.example"}):
+        open_remote = opener(remote)
+    with patch("pyarrow.fs.HadoopFileSystem", return_value=LocalFileSystem()) as client:
+        open_remote().create_dir("made")
+    expected = {"fs.defaultFS": "s3a://made-up-bucket/", "fs.s3a.endpoint": "storage.example"}
+    assert client.call_args.kwargs["extra_conf"].items() >= expected.items()
+    assert (tmp_path / "made").is_dir()
 
 
 def test_a_repeated_export_replaces_the_files_and_is_skipped_by_the_load(spark, snapshots, warehouse, tmp_path):
@@ -64,7 +112,7 @@ def test_a_repeated_export_replaces_the_files_and_is_skipped_by_the_load(spark,
         assert set(rows_of(ingest(warehouse, landing), "outcome")) == {(outcome,)}
 
     sizes = [size for _, size in rows_of(months)]
-    assert len(landing.files()) == sum(-(-size // 7) for size in sizes)
+    assert landing.files().count() == sum(-(-size // 7) for size in sizes)
     assert sum(sizes) + spark.read.parquet(f"{folder.location}/{UNDATED_SUBFOLDER}/*.parquet").count() == lines.count()
     assert_matches_sql(read_months(folder, lines.drop(*WORKBOOK_ORDER).schema), snapshots["awkward"], EXPORTED_LINES)
 

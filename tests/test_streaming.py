@@ -1,15 +1,17 @@
 """Streams that are stopped after storing an increment but before noting that they did."""
 
+import os
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import FIRST_DELIVERY, HEADER
-from tests.support import assert_matches_sql, cases_started_together, rows_of, sql_rows, write_files
+from tests.support import assert_matches_sql, cases_started_together, noted_listings, rows_of, sql_rows, write_files
 from tillhouse.audits.sql import PENDING_BATCH_COUNTS
 from tillhouse.plans import sql as jobs_sql
 from tillhouse.plans.ingest import ingest
+from tillhouse.plans.recovery import RunStopped, StoppingWarehouse
 from tillhouse.runtime.files import Folder
 from tillhouse.schemas import (
     CUSTOMER_RFM,
@@ -101,3 +103,35 @@ def test_stream_and_batch_load_take_turns_on_one_folder(spark, warehouse, tmp_pa
     forget_commit(tmp_path / "checkpoint", 0)
     start().awaitTermination()
     assert (warehouse.read(SALES_RAW).count(), warehouse.read(INGESTION_LOG).count()) == (15, 7)
+
+
+def test_a_stream_lists_once_and_takes_files_that_arrive_with_an_old_date(spark, warehouse, tmp_path):
+    folder = write_files(tmp_path / "landing", {f"{n}.csv": HEADER + "1\n" for n in range(3)})
+    start = partial(stream_landing, warehouse, Landing(Folder(spark, folder)), str(tmp_path / "checkpoint"))
+    with noted_listings() as listed:
+        query = start(files_per_load=1)
+        query.awaitTermination()
+    assert (len(query.recentProgress), len(listed)) == (3, 1)
+
+    os.utime(write_files(folder, {"moved.csv": HEADER + "1\n"}) / "moved.csv", (0, 0))
+    start().awaitTermination()
+    assert warehouse.read(SALES_RAW).count() == 4
+
+
+def test_reject_rates_count_a_retried_file_once(spark, warehouse, tmp_path):
+    folder = write_files(tmp_path / "landing", {"2010-01.csv": FIRST_DELIVERY["2010-01.csv"]})
+    landing = Landing(Folder(spark, folder))
+
+    def counted_and_stored() -> tuple[int, int]:
+        raw = read_stream(warehouse.folder(SALES_RAW), SALES_RAW)
+        marts.stream_reject_rates(warehouse, raw, str(tmp_path / "checkpoint"), partitions=2).awaitTermination()
+        return warehouse.read(REJECT_RATES).agg(F.sum("row_count")).first()[0], warehouse.read(SALES_RAW).count()
+
+    ingest(warehouse, landing)
+    assert counted_and_stored() == (11, 11)
+    write_files(folder, FIRST_DELIVERY)
+    with pytest.raises(RunStopped):
+        ingest(StoppingWarehouse(warehouse, INGESTION_LOG), landing)
+    assert counted_and_stored() == (14, 14)
+    ingest(warehouse, landing, files_per_load=2)
+    assert counted_and_stored() == (14, 14)

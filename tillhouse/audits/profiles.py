@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,11 @@ from tillhouse.functions.parsing import parse_number, parse_time
 from tillhouse.operators.csv_records import missing_columns
 from tillhouse.operators.quality import RULES, Rules, with_parsed_values
 from tillhouse.operators.star import most_frequent
+from tillhouse.runtime.files import FileEntry
+from tillhouse.runtime.scratch import materialize_all
 from tillhouse.schemas import LINE_FIELDS
-from tillhouse.sources.landing import Landing, is_landing_name, manifest, without_byte_order_mark
+from tillhouse.sources.landing import Landing, is_landing_name, without_byte_order_mark
+from tillhouse.sources.manifest import in_steps
 
 _NUMBER_FIELDS = ("quantity", "unit_price", "customer_id")
 
@@ -24,11 +29,14 @@ def archived_header_drift(archive: DataFrame) -> DataFrame:
 
 def folder_header_drift(landing: Landing) -> DataFrame:
     """The same for the files that are in a landing folder now, whether or not they have been loaded."""
-    files = landing.files()
-    openings = landing.read(files).withColumn("record", first_record(F.col("text"))).where("record != ''")
-    headers = openings.groupBy("source_file").agg(F.min_by("record", "piece").alias("record"))
-    listed = manifest(landing.folder.spark, files).join(headers, "source_file", "left")
-    return _header_drift(listed.withColumnRenamed("source_file", "file_name"))
+
+    def first_records(step: Sequence[FileEntry]) -> DataFrame:
+        pieces = landing.read(step, omit_unreadable=True).withColumn("record", first_record(F.col("text")))
+        return pieces.where("record != ''").groupBy("source_file").agg(F.min_by("record", "piece").alias("record"))
+
+    files, columns = landing.files(), "source_file string, record string"
+    headers = materialize_all(landing.folder.spark, map(first_records, in_steps(files)), columns)
+    return _header_drift(files.join(headers, "source_file", "left").withColumnRenamed("source_file", "file_name"))
 
 
 def _header_drift(records: DataFrame) -> DataFrame:

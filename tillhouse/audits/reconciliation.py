@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of, month_index, month_key, month_of
+from tillhouse.functions.dates import (
+    day_of,
+    days_from_numbers,
+    distinct_day_numbers,
+    is_among,
+    month_index,
+    month_key,
+    month_of,
+)
 from tillhouse.functions.measures import as_total, total
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, sieve_of
 from tillhouse.operators.quality import classify
 from tillhouse.operators.staging import is_storable, new_lines, storable_lines, unstaged_rows
 from tillhouse.plans.ingest import SUCCESS
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialize_measured
 from tillhouse.schemas import SALES_VALID
 
 _COMPARED_VALUES = ("quantity", "unit_price", "revenue", "customer_id", "country")
@@ -62,7 +70,9 @@ def log_against_raw(log: DataFrame, raw: DataFrame) -> DataFrame:
 def dropped_duplicates(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """The valid lines that staging would drop as repeats, each beside the line that wins its key."""
     key = list(SALES_VALID.key)
-    lines = materialize(storable_lines(classify(unstaged_rows(raw, staged))).drop("description"))
+    batch, month = storable_lines(classify(unstaged_rows(raw, staged))).drop("description"), month_of("invoice_date")
+    lines, figures = materialize_measured(batch, months=distinct_day_numbers(month))
+    rivals = sieve_of(lines, "invoice_no")(staged.where(is_among(month, days_from_numbers(figures["months"]))))
     values = F.struct(*_COMPARED_VALUES)
 
     def claims(rows: DataFrame, in_batch: bool, order: str) -> DataFrame:
@@ -70,7 +80,7 @@ def dropped_duplicates(raw: DataFrame, staged: DataFrame) -> DataFrame:
         return rows.select(*key, F.struct(*ranking, "source_file", values.alias("values")).alias("claim"))
 
     winners = (
-        claims(staged, False, "load_seq")
+        claims(rivals, False, "load_seq")
         .unionByName(claims(lines, True, "raw_id"))
         .groupBy(*key)
         .agg(F.min("claim").alias("kept"), ((F.count("*") > 1) & F.bool_or("claim.in_batch")).alias("is_contested"))

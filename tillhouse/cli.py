@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.audits.profiles import folder_header_drift
+from tillhouse.functions.parsing import TIME_FORMAT
 from tillhouse.plans.backfill import backfill, export_by_month
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.ingest import FAILED, ingest, summarize
@@ -65,7 +66,8 @@ def _create(spark: SparkSession, options: Namespace) -> None:
 
 def _daily(spark: SparkSession, options: Namespace) -> None:
     """Load new landing files, validate and stage them, then refresh the star and the marts."""
-    print(run_daily(_warehouse(spark, options), _landing(spark, options), incremental=options.incremental))
+    warehouse, landing = _warehouse(spark, options), _landing(spark, options)
+    print(run_daily(warehouse, landing, incremental=options.incremental, time_formats=options.time_format))
 
 
 def _headers(spark: SparkSession, options: Namespace) -> None:
@@ -83,7 +85,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 def _validate(spark: SparkSession, options: Namespace) -> None:
     """Validate new raw rows, and stage those that pass."""
-    print(validate(_warehouse(spark, options), again=options.again))
+    print(validate(_warehouse(spark, options), time_formats=options.time_format, again=options.again))
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
@@ -171,6 +173,7 @@ _OPTIONS = {
     "--recursive": {"action": "store_true", "help": "also take the files in subfolders"},
     "--incremental": {"action": "store_true", "help": "merge newly staged lines instead of rebuilding"},
     "--again": {"action": "store_true", "help": "take another look at files that staged nothing"},
+    "--time-format": {"action": "append", "default": [TIME_FORMAT], "help": "also accept times like 'd/M/yyyy H:mm'"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--every": {"help": "keep going at an interval such as '5 minutes' instead of stopping when idle"},
     "--table": {"choices": _TABLES_BY_NAME, "default": CUSTOMER_RFM.full_name},
@@ -183,10 +186,10 @@ _OPTIONS = {
 }
 _COMMANDS = {
     "create": (_create, "--warehouse"),
-    "daily": (_daily, "--warehouse", "--landing", "--recursive", "--incremental"),
+    "daily": (_daily, "--warehouse", "--landing", "--recursive", "--time-format", "--incremental"),
     "headers": (_headers, "--landing", "--recursive", "--output", "--rows"),
     "ingest": (_ingest, "--warehouse", "--landing", "--recursive", "--rows"),
-    "validate": (_validate, "--warehouse", "--again"),
+    "validate": (_validate, "--warehouse", "--time-format", "--again"),
     "refresh": (_refresh, "--warehouse", "--incremental"),
     "check": (_check, "--warehouse"),
     "export": (_export, "sheets", "--landing", "--rows"),

@@ -7,7 +7,7 @@ clock change can shift it. These stay on dates and intervals instead.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,15 @@ def is_among(day: Column | str, days: Iterable[date]) -> Column:
     return _column(day).isin([F.lit(other.isoformat()).cast("date") for other in days])
 
 
+def distinct_day_numbers(day: Column) -> Column:
+    """Aggregate: the distinct days as a text for ``days_from_numbers``. An observation cannot return a list."""
+    return F.array_join(F.collect_set(F.unix_date(day)).cast("array<string>"), " ")
+
+
+def days_from_numbers(text: str) -> list[date]:
+    return [date(1970, 1, 1) + timedelta(int(number)) for number in text.split()]
+
+
 def month_of(time: Column | str) -> Column:
     """The first day of the month: cheaper to group by than its text."""
     return F.trunc(day_of(time), "MM")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -39,6 +40,7 @@ _PLAIN_NUMBER = _MANTISSA + r"\s*+\z"
 _SCIENTIFIC_NUMBER = _MANTISSA + r"[eE]([+-]?+\d++)\s*+\z"
 _ZERO_MANTISSA = r"\A[^1-9eE]*+[eE]"
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_TIME_PART = re.compile("(yyyy|MM?|dd?|HH?|mm?|ss?)")
 
 
 def null_if_missing(text: Column, markers: Sequence[str] = MISSING_VALUE_MARKERS) -> Column:
@@ -64,11 +66,39 @@ def parse_number(text: Column) -> Column:
     )
 
 
-def parse_time(text: Column) -> Column:
-    """Read exactly ``yyyy-MM-dd HH:mm:ss`` as a time without a zone, if the calendar has it."""
+def parse_time(text: Column, fmt: str | Sequence[str] = TIME_FORMAT, *, strict: bool = False) -> Column:
+    """Read a time without a zone that is written exactly in the format, or in one of several, and is in the calendar.
+
+    A format is made of ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss``, and of text that stands for itself. A
+    single letter allows one digit or two, and parts of the time that it lacks are zero. With ``strict``, a text that
+    is neither null nor a time is an error.
+    """
+    formats = [fmt] if isinstance(fmt, str) else fmt
+    time = F.coalesce(*[_standard_time(text if one == TIME_FORMAT else _rewritten(text, one)) for one in formats])
+    if not strict:
+        return time
+    complaint = F.concat(F.lit(f"not a time in the format {' or '.join(formats)}: "), text)
+    return F.coalesce(time, F.when(text.isNotNull(), F.raise_error(complaint)))
+
+
+def _standard_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
 
+def _rewritten(text: Column, fmt: str) -> Column:
+    """A text in the given format, in the standard one."""
+    pieces = _TIME_PART.split(fmt.replace("'", ""))
+    letters = [part[0] for part in pieces[1::2]]
+    if len(set(letters)) < len(letters) or not set("yMd") <= set(letters):
+        raise ValueError(f"the format {fmt} must have a year, a month and a day, and no part twice")
+    pieces[::2] = map(re.escape, pieces[::2])
+    pieces[1::2] = [rf"(\d{{{len(part)},{max(len(part), 2)}}})" for part in pieces[1::2]]
+    pattern = rf"\A{''.join(pieces)}\z"
+    groups = [f"${letters.index(letter) + 1}" if letter in letters else "0" for letter in "yMdHms"]
+    reordered = F.regexp_replace(text, pattern, "{}-{}-{} {}:{}:{}".format(*groups))
+    return F.when(text.rlike(pattern), F.regexp_replace(reordered, r"\b\d\b", "0$0"))
+
+
 def truncate(number: Column, kind: str = "bigint") -> Column:
     """Drop the fraction of a parsed number. Null if the rest does not fit ``kind``."""
     return number.cast("bigint").try_cast(kind)

@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialize, materialize_tidily
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """From two-column links: each ``node`` and the lowest ``root`` it is connected to. Roots get no row."""
     one, other = links.columns
     ordered = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(ordered.where("high != low").distinct())
-    while not _forms_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.selectExpr("high AS node", "low AS root")
+
+    def contract() -> DataFrame:
+        edges = materialize(ordered.where("high != low").distinct())
+        while not _forms_stars(edges):
+            edges = materialize(_small_star(materialize(_large_star(edges))))
+        return edges.selectExpr("high AS node", "low AS root")
+
+    return materialize_tidily(links.sparkSession, contract)
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Check and read many CSV files at once, each under its own header.
 
-The input is file text in *pieces*: rows of ``source_file``, ``piece`` and ``text``, where ``piece``
+The input is file text in *pieces*: rows of ``source_file``, ``piece``, ``file_size`` and ``text``, where ``piece``
 orders a file's pieces and each text holds whole records. A small file is a single piece.
 """
 
@@ -17,17 +17,20 @@ from tillhouse.operators.joins import lookup
 from tillhouse.schemas import LINE_FIELDS
 
 PIECE_KEY = ["source_file", "piece"]
+NO_HEADER = "no header could be read"
 
 
 def parse_records(pieces: DataFrame) -> DataFrame:
     """One row per record, headers included, with its ``position`` in its piece and its ``fields``.
 
-    What the file checks need has columns of its own, so that they can leave stored ``fields`` unread.
+    What the file checks need has columns of its own, so that they can leave stored ``fields`` unread. A piece
+    without records gets a row without a position, which shows that it was read.
     """
     checked = pieces.withColumn("is_utf8", F.is_valid_utf8("text"))
-    numbered = F.posexplode(split_records(F.col("text"))).alias("position", "record")
-    records = checked.select(*PIECE_KEY, "is_utf8", numbered).select(
+    numbered = F.posexplode_outer(split_records(F.col("text"))).alias("position", "record")
+    records = checked.select(*PIECE_KEY, "file_size", "is_utf8", numbered).select(
         *PIECE_KEY,
+        "file_size",
         "position",
         "is_utf8",
         ends_in_quotes(F.col("record")).alias("is_cut_off"),
@@ -41,13 +44,13 @@ def missing_columns(header: Column, required: Sequence[str] = LINE_FIELDS) -> Co
 
 
 def inspect_files(records: DataFrame, required: Sequence[str] = LINE_FIELDS) -> DataFrame:
-    """One row per piece, with the ``records_before`` it and the verdict on its whole file.
+    """One row per piece, with the ``records_before`` it, whether it ``is_first``, and the verdict on its whole file.
 
-    The verdict is the file's ``header``, its ``row_count`` and an ``error_message`` that is null for a
-    good file. Only these summaries of its pieces ever meet in one task, not the file's records.
+    The verdict is the file's ``file_size`` as read, its ``header``, its ``row_count`` and an ``error_message`` that
+    is null for a good file. Only these summaries of its pieces ever meet in one task, not the file's records.
     """
-    pieces = records.groupBy(*PIECE_KEY).agg(
-        F.count("*").alias("records"),
+    pieces = records.groupBy(*PIECE_KEY, "file_size").agg(
+        F.count("position").alias("records"),
         F.max("width").alias("width"),
         F.bool_or("is_cut_off").alias("is_cut_off"),
         F.bool_and("is_utf8").alias("is_utf8"),
@@ -56,16 +59,18 @@ def inspect_files(records: DataFrame, required: Sequence[str] = LINE_FIELDS) ->
 
     in_order = Window.partitionBy("source_file").orderBy("piece")
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    files = pieces.join(openings, PIECE_KEY).select(
+    files = pieces.join(openings, PIECE_KEY, "left").select(
         *PIECE_KEY,
+        "file_size",
+        (F.row_number().over(in_order) == 1).alias("is_first"),
         (F.sum("records").over(in_order) - F.col("records")).alias("records_before"),
-        F.first("opening").over(whole_file).alias("header"),
+        F.first("opening", True).over(whole_file).alias("header"),
         (F.sum("records").over(whole_file) - 1).alias("row_count"),
         F.max("width").over(whole_file).alias("width"),
         F.bool_or("is_cut_off").over(whole_file).alias("is_cut_off"),
         F.bool_and("is_utf8").over(whole_file).alias("is_utf8"),
     )
-    return files.select(*PIECE_KEY, "records_before", "header", "row_count", _error(required))
+    return files.select(*PIECE_KEY, "file_size", "is_first", "records_before", "header", "row_count", _error(required))
 
 
 def bind_columns(
@@ -91,6 +96,7 @@ def _error(required: Sequence[str]) -> Column:
     missing, names = missing_columns(F.col("header"), required), F.size("header")
     return (
         F.when(~F.col("is_utf8"), "the file is not valid UTF-8")
+        .when(F.col("header").isNull(), NO_HEADER)
         .when(F.col("is_cut_off"), "a quoted field is never closed")
         .when(F.size(missing) > 0, F.concat(F.lit("the header lacks "), F.array_join(missing, ", ")))
         .when(F.col("width") > names, F.format_string("a record has %d fields, the header %d", "width", names))

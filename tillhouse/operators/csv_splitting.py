@@ -16,8 +16,9 @@ from tillhouse.operators.csv_records import PIECE_KEY
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime.scratch import materialize
 
-# A quoted field that runs on for longer is taken for a quote that was never closed, which fails its file.
-MAX_RECORD_CHARACTERS = 64 * 1024 * 1024
+# The scan drops a byte order mark, and the last line gets a line feed whether or not the file has one.
+_MARK_BYTES = 3
+_SURPLUS_IF_EXACT, _SURPLUS_IF_PADDED = (0, -_MARK_BYTES), (1, 1 - _MARK_BYTES)
 # A chunk is a row of a megabyte or more. By default Parquet would buffer a hundred before it looks at their size.
 _LARGE_ROWS = {
     "parquet.block.size": 8 * 1024 * 1024,
@@ -30,7 +31,11 @@ def pieces_from_lines(lines: DataFrame) -> DataFrame:
     """Turn lines into pieces of whole records.
 
     ``lines`` has ``source_file``, its ``file_size``, ``piece`` (which groups a bounded run of consecutive lines),
-    ``line_no`` (their order in it) and ``line`` (the text without its line feed).
+    ``line_no`` (their order in it) and ``line`` (the text without its line feed). A piece's ``file_size`` is null
+    if the lines do not add up to it, as after a read that broke off.
+
+    A record is put together however long it is, unless its file ends inside quotes. Such a file fails anyway, and
+    all that follows its stray quote would meet in one task.
     """
     text = F.concat(_joined("line_no", "line", "\n"), F.lit("\n"))
     resumed = F.concat(F.lit('"'), F.col("text"))
@@ -48,11 +53,11 @@ def pieces_from_lines(lines: DataFrame) -> DataFrame:
         **_LARGE_ROWS,
     )
     repairs = materialize(_chunks_to_repair(chunks))
-    marked = lookup(chunks.select(*PIECE_KEY, "text"), repairs, PIECE_KEY, "left", spread_by="piece")
+    marked = lookup(chunks.select(*PIECE_KEY, "file_size", "text"), repairs, PIECE_KEY, "left", spread_by="piece")
     marked = marked.withColumn("text", F.coalesce(F.left("text", "true_length"), "text"))
 
     overhangs = (
-        marked.where(F.col("moved") <= MAX_RECORD_CHARACTERS)
+        marked.where("overhang IS NOT NULL AND NOT (is_cut_off OR is_short)")
         .withColumn("text", F.left("text", "overhang"))
         .groupBy("source_file", "owner")
         .agg(_joined("piece", "text", "").alias("rest"))
@@ -60,16 +65,18 @@ def pieces_from_lines(lines: DataFrame) -> DataFrame:
     )
     own_text = F.substr("text", F.coalesce("overhang", F.lit(0)) + 1)
     completed = lookup(marked, overhangs, PIECE_KEY, "left", spread_by="piece")
-    return completed.select(*PIECE_KEY, F.concat_ws("", own_text, "rest").alias("text"))
+    size = F.when(~F.coalesce("is_short", F.lit(False)), F.col("file_size")).alias("file_size")
+    return completed.select(*PIECE_KEY, size, F.concat_ws("", own_text, "rest").alias("text"))
 
 
 def _chunks_to_repair(chunks: DataFrame) -> DataFrame:
-    """The chunks that start inside quotes or were given a last line feed that their file lacks.
+    """The chunks that start inside quotes, were given a last line feed that their file lacks, or lack neighbours.
 
-    The former have an ``overhang``, the ``owner`` chunk where that record began, and all that is ``moved`` there.
-    The latter have their ``true_length``.
+    The first have an ``overhang`` and the ``owner`` chunk where that record began, and the second their
+    ``true_length``. All tell whether their file ``is_cut_off`` inside quotes or ``is_short`` of its size.
     """
     in_order = Window.partitionBy("source_file").orderBy("piece")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opens, stays_open = F.col("opens"), F.col("stays_open")
 
     # A chunk keeps the state, flips it, or forces it. Its end state is the last forced one plus the flips since.
@@ -77,19 +84,19 @@ def _chunks_to_repair(chunks: DataFrame) -> DataFrame:
     forced = F.when(opens == stays_open, opens.cast("int") - F.col("flips"))
     ends_open = (F.coalesce(F.last(forced, True).over(in_order), F.lit(0)) + F.col("flips")) % 2 == 1
     begins_record = ~F.col("starts_open") | (F.col("overhang") < F.col("length"))
-    # The scan also drops a byte order mark, which takes three bytes.
-    surplus = F.sum("bytes").over(in_order) - F.col("file_size")
-    is_padded = F.lead("piece").over(in_order).isNull() & surplus.isin(1, 1 - 3)
+    surplus = F.sum("bytes").over(whole_file) - F.col("file_size")
+    is_padded = F.lead("piece").over(in_order).isNull() & surplus.isin(*_SURPLUS_IF_PADDED)
     return (
         chunks.withColumns({"flips": flips, "true_length": F.when(is_padded, F.col("length") - 1)})
         .withColumn("ends_open", ends_open)
         .withColumn("starts_open", F.lag("ends_open", 1, False).over(in_order))
         .withColumn("last_beginning", F.last(F.when(begins_record, F.col("piece")), True).over(in_order))
         .withColumn("owner", F.lag("last_beginning").over(in_order))
-        .where("starts_open OR true_length IS NOT NULL")
+        .withColumn("is_cut_off", F.last("ends_open").over(whole_file))
+        .withColumn("is_short", ~surplus.isin(*_SURPLUS_IF_EXACT, *_SURPLUS_IF_PADDED))
+        .where("starts_open OR is_short OR true_length IS NOT NULL")
         .withColumn("overhang", F.when(F.col("starts_open"), F.col("overhang")))
-        .withColumn("moved", F.sum("overhang").over(Window.partitionBy("source_file", "owner")))
-        .select(*PIECE_KEY, "overhang", "owner", "moved", "true_length")
+        .select(*PIECE_KEY, "overhang", "owner", "true_length", "is_cut_off", "is_short")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -16,6 +16,8 @@ from tillhouse.runtime.session import shuffle_partitions
 _HOT_SHARE_OF_TASK = 0.25
 # Hot keys are spotted in a sample. The sample decides where rows are joined, never which.
 _HOT_KEY_SAMPLE = 0.02
+# A sieve has at most so many rows of 16 bytes, which tell some ten million keys from most others.
+_SIEVE_WORDS = 1 << 20
 
 
 def lookup(
@@ -43,6 +45,18 @@ def lookup(
     return salted.drop("_slices").join(copies.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
 
 
+def sieve_of(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that passes all rows whose ``key`` occurs in ``rows``, and few others, without shuffling them.
+
+    It is a bitmap of bounded size over the keys' hashes, so it is always broadcast. More keys only let more through.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(_SIEVE_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {start}) & 63))" for start in (32, 38)))
+    bitmap = F.broadcast(materialize(rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return lambda others: others.join(bitmap, is_set, "left_semi")
+
+
 def _fits_broadcast(frame: DataFrame) -> bool:
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

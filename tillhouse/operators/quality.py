@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import parse_number, parse_time
+from tillhouse.functions.parsing import TIME_FORMAT, parse_number, parse_time
 
 Rules = Mapping[str, Callable[[], Column]]
 
@@ -49,7 +49,7 @@ RULES: Rules = {
 }
 
 
-def with_parsed_values(raw: DataFrame) -> DataFrame:
+def with_parsed_values(raw: DataFrame, time_formats: Sequence[str] = (TIME_FORMAT,)) -> DataFrame:
     """Add ``parsed_quantity``, ``parsed_price``, ``parsed_customer`` and ``parsed_time`` to raw rows.
 
     They come out of a one-row generator so that each text is parsed once. From a plain projection,
@@ -59,15 +59,15 @@ def with_parsed_values(raw: DataFrame) -> DataFrame:
         parse_number(F.col("quantity")).alias("parsed_quantity"),
         parse_number(F.col("unit_price")).alias("parsed_price"),
         parse_number(F.col("customer_id")).alias("parsed_customer"),
-        parse_time(F.col("invoice_date")).alias("parsed_time"),
+        parse_time(F.col("invoice_date"), time_formats).alias("parsed_time"),
     )
     return raw.select("*", F.inline(F.array(parsed)))
 
 
-def classify(raw: DataFrame, rules: Rules = RULES) -> DataFrame:
+def classify(raw: DataFrame, rules: Rules = RULES, time_formats: Sequence[str] = (TIME_FORMAT,)) -> DataFrame:
     """Add the parsed values and ``reject_reason``: the first rule that a row breaks, null if it is valid."""
     reason = F.coalesce(*[F.when(is_broken(), name) for name, is_broken in rules.items()])
-    return with_parsed_values(raw).withColumn("reject_reason", reason)
+    return with_parsed_values(raw, time_formats).withColumn("reject_reason", reason)
 
 
 def valid_rows(classified: DataFrame) -> DataFrame:

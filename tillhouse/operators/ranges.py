@@ -28,14 +28,25 @@ def even_cuts(frame: DataFrame, size: int, number: Column | str, parts: int) ->
 
 
 def number_chosen(
-    rows: DataFrame, chosen: DataFrame, order: str, name: str, *, start: int = 1, min_rows: int = MIN_ROWS_PER_TASK
+    rows: DataFrame,
+    chosen: DataFrame,
+    order: str,
+    name: str,
+    *,
+    start: int = 1,
+    size: int | None = None,
+    min_rows: int = MIN_ROWS_PER_TASK,
 ) -> DataFrame:
     """Keep the rows whose unique ``order`` is listed, once, in ``chosen``, and number them from ``start`` along it.
 
     The choice can thus be made on a few narrow columns, and whole rows are shuffled only once: to the task of
     their range, which both picks and numbers them. The chosen values alone tell where each range starts.
+    Pass the rows' ``size`` if it is known.
     """
-    size = rows.count()
+    size = rows.count() if size is None else size
+    if size <= min_rows:
+        number = F.row_number().over(Window.orderBy(order)).cast("long") + (start - 1)
+        return rows.join(F.broadcast(chosen), order, "left_semi").coalesce(1).select(number.alias(name), *rows.columns)
     cuts = even_cuts(rows, size, order, useful_tasks(rows.sparkSession, size, min_rows))
 
     candidates, picks = _with_range(rows, order, cuts), _with_range(chosen.select(order), order, cuts)

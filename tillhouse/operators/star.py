@@ -27,7 +27,12 @@ def order_days(staged: DataFrame) -> DataFrame:
     Whatever does not concern products comes out the same from these rows as from the many more lines.
     """
     orders = staged.groupBy("invoice_no", "customer_id", "country", day_of("invoice_date").alias("date_key"))
-    return orders.agg(F.max("invoice_date").alias("invoice_date"), total("revenue").alias("revenue"), last_load_seq())
+    return orders.agg(
+        F.max("invoice_date").alias("invoice_date"),
+        total("revenue").alias("revenue"),
+        F.min("load_seq").alias("first_seq"),
+        last_load_seq(),
+    )
 
 
 def dim_date(staged: DataFrame) -> DataFrame:
@@ -95,16 +100,21 @@ def fact_lines(staged: DataFrame) -> DataFrame:
     return first_per_key(_in_fact_shape(staged), FACT_SALES.key, "load_seq")
 
 
-def fact_sales(staged: DataFrame, stored: DataFrame | None = None, first_id: int = 1) -> DataFrame:
+def fact_sales(
+    staged: DataFrame, stored: DataFrame | None = None, first_id: int = 1, size: int | None = None
+) -> DataFrame:
     """The ``fact_lines`` with consecutive ids in load order, less those whose key a ``stored`` fact has.
 
-    Each task holds one stretch of the load order, and therefore few months of sale.
+    Each task holds one stretch of the load order, and therefore few months of sale. Pass the number of staged
+    lines as ``size`` if it is known.
     """
     lines = _in_fact_shape(staged)
-    firsts = lines.groupBy(*FACT_SALES.key).agg(F.min("load_seq").alias("load_seq"))
+    claims = lines.select(*FACT_SALES.key, "load_seq")
     if stored is not None:
-        firsts = firsts.join(stored, list(FACT_SALES.key), "left_anti")
-    return number_chosen(lines, firsts, "load_seq", "id", start=first_id)
+        claims = claims.unionByName(stored.select(*FACT_SALES.key), allowMissingColumns=True)
+    first = F.when(F.count("load_seq") == F.count("*"), F.min("load_seq")).alias("load_seq")
+    firsts = claims.groupBy(*FACT_SALES.key).agg(first).where("load_seq IS NOT NULL")
+    return number_chosen(lines, firsts, "load_seq", "id", start=first_id, size=size)
 
 
 def sales_with_product(fact: DataFrame, products: DataFrame) -> DataFrame:

@@ -41,6 +41,7 @@ from tillhouse.schemas import (
     FACT_SALES,
     INGESTION_LOG,
     LINE_FIELDS,
+    ORDER_KEYS,
     REJECTED_RECORDS,
     SALES_MONTHLY,
     SALES_RAW,
@@ -72,15 +73,19 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse, store the snapshot's tables, create it again, and count the rows of each table found."""
     warehouse, prefix = new_warehouse(spark).create(), f"tillhouse_{uuid.uuid4().hex[:8]}_"
     restore(warehouse, data_dir, *_SNAPSHOT_TABLES)
+    databases = warehouse.create().register(prefix)
     counts = [
         spark.table(f"{database}.{table.tableName}").selectExpr(
             f"'{database.removeprefix(prefix)}' AS layer", f"'{table.tableName}' AS table_name", "count(*) AS row_count"
         )
-        for database in warehouse.create().register(prefix)
+        for database in databases
         for table in spark.sql(f"SHOW TABLES IN {database}").collect()
         if not table.isTemporary
     ]
-    return reduce(DataFrame.unionByName, counts)
+    found = materialize(reduce(DataFrame.unionByName, counts))
+    for database in databases:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+    return found
 
 
 def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +230,7 @@ def merge_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension of the staged history, after the lines of the raw backlog are merged into it."""
-    warehouse, staging = _before_merge(spark, data_dir, _storing(DIM_CUSTOMER, star.dim_customer))
+    warehouse, staging = _before_merge(spark, data_dir, _storing(DIM_CUSTOMER, star.dim_customer), _store_orders)
     with scratch_scope(spark):
         merge.merge_dim_customer(warehouse, staging)
     return _published(warehouse, DIM_CUSTOMER)
@@ -238,8 +243,8 @@ def merge_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly mart after the lines of the raw backlog are merged into it, and how far each month moved."""
-    months = merge.merge_sales_monthly(*_before_merge(spark, data_dir, _storing(SALES_MONTHLY, marts.sales_monthly)))
-    return months.select(*SALES_MONTHLY.columns, "added_revenue", "added_orders").drop("load_seq")
+    warehouse, staging = _before_merge(spark, data_dir, _storing(SALES_MONTHLY, marts.sales_monthly), _store_orders)
+    return merge.merge_sales_monthly(warehouse, staging).drop("load_seq")
 
 
 def merge_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +254,7 @@ def merge_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.replace(DIM_CUSTOMER, star.dim_customer(history))
         rebuild_customer_rfm(warehouse, history)
 
-    warehouse, staging = _before_merge(spark, data_dir, store)
+    warehouse, staging = _before_merge(spark, data_dir, store, _store_orders)
     with scratch_scope(spark):
         merge.merge_customer_rfm(warehouse, staging)
     return _published(warehouse, CUSTOMER_RFM)
@@ -293,6 +298,10 @@ def _storing(table: Table, derive: Callable[[DataFrame], DataFrame]) -> Callable
     return lambda warehouse, staged: warehouse.replace(table, derive(staged))
 
 
+def _store_orders(warehouse: Warehouse, staged: DataFrame) -> None:
+    warehouse.replace(ORDER_KEYS, star.order_days(staged))
+
+
 def _build(spark: SparkSession, data_dir: str, table: Table, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
     warehouse = new_warehouse(spark)
     warehouse.replace(table, derive(read_staged(spark, data_dir)))
@@ -300,16 +309,17 @@ def _build(spark: SparkSession, data_dir: str, table: Table, derive: Callable[[D
 
 
 def _before_merge(
-    spark: SparkSession, data_dir: str, store: Callable[[Warehouse, DataFrame], None]
+    spark: SparkSession, data_dir: str, *stores: Callable[[Warehouse, DataFrame], None]
 ) -> tuple[Warehouse, merge.Staging]:
-    """A warehouse with one table built from the staged history, and staging as validation would extend it."""
+    """A warehouse with some tables built from the staged history, and staging as validation would extend it."""
     warehouse, history, raw = new_warehouse(spark), read_staged(spark, data_dir), read_raw(spark, data_dir)
-    _, added, (last_load_seq,), (first_raw_id,) = concurrently(
-        spark,
-        partial(store, warehouse, history),
-        lambda: materialize(new_lines(classify(unstaged_rows(raw, history)), history)),
-        history.agg(F.max("load_seq")).first,
-        raw.agg(F.min("id")).first,
-    )
+    with warehouse.new_release() as draft:
+        added, (last_load_seq,), (first_raw_id,), *_ = concurrently(
+            spark,
+            lambda: materialize(new_lines(classify(unstaged_rows(raw, history)), history)),
+            history.agg(F.max("load_seq")).first,
+            raw.agg(F.min("id")).first,
+            *[partial(store, draft, history) for store in stores],
+        )
     increment = continue_load_order(added, last_load_seq, first_raw_id or 0)
     return warehouse, merge.Staging(history.unionByName(increment, allowMissingColumns=True))

@@ -10,6 +10,7 @@ from tillhouse.functions.measures import ratio, total
 from tillhouse.functions.parsing import line_revenue, to_money, truncate
 from tillhouse.operators import quality
 from tillhouse.operators.asof import latest_at_or_before
+from tillhouse.runtime.scratch import materialize
 from tillhouse.operators.ordering import first_per_key
 from tillhouse.schemas import SALES_VALID
 
@@ -58,8 +59,10 @@ def return_rates(raw: DataFrame) -> DataFrame:
 def match_cancellations(raw: DataFrame) -> DataFrame:
     """Each cancellation line with the latest valid sale of that product to that customer, up to its own time."""
     columns = ["id", "stock_code", truncate(F.col("parsed_customer")).alias("customer"), "parsed_time"]
-    cancellations = quality.with_parsed_values(raw.where(quality.cancelled_order())).select(*columns)
-    sales = quality.valid_rows(quality.classify(raw)).select(*columns, "invoice_no")
+    relevant = quality.classify(raw).where(F.isnull("reject_reason") | quality.cancelled_order())
+    lines = materialize(relevant.select(*columns, "invoice_no"))
+    cancellations = lines.where(quality.cancelled_order()).drop("invoice_no")
+    sales = lines.where(~quality.cancelled_order())
     return latest_at_or_before(cancellations, sales, ["customer", "stock_code"], "parsed_time", spread_by="id").select(
         F.col("id").alias("cancel_id"),
         F.col("event.id").alias("sale_id"),

@@ -1,7 +1,7 @@
 """The reports, run on a snapshot or a live warehouse.
 
-Each function takes a session and the folder of either. Whatever a report needs of the star and the marts
-is derived from staging on the way, so the result is current even if the last refresh is not.
+Each function takes a session and the folder of either. A report reads the stored star and marts if they are
+current. Otherwise it derives what it needs from staging, so the result is current even if the last refresh is not.
 """
 
 from __future__ import annotations
@@ -10,8 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.dates import day_of
-from tillhouse.operators import marts, star
+from tillhouse.operators import star
 from tillhouse.operators.quality import classify, rejected_rows
 from tillhouse.operators.series import day_span
 from tillhouse.operators.staging import source_files
@@ -20,8 +19,18 @@ from tillhouse.plans.validate import quarantine
 from tillhouse.reports import cancellations, customers, dashboard, estimates, products, sales
 from tillhouse.runtime.parallel import concurrently
 from tillhouse.runtime.scratch import materialize
-from tillhouse.schemas import DAILY_SUMMARIES, RFM_SNAPSHOTS, Table
-from tillhouse.sources.snapshot import new_warehouse, read_raw, read_staged
+from tillhouse.schemas import (
+    CUSTOMER_RFM,
+    DAILY_SUMMARIES,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    FACT_SALES,
+    RFM_SNAPSHOTS,
+    SALES_MONTHLY,
+    Table,
+)
+from tillhouse.sources.snapshot import new_warehouse, read_derived, read_raw, read_staged
 
 
 def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,50 +46,47 @@ def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_with_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row with the product dimension's description."""
-    staged = read_staged(spark, data_dir)
-    return star.sales_with_product(star.fact_lines(staged), star.dim_product(staged))
+    return star.sales_with_product(*read_derived(spark, data_dir, FACT_SALES, DIM_PRODUCT))
 
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders, customers and the repeat customer rate, as numbers and as display text."""
-    staged = read_staged(spark, data_dir)
-    return dashboard.kpis(star.fact_lines(staged), marts.customer_rfm(staged))
+    return dashboard.kpis(*read_derived(spark, data_dir, FACT_SALES, CUSTOMER_RFM))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and orders in month order, compared with the month before and the year before."""
-    return dashboard.monthly_trend(marts.sales_monthly(read_staged(spark, data_dir)))
+    return dashboard.monthly_trend(*read_derived(spark, data_dir, SALES_MONTHLY))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 product descriptions with the highest fact revenue."""
-    staged = read_staged(spark, data_dir)
-    return dashboard.top_products(star.fact_lines(staged), star.dim_product(staged))
+    return dashboard.top_products(*read_derived(spark, data_dir, FACT_SALES, DIM_PRODUCT))
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 countries with the highest fact revenue."""
-    return dashboard.top_countries(star.fact_lines(read_staged(spark, data_dir)))
+    return dashboard.top_countries(*read_derived(spark, data_dir, FACT_SALES))
 
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per segment, largest segment first."""
-    return dashboard.segment_counts(marts.customer_rfm(read_staged(spark, data_dir)))
+    return dashboard.segment_counts(*read_derived(spark, data_dir, CUSTOMER_RFM))
 
 
 def rfm_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer as a point of the plot of recency against monetary value."""
-    return dashboard.rfm_points(marts.customer_rfm(read_staged(spark, data_dir)))
+    return dashboard.rfm_points(*read_derived(spark, data_dir, CUSTOMER_RFM))
 
 
 def frequency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per number of orders, with ten or more pooled."""
-    return dashboard.frequency_distribution(marts.customer_rfm(read_staged(spark, data_dir)))
+    return dashboard.frequency_distribution(*read_derived(spark, data_dir, CUSTOMER_RFM))
 
 
 def recency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per equally wide band of days since their last order, in at most 30 bands."""
-    return dashboard.recency_histogram(marts.customer_rfm(read_staged(spark, data_dir)))
+    return dashboard.recency_histogram(*read_derived(spark, data_dir, CUSTOMER_RFM))
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,24 +131,23 @@ def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How revenue concentrates in the best customers, by tenths of the customer base."""
-    return customers.value_deciles(marts.customer_rfm(read_staged(spark, data_dir)))
+    return customers.value_deciles(*read_derived(spark, data_dir, CUSTOMER_RFM))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer scored from 1 to 5 on recency, frequency and monetary value, for targeting campaigns."""
-    return customers.rfm_scores(materialize(marts.customer_rfm(read_staged(spark, data_dir))))
+    return customers.rfm_scores(materialize(*read_derived(spark, data_dir, CUSTOMER_RFM)))
 
 
 def star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact by calendar period, region and customer segment, with all subtotals."""
-    staged = read_staged(spark, data_dir)
-    return sales.star_rollup(star.fact_lines(staged), star.dim_customer(staged))
+    return sales.star_rollup(*read_derived(spark, data_dir, FACT_SALES, DIM_CUSTOMER))
 
 
 def daily_revenue_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily revenue series without gaps per country, with trailing 7-day and 28-day totals."""
-    staged = read_staged(spark, data_dir)
-    return sales.daily_revenue(star.fact_lines(staged), day_span(staged, day_of("invoice_date")))
+    fact, days = read_derived(spark, data_dir, FACT_SALES, DIM_DATE)
+    return sales.daily_revenue(fact, day_span(days, days["date_key"]))
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,13 +177,12 @@ def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 15 products of every country and month."""
-    staged = read_staged(spark, data_dir)
-    return products.top_products_by_country_month(star.fact_lines(staged), star.dim_product(staged))
+    return products.top_products_by_country_month(*read_derived(spark, data_dir, FACT_SALES, DIM_PRODUCT))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue ranked by fact revenue and classed by cumulative share."""
-    return products.abc_classes(star.fact_lines(read_staged(spark, data_dir)))
+    return products.abc_classes(*read_derived(spark, data_dir, FACT_SALES))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +222,7 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 100 customers per segment, small enough to plot."""
-    return estimates.scatter_sample(materialize(marts.customer_rfm(read_staged(spark, data_dir))))
+    return estimates.scatter_sample(materialize(*read_derived(spark, data_dir, CUSTOMER_RFM)))
 
 
 def _stored(table: Table, rows: DataFrame) -> DataFrame:

@@ -1,21 +1,35 @@
-"""Folder operations on whatever storage Spark is configured for. No file content passes through here."""
+"""Folder operations on whatever storage Spark is configured for. No table's content passes through here."""
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Iterator
+from contextlib import closing
 from copy import copy
 from functools import cache
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject, JVMView, get_java_class
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_ENTRIES_PER_PAGE = 10_000
+# What a listing asks of Hadoop for each entry: its name, whether it is a file, its size and its last change.
+_GETTERS = (
+    ("FileStatus.getPath", "Path.getName"),
+    ("FileStatus.isFile",),
+    ("FileStatus.getLen",),
+    ("FileStatus.getModificationTime",),
+)
+
 
 class FileEntry(NamedTuple):
-    """A file's path within the listed folder, and its size in bytes."""
+    """A file's path within the listed folder, its size in bytes, and its last change in epoch milliseconds."""
 
     name: str
     size: int
+    modified: int
 
 
 class Folder:
@@ -48,36 +62,29 @@ class Folder:
         if not self.exists() and not self._storage.mkdirs(self._path):
             raise OSError(f"cannot create {self.location}")
 
-    def subfolders(self) -> list[str]:
-        return sorted(name for name, is_file, _ in self._listing() if not is_file)
-
-    def files(self, recursive: bool = False) -> list[FileEntry]:
-        """All files in name order, including the empty and hidden ones that Spark's scans pass over.
+    def files(self, recursive: bool = False) -> Iterator[FileEntry]:
+        """All files, in no order and fetched a page at a time, including those that Spark's scans pass over.
 
         Hidden subfolders are never entered, as writers keep their unfinished output there.
         """
         if not self.exists():
             raise FileNotFoundError(f"no such folder: {self.location}")
-        entries = []
-        for name, is_file, size in self._listing():
-            if is_file:
-                entries.append(FileEntry(name, size))
-            elif recursive and not name.startswith((".", "_")):
-                entries += [FileEntry(f"{name}/{inner.name}", inner.size) for inner in (self / name).files(True)]
-        return sorted(entries)
-
-    def rename(self, name: str, new_name: str) -> None:
-        if not self._storage.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"cannot rename {name} to {new_name} in {self.location}")
-
-    def _listing(self) -> list[tuple[str, bool, int]]:
-        """The name of each thing directly inside, whether it is a file, and its size."""
-        jvm = self.spark._jvm
-        found = self._storage.listStatusIterator(self._path)
-        statuses = getattr(jvm, "org.apache.hadoop.util.functional.RemoteIterators").toList(found)
-        names = _text_of_each(jvm, statuses, "FileStatus.getPath", "Path.getName")
-        kinds, sizes = (_text_of_each(jvm, statuses, getter) for getter in ("FileStatus.isFile", "FileStatus.getLen"))
-        return [(name, kind == "true", int(size)) for name, kind, size in zip(names, kinds, sizes, strict=True)]
+        jvm, statuses = self.spark._jvm, self._storage.listStatusIterator(self._path)
+        while statuses.hasNext():
+            page = _next_page(jvm, statuses)
+            for name, is_file, size, modified in zip(*[_text_of_each(jvm, page, *getters) for getters in _GETTERS]):
+                if is_file == "true":
+                    yield FileEntry(name, int(size), int(modified))
+                elif recursive and not name.startswith((".", "_")):
+                    yield from (inner._replace(name=f"{name}/{inner.name}") for inner in (self / name).files(True))
+
+    def read_small(self, name: str) -> bytes:
+        with closing(self._storage.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_small(self, name: str, content: bytes) -> None:
+        with closing(self._storage.create(self._child(name))) as stream:
+            stream.write(content)
 
     @property
     def _path(self) -> JavaObject:
@@ -87,20 +94,65 @@ class Folder:
         return self._hadoop_path(f"{self.location}/{name}")
 
 
+class Note:
+    """A few figures that outlast a run and are changed all at once, on storage that has no atomic rename.
+
+    Versions take turns in two files and the latest whole one counts, so a write that is cut short changes nothing.
+    """
+
+    def __init__(self, folder: Folder, name: str):
+        self._folder, self._names = folder, [f"{name}.{turn}.json" for turn in ("even", "odd")]
+
+    def read(self) -> dict:
+        return self._latest()["content"]
+
+    def update(self, changes: dict) -> None:
+        latest = self._latest()
+        following = {"version": latest["version"] + 1, "content": latest["content"] | changes}
+        self._folder.write_small(self._names[following["version"] % 2], json.dumps(following, indent=1).encode())
+
+    def _latest(self) -> dict:
+        whole = filter(None, map(self._if_whole, self._names))
+        return max(whole, key=lambda found: found["version"], default={"version": 0, "content": {}})
+
+    def _if_whole(self, name: str) -> dict | None:
+        try:
+            return json.loads(self._folder.read_small(name)) if self._folder.holds(name) else None
+        except json.JSONDecodeError:
+            return None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+                return None
+            raise
+
+
+def _next_page(jvm: JVMView, statuses: JavaObject) -> JavaObject:
+    """The next entries of a Hadoop listing as a Java list, taken inside the JVM."""
+    handles = jvm.java.lang.invoke.MethodHandles
+    has_next, take = (_handle(jvm, f"org.apache.hadoop.fs.RemoteIterator.{name}") for name in ("hasNext", "next"))
+    page = jvm.java.util.ArrayList(jvm.java.util.Collections.nCopies(_ENTRIES_PER_PAGE, statuses))
+    page.replaceAll(_as_operator(jvm, handles.guardWithTest(has_next, take, handles.empty(take.type()))))
+    page.removeAll(jvm.java.util.Collections.singleton(None))
+    return page
+
+
 def _text_of_each(jvm: JVMView, items: JavaObject, *getters: str) -> list[str]:
-    """Apply Hadoop getters to a whole Java list inside the JVM. Asking file by file takes a second per thousand."""
+    """Apply Hadoop getters to a page of entries inside the JVM. Asking file by file takes a second per thousand."""
     values = getattr(jvm, "java.util.ArrayList")(items)
     for getter in getters:
-        values.replaceAll(_as_operator(jvm, f"org.apache.hadoop.fs.{getter}"))
-    values.replaceAll(_as_operator(jvm, "java.lang.Object.toString"))
-    joined = getattr(jvm, "java.lang.String").join("/", values)
-    return joined.split("/") if joined else []
+        values.replaceAll(_as_operator(jvm, _handle(jvm, f"org.apache.hadoop.fs.{getter}")))
+    values.replaceAll(_as_operator(jvm, _handle(jvm, "java.lang.Object.toString")))
+    return getattr(jvm, "java.lang.String").join("/", values).split("/")
 
 
 @cache
-def _as_operator(jvm: JVMView, getter: str) -> JavaObject:
+def _handle(jvm: JVMView, getter: str) -> JavaObject:
     """What ``Class::getter`` is in Java."""
     owner, _, name = getter.rpartition(".")
-    invoke, method = jvm.java.lang.invoke, get_java_class(getattr(jvm, owner)).getMethod(name, None)
-    handle = invoke.MethodHandles.publicLookup().unreflect(method)
-    return invoke.MethodHandleProxies.asInterfaceInstance(get_java_class(jvm.java.util.function.UnaryOperator), handle)
+    method = get_java_class(getattr(jvm, owner)).getMethod(name, None)
+    return jvm.java.lang.invoke.MethodHandles.publicLookup().unreflect(method)
+
+
+def _as_operator(jvm: JVMView, handle: JavaObject) -> JavaObject:
+    operator = get_java_class(getattr(jvm, "java.util.function.UnaryOperator"))
+    return getattr(jvm, "java.lang.invoke.MethodHandleProxies").asInterfaceInstance(operator, handle)

@@ -9,12 +9,13 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.runtime.files import Folder
 from tillhouse.runtime.session import runs_in_one_process
@@ -50,7 +51,9 @@ def shared_location(spark: SparkSession) -> str:
         return configured
     if not runs_in_one_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    own = ScratchFolder(spark, tempfile.gettempdir())
+    atexit.register(own.remove)
+    context.setCheckpointDir(own.location)
     return context.getCheckpointDir()
 
 
@@ -81,6 +84,29 @@ def materialize(frame: DataFrame, location: str | None = None, **parquet_options
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
+def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and also return the named aggregates, which are taken while the rows pass."""
+    figures = Observation()
+    stored = materialize(frame.observe(figures, *[value.alias(name) for name, value in aggregates.items()]))
+    return stored, figures.get
+
+
+def materialize_all(spark: SparkSession, frames: Iterable[DataFrame], schema: StructType | str) -> DataFrame:
+    """Store any number of frames as one table, one after another, so that only one plan is held at a time."""
+    folder = Folder(spark, new_location(spark, "table"))
+    folder.create()
+    for frame in frames:
+        frame.write.parquet(folder.location, mode="append")
+    return spark.read.schema(schema).parquet(folder.pattern)
+
+
+def materialize_tidily(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a computation, and remove the intermediate results that led to it."""
+    location = new_location(spark, "table")
+    with scratch_scope(spark):
+        return materialize(compute(), location)
+
+
 def _application_folder(spark: SparkSession) -> ScratchFolder:
     shared = shared_location(spark)
     if shared not in _application_folders:

@@ -22,6 +22,8 @@ PRICE = "decimal(12,2)"
 LINE_VALUE = "decimal(14,2)"
 TOTAL = "decimal(24,2)"
 
+LOAD_STEP = "load_step"
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
@@ -36,24 +38,44 @@ class DatePartition(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Table:
+    """A table's place, columns and way of storage.
+
+    A ledger is added to, while any other table is published in releases. A table ``in_steps`` keeps each write in a
+    folder of its own. The warehouse remembers the highest value of the ``sequence`` column.
+    """
+
     layer: str
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     partition: DatePartition | None = None
+    sequence: str | None = None
+    is_ledger: bool = False
+    in_steps: bool = False
 
     @property
     def full_name(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    @property
+    def folder_columns(self) -> Mapping[str, str]:
+        levels = {LOAD_STEP: "bigint"} if self.in_steps else {}
+        return {**levels, self.partition.column: "date"} if self.partition else levels
+
     @property
     def stored_columns(self) -> Mapping[str, str]:
-        return {**self.columns, self.partition.column: "date"} if self.partition else self.columns
+        return {**self.columns, **self.folder_columns}
 
 
 _LINE_TEXT = dict.fromkeys(LINE_FIELDS, "string")
 _PROVENANCE = {"source_file": "string", "loaded_at": "timestamp_ntz"}
-_BY_LOAD_DATE = DatePartition("load_date", "CAST(loaded_at AS DATE)")
+_LEDGER_OF_LOADS = {
+    "key": ("id",),
+    "partition": DatePartition("load_date", "CAST(loaded_at AS DATE)"),
+    "sequence": "id",
+    "is_ledger": True,
+    "in_steps": True,
+}
 
 INGESTION_LOG = Table(
     "meta",
@@ -67,14 +89,15 @@ INGESTION_LOG = Table(
         "error_message": "string",
     },
     key=("source_file", "status"),
+    sequence="id",
+    is_ledger=True,
 )
 
 SALES_RAW = Table(
     "raw",
     "sales_raw",
     {"id": "bigint", **_LINE_TEXT, **_PROVENANCE, "row_seq": "bigint"},
-    key=("id",),
-    partition=_BY_LOAD_DATE,
+    **_LEDGER_OF_LOADS,
 )
 
 SALES_VALID = Table(
@@ -96,6 +119,8 @@ SALES_VALID = Table(
     },
     key=("invoice_no", "stock_code", "invoice_date"),
     partition=DatePartition("sale_month", "trunc(CAST(invoice_date AS DATE), 'MM')"),
+    sequence="load_seq",
+    is_ledger=True,
 )
 
 # A rejected or unstorable line keeps the id of its raw row.
@@ -103,8 +128,7 @@ REJECTED_RECORDS = Table(
     "staging",
     "rejected_records",
     {"id": "bigint", **_LINE_TEXT, "reject_reason": "string", **_PROVENANCE},
-    key=("id",),
-    partition=_BY_LOAD_DATE,
+    **_LEDGER_OF_LOADS,
 )
 
 # In the tables derived from staging, load_seq is that of the last staged line a row accounts for.
@@ -122,6 +146,7 @@ DIM_CUSTOMER = Table(
         "load_seq": "bigint",
     },
     key=("customer_id",),
+    sequence="load_seq",
 )
 
 DIM_PRODUCT = Table(
@@ -129,6 +154,7 @@ DIM_PRODUCT = Table(
     "dim_product",
     {"stock_code": "string", "description": "string", "load_seq": "bigint"},
     key=("stock_code",),
+    sequence="load_seq",
 )
 
 DIM_DATE = Table(
@@ -144,6 +170,7 @@ DIM_DATE = Table(
         "load_seq": "bigint",
     },
     key=("date_key",),
+    sequence="load_seq",
 )
 
 DIM_GEOGRAPHY = Table(
@@ -151,6 +178,7 @@ DIM_GEOGRAPHY = Table(
     "dim_geography",
     {"country": "string", "region": "string", "load_seq": "bigint"},
     key=("country",),
+    sequence="load_seq",
 )
 
 FACT_SALES = Table(
@@ -170,6 +198,7 @@ FACT_SALES = Table(
     },
     key=("invoice_no", "stock_code", "date_key"),
     partition=DatePartition("sale_month", "trunc(date_key, 'MM')"),
+    sequence="load_seq",
 )
 
 CUSTOMER_RFM = Table(
@@ -197,6 +226,7 @@ SALES_MONTHLY = Table(
         "load_seq": "bigint",
     },
     key=("month_key",),
+    sequence="load_seq",
 )
 
 DIMENSIONS = (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE, DIM_GEOGRAPHY)
@@ -212,8 +242,7 @@ UNSTORABLE_RECORDS = Table(
     WORK_AREA,
     "unstorable_records",
     {"id": "bigint", **_LINE_TEXT, "unfit_columns": "array<string>", **_PROVENANCE},
-    key=("id",),
-    partition=_BY_LOAD_DATE,
+    **_LEDGER_OF_LOADS,
 )
 
 VALIDATION_LOG = Table(
@@ -227,6 +256,19 @@ VALIDATION_LOG = Table(
         "unstorable_rows": "bigint",
     },
     key=("validated_at",),
+    sequence="last_raw_id",
+    is_ledger=True,
+)
+
+STAGED_FILES = Table(WORK_AREA, "staged_files", {"source_file": "string"}, key=("source_file",))
+
+# What a merge needs to tell new orders from known ones: the stretch of the load order in which each was seen.
+ORDER_KEYS = Table(
+    WORK_AREA,
+    "order_keys",
+    {"invoice_no": "string", "customer_id": "bigint", "date_key": "date", "first_seq": "bigint", "load_seq": "bigint"},
+    key=("first_seq", "load_seq"),
+    sequence="load_seq",
 )
 
 DESCRIPTION_COUNTS = Table(
@@ -234,6 +276,7 @@ DESCRIPTION_COUNTS = Table(
     "description_counts",
     {"stock_code": "string", "description": "string", "line_count": "bigint", "load_seq": "bigint"},
     key=("stock_code", "description"),
+    sequence="load_seq",
 )
 
 CUSTOMER_SPEND = Table(
@@ -241,6 +284,7 @@ CUSTOMER_SPEND = Table(
     "customer_spend",
     {"customer_id": "bigint", "last_purchase": "timestamp_ntz", "monetary": TOTAL, "load_seq": "bigint"},
     key=("customer_id",),
+    sequence="load_seq",
 )
 
 RFM_SNAPSHOTS = Table(

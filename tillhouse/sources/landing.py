@@ -5,22 +5,27 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from hashlib import sha256
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import quotient
 from tillhouse.operators.csv_splitting import pieces_from_lines
 from tillhouse.runtime.files import FileEntry, Folder
 from tillhouse.runtime.scratch import new_location
+from tillhouse.runtime.session import settings
+from tillhouse.sources.manifest import as_manifest, list_files
 from tillhouse.sources.task_files import copy_files
 
-_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 # Spark's file sources pass over names that start with a dot or an underscore, and cannot open one with a colon.
-_UNREADABLE_NAME = re.compile(r"(^|/)[._]|:")
+AWKWARD_NAME = r"(^|/)[._]|:"
+
+_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 _BYTES_PER_TASK, _BYTES_WORTH_AN_OPEN = 64 * 1024 * 1024, 64 * 1024
+_ERROR_LINE = re.compile(r"(?m)^(?:Caused by: |: )?(?:[\w.]+\.)?(\w+(?:Exception|Error): .*)")
 
 
 def is_landing_name(name: Column) -> Column:
@@ -32,11 +37,6 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith("\N{ZERO WIDTH NO-BREAK SPACE}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def is_scannable(entry: FileEntry) -> bool:
-    """Whether a Spark file source would see and read the file."""
-    return entry.size > 0 and not _UNREADABLE_NAME.search(entry.name)
-
-
 def name_within(folder: Folder, uri: str = "_metadata.file_path") -> Column:
     """The path within ``folder`` of the file that a scan reports in the column ``uri``."""
     path = F.regexp_replace(uri, _SCHEME_AND_HOST, "")
@@ -44,22 +44,12 @@ def name_within(folder: Folder, uri: str = "_metadata.file_path") -> Column:
     return F.substr(decoded, F.lit(len(re.sub(_SCHEME_AND_HOST, "", folder.location).rstrip("/")) + 2))
 
 
-def manifest(spark: SparkSession, files: Sequence[FileEntry]) -> DataFrame:
-    """A listing as a DataFrame: ``source_file``, its ``file_no`` and the ``bytes_before`` it in the list."""
-    columns = {
-        "source_file": pa.array([entry.name for entry in files], pa.string()),
-        "file_no": pa.array(range(len(files)), pa.int64()),
-        "bytes_before": pa.array(list(accumulate((entry.size for entry in files), initial=0))[:-1], pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(columns))
-
-
 @dataclass(frozen=True)
 class Landing:
     """A folder that CSV files are delivered to. A file is known by its path within the folder.
 
     Files up to ``whole_file_bytes`` are read in one piece. Larger ones are split over many tasks, in
-    pieces of about ``lines_per_piece`` lines.
+    pieces of about ``lines_per_piece`` lines. Neither changes what is loaded or which files fail.
     """
 
     folder: Folder
@@ -67,62 +57,77 @@ class Landing:
     whole_file_bytes: int = 16 * 1024 * 1024
     lines_per_piece: int = 10_000
 
-    def files(self) -> list[FileEntry]:
-        """The landing files in name order. Raises ``FileNotFoundError`` if the folder is missing."""
-        return [entry for entry in self.folder.files(self.recursive) if entry.name.endswith(".csv")]
+    def files(self) -> DataFrame:
+        """The manifest of the landing files. Raises ``FileNotFoundError`` if the folder is missing."""
+        return list_files(self.folder, self.recursive).where(F.col("source_file").endswith(".csv"))
 
     def read(self, files: Sequence[FileEntry], *, omit_unreadable: bool = False) -> DataFrame:
-        """The text of the given files in pieces of whole records. An empty file has none.
+        """The text of exactly these files in pieces of whole records, without a listing. An empty file has none.
 
-        With ``omit_unreadable``, neither has a small file that cannot be read, and the caller must report it.
+        With ``omit_unreadable``, a file that cannot be read to its end is no error. It then has no piece, or pieces
+        whose ``file_size`` is null, and the caller must report it.
         """
-        direct = [entry for entry in files if is_scannable(entry)]
-        awkward = [entry for entry in files if entry.size > 0 and not is_scannable(entry)]
+        direct = [entry for entry in files if entry.size and not re.search(AWKWARD_NAME, entry.name)]
+        awkward = [entry for entry in files if entry.size and re.search(AWKWARD_NAME, entry.name)]
         pieces = self._read_pieces(self.folder, direct, omit_unreadable)
-        return pieces.unionByName(self._read_copies(awkward)) if awkward else pieces
+        return pieces.unionByName(self._read_copies(awkward, omit_unreadable)) if awkward else pieces
 
-    def _read_copies(self, files: Sequence[FileEntry]) -> DataFrame:
+    def read_error(self, file: FileEntry) -> str | None:
+        """Read one file again, and return the cause if that fails."""
+        try:
+            self.read([file]).write.format("noop").mode("append").save()
+        except (PySparkException, Py4JJavaError) as error:
+            return [str(error).strip().splitlines()[0], *_ERROR_LINE.findall(str(error))][-1]
+        return None
+
+    def _read_copies(self, files: Sequence[FileEntry], omit_unreadable: bool) -> DataFrame:
         spark = self.folder.spark
         copies = Folder(spark, new_location(spark, "landing"))
-        names = manifest(spark, files).selectExpr("source_file AS name", "CAST(file_no AS STRING) AS new_name")
-        copy_files(names, self.folder, copies)
-        pieces = self._read_pieces(copies, [FileEntry(str(n), entry.size) for n, entry in enumerate(files)])
-        named = pieces.withColumnRenamed("source_file", "new_name").join(names, "new_name")
-        return named.selectExpr("name AS source_file", "piece", "text")
-
-    def _read_pieces(self, folder: Folder, files: Sequence[FileEntry], omit_unreadable: bool = False) -> DataFrame:
+        names = as_manifest(spark, files).selectExpr("source_file AS name", "sha2(source_file, 256) AS new_name")
+        copy_files(names, self.folder, copies, ignore_errors=omit_unreadable)
+        renamed = [entry._replace(name=sha256(entry.name.encode()).hexdigest()) for entry in files]
+        pieces = self._read_pieces(copies, renamed, omit_unreadable).withColumnRenamed("source_file", "new_name")
+        # At most one step's names.
+        return pieces.join(F.broadcast(names), "new_name").drop("new_name").withColumnRenamed("name", "source_file")
+
+    def _read_pieces(self, folder: Folder, files: Sequence[FileEntry], omit_unreadable: bool) -> DataFrame:
         small = [entry for entry in files if entry.size <= self.whole_file_bytes]
         large = [entry for entry in files if entry.size > self.whole_file_bytes]
-        pieces = _read_whole_files(folder, small, omit_unreadable)
-        return pieces.unionByName(_read_split_files(folder, large, self.lines_per_piece)) if large else pieces
-
-
-def _read_whole_files(folder: Folder, files: Sequence[FileEntry], omit_unreadable: bool) -> DataFrame:
-    """Small files come in great numbers, so the folder is listed once. Spark opens only the files that match."""
-    reader = folder.spark.read.options(ignoreCorruptFiles=omit_unreadable, ignoreMissingFiles=omit_unreadable)
-    scan = reader.format("text").load(folder.pattern, wholetext=True, recursiveFileLookup=True)
-    text = without_byte_order_mark(F.col("value")).alias("text")
-    pieces = scan.select(name_within(folder).alias("source_file"), _piece(F.lit(0)), text)
-    # One SQL list is far quicker to build than a column per name, and hex needs no quoting.
-    wanted = ", ".join(f"'{name.encode().hex().upper()}'" for name, _ in files)
-    # Left to itself, Spark starts a task for every 32 files, however tiny they are.
-    work = sum(size + _BYTES_WORTH_AN_OPEN for _, size in files)
-    tasks = max(folder.spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK)
-    return pieces.where(f"hex(source_file) IN ({wanted})" if files else "false").coalesce(tasks)
-
-
-def _read_split_files(folder: Folder, files: Sequence[FileEntry], lines_per_piece: int) -> DataFrame:
-    text = folder.spark.read.text([(folder / name).pattern for name, _ in files], lineSep="\n")
-    lines = text.withColumn("line_no", F.monotonically_increasing_id()).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        "_metadata.file_size",
-        _piece(quotient(F.col("line_no"), lines_per_piece)),
-        "line_no",
-        F.col("value").alias("line"),
-    )
-    return pieces_from_lines(lines).withColumn("source_file", name_within(folder, "source_file"))
-
-
-def _piece(part: Column) -> Column:
-    block = F.col("_metadata.file_block_start")
-    return F.struct(block.alias("block"), part.cast("bigint").alias("part")).alias("piece")
+        # Left to itself, Spark starts a task for every 32 files, however tiny they are.
+        work = sum(entry.size + _BYTES_WORTH_AN_OPEN for entry in small)
+        tasks = max(folder.spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK)
+        pieces = _whole_files(_scan(folder, small, omit_unreadable, wholetext=True)).coalesce(tasks)
+        if large:
+            lines = _scan(folder, large, omit_unreadable, lineSep="\n")
+            pieces = pieces.unionByName(_split_files(lines, self.lines_per_piece))
+        return pieces.withColumn("source_file", name_within(folder, "source_file"))
+
+
+def _scan(folder: Folder, files: Sequence[FileEntry], omit_unreadable: bool, **options: str | bool) -> DataFrame:
+    spark = folder.spark
+    reader = spark.read.options(ignoreCorruptFiles=omit_unreadable, ignoreMissingFiles=omit_unreadable, **options)
+    # By default, Spark would look up every path in a task of its own.
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    try:
+        with settings(spark, tasks):
+            return reader.format("text").load([(folder / entry.name).pattern for entry in files])
+    except AnalysisException:
+        present = [entry for entry in files if folder.holds(entry.name)]
+        if not omit_unreadable or len(present) == len(files):
+            raise
+        return _scan(folder, present, omit_unreadable, **options)
+
+
+def _whole_files(scan: DataFrame) -> DataFrame:
+    return scan.select(*_piece_columns(F.lit(0)), without_byte_order_mark(F.col("value")).alias("text"))
+
+
+def _split_files(scan: DataFrame, lines_per_piece: int) -> DataFrame:
+    lines = scan.withColumn("line_no", F.monotonically_increasing_id())
+    piece = _piece_columns(quotient(F.col("line_no"), lines_per_piece))
+    return pieces_from_lines(lines.select(*piece, "line_no", F.col("value").alias("line")))
+
+
+def _piece_columns(part: Column) -> list[Column]:
+    piece = F.struct(F.col("_metadata.file_block_start").alias("block"), part.cast("bigint").alias("part"))
+    return [F.col("_metadata.file_path").alias("source_file"), piece.alias("piece"), F.col("_metadata.file_size")]

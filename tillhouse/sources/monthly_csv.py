@@ -6,9 +6,7 @@ so a load that knows files by their name can resume across a repeated export.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,14 +19,17 @@ from tillhouse.operators.csv_records import bind_columns, inspect_files, parse_r
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_row_number
 from tillhouse.runtime.files import Folder
-from tillhouse.runtime.parallel import concurrently
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialize, materialize_all
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.manifest import in_steps, list_files
+from tillhouse.sources.task_files import rename_files
 
 ROWS_PER_FILE = 100_000
 
 _SUBFOLDER = "monthly"
 _EXPORTED_NAME = r"([^/]+)_\d{8}\.csv"
+# Spark's names hold a task number, a random part and a file counter.
+_WRITTEN_NAME = r"export_month=([^/]+)/part-(\d+)-[0-9a-f-]+\.c(\d+)\.csv"
 # The landing dialect. By default Spark would escape with backslashes, trim values and put a T in times.
 _CSV_OPTIONS = {
     "header": True,
@@ -55,26 +56,27 @@ def write_months(lines: DataFrame, order: Sequence[str], folder: Folder, rows_pe
     """
     target = folder / _SUBFOLDER
     _refuse_foreign_files(target)
-    dated = lines.withColumn("_month", month_key("invoice_date"))
-    numbered = with_row_number(dated, "_position", order, keys=["_month"], start=0)
-    in_files = numbered.repartitionByRange("_month", quotient(F.col("_position"), rows_per_file))
-    writer = in_files.sortWithinPartitions("_month", "_position").drop("_position", *order).write
+    dated = lines.withColumn("export_month", month_key("invoice_date"))
+    numbered = with_row_number(dated, "_position", order, keys=["export_month"], start=0)
+    in_files = numbered.repartitionByRange("export_month", quotient(F.col("_position"), rows_per_file))
+    writer = in_files.sortWithinPartitions("export_month", "_position").drop("_position", *order).write
     writer.options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static", **_CSV_OPTIONS)
-    writer.partitionBy("_month").mode("overwrite").format("csv").save(target.location)
-    concurrently(folder.spark, *[partial(_give_lasting_names, target, month) for month in target.subfolders()])
+    writer.partitionBy("export_month").mode("overwrite").format("csv").save(target.location)
+    rename_files(_lasting_names(list_files(target, recursive=True)), target)
 
 
 def read_months(folder: Folder, schema: StructType) -> DataFrame:
     """The lines as written, with ``month_key`` from their path and ``row_seq`` counting from 1 in the month."""
     landing = exported_files(folder)
-    records = parse_records(landing.read(landing.files()))
+    steps = (parse_records(landing.read(step)) for step in in_steps(landing.files()))
+    records = materialize_all(folder.spark, steps, parse_records(landing.read([])).schema)
     verdicts = materialize(inspect_files(records, schema.names))
     if damaged := verdicts.where("error_message IS NOT NULL").first():
         raise ValueError(f"{damaged.source_file} is not as it was exported: {damaged.error_message}")
 
     month = F.regexp_extract("source_file", _EXPORTED_NAME, 1)
     rows_before = F.sum("row_count").over(Window.partitionBy(month).orderBy("source_file")) - F.col("row_count")
-    files = verdicts.where("records_before = 0").select(
+    files = verdicts.where("is_first").select(
         "source_file", month.alias("month_key"), rows_before.alias("rows_before")
     )
     text = bind_columns(records, verdicts, schema.names, markers=())
@@ -87,18 +89,16 @@ def read_months(folder: Folder, schema: StructType) -> DataFrame:
 
 def _refuse_foreign_files(target: Folder) -> None:
     """Only an earlier export may be replaced."""
-    present = target.files(recursive=True) if target.exists() else []
-    if foreign := [name for name, _ in present if not re.fullmatch(f"_SUCCESS|{_EXPORTED_NAME}", name)]:
-        raise FileExistsError(f"{target.location} holds files that no export wrote, such as {foreign[0]}")
-
-
-def _give_lasting_names(target: Folder, subfolder: str) -> None:
-    """Spark's names hold a task number, a random part and a file counter. Keep only the month and their order."""
-
-    def written_order(name: str) -> tuple[int, int]:
-        numbers = re.findall(r"\d+", name)
-        return int(numbers[0]), int(numbers[-1])
-
-    month, written = subfolder.removeprefix("_month="), [name for name, _ in (target / subfolder).files()]
-    for part, name in enumerate(sorted(written, key=written_order)):
-        target.rename(f"{subfolder}/{name}", f"{month}_{part:08d}.csv")
+    if target.exists():
+        is_ours = F.col("source_file").rlike(f"^(_SUCCESS|{_EXPORTED_NAME}|{_WRITTEN_NAME})$")
+        if foreign := list_files(target, recursive=True).where(~is_ours).first():
+            raise FileExistsError(f"{target.location} holds files that no export wrote, such as {foreign.source_file}")
+
+
+def _lasting_names(written: DataFrame) -> DataFrame:
+    """Each written file's ``name``, and a ``new_name`` that keeps only the month and its place in it."""
+    files = written.where(F.col("source_file").rlike(_WRITTEN_NAME))
+    month, task, counter = (F.regexp_extract("source_file", _WRITTEN_NAME, group) for group in (1, 2, 3))
+    place = F.row_number().over(Window.partitionBy(month).orderBy(task.try_cast("int"), counter.try_cast("int"))) - 1
+    new_name = F.format_string("%s_%08d.csv", month, place)
+    return files.select(F.col("source_file").alias("name"), new_name.alias("new_name"))

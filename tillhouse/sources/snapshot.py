@@ -10,10 +10,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators import marts, star
 from tillhouse.runtime.files import Folder
 from tillhouse.runtime.parallel import concurrently
 from tillhouse.runtime.scratch import new_location
-from tillhouse.schemas import SALES_RAW, SALES_VALID, Table, ddl
+from tillhouse.schemas import (
+    CUSTOMER_RFM,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    FACT_SALES,
+    SALES_MONTHLY,
+    SALES_RAW,
+    SALES_VALID,
+    Table,
+    ddl,
+)
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.task_files import unpack_files
 from tillhouse.sources.warehouse import Warehouse
@@ -24,6 +36,15 @@ LANDING_UPDATES = "landing_updates"
 # The sheets of the source workbook, in order.
 SHEETS = ("workbook_year1", "workbook_year2")
 
+_DERIVATIONS = {
+    FACT_SALES: star.fact_lines,
+    DIM_CUSTOMER: star.dim_customer,
+    DIM_DATE: star.dim_date,
+    DIM_PRODUCT: star.dim_product,
+    CUSTOMER_RFM: marts.customer_rfm,
+    SALES_MONTHLY: marts.sales_monthly,
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A warehouse table from a snapshot, or from the live warehouse if ``data_dir`` is the root of one."""
@@ -41,6 +62,15 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SALES_VALID)
 
 
+def read_derived(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Tables of the star and the marts: those of a live warehouse if they are current, else derived from staging."""
+    live = Warehouse(spark, data_dir).pinned()
+    if all(map(live.is_current, tables)):
+        return [live.read(table) for table in tables]
+    staged = read_staged(spark, data_dir)
+    return [_DERIVATIONS[table](staged) for table in tables]
+
+
 def read_archive(spark: SparkSession, data_dir: str, name: str = LANDING_FILES) -> DataFrame:
     return spark.read.schema("file_name string, content string").parquet(_path(spark, data_dir, name))
 

@@ -1,15 +1,22 @@
-"""Write and copy files under exact names inside tasks, which Spark's own writers cannot do."""
+"""Write, copy and rename files under exact names inside tasks, which Spark's own writers cannot do.
+
+Remote storage is opened through Hadoop's native client with the session's Hadoop settings, so tasks use the same
+connectors and credentials as Spark. Executors without that client fall back on PyArrow's own connectors.
+"""
 
 from __future__ import annotations
 
 import posixpath
+import re
 import shutil
 import sys
 from collections.abc import Callable, Iterator
+from contextlib import suppress
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,55 +26,91 @@ from tillhouse.runtime.files import Folder
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_STORAGE_SETTINGS = r"^(fs|dfs|hadoop\.security)\."
+
 
 def unpack_files(archive: DataFrame, folder: Folder) -> None:
     """Write each row's ``content`` to the file ``file_name`` in a folder. A retried task writes the same again.
 
     A name that is not that of a file inside the folder, such as ``../notes.csv``, is passed over.
     """
-    folder.create()
-    location = folder.location
 
-    def write(row: dict, opened: Callable) -> None:
-        with _create(*opened(location), row["file_name"]) as target:
+    def write(row: dict, storage: fs.FileSystem) -> None:
+        with _create(storage, row["file_name"]) as target:
             target.write(row["content"])
 
+    folder.create()
     inside = archive.where(~F.arrays_overlap(F.split("file_name", "/"), F.lit(["", ".", ".."])))
-    _for_each_row(inside.select("file_name", F.col("content").cast("binary")), write)
+    _for_each_row(inside.select("file_name", F.col("content").cast("binary")), write, folder)
 
 
-def copy_files(names: DataFrame, source: Folder, target: Folder) -> None:
-    """Copy each row's file ``name`` in the source folder to ``new_name`` in the target folder."""
-    source_location, target_location = source.location, target.location
+def copy_files(names: DataFrame, source: Folder, target: Folder, *, ignore_errors: bool = False) -> None:
+    """Copy each row's file ``name`` in the source folder to ``new_name`` in the target folder.
 
-    def copy(row: dict, opened: Callable) -> None:
-        storage, root = opened(source_location)
+    With ``ignore_errors``, a file that cannot be read leaves a short copy or none.
+    """
+
+    def copy(row: dict, origin: fs.FileSystem, destination: fs.FileSystem) -> None:
         with (
-            storage.open_input_stream(f"{root}/{row['name']}", compression=None) as original,
-            _create(*opened(target_location), row["new_name"]) as duplicate,
+            suppress(*[OSError] * ignore_errors),
+            origin.open_input_stream(f"/{row['name']}", compression=None) as original,
+            _create(destination, row["new_name"]) as duplicate,
         ):
             shutil.copyfileobj(original, duplicate)
 
-    _for_each_row(names, copy)
+    target.create()
+    _for_each_row(_spread(names), copy, source, target)
 
 
-def _for_each_row(rows: DataFrame, action: Callable[[dict, Callable], None]) -> None:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folders: dict[str, tuple[FileSystem, str]] = {}
+def rename_files(names: DataFrame, folder: Folder) -> None:
+    """Give each row's file ``name`` in a folder its ``new_name``. A retried task passes over what is done."""
+
+    def rename(row: dict, storage: fs.FileSystem) -> None:
+        old, new = storage.get_file_info([row["name"], row["new_name"]])
+        if old.is_file or not new.is_file:
+            storage.move(row["name"], row["new_name"])
+
+    _for_each_row(_spread(names), rename, folder)
 
-        def opened(location: str) -> tuple[FileSystem, str]:
-            if location not in folders:
-                folders[location] = FileSystem.from_uri(quote(location, safe="/:@").replace("s3a:", "s3:", 1))
-            return folders[location]
 
+def opener(folder: Folder) -> Callable[[], fs.FileSystem]:
+    """A function for tasks that opens the folder, as the root of a PyArrow file system."""
+    if folder.location.startswith("file:"):
+        return partial(_open, folder.location, {})
+    hadoop = folder.spark._jsparkSession.sessionState().newHadoopConf()
+    return partial(_open, folder.location, dict(hadoop.getValByRegex(_STORAGE_SETTINGS)))
+
+
+def _open(location: str, hadoop_settings: dict[str, str]) -> fs.FileSystem:
+    store, path = re.fullmatch(r"(?s)([^:]+:(?://[^/]*)?)(.*)", location).groups()
+    if store == "file:":
+        return fs.SubTreeFileSystem(path, fs.LocalFileSystem())
+    try:
+        storage = fs.HadoopFileSystem("default", 0, extra_conf={**hadoop_settings, "fs.defaultFS": f"{store}/"})
+    except OSError:
+        storage, path = fs.FileSystem.from_uri(quote(location, safe="/:@").replace("s3a:", "s3:", 1))
+    return fs.SubTreeFileSystem(path, storage)
+
+
+def _spread(names: DataFrame) -> DataFrame:
+    """A name stands for far more work than its size suggests."""
+    return names.repartition(names.sparkSession.sparkContext.defaultParallelism, "name")
+
+
+def _for_each_row(rows: DataFrame, action: Callable[..., None], *folders: Folder) -> None:
+    openers = [opener(folder) for folder in folders]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storages = [open_folder() for open_folder in openers]
         for batch in batches:
             for row in batch.to_pylist():
-                action(row, opened)
+                action(row, *storages)
         yield from ()
 
     rows.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
 
 
-def _create(storage: FileSystem, root: str, name: str) -> pa.NativeFile:
-    storage.create_dir(posixpath.dirname(f"{root}/{name}"))
-    return storage.open_output_stream(f"{root}/{name}", compression=None)
+def _create(storage: fs.FileSystem, name: str) -> pa.NativeFile:
+    if parent := posixpath.dirname(name):
+        storage.create_dir(f"/{parent}")
+    return storage.open_output_stream(f"/{name}", compression=None)

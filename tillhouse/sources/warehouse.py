@@ -1,26 +1,34 @@
 """The warehouse: Parquet tables with declared schemas, at ``<root>/<layer>/<table>``.
 
-Plain Parquet has no transactions. Spark's commit protocol hides the output of failed tasks, and the jobs
-order their writes so that a rerun completes whatever a stopped run left. One writer at a time is assumed.
+Plain Parquet has no transactions, so nothing that a reader can see is ever rewritten. New rows are written beside the
+old ones, and a small note then says which count:
+
+- The *ledgers* (log, raw, staging, rejects) are added to. Where a file's rows must go, their folders are noted as
+  superseded.
+- The star, the marts and the jobs' own tables each have two sides. A *release* writes the idle sides, and names them
+  all at once when they are complete.
+
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import time
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
 from datetime import UTC, date, datetime
 from functools import reduce
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import is_among
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime.files import Folder
-from tillhouse.schemas import LAYERS, TABLES, WORK_AREA, Table, ddl
+from tillhouse.runtime.files import Folder, Note
+from tillhouse.schemas import DERIVED_TABLES, LAYERS, LOAD_STEP, SALES_VALID, TABLES, WORK_AREA, Table, ddl
 
-# Some clusters turn off the marker file by which a complete table is told from a half-written one.
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_SIDES = ("a", "b")
 
 
 class WarehouseError(RuntimeError):
@@ -32,47 +40,59 @@ def load_time() -> Column:
     return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
-def partitions_of(table: Table, rows: DataFrame) -> list[date]:
-    """The partitions of a table that the rows belong in: at most one per day of the calendar."""
-    return rows.agg(F.collect_set(F.expr(table.partition.expression))).first()[0]
-
-
 class Warehouse:
     """The tables under one ``root`` folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
+        self._releases = Note(self.root / f"{WORK_AREA}/notes", "release")
+        self._pinned: dict[str, dict] | None = None
+        self._drafted: dict[str, dict] | None = None
 
     def folder(self, table: Table) -> Folder:
-        return self.root / f"{table.layer}/{table.name}"
+        """Where a table's current rows lie."""
+        side = self._edition(table).get("side")
+        return self._home(table) / side if side else self._home(table)
 
     def create(self) -> Warehouse:
         """Create the layers and tables that do not exist yet. Existing data is left alone."""
         for table in TABLES:
-            self.folder(table).create()
+            self._home(table).create()
         return self
 
     def register(self, prefix: str = "") -> list[str]:
-        """Declare the layers and tables in Spark's catalog, for use from SQL, and return the databases.
+        """Declare the layers in Spark's catalog with a view for each table, for use from SQL, and return them.
 
-        Call it again after a job, so that the catalog learns of new partitions.
+        The views show the release of this moment, so call it again after a job.
         """
         for layer in LAYERS:
-            location = _sql_text((self.root / layer).location)
+            # Dropping a database deletes its folder, so that must not be the layer's.
+            location = _sql_text((self.root / f"{WORK_AREA}/catalog/{prefix}{layer}").location)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{layer}` LOCATION {location}")
+        warehouse = self.pinned()
         for table in TABLES:
-            name = f"`{prefix}{table.layer}`.`{table.name}`"
-            layout = f"PARTITIONED BY ({table.partition.column})" if table.partition else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.stored_columns)}) USING parquet {layout} "
-                f"LOCATION {_sql_text(self.folder(table).location)}"
-            )
-            if table.partition:
-                self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-            self.spark.catalog.refreshTable(name)
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{prefix}{table.layer}`.`{table.name}` AS {warehouse._sql(table)}")
         return [prefix + layer for layer in LAYERS]
 
+    def pinned(self) -> Warehouse:
+        """The warehouse as of the present release, for reading several tables that must agree."""
+        fixed = copy(self)
+        fixed._pinned = self._releases.read() if self._pinned is None else self._pinned
+        return fixed
+
+    @contextmanager
+    def new_release(self) -> Iterator[Warehouse]:
+        """A draft whose writes nobody else sees until the block ends without an error, and then all at once."""
+        if self._drafted is not None:
+            yield self
+            return
+        draft = copy(self)
+        draft._pinned, draft._drafted = self._releases.read(), {}
+        yield draft
+        if draft._drafted:
+            self._releases.update(draft._drafted)
+
     def read(self, table: Table, partitions: Sequence[date] | None = None) -> DataFrame:
         """A table's declared columns, from all its partitions or from the given ones."""
         stored = self._scan(table)
@@ -80,90 +100,189 @@ class Warehouse:
             stored = stored.where(is_among(table.partition.column, partitions))
         return stored.selectExpr(*table.columns)
 
-    def highest(self, table: Table, column: str) -> Any:
-        """The largest value in a column, or None if there is none."""
-        return self.read(table).agg(F.max(column)).first()[0]
+    def visible_rows(self, table: Table) -> str:
+        """The SQL condition that leaves out the stored rows which are superseded or not yet released."""
+        if table.in_steps and (folders := self.superseded_folders(table)):
+            names = ", ".join(map(_sql_text, folders))
+            return f"concat('{LOAD_STEP}=', {LOAD_STEP}) NOT IN ({names}) AND {_folder_name(table)} NOT IN ({names})"
+        highest = self._edition(table).get("highest")
+        return f"{table.sequence} <= {highest}" if table.sequence and highest is not None else "true"
+
+    def superseded_folders(self, table: Table) -> list[str]:
+        """The subfolders of a ledger that no longer count. The library never deletes them, but their owner may."""
+        return self._ledger_note(table).read().get("superseded", [])
+
+    def highest(self, table: Table) -> int | None:
+        """The highest value that a table's sequence has reached. Only a write that was cut short costs a scan."""
+        noted = self._ledger_note(table).read() if table.is_ledger else self._edition(table)
+        if table.is_ledger and noted.get("is_growing"):
+            return _greatest(noted["highest"], self.read(table).agg(F.max(table.sequence)).first()[0])
+        return noted.get("highest")
+
+    def released_rows(self, table: Table) -> int | None:
+        """How many rows a table other than a ledger has, or None if it has never been released."""
+        return self._edition(table).get("rows")
 
     def is_complete(self, table: Table) -> bool:
-        """Whether a write has finished since the table was created or last began to be replaced."""
-        return self.folder(table).holds("_SUCCESS")
+        return self.released_rows(table) is not None
+
+    def is_current(self, table: Table) -> bool:
+        """Whether a table is released and accounts for every staged line."""
+        return self.is_complete(table) and self.highest(table) == self.highest(SALES_VALID)
+
+    def require_built(self) -> None:
+        """Raise ``WarehouseError`` unless the star and both marts are released, or there is nothing to show at all."""
+        missing = [table.full_name for table in DERIVED_TABLES if not self.is_complete(table)]
+        if missing and (len(missing) < len(DERIVED_TABLES) or self.highest(SALES_VALID) is not None):
+            raise WarehouseError(f"{self.root.location} lacks {', '.join(missing)}; has the daily run finished once?")
 
     def row_counts(self, tables: Iterable[Table] = TABLES) -> DataFrame:
+        warehouse = self.pinned()
         counts = [
-            self.read(table).agg(F.lit(table.full_name).alias("table_name"), F.count("*").alias("row_count"))
+            warehouse.read(table).agg(F.lit(table.full_name).alias("table_name"), F.count("*").alias("row_count"))
             for table in tables
         ]
         return reduce(DataFrame.unionByName, counts)
 
-    def append(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> None:
+    def append(self, table: Table, rows: DataFrame, *, clustered: bool = False, up_to: int | None = None) -> None:
         """Add rows. They are ``clustered``, and need no regrouping, if each task has rows of few partitions."""
-        self._writer(table, rows, clustered).mode("append").parquet(self.folder(table).location)
-
-    def replace(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Replace a table's contents with rows that were not read from it."""
-        writer = self._writer(table, rows, clustered).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.folder(table).location)
-
-    def insert_absent(self, table: Table, rows: DataFrame, partitions: Sequence[date] | None = None) -> None:
+        if table.is_ledger:
+            note, before = self._ledger_note(table), self.highest(table)
+            note.update({"highest": before, "is_growing": True})
+            folder = self._home(table) / _new_step() if table.in_steps else self._home(table)
+            written = _write(table, rows, folder, "append", clustered)
+            note.update({"highest": _greatest(before, written["highest"]), "is_growing": False})
+        elif self.is_complete(table):
+            with self.new_release() as draft:
+                draft._extend(table, rows, clustered, up_to)
+        else:
+            self.replace(table, rows, clustered=clustered, up_to=up_to)
+
+    def replace(self, table: Table, rows: DataFrame, *, clustered: bool = False, up_to: int | None = None) -> None:
+        """Release new contents for a table other than a ledger. They may be read from its present ones.
+
+        ``up_to`` is the highest ``load_seq`` that the rows account for, where they do not show it themselves.
+        """
+        if table.is_ledger:
+            raise ValueError(f"{table.full_name} can only be added to")
+        with self.new_release() as draft:
+            side = _SIDES[draft._pinned.get(table.full_name, {}).get("side") == _SIDES[0]]
+            written = _write(table, rows, self._home(table) / side, "overwrite", clustered)
+            draft._drafted[table.full_name] = {**written, "side": side, "highest": _greatest(written["highest"], up_to)}
+
+    def insert_absent(self, table: Table, rows: DataFrame, rivals: DataFrame | None = None) -> None:
         """Add those of the uniquely keyed rows whose key is not stored yet. Stored rows never change.
 
-        Where the key decides the partition, pass the rows' ``partitions`` to spare reading the others.
+        If only some stored rows can share a key with them, pass those ``rivals`` to spare reading the others.
         """
-        self.append(table, rows.join(self.read(table, partitions), list(table.key), "left_anti"))
+        self.append(table, rows.join(self.read(table) if rivals is None else rivals, list(table.key), "left_anti"))
 
     def replace_files(self, table: Table, files: DataFrame, rows: DataFrame) -> None:
-        """Store the rows of one load in place of whatever the listed source ``files`` left earlier.
+        """Store the rows of one load in place of whatever the listed source ``files`` left earlier."""
+        if self.highest(table) is not None:
+            first, last = files.agg(F.min("source_file"), F.max("source_file")).first()
+            # File names tend to rise with time, so Parquet's statistics rule out most of the history unread.
+            self.supersede(table, files.select("source_file"), F.col("source_file").between(first, last))
+        self.append(table, rows, clustered=True)
 
-        Only partitions that hold such leftovers are rewritten, which normally is none of them.
+    def supersede(self, table: Table, keys: DataFrame, among: Column) -> None:
+        """Withdraw the rows of a ledger in steps that match one of the distinct ``keys``, all of which are ``among``.
+
+        Their folders, which normally are none, stop counting at the moment that a copy of their other rows begins to.
         """
-        names = files.select("source_file")
-        if affected := self._partitions_holding(table, names):
-            kept = lookup(self.read(table, affected), names, ["source_file"], "left_anti", spread_by="id")
-            self._replace_partitions(table, affected, kept)
-        self.append(table, rows, clustered=True)
+        stored, folder = self._scan(table), F.expr(_folder_name(table))
+        leaving = lookup(stored.where(among), keys, keys.columns, "left_semi", spread_by=table.sequence)
+        if affected := leaving.agg(F.collect_set(folder)).first()[0]:
+            note, earlier, step = self._ledger_note(table), self.superseded_folders(table), _new_step()
+            note.update({"superseded": [*earlier, step]})
+            neighbours = stored.where(folder.isin(affected))
+            kept = lookup(neighbours, keys, keys.columns, "left_anti", spread_by=table.sequence)
+            _write(table, kept, self._home(table) / step, "append", clustered=True)
+            note.update({"superseded": [*earlier, *sorted(affected)]})
+
+    def _extend(self, table: Table, rows: DataFrame, clustered: bool, up_to: int | None) -> None:
+        """Add to a table's present side. The rows lie above its released sequence, which hides them for now.
+
+        A draft that was stopped or refused has left rows there. They are the same ones, and are not added again.
+        """
+        name, before = table.full_name, self._edition(table)
+        if before.get("is_growing"):
+            left = self._files(table).where(f"NOT ({self.visible_rows(table)})")
+            rows = rows.join(left, list(table.key), "left_anti")
+            before = _combined(before, left.agg(*_figures(table)).first().asDict())
+        elif name not in self._drafted:
+            self._releases.update({name: {**before, "is_growing": True}})
+        self._drafted[name] = _combined(before, _write(table, rows, self.folder(table), "append", clustered), up_to)
+
+    def _home(self, table: Table) -> Folder:
+        return self.root / f"{table.layer}/{table.name}"
+
+    def _ledger_note(self, table: Table) -> Note:
+        return Note(self.root / f"{WORK_AREA}/notes", table.name)
 
-    def _partitions_holding(self, table: Table, names: DataFrame) -> list[date]:
-        folder = self.folder(table)
-        if not (folder.exists() and folder.subfolders()):
-            return []
-        first, last = names.agg(F.min("source_file"), F.max("source_file")).first()
-        if first is None:
-            return []
-        # File names tend to rise with time, so Parquet's statistics rule out most of the history unread.
-        candidates = self.read(table).where(F.col("source_file").between(first, last))
-        return partitions_of(table, lookup(candidates, names, ["source_file"], "left_semi", spread_by="id"))
-
-    def _replace_partitions(self, table: Table, partitions: Sequence[date], rows: DataFrame) -> None:
-        location, column = self.folder(table).location, table.partition.column
-        filled = partitions_of(table, rows)
-        if filled:
-            writer = self._writer(table, rows, clustered=True).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(location)
-        # A dynamic overwrite leaves a partition as it is if there is no row to put there.
-        for day in set(partitions) - set(filled):
-            self._empty(table).drop(column).write.mode("overwrite").parquet(f"{location}/{column}={day}")
+    def _edition(self, table: Table) -> dict:
+        """What the release says of a table: its ``side``, its ``rows`` and the ``highest`` of its sequence."""
+        if table.is_ledger:
+            return {}
+        released = self._releases.read() if self._pinned is None else self._pinned
+        return (self._drafted or {}).get(table.full_name) or released.get(table.full_name, {})
 
     def _scan(self, table: Table) -> DataFrame:
-        folder = self.folder(table)
-        if folder.exists():
-            return self.spark.read.schema(ddl(table.stored_columns)).parquet(folder.pattern)
-        if table.layer == WORK_AREA:
-            return self._empty(table)
-        raise WarehouseError(f"{table.full_name} is not in {self.root.location}; has the daily run finished once?")
-
-    def _empty(self, table: Table) -> DataFrame:
-        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.stored_columns.items()]
-        return self.spark.range(0).selectExpr(*nulls)
-
-    def _writer(self, table: Table, rows: DataFrame, clustered: bool) -> DataFrameWriter:
-        declared = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()])
-        if not table.partition:
-            return declared.write.options(**_MARK_SUCCESS)
-        column, expression = table.partition
-        placed = declared.withColumn(column, F.expr(expression))
+        exists = self._home(table).exists()
+        if not exists and table.layer != WORK_AREA:
+            raise WarehouseError(f"{self.root.location} lacks {table.full_name}; has the daily run finished once?")
+        warehouse = self if table.is_ledger else self.pinned()
+        if exists and (table.is_ledger or warehouse.is_complete(table)):
+            return warehouse._files(table).where(warehouse.visible_rows(table))
+        return self.spark.range(0).selectExpr(*_nulls(table.stored_columns))
+
+    def _files(self, table: Table) -> DataFrame:
+        return self.spark.read.schema(ddl(table.stored_columns)).parquet(self.folder(table).pattern)
+
+    def _sql(self, table: Table) -> str:
+        if not (self.highest(table) is not None if table.is_ledger else self.released_rows(table)):
+            return f"SELECT {', '.join(_nulls(table.columns))} WHERE false"
+        files = self.folder(table).pattern.replace("`", "``")
+        return f"SELECT {', '.join(table.columns)} FROM parquet.`{files}` WHERE {self.visible_rows(table)}"
+
+
+def _write(table: Table, rows: DataFrame, folder: Folder, mode: str, clustered: bool) -> dict:
+    """Write the declared columns, and return the ``_figures`` of what was written."""
+    declared = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()])
+    levels, written = [table.partition.column] if table.partition else [], Observation()
+    if table.partition:
+        declared = declared.withColumn(table.partition.column, F.expr(table.partition.expression))
         # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-        grouped = placed if clustered else placed.hint("rebalance", column)
-        return grouped.write.options(**_MARK_SUCCESS).partitionBy(column)
+        declared = declared if clustered else declared.hint("rebalance", *levels)
+    writer = declared.observe(written, *_figures(table)).write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder.location, mode, levels)
+    return written.get
+
+
+def _figures(table: Table) -> list[Column]:
+    return [F.count("*").alias("rows"), F.max(table.sequence or F.lit(None).cast("bigint")).alias("highest")]
+
+
+def _combined(edition: dict, added: dict, up_to: int | None = None) -> dict:
+    highest = _greatest(edition["highest"], added["highest"], up_to)
+    return {"side": edition["side"], "rows": edition["rows"] + added["rows"], "highest": highest}
+
+
+def _greatest(*values: int | None) -> int | None:
+    return max((value for value in values if value is not None), default=None)
+
+
+def _new_step() -> str:
+    return f"{LOAD_STEP}={time.time_ns() // 1000}"
+
+
+def _folder_name(table: Table) -> str:
+    """The SQL for the subfolder that a stored row lies in."""
+    return "concat_ws('/', " + ", ".join(f"concat('{name}=', {name})" for name in table.folder_columns) + ")"
+
+
+def _nulls(columns: dict[str, str]) -> list[str]:
+    return [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
 
 
 def _sql_text(text: str) -> str:

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.ingest import FILES_PER_LOAD, files_without_entry, ingest
-from tillhouse.runtime.files import FileEntry
-from tillhouse.schemas import INGESTION_LOG
-from tillhouse.sources.landing import Landing, is_landing_name, is_scannable, name_within
+from tillhouse.plans.ingest import ingest
+from tillhouse.runtime.scratch import scratch_scope
+from tillhouse.sources.landing import AWKWARD_NAME, Landing, is_landing_name, name_within
+from tillhouse.sources.manifest import FILES_PER_STEP
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start
 
-# By default the file source ignores files a week older than the newest it has seen, as a moved file can be.
-_ANY_FILE_AGE = "36500d"
+# The file source forgets, and from then on ignores, files that are so much older than the newest it has seen.
+_REMEMBERED_DAYS = 7
+_DAY_MILLISECONDS = 24 * 60 * 60 * 1000
 
 
 def stream_landing(
@@ -23,31 +24,38 @@ def stream_landing(
     checkpoint: str,
     *,
     every: str | None = None,
-    files_per_load: int = FILES_PER_LOAD,
+    files_per_load: int = FILES_PER_STEP,
 ) -> StreamingQuery:
     """Load each new landing file once, with the batch load's checks and into its raw table and log.
 
-    The stream tracks which files are new, and hands up to ``files_per_load`` names at a time to the batch load.
+    The stream tracks which files are new, and hands up to ``files_per_load`` of them at a time to the batch load.
     The log makes a replayed increment harmless, and lets stream and batch runs take turns on one folder. The
     stream offers a file only once, so a failed file that has been repaired is for the batch load to pick up.
 
-    Spark's file source does not report empty or hidden files, so those are tried along with every increment.
+    Spark's file source does not report empty or hidden files, nor those that arrive with an old date. They are
+    found by one listing when the stream starts, so while it keeps going they wait for the next start or batch load.
     """
-    untried = files_without_entry(landing.files(), warehouse.create().read(INGESTION_LOG))
-    if untried and not any(map(is_scannable, untried)):
-        # No increment would come to take these along.
-        ingest(warehouse, landing, untried)
+    with scratch_scope(warehouse.spark):
+        ingest(warehouse, landing, _unreported(landing.files()), files_per_load=files_per_load)
 
     source = warehouse.spark.readStream.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_load, maxFileAge=_ANY_FILE_AGE
+        recursiveFileLookup=True,
+        pathGlobFilter="*.csv",
+        maxFilesPerTrigger=files_per_load,
+        maxFileAge=f"{_REMEMBERED_DAYS}d",
     )
     files = source.schema("path string, modificationTime timestamp, length long, content binary")
-    arrivals = files.load(landing.folder.pattern).select(name_within(landing.folder).alias("name"), "length")
+    arrivals = files.load(landing.folder.pattern).select(
+        name_within(landing.folder).alias("source_file"),
+        F.col("length").alias("size"),
+        F.unix_millis("modificationTime").alias("modified"),
+    )
     if not landing.recursive:
-        arrivals = arrivals.where(is_landing_name(F.col("name")))
+        arrivals = arrivals.where(is_landing_name(F.col("source_file")))
+    return start(arrivals, lambda increment, _: ingest(warehouse, landing, increment), checkpoint, every=every)
 
-    def load(increment: DataFrame, _: int) -> None:
-        unreported = [entry for entry in landing.files() if not is_scannable(entry)]
-        ingest(warehouse, landing, [FileEntry(*row) for row in increment.collect()] + unreported)
 
-    return start(arrivals, load, checkpoint, every=every)
+def _unreported(files: DataFrame) -> DataFrame:
+    newest = F.greatest(files.agg(F.max("modified")).scalar(), F.unix_millis(F.current_timestamp()))
+    is_old = F.col("modified") < newest - (_REMEMBERED_DAYS - 1) * _DAY_MILLISECONDS
+    return files.where((F.col("size") == 0) | F.col("source_file").rlike(AWKWARD_NAME) | is_old)

@@ -18,13 +18,10 @@ from tillhouse.functions.dates import day_of, month_key, month_of
 from tillhouse.functions.measures import ratio, total
 from tillhouse.operators.marts import latest_purchase, rfm_columns, with_average_order_value
 from tillhouse.operators.quality import classify
-from tillhouse.schemas import CUSTOMER_RFM, REJECT_RATES, SALES_MONTHLY, TOTAL, WORK_AREA, Table
+from tillhouse.schemas import CUSTOMER_RFM, LOAD_STEP, REJECT_RATES, SALES_MONTHLY, SALES_RAW
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start, state_layout
 
-_TOTALS = {"customer_id": "bigint", "last_purchase": "timestamp_ntz", "frequency": "bigint", "monetary": TOTAL}
-# Increments write these two in turn, so the one that a replayed increment builds on is still whole.
-_CUSTOMER_TOTALS = [Table(WORK_AREA, f"totals_{turn}", _TOTALS, key=("customer_id",)) for turn in ("even", "odd")]
 _BATCHES_THINNED_TOGETHER = 100
 
 
@@ -48,7 +45,11 @@ def stream_sales_monthly(
 def stream_customer_rfm(
     warehouse: Warehouse, staged: DataFrame, checkpoint: str, *, every: str | None = None, partitions: int | None = None
 ) -> StreamingQuery:
-    """Upsert the customers of each increment of staged lines, and bring everyone's recency up to date."""
+    """Upsert the totals of each increment's customers in the state, and store the mart anew from that.
+
+    A new sale moves everyone's recency, so the mart is written whole. Nothing else is, and no customer is shuffled
+    who did not buy.
+    """
     lines = staged.select("customer_id", "invoice_no", "invoice_date", "revenue")
     customers = _with_order_marks(lines, "customer_id").groupBy("customer_id")
     totals = customers.agg(
@@ -56,30 +57,33 @@ def stream_customer_rfm(
         F.count("opens_order").alias("frequency"),
         total("revenue").alias("monetary"),
     )
-    notes = Warehouse(warehouse.spark, checkpoint)
 
-    def store(changed: DataFrame, number: int) -> None:
-        earlier, latest = _CUSTOMER_TOTALS[(number - 1) % 2], _CUSTOMER_TOTALS[number % 2]
-        both = changed.alias("new").join(notes.read(earlier).alias("old"), "customer_id", "full")
-        values = [f"coalesce(new.{name}, old.{name}) AS {name}" for name in _TOTALS if name != "customer_id"]
-        notes.replace(latest, both.selectExpr("customer_id", *values))
-        everyone = notes.read(latest)
-        warehouse.replace(CUSTOMER_RFM, everyone.select(*rfm_columns(latest_purchase(everyone))))
+    def store(all_customers: DataFrame, _: int) -> None:
+        everyone = all_customers.persist()
+        try:
+            warehouse.replace(CUSTOMER_RFM, everyone.select(*rfm_columns(latest_purchase(everyone))))
+        finally:
+            everyone.unpersist()
 
     with state_layout(warehouse.spark, partitions):
-        return start(totals, store, checkpoint, mode="update", every=every)
+        return start(totals, store, checkpoint, mode="complete", every=every)
 
 
 def stream_reject_rates(
     warehouse: Warehouse, raw: DataFrame, checkpoint: str, *, every: str | None = None, partitions: int | None = None
 ) -> StreamingQuery:
-    """Store, after each increment of raw rows, the share of each reject reason and of valid rows per load day."""
+    """Store, after each increment of raw rows, the share of each reject reason and of valid rows per load day.
+
+    Rows are counted per load step, so that the counts of a step which a later load supersedes can be left out.
+    """
     outcome = F.coalesce("reject_reason", F.lit("valid")).alias("outcome")
-    counts = classify(raw).groupBy(day_of("loaded_at").alias("load_date"), outcome).agg(F.count("*").alias("row_count"))
+    counts = classify(raw).groupBy(LOAD_STEP, day_of("loaded_at").alias("load_date"), outcome).count()
 
     def store(all_counts: DataFrame, _: int) -> None:
+        standing = all_counts.where(warehouse.visible_rows(SALES_RAW))
+        days = standing.groupBy("load_date", "outcome").agg(F.sum("count").alias("row_count"))
         share = ratio(F.col("row_count"), F.sum("row_count").over(Window.partitionBy("load_date")))
-        warehouse.replace(REJECT_RATES, all_counts.withColumn("row_share", share))
+        warehouse.replace(REJECT_RATES, days.withColumn("row_share", share))
 
     with state_layout(warehouse.spark, partitions):
         return start(counts, store, checkpoint, mode="complete", every=every)

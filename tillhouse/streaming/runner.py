@@ -15,7 +15,7 @@ from tillhouse.operators.ranges import even_cuts
 from tillhouse.runtime.files import Folder
 from tillhouse.runtime.scratch import scratch_scope
 from tillhouse.runtime.session import settings
-from tillhouse.schemas import Table, ddl
+from tillhouse.schemas import LOAD_STEP, Table, ddl
 
 # State that never expires would outgrow the heap.
 _STATE_ON_DISK = {
@@ -28,9 +28,16 @@ _starting_query = Lock()
 
 
 def read_stream(folder: Folder, table: Table) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream of rows with a table's declared columns."""
+    """The Parquet files that appear in a folder, as a stream of rows with a table's declared columns.
+
+    The columns of its folders come with them. A file that lies in no load step's folder is of step 0.
+    """
     reader = folder.spark.readStream.schema(ddl(table.columns)).option("recursiveFileLookup", True)
-    return reader.parquet(folder.pattern)
+    step = F.regexp_extract("_metadata.file_path", rf"/{LOAD_STEP}=(\d+)/[^/]+/[^/]+$", 1).try_cast("bigint")
+    levels = {LOAD_STEP: F.coalesce(step, F.lit(0))} if table.in_steps else {}
+    if table.partition:
+        levels[table.partition.column] = F.expr(table.partition.expression)
+    return reader.parquet(folder.pattern).withColumns(levels)
 
 
 def start(

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.staging import source_files
 from tillhouse.plans.merge import merge_all
 from tillhouse.plans.validate import stage_batch
-from tillhouse.schemas import SALES_VALID, WORK_AREA, Table
+from tillhouse.schemas import SALES_RAW, SALES_VALID, WORK_AREA, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start
 
@@ -29,7 +29,8 @@ def stream_into_warehouse(
         notes.replace(_STAGED_AT_START, source_files(warehouse.create().read(SALES_VALID)))
 
     def store(increment: DataFrame, _: int) -> None:
-        stage_batch(warehouse, increment, notes.read(_STAGED_AT_START), whole_files=False)
+        standing = increment.where(warehouse.visible_rows(SALES_RAW))
+        stage_batch(warehouse, standing, notes.read(_STAGED_AT_START), whole_files=False)
         merge_all(warehouse)
 
     return start(raw, store, checkpoint, every=every)
