@@ -45,7 +45,8 @@ def fit_clusters(rfm: DataFrame, clusters: int = CLUSTERS) -> CustomerClusters:
     """K-means on the standardised logarithms of a stored customer mart, keeping the best of several starts.
 
     Customers are first pooled into the weighted cells of a fine grid, so the iterations cost about the same
-    for a billion customers as for a million. Groups are numbered from the most recent buyers onwards.
+    for a billion customers as for a million. There are so many ``clusters``, or one for each cell if those are fewer.
+    They are numbered from the most recent buyers onwards.
     """
     moments = rfm.agg(*[F.struct(F.avg(_logarithm(name)), F.stddev_pop(_logarithm(name))) for name in MEASURES])
     scales = [(round(mean or 0.0, _DIGITS), round(spread or 0.0, _DIGITS)) for mean, spread in moments.first()]

@@ -20,21 +20,22 @@ from tillhouse.operators.ordering import top_per_group, with_row_number
 from tillhouse.runtime.scratch import materialize
 
 SUGGESTIONS = 10
-MAX_TASTE_GROUPS = 32
-_MIN_CUSTOMERS_PER_GROUP = 25
-# Products are hashed to this many features, which bounds a customer's vector whatever they have bought.
-_FEATURES = 1 << 15
+TASTE_GROUPS = 32
 # Each group is padded with this many customers of average taste, so that a small one stays near the bestsellers.
 _PRIOR_CUSTOMERS = 30
 
 
-def recommend(history: DataFrame, suggestions: int = SUGGESTIONS, max_groups: int = MAX_TASTE_GROUPS) -> DataFrame:
+def recommend(
+    history: DataFrame, suggestions: int = SUGGESTIONS, groups: int = TASTE_GROUPS, features: int = 1 << 15
+) -> DataFrame:
     """For each customer, products of the history that they have not bought, by ``place``.
 
-    The ``score`` is the estimated share of like-minded customers who have bought the product.
+    The ``score`` is the estimated share of like-minded customers who have bought the product. There are so many
+    taste ``groups``, or one for each distinct set of purchases if those are fewer. For the grouping, products are
+    hashed to so many ``features``, which bounds a customer's vector whatever they have bought.
     """
     bought = materialize(history.select("customer_id", "stock_code").distinct())
-    members = materialize(_taste_groups(bought, max_groups))
+    members = materialize(_taste_groups(bought, groups, features))
     rankings = _rankings(bought, members)
 
     leading_ranks = F.sequence(F.lit(1), F.col("products") + suggestions)
@@ -54,17 +55,17 @@ def recommendation_quality(suggested: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
-def _taste_groups(bought: DataFrame, max_groups: int) -> DataFrame:
+def _taste_groups(bought: DataFrame, groups: int, features: int) -> DataFrame:
     """Each customer's ``taste`` group and number of ``products``, by k-means on the angle between purchases."""
-    feature = F.pmod(F.xxhash64("stock_code"), 4 * _FEATURES)
+    feature = F.pmod(F.xxhash64("stock_code"), 4 * features)
     customers = materialize(
         bought.groupBy("customer_id").agg(F.collect_set(feature).alias("terms"), F.count("*").alias("products"))
     )
-    points = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True).transform(customers)
+    points = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True).transform(customers)
     # Customers with the same purchases train as one weighted point, so the starting centres always differ.
     patterns = points.groupBy("features").agg(F.count("*").alias("weight"), F.min("customer_id").alias("customer_id"))
     size = patterns.count()
-    groups = min(max_groups, size // _MIN_CUSTOMERS_PER_GROUP)
+    groups = min(groups, size)
     if groups < 2:
         return customers.select("customer_id", "products", F.lit(0).alias("taste"))
 
