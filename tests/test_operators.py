@@ -1,6 +1,6 @@
 """The general operators against brute force, on skewed rows and by the routes that large tables take."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import accumulate, combinations, groupby, pairwise
 from random import Random
@@ -8,12 +8,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_same_rows, rows_of
+from tests.support import AS_IF_LARGE, assert_same_rows, logged_events, rows_of
 from tillhouse.operators.asof import latest_at_or_before
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.cooccurrence import collect_baskets, frequent_pairs
+from tillhouse.operators.cooccurrence import collect_baskets, frequent_pairs, tile_visits
 from tillhouse.operators.itemsets import frequent_sets
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, sieve_of
 from tillhouse.operators.ordering import first_per_key, top, top_per_group, with_row_number, with_running_totals
 from tillhouse.operators.ranges import even_cuts, number_chosen
 from tillhouse.operators.versions import value_versions
@@ -136,10 +136,10 @@ def test_components_span_long_chains_and_stars(spark):
 
 @pytest.fixture(scope="module")
 def baskets(spark):
-    """Random baskets and one that holds everything: as sets, and as collected from repeated lines."""
+    """Random baskets, one that holds everything and five equal ones: as sets, and as collected from repeated lines."""
     random = Random(2)
     sets = [set(random.choices(range(25), range(25, 0, -1), k=random.randrange(1, 12))) for _ in range(150)]
-    sets.append(set(range(30)))
+    sets += [set(range(30)), *[{20, 21, 22}] * 5]
     lines = spark.createDataFrame([(n, item) for n, items in enumerate(sets) for item in items] * 2, "n int, item int")
     return sets, collect_baskets(materialize(lines), "n", "item", min_count=6)
 
@@ -149,7 +149,7 @@ def count_subsets(sets, size):
     return {subset: count for subset, count in counts.items() if count >= 6}
 
 
-@pytest.mark.parametrize("layout", [{}, {"cells_per_band": 20, "items_per_task": 100}], ids=["one band", "sliced"])
+@pytest.mark.parametrize("layout", [{}, {"block": 4, "items_per_task": 100}], ids=["one tile", "sliced"])
 def test_pair_counts_are_exact(baskets, layout):
     sets, collected = baskets
     items = dict(rows_of(collected.items, "rank", "item"))
@@ -162,3 +162,27 @@ def test_frequent_sets_of_every_size_are_found(baskets):
     expected = {subset: count for size in range(2, 6) for subset, count in count_subsets(sets, size).items()}
     assert max(map(len, expected)) == 4
     assert {tuple(items): count for items, count in rows_of(frequent_sets(collected))} == expected
+
+
+def test_a_basket_with_the_whole_catalogue_is_shared_by_tasks(spark, as_if_large):
+    whole = collect_baskets(spark.range(40).withColumn("n", F.lit(0)), "n", "id", min_count=1)
+    visits = tile_visits(whole, block=5).select(F.spark_partition_id(), F.size("lows") + F.size("highs")).collect()
+    assert (len(visits), len({task for task, _ in visits}), max(size for _, size in visits)) == (36, 4, 10)
+    assert frequent_pairs(whole, block=5).count() == 40 * 39 // 2
+
+    # Every pair is frequent and no triple is, so the one large basket yields a row for each pair with a later item.
+    lines = [(n, item) for n, items in enumerate([range(40), *combinations(range(40), 2)]) for item in items]
+    baskets = collect_baskets(spark.createDataFrame(lines, "n int, item int"), "n", "item", min_count=2)
+    with logged_events(spark, "TaskEnd") as tasks:
+        assert frequent_sets(baskets).count() == 40 * 39 // 2
+    written = defaultdict(list)
+    for task in tasks:
+        written[task["Stage ID"]].append(task["Task Metrics"]["Output Metrics"]["Records Written"])
+    (shares,) = [rows for rows in written.values() if sum(rows) == 39 * 38 // 2]
+    assert max(shares) < sum(shares) / 2
+
+
+def test_a_sieve_passes_every_match_and_little_else(spark, as_if_large):
+    passed = sieve_of(spark.range(0, 30_000, 3), "id")(spark.range(30_000))
+    assert passed.where("id % 3 = 0").count() == 10_000
+    assert passed.count() < 10_020

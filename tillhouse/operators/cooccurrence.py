@@ -1,22 +1,25 @@
 """Count how often two items share a basket, without a row for each pair of each basket.
 
-Items are ranked by popularity, and the triangular matrix of their pair counts is cut into bands of
-consecutive ranks with a fixed number of cells. A basket travels once to each band in which it has an item.
-A task streams its baskets into the band's counters and hands on only the cells that matter. Its memory is
-thus fixed, and a basket that holds the whole catalogue is shared by all bands. Bands of popular items, which
-nearly every basket reaches, are split into slices whose counts Spark adds up.
+Items are ranked by popularity and cut into blocks of consecutive ranks, which cuts the matrix of pair counts into
+square tiles. A basket sends a tile only its items of that tile's two blocks. The work thus follows the pairs that
+occur, however large the catalogue, and a basket that holds all of it is shared by all tiles. A task streams a tile's
+baskets into counters of fixed size and hands on only the cells that matter. Tiles of popular items, which nearly every
+basket reaches, are split into slices whose counts Spark adds up.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from math import isqrt
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import quotient
@@ -25,9 +28,10 @@ from tillhouse.operators.ordering import with_row_number
 from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.session import shuffle_partitions
 
-MIN_CELLS_PER_BAND, MAX_CELLS_PER_BAND = 1 << 14, 1 << 22
+MIN_BLOCK, MAX_BLOCK = 1 << 7, 1 << 11
 ITEMS_PER_TASK = 1 << 20
-_PAIRS_PER_STEP = 1 << 21
+_PAIRS_PER_STEP = 1 << 18
+_TILE = ("lower", "higher", "slice", "floor")
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,7 +42,8 @@ class Baskets:
     """Baskets reduced to the items that occur in at least ``min_count`` of them.
 
     ``items`` has each such ``item``, its ``rank`` from 0 and its number of ``baskets``. ``contents`` has each
-    ``basket`` and its ascending ``ranks``: four bytes per frequent item, however many lines it has.
+    distinct ``basket``, the ``weight`` of all those equal to it, and its ascending ``ranks``: four bytes per frequent
+    item, however many lines it has.
     """
 
     total: int
@@ -59,66 +64,77 @@ def collect_baskets(lines: DataFrame, basket: str, item: str, min_count: int, mi
     items = materialize(ranked.withColumn("rank", F.col("rank").cast("int")))
     coded = lookup(members, items.select("item", "rank"), ["item"], spread_by="basket")
     contents = coded.groupBy("basket").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
-    return Baskets(total, min_count, items, contents.where(F.size("ranks") > 1))
+    equal = contents.where(F.size("ranks") > 1).groupBy("ranks")
+    return Baskets(total, min_count, items, equal.agg(F.min("basket").alias("basket"), F.count("*").alias("weight")))
 
 
-def frequent_pairs(
-    baskets: Baskets, *, cells_per_band: int | None = None, items_per_task: int = ITEMS_PER_TASK
-) -> DataFrame:
+def frequent_pairs(baskets: Baskets, *, block: int | None = None, items_per_task: int = ITEMS_PER_TASK) -> DataFrame:
     """The ranks ``low`` and ``high`` of all pairs in at least ``min_count`` baskets, and their exact ``count``."""
-    cells_per_band = cells_per_band or _band_size(baskets.items)
+    block = block or _block_size(baskets.items)
+
+    def count_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = np.zeros(block * block, np.int64)
+        for (lower, higher, _, floor), parts in groupby(_parts_of_tiles(batches), key=itemgetter(0)):
+            cells = _count_into(counters, block, (part for _, part in parts))
+            frequent = cells[counters[cells] >= floor]
+            low, high = (np.divmod(frequent, block) + block * np.array([[lower], [higher]])).astype(np.int32)
+            yield pa.record_batch({"low": low, "high": high, "n": counters[frequent]})
+            counters[cells] = 0
+
+    counts = tile_visits(baskets, block, items_per_task).mapInArrow(count_tiles, "low int, high int, n bigint")
+    return counts.groupBy("low", "high").agg(F.sum("n").alias("count")).where(F.col("count") >= baskets.min_count)
 
-    def band_of(rank: Column) -> Column:
-        return quotient(rank.cast("bigint") * (rank - 1), 2 * cells_per_band)
 
-    bands = baskets.items.groupBy(band_of(F.col("rank")).alias("band")).agg(
-        F.min("rank").alias("first"),
-        F.max("rank").alias("last"),
-        F.ceil(F.sum("baskets") / items_per_task).alias("slices"),
-    )
-    visits = baskets.contents.withColumn("band", F.explode(F.array_distinct(F.transform("ranks", band_of))))
-    routed = lookup(visits, bands, ["band"], spread_by="basket").select(
-        "first",
-        "last",
-        # A slice holds only part of a count, so only an unsliced band can drop rare pairs itself.
-        F.when(F.col("slices") == 1, baskets.min_count).otherwise(1).alias("floor"),
-        F.pmod(F.xxhash64("basket"), "slices").alias("slice"),
-        "ranks",
+def tile_visits(baskets: Baskets, block: int, items_per_task: int = ITEMS_PER_TASK) -> DataFrame:
+    """Each basket's ``lows`` and ``highs`` for every tile that it has a pair in, dealt out and sorted by tile."""
+    starts = f"filter(sequence(0, size(ranks)), i -> NOT get(ranks, i - 1) div {block} <=> get(ranks, i) div {block})"
+    runs = "transform(slice(starts, 2, size(starts)), (end, i) -> slice(ranks, starts[i] + 1, end - starts[i]))"
+    cut = baskets.contents.withColumn("starts", F.expr(starts)).selectExpr("basket", "weight", f"{runs} AS runs")
+    visits = (
+        cut.select("*", F.posexplode("runs").alias("place", "highs"))
+        .selectExpr("basket", "weight", "explode(slice(runs, 1, place + 1)) AS lows", "highs")
+        .where("lows[0] < element_at(highs, -1)")
+        .selectExpr("*", f"lows[0] div {block} AS lower", f"highs[0] div {block} AS higher")
     )
+    blocks = baskets.items.groupBy(quotient(F.col("rank"), block).alias("higher"))
+    slices = blocks.agg(F.ceil(F.sum("baskets") / items_per_task).alias("slices"))
+    # A slice holds only part of a count, so only an unsliced tile can drop rare pairs itself.
+    floor = F.when(F.col("slices") == 1, baskets.min_count).otherwise(1)
+    places = {"slice": F.pmod(F.xxhash64("basket"), "slices"), "floor": floor}
+    routed = lookup(visits, slices, ["higher"], spread_by="basket").withColumns(places)
     # A task's work far exceeds its input, so Spark must not merge tasks for being small.
-    unit = ["first", "last", "floor", "slice"]
-    tasks = routed.repartition(shuffle_partitions(routed.sparkSession), *unit)
-    counts = tasks.groupBy(*unit).applyInArrow(_count_band, "low int, high int, n bigint")
-    return counts.groupBy("low", "high").agg(F.sum("n").alias("count")).where(F.col("count") >= baskets.min_count)
-
+    tasks = routed.select(*_TILE, "weight", "lows", "highs").repartition(shuffle_partitions(cut.sparkSession), *_TILE)
+    return tasks.sortWithinPartitions(*_TILE)
 
-def _band_size(items: DataFrame) -> int:
-    """Cells per band: few enough for every core to get a band, within what is worth a task and what fits one."""
-    even_share = items.count() ** 2 // (2 * items.sparkSession.sparkContext.defaultParallelism)
-    return min(max(even_share, MIN_CELLS_PER_BAND), MAX_CELLS_PER_BAND)
 
+def _block_size(items: DataFrame) -> int:
+    """Ranks per block: few enough for every core to get some tiles, within what is worth a row and what fits a task."""
+    blocks = isqrt(8 * items.sparkSession.sparkContext.defaultParallelism)
+    return min(max(items.count() // blocks, MIN_BLOCK), MAX_BLOCK)
 
-def _count_band(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the pairs whose higher rank lies in one band. The row of rank r has a cell for each lower rank."""
-    first, last, floor, _ = (part.as_py() for part in key)
-    row_sizes = np.arange(first, last + 1, dtype=np.int64)
-    row_starts = np.cumsum(row_sizes) - row_sizes
-    counts = np.zeros(row_sizes.sum(), dtype=np.int64)
 
+def _parts_of_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
     for batch in batches:
-        ranks = batch["ranks"].flatten().to_numpy()
-        sizes = batch["ranks"].value_lengths().to_numpy()
-        in_band = np.flatnonzero((ranks >= first) & (ranks <= last))
-        # The partners of an item are those before it in its basket.
-        partners_from = np.repeat(np.cumsum(sizes) - sizes, sizes)[in_band]
-        partners = in_band - partners_from
-        step_of_item = np.cumsum(partners) // _PAIRS_PER_STEP
-        for step in np.split(np.arange(len(in_band)), np.flatnonzero(np.diff(step_of_item)) + 1):
-            lengths = partners[step]
-            positions = np.arange(lengths.sum()) + np.repeat(in_band[step] - np.cumsum(lengths), lengths)
-            np.add.at(counts, np.repeat(row_starts[ranks[in_band[step]] - first], lengths) + ranks[positions], 1)
-
-    cells = np.flatnonzero(counts >= floor)
-    rows = np.searchsorted(row_starts, cells, side="right") - 1
-    low, high = (cells - row_starts[rows]).astype(np.int32), (rows + first).astype(np.int32)
-    yield pa.record_batch({"low": low, "high": high, "n": counts[cells]})
+        tiles = np.column_stack([batch[name].to_numpy() for name in _TILE])
+        changes = np.flatnonzero(np.diff(tiles, axis=0).any(axis=1)) + 1
+        for start, end in pairwise([0, *changes, len(batch)]):
+            yield tiles[start].tolist(), batch.slice(start, end - start)
+
+
+def _count_into(counters: np.ndarray, block: int, visits: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """Add up one tile's pairs in zeroed counters and return the cells in use, so that the others are never scanned."""
+    used = []
+    for batch in visits:
+        lows, highs = (batch[name].flatten().to_numpy() for name in ("lows", "highs"))
+        low_sizes, high_sizes = (batch[name].value_lengths().to_numpy() for name in ("lows", "highs"))
+        visit_of_high, low_ends = np.repeat(np.arange(len(batch)), high_sizes), np.cumsum(low_sizes)
+        step_of_high = np.cumsum(low_sizes[visit_of_high]) // _PAIRS_PER_STEP
+        for step in np.split(np.arange(len(highs)), np.flatnonzero(np.diff(step_of_high)) + 1):
+            visit = visit_of_high[step]
+            lengths = low_sizes[visit]
+            low = lows[np.arange(lengths.sum()) + np.repeat(low_ends[visit] - np.cumsum(lengths), lengths)]
+            high, weight = np.repeat(highs[step], lengths), np.repeat(batch["weight"].to_numpy()[visit], lengths)
+            cells = (low % block * block + high % block)[low < high]
+            used.append(np.unique(cells[counters[cells] == 0]))
+            np.add.at(counters, cells, weight[low < high])
+    return np.concatenate(used)

@@ -8,42 +8,55 @@ popular item, as it would in a prefix tree.
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cooccurrence import Baskets, frequent_pairs
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialize, materialize_tidily
+from tillhouse.runtime.session import shuffle_partitions
 
 
 def frequent_sets(baskets: Baskets) -> DataFrame:
     """All sets of two or more items in at least ``min_count`` baskets: the sorted ``items`` and their ``count``."""
+    return materialize_tidily(baskets.items.sparkSession, partial(_all_levels, baskets))
+
+
+def _all_levels(baskets: Baskets) -> DataFrame:
     baskets = replace(baskets, contents=materialize(baskets.contents))
     pairs = materialize(frequent_pairs(baskets).selectExpr("array(low) AS prefix", "high AS next", "count"))
-    partners = pairs.groupBy(F.col("prefix")[0].alias("next")).agg(F.collect_list("next").alias("partners"))
+    by_lower = pairs.groupBy(F.col("prefix")[0].alias("next"))
+    partners = materialize(by_lower.agg(F.collect_list("next").alias("partners")))
 
     levels = [pairs]
-    whole_baskets = baskets.contents.selectExpr("basket", "CAST(array() AS ARRAY<INT>) AS prefix", "ranks AS tail")
-    occurrences = _extended(whole_baskets.where("size(tail) > 2"), partners)
+    tails = baskets.contents.selectExpr("basket", "weight", "CAST(array() AS ARRAY<INT>) AS prefix", "ranks AS tail")
+    occurrences = _extended(tails.where("size(tail) > 2"), partners)
     while True:
-        occurrences = materialize(_extended(occurrences, partners))
-        extensions = occurrences.select("prefix", F.explode("tail").alias("next")).groupBy("prefix", "next").count()
-        found = materialize(extensions.where(F.col("count") >= baskets.min_count))
+        occurrences = materialize(_extended(_spread(occurrences), partners))
+        extensions = occurrences.withColumn("next", F.explode("tail")).groupBy("prefix", "next")
+        found = materialize(extensions.agg(F.sum("weight").alias("count")).where(F.col("count") >= baskets.min_count))
         if found.isEmpty():
             return _named(reduce(DataFrame.unionByName, levels), baskets.items)
         levels.append(found)
         allowed = found.groupBy("prefix").agg(F.collect_list("next").alias("allowed"))
         narrowed = lookup(occurrences, allowed, ["prefix"], spread_by="basket")
-        occurrences = narrowed.select("basket", "prefix", F.array_intersect("tail", "allowed").alias("tail"))
+        occurrences = narrowed.withColumn("tail", F.array_intersect("tail", "allowed")).drop("allowed")
+
+
+def _spread(occurrences: DataFrame) -> DataFrame:
+    """Deal out the occurrences that can still grow, so that those of one huge basket grow in many tasks."""
+    growing = occurrences.where("size(tail) > 1")
+    return growing.repartition(shuffle_partitions(occurrences.sparkSession), "basket", "prefix")
 
 
 def _extended(occurrences: DataFrame, partners: DataFrame) -> DataFrame:
     """Move each item of a tail into the prefix. What remains of the tail must be a frequent partner of it."""
-    steps = occurrences.where("size(tail) > 1").withColumn("next", F.explode("tail"))
+    steps = occurrences.withColumn("next", F.explode("tail"))
     longer = lookup(steps, partners, ["next"], spread_by="basket").select(
         "basket",
+        "weight",
         F.array_append("prefix", F.col("next")).alias("prefix"),
         F.array_intersect("tail", "partners").alias("tail"),
     )
