@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from math import log
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
-from tillhouse.functions.measures import total
+from tillhouse.functions.measures import ratio, total
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.series import day_span, fill_days
 from tillhouse.operators.star import most_frequent
 from tillhouse.runtime.scratch import materialize
 from tillhouse.schemas import LINE_FIELDS
 
+_DEVIATIONS_BETWEEN_QUARTILES = 1.349
+
 
 def resent_lines(raw: DataFrame) -> DataFrame:
     """The files with rows that repeat, field for field, a row which another file brought first.
@@ -52,19 +56,63 @@ def sheet_overlaps(lines: DataFrame) -> DataFrame:
     return days.where("is_shared").drop("is_shared")
 
 
-def revenue_anomalies(staged: DataFrame, weeks: int = 8, factor: int = 4) -> DataFrame:
-    """The days on which a country's revenue is over ``factor`` times above or below its ``usual_revenue``.
+def revenue_anomalies(staged: DataFrame, weeks: int = 8, deviations: float = 3.5, factor: int = 4) -> DataFrame:
+    """The days on which a country's orders, or their average value, are far from usual.
+
+    Far is both ``factor`` times and so many standard ``deviations``, the ``score``. A ``drop`` or ``spike`` in
+    ``orders`` is measured against the lower median of the last ``weeks`` open days of that weekday, allowing for the
+    chance in a count. A ``value_drop`` or ``value_spike`` is measured against the median and spread of the country's
+    days with sales, if there are at least twice ``weeks`` of them.
 
-    That is the lower median of the same weekday in the ``weeks`` before, and must be positive. A day without
-    sales counts as zero, so a file that never arrived shows as a drop.
+    A day without any sale is no drop in every country. It gets one row of kind ``no_sales`` and without a country, if
+    the business usually has enough orders on that weekday and was not also closed on that date in another year.
     """
-    day = day_of("invoice_date")
-    sales = staged.groupBy("country", day.alias("date_key")).agg(total("revenue").alias("revenue"))
-    series = fill_days(sales, ["country"], day_span(staged, day))
-
-    same_weekday = Window.partitionBy("country", F.dayofweek("date_key")).orderBy("date_key").rowsBetween(-weeks, -1)
-    compared = series.withColumn("earlier", F.sort_array(F.collect_list("revenue").over(same_weekday)))
-    revenue, usual = F.col("revenue"), F.get("earlier", (weeks - 1) // 2)
-    kind = F.when(revenue > usual * factor, "spike").when(revenue * factor < usual, "drop")
-    unusual = compared.where((F.size("earlier") == weeks) & (usual > 0) & kind.isNotNull())
-    return unusual.select("country", "date_key", revenue, usual.alias("usual_revenue"), kind.alias("kind"))
+    days = staged.groupBy("country", day_of("invoice_date").alias("date_key"))
+    sales = materialize(days.agg(total("revenue").alias("revenue"), F.countDistinct("invoice_no").alias("orders")))
+    business = sales.groupBy("date_key").agg(total("revenue").alias("revenue"), F.sum("orders").alias("orders"))
+    both = sales.unionByName(business, allowMissingColumns=True)
+    series = _with_usual_levels(fill_days(both, ["country"], day_span(sales, F.col("date_key"))), weeks)
+
+    orders, usual, value_gap = F.col("orders"), F.col("usual_orders"), F.col("value_gap")
+    # The square root of a count varies by about a half, whatever its mean.
+    count_score = 2 * (F.sqrt(orders + 0.375) - F.sqrt(usual + 0.375))
+    value_score = value_gap / F.greatest("value_spread", F.lit(log(factor) / deviations))
+    is_drop = (count_score < -deviations) & (orders * factor < usual)
+    is_spike = (count_score > deviations) & (orders > usual * factor)
+
+    def alert(kind: str, score: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), score.alias("score"))
+
+    found = (
+        F.when(F.isnull("country") & ~F.col("is_open") & ~F.col("is_holiday") & is_drop, alert("no_sales", count_score))
+        .when(F.isnull("country") | ~F.col("is_open"), None)
+        .when(is_drop, alert("drop", count_score))
+        .when(is_spike, alert("spike", count_score))
+        .when(value_score > deviations, alert("value_spike", value_score))
+        .when((value_score < -deviations) & (orders > 1), alert("value_drop", value_score))
+    )
+    alerts = series.withColumn("found", found).where("found IS NOT NULL")
+    return alerts.select("country", "date_key", "revenue", "usual_revenue", "orders", "usual_orders", "found.*")
+
+
+def _with_usual_levels(series: DataFrame, weeks: int) -> DataFrame:
+    """Every window here is bounded by the calendar or by the number of countries."""
+    same_date = Window.partitionBy("country", F.month("date_key"), F.day("date_key"))
+    marked = series.withColumn("is_open", F.sum("orders").over(Window.partitionBy("date_key")) > 0)
+
+    def usual(amount: str) -> Column:
+        weekday = Window.partitionBy("country", F.dayofweek("date_key")).orderBy("date_key")
+        earlier = F.collect_list(F.when(F.col("is_open"), F.col(amount))).over(weekday.rowsBetween(-2 * weeks, -1))
+        return F.get(F.sort_array(F.slice(earlier, -weeks, weeks)), (weeks - 1) // 2)
+
+    country, value = Window.partitionBy("country"), F.ln(ratio(F.col("revenue"), F.col("orders")))
+    quartiles = F.when(F.count(value).over(country) >= 2 * weeks, F.percentile(value, [0.25, 0.5, 0.75]).over(country))
+    return marked.withColumn("quartiles", quartiles).withColumns(
+        {
+            "is_holiday": F.count_if(~F.col("is_open")).over(same_date) > 1,
+            "usual_orders": usual("orders"),
+            "usual_revenue": usual("revenue"),
+            "value_gap": value - F.col("quartiles")[1],
+            "value_spread": (F.col("quartiles")[2] - F.col("quartiles")[0]) / _DEVIATIONS_BETWEEN_QUARTILES,
+        }
+    )

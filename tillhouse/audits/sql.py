@@ -189,14 +189,37 @@ REVENUE_ANOMALIES = f"""
 WITH calendar AS (
     SELECT unnest(generate_series(min(invoice_date)::DATE, max(invoice_date)::DATE, INTERVAL 1 DAY))::DATE AS date_key
     FROM sales_valid),
+sales AS (
+    SELECT country, invoice_date::DATE AS date_key, sum(revenue) AS revenue, count(DISTINCT invoice_no) AS orders
+    FROM sales_valid GROUP BY ALL),
 days AS (
-    SELECT country, date_key, {money("sum(revenue)")} AS revenue
-    FROM (SELECT date_key, unnest((SELECT list(DISTINCT country) FROM sales_valid)) AS country FROM calendar)
-    LEFT JOIN (SELECT *, invoice_date::DATE AS date_key FROM sales_valid) USING (country, date_key) GROUP BY ALL),
+    SELECT country, date_key, {money("sum(revenue)")} AS revenue, coalesce(sum(orders), 0)::BIGINT AS orders,
+           date_key IN (SELECT date_key FROM sales) AS is_open
+    FROM (SELECT date_key, unnest((SELECT list(DISTINCT country) FROM sales)) AS country FROM calendar)
+    LEFT JOIN sales USING (country, date_key) GROUP BY date_key, ROLLUP (country)),
+earlier AS (
+    SELECT country, revenue, orders, date_key AS day, date_key + 7 * unnest(range(1, 17))::INT AS date_key
+    FROM days WHERE is_open),
 usual AS (
-    SELECT country, date_key, list(revenue ORDER BY revenue)[4] AS usual_revenue
-    FROM (SELECT country, revenue, date_key + 7 * unnest(range(1, 9))::INT AS date_key FROM days)
-    GROUP BY ALL HAVING count(*) = 8)
-SELECT *, CASE WHEN revenue > 4 * usual_revenue THEN 'spike' WHEN 4 * revenue < usual_revenue THEN 'drop' END AS kind
-FROM days JOIN usual USING (country, date_key) WHERE usual_revenue > 0 AND kind IS NOT NULL
+    SELECT country, date_key, list_sort(list(revenue ORDER BY day DESC)[:8])[4] AS usual_revenue,
+           list_sort(list(orders ORDER BY day DESC)[:8])[4] AS usual_orders
+    FROM earlier GROUP BY ALL HAVING count(*) >= 8),
+valued AS (SELECT *, CASE WHEN revenue > 0 THEN ln(revenue::DOUBLE / orders) END AS value FROM days),
+spreads AS (
+    SELECT country, quantile_cont(value, [0.25, 0.5, 0.75]) AS q FROM valued GROUP BY ALL HAVING count(value) >= 16),
+scored AS (
+    SELECT v.*, usual_revenue, usual_orders, 2 * (sqrt(orders + 0.375) - sqrt(usual_orders + 0.375)) AS by_count,
+           (value - q[2]) / greatest((q[3] - q[1]) / 1.349, ln(4) / 3.5) AS by_value,
+           count_if(NOT is_open) OVER (PARTITION BY v.country, strftime(v.date_key, '%m%d')) > 1 AS is_holiday
+    FROM valued v LEFT JOIN spreads USING (country)
+    LEFT JOIN usual u ON u.country IS NOT DISTINCT FROM v.country AND u.date_key = v.date_key)
+SELECT country, date_key, revenue, usual_revenue, orders, usual_orders,
+       CASE WHEN country IS NULL THEN if(NOT is_open AND NOT is_holiday AND by_count < -3.5, 'no_sales', NULL)
+            WHEN NOT is_open THEN NULL
+            WHEN by_count < -3.5 AND 4 * orders < usual_orders THEN 'drop'
+            WHEN by_count > 3.5 AND orders > 4 * usual_orders THEN 'spike'
+            WHEN by_value > 3.5 THEN 'value_spike'
+            WHEN by_value < -3.5 AND orders > 1 THEN 'value_drop' END AS kind,
+       if(kind LIKE 'value%', by_value, by_count) AS score
+FROM scored WHERE kind IS NOT NULL
 """

@@ -49,21 +49,34 @@ def abc_classes(fact: DataFrame) -> DataFrame:
     )
 
 
-def price_history(staged: DataFrame) -> DataFrame:
-    """Each product's prices as dated versions. A day's price is that of most lines, the lowest on a tie.
+def price_history(staged: DataFrame, lasting_days: int = 5) -> DataFrame:
+    """Each product's prevailing prices as dated versions.
 
-    ``valid_to`` is the first day of the next version, and null for the current one.
+    A day's price is that of most lines, the lowest on a tie. It prevails from the first of ``lasting_days`` sale days
+    in a row that have it, so a discount or a slip opens no version. A product that never had such a run keeps the
+    price of most of its days. The first version starts with the first sale, and ``valid_to`` is the first day of the
+    next one, or null for the current one.
     """
     prices = staged.groupBy("stock_code", day_of("invoice_date").alias("day"), "unit_price").count()
     days = prices.groupBy("stock_code", "day").agg(most_frequent("unit_price", "count").alias("unit_price"))
-    timeline = Window.partitionBy("stock_code").orderBy("day")
-    compared = days.withColumn("previous_price", F.lag("unit_price").over(timeline))
+    product = Window.partitionBy("stock_code")
+    timeline, at_price = product.orderBy("day"), Window.partitionBy("stock_code", "unit_price")
+    run = F.row_number().over(timeline) - F.row_number().over(at_price.orderBy("day"))
+    runs = days.withColumn("run", run).groupBy("stock_code", "unit_price", "run")
+    runs = runs.agg(F.min("day").alias("day"), F.count("*").alias("days"))
+
+    lasts = F.col("days") >= lasting_days
+    usual = F.min_by("unit_price", F.struct(-F.col("all_days"), "unit_price")).over(product)
+    prevails = F.when(F.bool_or(lasts).over(product), lasts).otherwise(F.col("unit_price") == usual)
+    judged = runs.withColumn("all_days", F.sum("days").over(at_price))
+    prevailing = judged.withColumns({"prevails": prevails, "first_day": F.min("day").over(product)}).where("prevails")
+    compared = prevailing.withColumn("previous_price", F.lag("unit_price").over(timeline))
     return compared.where("unit_price IS DISTINCT FROM previous_price").select(
         "stock_code",
         F.row_number().over(timeline).alias("version_no"),
         "unit_price",
         "previous_price",
-        F.col("day").alias("valid_from"),
+        F.nvl2("previous_price", "day", "first_day").alias("valid_from"),
         F.lead("day").over(timeline).alias("valid_to"),
     )
 

@@ -302,10 +302,20 @@ PRICE_HISTORY = """
 WITH days AS (
     SELECT stock_code, invoice_date::DATE AS day, unit_price FROM sales_valid GROUP BY stock_code, day, unit_price
     QUALIFY row_number() OVER (PARTITION BY stock_code, day ORDER BY count(*) DESC, unit_price) = 1),
+ahead AS (
+    SELECT *, list(unit_price) OVER (PARTITION BY stock_code ORDER BY day ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+                  = [unit_price FOR _ IN range(5)] AS lasts,
+           min(day) OVER (PARTITION BY stock_code) AS first_day,
+           count(*) OVER (PARTITION BY stock_code, unit_price) AS price_days
+    FROM days),
+prevailing AS (
+    SELECT * FROM ahead QUALIFY lasts
+        OR row_number() OVER (PARTITION BY stock_code ORDER BY lasts DESC, price_days DESC, unit_price) = 1),
 changes AS (
-    SELECT *, lag(unit_price) OVER (PARTITION BY stock_code ORDER BY day) AS previous_price FROM days
+    SELECT *, lag(unit_price) OVER (PARTITION BY stock_code ORDER BY day) AS previous_price FROM prevailing
     QUALIFY unit_price IS DISTINCT FROM previous_price)
-SELECT stock_code, (row_number() OVER w)::INT AS version_no, unit_price, previous_price, day AS valid_from,
+SELECT stock_code, (row_number() OVER w)::INT AS version_no, unit_price, previous_price,
+       if(previous_price IS NULL, first_day, day) AS valid_from,
        lead(day) OVER w AS valid_to
 FROM changes WINDOW w AS (PARTITION BY stock_code ORDER BY day)
 """
