@@ -54,7 +54,7 @@ def number_chosen(
     place = F.row_number().over(Window.partitionBy("_range").orderBy(order))
     numbered = left.join(right.hint("merge"), [order, "_range"]).withColumn("_place", place)
 
-    # At most one row per shuffle partition.
+    # One row per range.
     before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     offsets = F.broadcast(picks.groupBy("_range").count().select("_range", before.alias("_before")))
     number = F.col("_before") + F.col("_place") + (start - 1)

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 MIN_ROWS_PER_TASK, _AMPLE_ROWS_PER_TASK = 25_000, 2_000_000
+# Callers keep a sample or a total for each part, so parts grow instead of multiplying beyond this.
+_MAX_TASKS = 50_000
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -50,12 +52,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def useful_tasks(spark: SparkSession, rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
-    """Into how many parts to shuffle rows where Spark cannot adapt that itself; never more than its setting.
+    """Into how many parts to shuffle rows where Spark cannot adapt that itself.
 
-    Every core gets a part if parts keep ``min_rows``. There are more than that only if they stay large.
+    Every core gets a part, within Spark's setting, if parts keep ``min_rows``. Beyond that, the rows decide.
     """
-    parts = max(min(spark.sparkContext.defaultParallelism, rows // min_rows), rows // _AMPLE_ROWS_PER_TASK, 2)
-    return min(parts, shuffle_partitions(spark))
+    busy = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark), rows // min_rows)
+    return max(busy, min(rows // _AMPLE_ROWS_PER_TASK, _MAX_TASKS), 2)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
