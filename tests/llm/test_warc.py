@@ -1,7 +1,9 @@
 """The damaged archives here are corrupted on purpose."""
 
 import gzip
+import tracemalloc
 from base64 import b32encode
+from collections import Counter
 from hashlib import sha1
 from itertools import accumulate
 
@@ -12,6 +14,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import AS_IF_LARGE, rows_of, write_files
+from tillhouse.llm.byte_source import ByteSource
 from tillhouse.llm.warc import read_warc, resolve_revisits, salvage_archives, write_warc
 from tillhouse.llm.warc_format import Gap, Record, record_bytes, salvage
 from tillhouse.runtime.session import settings
@@ -24,11 +27,11 @@ MEMBERS = [gzip.compress(record) for record in PLAIN]
 
 
 def payloads(archive):
-    return [found.payload for found in salvage(archive) if isinstance(found, Record)]
+    return [found.payload for found in salvage(ByteSource.of(archive)) if isinstance(found, Record)]
 
 
 def gaps(archive):
-    return [found for found in salvage(archive) if isinstance(found, Gap)]
+    return [found for found in salvage(ByteSource.of(archive)) if isinstance(found, Gap)]
 
 
 def listed(page_id, html, response=None):
@@ -50,7 +53,7 @@ def test_damage_costs_only_the_records_it_touches(units, place, removed, inserte
     archive = sound[:start] + inserted + sound[start + removed :]
     untouched = [one for one, first, last in zip(PAYLOADS, ends, ends[1:]) if last <= start or first >= start + removed]
     assert set(untouched) <= set(payloads(archive)) <= set(PAYLOADS)
-    found = list(salvage(archive))
+    found = list(salvage(ByteSource.of(archive)))
     assert [0, *(one.end for one in found)] == [*(one.start for one in found), len(archive)]
 
 
@@ -75,7 +78,8 @@ def test_a_gap_is_logged_once_with_its_bytes_and_cause(damaged, problem):
 
 def test_foreign_forms_are_read():
     header = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:a>\r\nNote: one\r\n two\r\nContent-Length: 2\r\n"
-    (record,) = salvage(header + b"WARC-Block-Digest: sha1:%b\r\n\r\nhi\r\n\r\n" % sha1(b"hi").hexdigest().encode())
+    digest = b"WARC-Block-Digest: sha1:%b\r\n" % sha1(b"hi").hexdigest().encode()
+    (record,) = salvage(ByteSource.of(header + digest + b"\r\nhi\r\n\r\n"))
     assert (record.fields["note"], record.payload) == ("one two", b"hi")
     assert payloads(gzip.compress(b"".join([PLAIN[0], b"noise", *PLAIN[1:]]))) == PAYLOADS
     assert payloads(record_bytes({"WARC-Type": "resource", "WARC-Record-ID": "<urn:b>"}, PLAIN[0])) == [PLAIN[0]]
@@ -90,7 +94,7 @@ def test_pages_come_back_and_repeated_payloads_are_revisits(spark, tmp_path):
     responses = {(url, html.encode()) for n, url, html in pages if n % 3 or n == 99}
     assert set(rows_of(records.where("record_type = 'response'"), "url", "payload")) == responses
     assert quarantined.isEmpty()
-    unzipped = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "warc").glob("part-*"))
+    unzipped = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "warc").glob("*.warc.gz"))
     assert (unzipped.count(b"WARC/1.1\r\n"), unzipped.count(b"<p>same</p>")) == (100, 1)
 
 
@@ -109,7 +113,33 @@ def test_damaged_files_are_salvaged_side_by_side(spark, tmp_path):
     files = {"a.warc.gz": MEMBERS[0] + MEMBERS[1][:50], "old/b.warc": b"noise" + PLAIN[2], "c.warc": b""}
     records, quarantined = read_warc(spark, str(write_files(tmp_path, files)))
     assert rows_of(records, "payload") == sorted([(PAYLOADS[0],), (PAYLOADS[2],)])
-    assert rows_of(quarantined, "start", "content") == [(0, b"noise"), (len(MEMBERS[0]), MEMBERS[1][:50])]
+    assert rows_of(quarantined) == [
+        ("a.warc.gz", len(MEMBERS[0]), len(MEMBERS[0]) + 50, "the gzip member is cut off"),
+        ("old/b.warc", 0, 5, "there is no version line"),
+    ]
+
+
+@pytest.mark.parametrize("part_bytes", [37, 500, 2000])
+def test_parts_of_an_archive_add_up_to_reading_it_in_one_go(spark, tmp_path, part_bytes):
+    nested = record_bytes({"WARC-Type": "resource", "WARC-Record-ID": "<urn:c>"}, b"".join([*PLAIN, *MEMBERS]))
+    units = [b"noise", *MEMBERS, MEMBERS[0][:90], nested, b"x" * 3000, gzip.compress(nested, 0), *PLAIN, PLAIN[0][:-3]]
+    records, quarantined = read_warc(spark, str(write_files(tmp_path, {"a": b"".join(units)})), part_bytes=part_bytes)
+    assert [row[1] for row in rows_of(records, "start", "payload")] == payloads(b"".join(units))
+    assert rows_of(quarantined.drop("archive")) == gaps(b"".join(units))
+    assert (records.count(), quarantined.count()) == (12, 4)
+
+
+def test_an_archive_that_is_one_huge_member_is_never_held_whole():
+    record = record_bytes({"WARC-Type": "resource", "WARC-Record-ID": "<urn:d>"}, b"x" * (1 << 20))
+    too_long = PLAIN[0].replace(b"Content-Length: ", b"Content-Length: 99999")
+    archive = ByteSource.of(gzip.compress(record * 20 + too_long + record * 180, 1))
+    tracemalloc.start()
+    try:
+        kinds = Counter(type(found) for found in salvage(archive))
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+    assert kinds == {Record: 200, Gap: 1}
 
 
 def test_odd_rows(spark, tmp_path):

@@ -4,34 +4,39 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from string import punctuation
 from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.llm.byte_source import ByteSource
 from tillhouse.llm.texts import text_groups, utf8_bytes
 from tillhouse.llm.warc_format import GZIP_WINDOW, Gap, Record, record_bytes, salvage, sha1_base32
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime.files import Folder
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialize, materialize_measured
+from tillhouse.sources.manifest import list_files
+from tillhouse.sources.task_files import opener, rename_files
 
 # An extension field, which other readers pass over.
 PAGE_ID = "WARC-Page-ID"
 
 _FOUND = (
-    "archive string, start long, end long, problem string, record_type string, record_id string, refers_to string, "
-    "url string, fields map<string, string>, payload_bytes long, payload_digest string, payload binary"
+    "archive string, part long, start long, end long, problem string, record_type string, record_id string, "
+    "refers_to string, url string, fields map<string, string>, payload_bytes long, payload_digest string, "
+    "payload binary"
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADERS = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _BYTES_PER_BATCH = 4 << 20
+_PARTS_PER_TASK = 4
 
 
 class Salvage(NamedTuple):
@@ -39,7 +44,7 @@ class Salvage(NamedTuple):
 
     ``records`` adds ``record_type``, ``record_id``, ``refers_to``, ``url``, all header ``fields`` by lower-case name,
     and the ``payload`` with its ``payload_bytes`` and ``payload_digest`` (SHA-1 in base32) as found.
-    ``gaps`` is the log of quarantined bytes, and adds the ``problem`` and their ``content``.
+    ``gaps`` is the log of quarantined bytes, and adds the ``problem``: the first check that failed in them.
     """
 
     records: DataFrame
@@ -54,8 +59,8 @@ def write_warc(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a response, and the
     others are revisit records that refer to it. Each record is its own gzip member of the given ``level``.
 
-    The files go through Spark's own writer, so they reach any storage that the cluster can, and appear only when the
-    whole job has succeeded. They hold what a ``.warc.gz`` does, but keep the names that Spark gives them.
+    The files go through Spark's own writer, so lost and repeated tasks leave nothing behind, and are then renamed to
+    ``.warc.gz``.
 
     Null html is an empty payload, and a null URL is ``about:blank``; spaces, control characters and non-ASCII ones in
     a URL are percent-encoded. A page without an id is a response only if no equal page has one. Equal ids are ordered
@@ -79,40 +84,78 @@ def write_warc(
     encoded = marked.mapInArrow(members, "value binary").select(F.col("value").cast("string"))
     encoded.write.text(location, compression="none", lineSep="\0")
 
+    folder, new_name = Folder(pages.sparkSession, location), F.regexp_replace("name", r"\.txt$", ".warc.gz")
+    written = list_files(folder).selectExpr("source_file AS name").withColumn("new_name", new_name)
+    rename_files(written.where("name != new_name"), folder)
 
-def read_warc(spark: SparkSession, location: str) -> Salvage:
-    """Read every archive under a folder with ``salvage_archives``."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return salvage_archives(reader.load(Folder(spark, location).pattern))
+
+def read_warc(spark: SparkSession, location: str, *, part_bytes: int = 64 << 20) -> Salvage:
+    """Recover all sound records of the plain or gzipped archives under a folder, and log the bytes between them.
+
+    Damage never fails the job and costs only the records it touches. A task takes ``part_bytes`` of an archive and
+    finds its first record the way it finds the next one after damage, so a large archive is shared by many tasks, and
+    each holds about one record at a time. The result does not depend on the parts.
+
+    Empty and hidden files hold nothing, repeated records are each returned, and no files give two empty tables.
+    """
+    folder = Folder(spark, location)
+    files = list_files(folder, recursive=True).where((F.col("size") > 0) & ~F.col("source_file").rlike("(^|/)[._]"))
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(part_bytes))).alias("part")
+    parts, figures = materialize_measured(files.select("source_file", "size", starts), count=F.count("*"))
+    tasks = max(min(figures["count"], spark.sparkContext.defaultParallelism), figures["count"] // _PARTS_PER_TASK, 1)
+    open_folder = opener(folder)
+
+    def read_parts(batch: pa.RecordBatch) -> Iterator[dict]:
+        storage = open_folder()
+        for name, size, start in zip(*batch.to_pydict().values()):
+            with storage.open_input_file(f"/{name}") as file:
+                archive = ByteSource(size, lambda first, end: file.read_at(end - first, first))
+                yield from (_as_row(name, start, found) for found in salvage(archive, start, start + part_bytes))
+
+    return _salvaged(parts.repartition(tasks), read_parts)
 
 
 def salvage_archives(files: DataFrame) -> Salvage:
-    """Recover all sound records of plain or gzipped archives (``path``, ``content``), and log the bytes between them.
+    """The same as ``read_warc`` for archives that are rows of ``path`` and ``content``, as from ``binaryFile``.
 
-    Damage never fails the job and costs only the records it touches. A task holds one archive at a time, so it needs
-    memory for a few times the largest. Null and empty content holds nothing, and repeated archives and records are
-    each returned. Other columns are ignored, and no files give two empty tables.
+    Null content holds nothing, repeated rows are each read, and other columns are ignored.
     """
+
+    def read_rows(batch: pa.RecordBatch) -> Iterator[dict]:
+        for path, content in zip(*batch.columns):
+            yield from (_as_row(path.as_py(), 0, found) for found in salvage(ByteSource.of(content.as_py() or b"")))
+
+    return _salvaged(files.select("path", "content"), read_rows)
+
+
+def _salvaged(work: DataFrame, read: Callable[[pa.RecordBatch], Iterator[dict]]) -> Salvage:
     schema = StructType.fromDDL(_FOUND)
     arrow_schema = to_arrow_schema(schema)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for path, content in (file for batch in batches for file in zip(*batch.columns)):
-            archive = content.as_py() or b""
-            for found in salvage(archive):
-                rows.append({"archive": path.as_py(), **_details(found, archive)})
-                size += len(rows[-1]["payload"]) + 1024
-                if size >= _BYTES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                    rows, size = [], 0
+        for row in (row for batch in batches for row in read(batch)):
+            rows.append(row)
+            size += row.get("payload_bytes", 0) + 1024
+            if size >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    found = materialize(files.select("path", "content").mapInArrow(read, schema))
-    gaps = found.where("problem IS NOT NULL").selectExpr("archive", "start", "end", "problem", "payload AS content")
+    found = _without_false_starts(materialize(work.mapInArrow(in_batches, schema)))
+    gaps = found.where("problem IS NOT NULL").select("archive", "start", "end", "problem")
     return Salvage(found.where("problem IS NULL").drop("problem"), gaps)
 
 
+def _without_false_starts(found: DataFrame) -> DataFrame:
+    """A part that begins inside a payload which is itself an archive takes those records for its own. Drop them."""
+    extents = found.groupBy("archive", "part").agg(F.min("start").alias("first"), F.max("end").alias("reach"))
+    earlier = Window.partitionBy("archive").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    overlapping = extents.withColumn("taken", F.max("reach").over(earlier)).where("first < taken")
+    marked = lookup(found, overlapping.drop("first", "reach"), ["archive", "part"], "left", spread_by="start")
+    return marked.where("taken IS NULL OR start >= taken").drop("part", "taken")
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """List the captured pages, giving each revisit the size and digest of the payload that it refers to.
 
@@ -175,10 +218,10 @@ def _member_without_final_zero(record: bytes, level: int) -> bytes:
     return (member + zlib.compress(b"", level, GZIP_WINDOW) if member[-1] else member)[:-1]
 
 
-def _details(found: Record | Gap, archive: bytes) -> dict:
-    place = {"start": found.start, "end": found.end}
+def _as_row(archive: str, part: int, found: Record | Gap) -> dict:
+    place = {"archive": archive, "part": part, "start": found.start, "end": found.end}
     if isinstance(found, Gap):
-        return {**place, "problem": found.problem, "payload": archive[found.start : found.end]}
+        return {**place, "problem": found.problem}
     return {
         **place,
         "record_type": found.fields["warc-type"],

@@ -7,8 +7,11 @@ import re
 import zlib
 from base64 import b32encode, b64encode
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
+from tillhouse.llm.byte_source import ByteSource
+
 # The end of a record, and of the headers before a block or a payload.
 BLANK_LINE = b"\r\n\r\n"
 GZIP_WINDOW = 31
@@ -18,8 +21,11 @@ _VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r\n")
 _MEMBER_OR_VERSION_LINE = re.compile(_GZIP_START + b"|" + _VERSION_LINE.pattern)
 _FIELD = rb"([!-9;-~]++):((?:[^\r\n]++|\r\n[ \t])*+)\r\n"
 _HEADER = re.compile(rb"%b((?:%b)++)\r\n" % (_VERSION_LINE.pattern, _FIELD))
+_HEADER_ENDS = re.compile(rb"\r\n\r\n|\r[^\n]|[^\r]\n|\x00")
 _DIGESTS = ("sha1", "sha256", "sha512", "md5")
-_INFLATE_STEP = 1 << 14
+_INFLATE_STEP = 1 << 13
+# A member that holds more is inflated twice, first to check it, rather than kept.
+_MEMBER_BYTES_HELD = 16 << 20
 
 
 class Record(NamedTuple):
@@ -57,59 +63,77 @@ def record_bytes(fields: Mapping[str, str], block: bytes) -> bytes:
     return b"".join([header.encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def salvage(archive: bytes) -> Iterator[Record | Gap]:
+def salvage(archive: ByteSource, start: int = 0, stop: int | None = None) -> Iterator[Record | Gap]:
     """The records of a plain or gzipped archive and the gaps between them. Every byte is in one or the other.
 
     A record is checked for its gzip CRC, header syntax, length, closing line and digests. After a failed check,
     reading resumes at the next gzip member or version line that passes them all.
+
+    A part of an archive, from ``start`` up to ``stop``, owns the records that begin in it and the gaps after them.
     """
 
-    def read(start: int) -> tuple[int, Iterator[Record | Gap]]:
-        if not archive.startswith(_GZIP_START, start):
-            return _one_record(archive, start)
-        end, content = _inflate(archive, start)
-        inside = _scan(content, _VERSION_LINE, lambda inner: _one_record(content, inner))
-        return end, (found._replace(start=start, end=end) for found in inside)
+    def read(position: int) -> tuple[int, Iterator[Record | Gap]]:
+        if archive.read(position, len(_GZIP_START)) != _GZIP_START:
+            return _one_record(archive, position)
+        end, content = _one_member(archive, position)
+        inside = _scan(content, _VERSION_LINE, partial(_one_record, content), 0, content.size)
+        return end, (found._replace(start=position, end=end) for found in inside)
 
-    return _scan(archive, _MEMBER_OR_VERSION_LINE, read)
+    return _scan(archive, _MEMBER_OR_VERSION_LINE, read, start, archive.size if stop is None else stop)
 
 
-def _scan(data: bytes, opening: re.Pattern, read: Callable) -> Iterator[Record | Gap]:
-    position, gap = 0, None
-    while position < len(data):
+def _scan(data: ByteSource, opening: re.Pattern, read: Callable, position: int, stop: int) -> Iterator[Record | Gap]:
+    gap, owns_gaps = None, position == 0
+    while position < (limit := data.size if owns_gaps else stop):
         try:
             end, found = read(position)
         except _Damaged as damage:
-            gap = gap or Gap(position, len(data), str(damage))
-            candidate = opening.search(data, position + 1)
-            position = candidate.start() if candidate else len(data)
+            gap = gap or Gap(position, data.size, str(damage))
+            position = data.find(opening, position + 1, limit)
             continue
-        if gap:
+        if gap and owns_gaps:
             yield gap._replace(end=position)
+        if position >= stop:
+            return
         yield from found
-        position, gap = end, None
-    if gap:
+        position, gap, owns_gaps = end, None, True
+    if gap and owns_gaps:
         yield gap
 
 
-def _inflate(archive: bytes, start: int) -> tuple[int, bytes]:
-    inflater, parts, position = zlib.decompressobj(GZIP_WINDOW), [], start
+def _one_member(archive: ByteSource, start: int) -> tuple[int, ByteSource]:
+    """Where a sound gzip member ends, and its content."""
+    held, size, end = [], 0, start
+    for end, chunk in _inflated(archive, start):
+        size += len(chunk)
+        held += [chunk] if size <= _MEMBER_BYTES_HELD else []
+    if size <= _MEMBER_BYTES_HELD:
+        return end, ByteSource.of(b"".join(held))
+    return end, ByteSource.of_stream(size, lambda: (chunk for _, chunk in _inflated(archive, start)))
+
+
+def _inflated(archive: ByteSource, position: int) -> Iterator[tuple[int, bytes]]:
+    """A member's content in chunks, each with the position reached in the archive."""
+    inflater = zlib.decompressobj(GZIP_WINDOW)
     while not inflater.eof:
-        step = archive[position : position + _INFLATE_STEP]
+        step = archive.read(position, _INFLATE_STEP)
         if not step:
             raise _Damaged("the gzip member is cut off")
         try:
-            parts.append(inflater.decompress(step))
+            chunk = inflater.decompress(step)
         except zlib.error as error:
             raise _Damaged(f"the gzip member is corrupt: {str(error).rpartition(': ')[2]}") from None
-        position += len(step)
-    return position - len(inflater.unused_data), b"".join(parts)
+        position += len(step) - len(inflater.unused_data)
+        yield position, chunk
 
 
-def _one_record(data: bytes, start: int) -> tuple[int, Iterator[Record]]:
-    header = _HEADER.match(data, start)
+def _one_record(data: ByteSource, start: int) -> tuple[int, Iterator[Record]]:
+    if not _VERSION_LINE.match(data.read(start, 16)):
+        raise _Damaged("there is no version line")
+    block_start = data.find(_HEADER_ENDS, start, data.size) + len(BLANK_LINE)
+    header = _HEADER.fullmatch(data.read(start, block_start - start))
     if not header:
-        raise _Damaged("the header is malformed" if _VERSION_LINE.match(data, start) else "there is no version line")
+        raise _Damaged("the header is malformed")
     fields = {
         name.decode().lower(): value.replace(b"\r\n", b"").strip().decode(errors="replace")
         for name, value in re.findall(_FIELD, header[1])
@@ -118,10 +142,10 @@ def _one_record(data: bytes, start: int) -> tuple[int, Iterator[Record]]:
     if not (re.fullmatch("[0-9]{1,18}", length) and "warc-type" in fields and "warc-record-id" in fields):
         raise _Damaged("the header lacks a type, an id or a length")
 
-    block_end = header.end() + int(length)
-    if not data.startswith(BLANK_LINE, block_end):
+    block_end = block_start + int(length)
+    if data.read(block_end, len(BLANK_LINE)) != BLANK_LINE:
         raise _Damaged("the record does not end where its length says")
-    block = data[header.end() : block_end]
+    block = data.read(block_start, int(length))
     is_http = fields.get("content-type", "").lower().startswith("application/http")
     payload = block.partition(BLANK_LINE)[2] if is_http else block
     if not _digest_holds(fields.get("warc-block-digest", ""), block):
