@@ -48,10 +48,19 @@ def test_written_shards_are_whole_contiguous_and_balanced(spark, uneven_rows, tm
 
 def test_any_column_can_give_the_order_and_the_size(spark):
     rows = documents(spark, [("d", 4), ("a", None), ("c", 2), ("b", -5)], "name string, weight int")
-    placed = assign_shards(rows, 2, order="name", size=F.col("weight"))
+    placed = assign_shards(rows, 2, order=["name"], size=F.col("weight"))
     assert rows_of(placed, "name", "size", "shard") == [("a", 1, 0), ("b", 1, 0), ("c", 2, 0), ("d", 4, 1)]
 
 
+def test_a_dominant_source_is_shared_by_tasks(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 10 = 0, NULL, 'hot') AS source", "'text' AS text")
+    placed = assign_shards(rows, 3, order=["source", "id"], min_rows=10).withColumn("task", F.spark_partition_id())
+    shards, slots, ids, tasks = zip(*rows_of(placed, "shard", "slot", "id", "task"))
+    assert list(ids) == sorted(range(3000), key=lambda number: number % 10 > 0)
+    assert list(zip(shards, slots)) == [divmod(position, 1000) for position in range(3000)]
+    assert max(Counter(tasks).values()) < 1200
+
+
 def test_odd_rows_are_all_placed_and_keep_their_columns(spark):
     placed = assign_shards(odd_documents(spark), 4)
     assert rows_of(placed, *PLACE) == one_by_one(ODD_ROWS, 4)

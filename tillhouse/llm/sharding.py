@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tillhouse.operators.ranges import even_cuts
-from tillhouse.runtime.scratch import materialize, scratch_scope
+from tillhouse.runtime.scratch import materialize, materialize_measured, scratch_scope
 from tillhouse.runtime.session import MIN_ROWS_PER_TASK, useful_tasks
 
 _ADDED = ("size", "byte_offset", "shard", "slot")
+_SAMPLED_PER_PARTITION = 100
 
 
 def text_size(column: str = "text") -> Column:
@@ -23,18 +24,19 @@ def assign_shards(
     rows: DataFrame,
     shards: int,
     *,
-    order: str = "doc_id",
+    order: str | Sequence[str] = "doc_id",
     size: Column | None = None,
     min_rows: int = MIN_ROWS_PER_TASK,
 ) -> DataFrame:
-    """Lay the rows end to end along ``order`` and cut them into ``shards`` stretches of equal size.
+    """Lay the rows end to end along the columns ``order`` and cut them into ``shards`` stretches of equal size.
 
     Adds ``size`` (``text_size`` unless given), ``byte_offset`` (the sizes of all earlier rows), ``shard`` (from 0)
     and ``slot`` (from 0 within the shard, without gaps). A row goes to the shard that holds its middle byte, so no
     shard is further from the target than the largest row is long.
 
     The order is cut into partitions of at least about ``min_rows`` rows. Their totals, one row each, tell where
-    each begins, and each adds up its own rows. Whole rows are shuffled once, and no task holds a whole shard.
+    each begins, and each adds up its own rows. Whole rows are shuffled once, and no task holds a whole shard. End
+    the order with an id, as in ``["source", "doc_id"]``, and a dominant source is shared by many tasks too.
 
     Every row is placed, repeated ones too. Null keys come first, and rows with equal keys go by size. A size that
     is null or below 1 counts as 1. A row longer than the target can leave a shard empty. Columns with the added
@@ -43,15 +45,16 @@ def assign_shards(
     if shards < 1:
         raise ValueError("there must be at least one shard")
     measured = F.greatest((text_size() if size is None else size).cast("long"), F.lit(1))
-    keyed = rows.select(F.col(order).alias("key"), measured.alias("size"), F.struct("*").alias("row"))
-    sizes = materialize(keyed.drop("row"))
-    count = sizes.count()
-    cuts = even_cuts(sizes.where("key IS NOT NULL"), count, "key", useful_tasks(rows.sparkSession, count, min_rows))
-    part = _cuts_up_to(F.col("key"), cuts)
+    columns = [order] if isinstance(order, str) else order
+    key = F.struct(*[value.alias(f"key{n}") for n, value in enumerate([*map(F.col, columns), measured])])
+    keyed = rows.select(key.alias("key"), measured.alias("size"), F.struct("*").alias("row"))
+    sizes, figures = materialize_measured(keyed.drop("row"), rows=F.count("*"))
+    parts = useful_tasks(rows.sparkSession, figures["rows"], min_rows)
+    part = _partition_of_key(sizes, figures["rows"], parts)
     starts = materialize(_partition_starts(sizes.withColumn("part", part)))
 
     def placed(frame: DataFrame) -> DataFrame:
-        return _with_shard(frame.withColumn("part", part).repartitionById(len(cuts) + 1, "part"), starts, shards)
+        return _with_shard(frame.withColumn("part", part).repartitionById(parts, "part"), starts, shards)
 
     # One row per shard.
     firsts = F.broadcast(placed(sizes).groupBy("shard").agg(F.min("position").alias("first")))
@@ -62,27 +65,29 @@ def assign_shards(
     return slotted.select(row.alias("row")).select("row.*")
 
 
-def write_shards(documents: DataFrame, location: str, shards: int, *, order: str = "doc_id") -> None:
+def write_shards(documents: DataFrame, location: str, shards: int, *, order: str | Sequence[str] = "doc_id") -> None:
     """Write the result of ``assign_shards`` as Parquet to a new folder, with a subfolder ``shard=N`` for each."""
     with scratch_scope(documents.sparkSession):
         placed = assign_shards(documents, shards, order=order).sortWithinPartitions("shard", "slot")
         placed.write.partitionBy("shard").parquet(location)
 
 
-def _cuts_up_to(key: Column, cuts: Sequence) -> Column:
-    """How many of the ascending ``cuts`` are at most ``key``, by binary search."""
-    if not cuts:
-        return F.lit(0)
-    table, steps = F.lit(list(cuts)), F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+def _partition_of_key(sizes: DataFrame, count: int, parts: int) -> Column:
+    """Which of ``parts`` similar stretches of the order a ``key`` is in, by binary search among sampled cuts."""
+    sample = sizes.sample(min(_SAMPLED_PER_PARTITION * parts / max(count, 1), 1.0), seed=0)
+    picks = f"transform(sequence(1L, {parts - 1}), part -> get(keys, int(size(keys) * part div {parts})))"
+    (cuts,) = sample.selectExpr("sort_array(collect_list(key)) AS keys").select(F.to_json(F.expr(picks))).first()
+    table = F.sort_array(F.from_json(F.lit(cuts), ArrayType(sizes.schema["key"].dataType)))
+    steps = F.lit([1 << bit for bit in reversed(range(parts.bit_length()))])
 
     def advance(found: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(table, found + step) <= key, found + step).otherwise(found)
+        return F.when(F.try_element_at(table, found + step) <= F.col("key"), found + step).otherwise(found)
 
     return F.aggregate(steps, F.lit(0), advance)
 
 
 def _partition_starts(sizes: DataFrame) -> DataFrame:
-    """The rows and bytes before each partition, and the bytes of all. At most one row per shuffle partition."""
+    """The rows and bytes before each partition, and the bytes of all. One row for each, so never many."""
     totals = sizes.groupBy("part").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
     so_far = Window.orderBy("part")
     return totals.select(
