@@ -1,13 +1,13 @@
 """Find the documents that contain test items, so that a model is not trained on what it will be measured by.
 
 Every passage of every document is a BM25 query against the items. All items above a threshold are retrieved, and
-their question and answer are then looked for around the passage. The corpus is only scanned, never shuffled.
+their question and answer are then looked for around the passage. The search only scans the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.benchmark_index import FULL_SCORE, TERM_WORDS, index_blocks
-from tillhouse.llm.texts import Words, per_text, run_hashes, sorted_distinct, word_hashes
+from tillhouse.llm.texts import Words, per_text, run_hashes, sorted_distinct, utf8_bytes, word_hashes
 from tillhouse.llm.wand import InvertedIndex, retrieve
+from tillhouse.operators.joins import lookup
 from tillhouse.runtime.scratch import materialize
 
 _UP_TO_LAST_SENTENCE = r"(?s)^(.*(?:[.?!:]\s|\n))(?=\s*+\S)"
@@ -67,40 +68,52 @@ def find_leaks(documents: DataFrame, items: DataFrame, search: LeakSearch = Leak
     present and has a null overlap. Repeated items count once; repeated documents and null ids are treated like any
     other. Other columns are ignored. Without items all is clean, and no documents give an empty result.
     """
-    leak_type = _leak_type(items)
-    rows = documents.select("doc_id", "text", F.array().cast(leak_type).alias("leaks"))
-    for number, leaks in enumerate(_leak_columns(items, search)):
-        rows = (materialize(rows) if number else rows).withColumn("leaks", F.concat("leaks", leaks))
+    earlier, last = _search_blocks(documents, items, search)
+    rows = documents.select("doc_id", last.alias("leaks"), _text_digest().alias("digest"))
+    if earlier is not None:
+        both = lookup(rows, earlier, ["digest"], "left", spread_by="doc_id")
+        rows = both.withColumn("leaks", F.coalesce(F.concat("earlier", "leaks"), "leaks"))
     return rows.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), F.sort_array("leaks").alias("leaks"))
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The documents that ``find_leaks`` calls clean, with all their columns."""
-    for number, leaks in enumerate(_leak_columns(items, search)):
-        documents = (materialize(documents) if number else documents).where(F.size(leaks) == 0)
-    return documents
+    earlier, last = _search_blocks(documents, items, search)
+    if earlier is not None:
+        documents = documents.join(earlier, _text_digest() == earlier["digest"], "left_anti")
+    return documents.where(F.size(last) == 0)
 
 
-def _leak_type(items: DataFrame) -> str:
-    id_type = items.select("item_id").schema[0].dataType.simpleString()
-    return f"array<struct<item_id: {id_type}, score: double, question_overlap: double, answer_overlap: double>>"
-
+def _search_blocks(documents: DataFrame, items: DataFrame, search: LeakSearch) -> tuple[DataFrame | None, Column]:
+    """What has leaked from the ``earlier`` blocks, if any, by text ``digest``; and a column for the last block.
 
-def _leak_columns(items: DataFrame, search: LeakSearch) -> Iterator[Column]:
-    """For each block of the benchmark, a column of its items that have leaked into the text."""
+    The earlier ones are searched now, one after another, so that a task never holds more than one.
+    """
+    id_type = items.select("item_id").schema[0].dataType.simpleString()
+    leak_type = f"array<struct<item_id: {id_type}, score: double, question_overlap: double, answer_overlap: double>>"
+    blocks = index_blocks(items, search.passage_words // 2, search.min_item_words, search.block_words)
+    found, leaks = [], F.array().cast(leak_type)
+    for number, block in enumerate(blocks):
+        if number:
+            hits = documents.select(_text_digest().alias("digest"), leaks.alias("leaks")).where("size(leaks) > 0")
+            found.append(materialize(hits.distinct()))
+        leaks = per_text(partial(_leaks, block=block, search=search), leak_type)
+    if not found:
+        return None, leaks
+    by_text = reduce(DataFrame.union, found).groupBy("digest")
+    return materialize(by_text.agg(F.flatten(F.collect_list("leaks")).alias("earlier"))), leaks
 
-    def leaks_from(block: Broadcast) -> Column:
-        return per_text(lambda texts: _leaks(word_hashes(texts), block.value, search), _leak_type(items))
 
-    return map(leaks_from, index_blocks(items, search.passage_words // 2, search.min_item_words, search.block_words))
+def _text_digest() -> Column:
+    return F.sha2(utf8_bytes(), 256)
 
 
-def _leaks(words: Words, block: dict, search: LeakSearch) -> list[list[tuple]]:
+def _leaks(texts: list[bytes], block: Broadcast, search: LeakSearch) -> list[list[tuple]]:
     """For each text, its leaks. Of several passages with the same item, that with the most found words counts."""
-    best: list[dict[int, tuple]] = [{} for _ in words.bounds[1:]]
-    items = block["items"]
-    for text, start, entry, score in _retrieved(words, InvertedIndex(**block["index"]), search).tolist():
-        item = int(block["item_of_entry"][entry])
+    best: list[dict[int, tuple]] = [{} for _ in texts]
+    words, items = word_hashes(texts), block.value["items"]
+    for text, start, entry, score in _retrieved(words, InvertedIndex(**block.value["index"]), search).tolist():
+        item = int(block.value["item_of_entry"][entry])
         parts = [items[name][item].values.to_numpy() for name in ("question", "answer")]
         reach = sum(map(len, parts))
         around = words.of(text)[max(start - reach, 0) : start + search.passage_words + reach]
