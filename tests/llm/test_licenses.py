@@ -65,6 +65,7 @@ def test_notices_are_found_in_any_form_and_place(spark):
         "g.txt": ("(c) 2020 Example Works. All rights reserved.", "LicenseRef-Proprietary"),
         "h.txt": ("The baker lost a driving license under the bridge on the way to the market.", None),
         "i/COPYING": (GPL_OPENING, "GPL-2.0"),
+        "k.txt": (f"{prose(2)} Released under the MIT License. {prose(3)}", "MIT"),
         "j/license.py": ("def check(): pass", None),
     }
     found = scanned(spark, {path: text for path, (text, _) in cases.items()}, "license")

@@ -16,9 +16,9 @@ from tillhouse.runtime.scratch import materialize
 
 # SPDX's word for a licence that is there but was not recognised.
 UNRECOGNISED = "NOASSERTION"
+LEGAL_WORDS = r"(?i)licen[cs]|rights reserved|public domain|permission|redistribution|released under|cc[ -]by|cc0"
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser))?$"
-_LEGAL_WORDS = r"(?i)licen[cs]|rights reserved|public domain|permission|redistribution|released under|cc[ -]by|cc0"
 # A block comment, or consecutive lines that start with a comment mark. An unclosed comment runs to the end.
 _COMMENT = (
     r'(?ms)^[ \t]*+(?:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|""".*?(?:"""|\z))'
@@ -28,21 +28,23 @@ _COMMENT = (
 _WORD = r"\d++(?:\.\d++)*+|[\p{L}\p{N}]++"
 
 
-def scan_licenses(files: DataFrame, templates: DataFrame | None = None, *, min_similarity: float = 0.6) -> DataFrame:
+def scan_licenses(
+    files: DataFrame, templates: DataFrame | None = None, *, min_similarity: float = 0.6, cues: str = LEGAL_WORDS
+) -> DataFrame:
     """The licence of every file (``doc_id``, ``path``, ``text``), by ``templates`` (``license``, ``text``).
 
     Returns ``doc_id``, ``path``, ``license``, ``similarity`` (the cosine), ``origin`` and ``license_path`` (the file
     that states the licence). The origin is ``header``, ``license_file`` or ``inherited``; without a licence all four
-    are null. A header is any comment or line with legal wording, wherever it stands. Of a file's matches from
-    ``min_similarity``, the one that shares most with its template counts. A licence file that matches none is
-    ``NOASSERTION``, and hides the licences further up.
+    are null. A header is any comment, line or sentence in which the pattern ``cues`` occurs, wherever it stands. Of a
+    file's matches from ``min_similarity``, the one that shares most with its template counts. A licence file that
+    matches none is ``NOASSERTION``, and hides the licences further up.
 
     Ties go to the first licence, and then path, in alphabetical order. Null and empty texts have no notice, and long
     ones are searched whole. A file without a path inherits nothing. Repeated rows and null ids are each returned.
     Other columns are ignored, and an empty table gives an empty result.
     """
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    passages = _passages(F.col("text").cast("string"), is_license_file)
+    passages = _passages(F.col("text").cast("string"), is_license_file, cues)
     scanned = files.select("doc_id", "path", is_license_file.alias("is_license_file"), passages.alias("passages"))
     scanned = materialize(scanned.withColumn("file", F.monotonically_increasing_id()))
     templates = standard_templates(files.sparkSession) if templates is None else templates
@@ -90,20 +92,21 @@ def template_similarities(passages: DataFrame, templates: DataFrame) -> DataFram
     return pairs.agg(sums[0].alias("product"), sums[1].alias("similarity")).drop("template")
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """What could be a notice: a licence file and its paragraphs, and any file's comments and lines with legal words."""
+def _passages(text: Column, is_license_file: Column, cues: str) -> Column:
+    """What could be a notice: a licence file and its paragraphs, and any comment, line or sentence with a cue."""
 
     def legal(parts: Column) -> Column:
-        return F.filter(parts, lambda part: part.rlike(_LEGAL_WORDS))
+        return F.filter(parts, lambda part: part.rlike(cues))
 
     lines, comments = legal(F.split(text, "\n")), legal(F.regexp_extract_all(text, F.lit(_COMMENT), 0))
+    lines = F.concat(lines, legal(F.flatten(F.transform(lines, lambda line: F.split(line, r"(?<=[.!?]) ")))))
     of_license_file = F.concat(F.array(text), F.split(text, r"\n[ \t\r]*+\n"), lines)
-    return F.when(is_license_file, of_license_file).when(text.rlike(_LEGAL_WORDS), F.concat(comments, lines))
+    return F.when(is_license_file, of_license_file).when(text.rlike(cues), F.concat(comments, lines))
 
 
 def _best_per_file(scanned: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """Each distinct passage is compared once, however many files repeat it."""
-    uses = scanned.select("file", F.explode("passages").alias("text"))
+    uses = scanned.select("file", F.explode(F.array_distinct("passages")).alias("text"))
     uses = uses.withColumn("passage", F.unhex(F.sha2("text", 256)))
     similar = template_similarities(uses.select("passage", "text").distinct(), templates)
     close = similar.where(F.col("similarity") >= min_similarity)
