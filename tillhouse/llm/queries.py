@@ -83,7 +83,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives in scratch storage, with repeated payloads as revisits, and read them back."""
     location = new_location(spark, "archives")
     write_warc(read_corpus_table(spark, data_dir, "pages"), location)
-    return resolve_revisits(read_warc(spark, location).records).drop("url", "archive", "start")
+    return resolve_revisits(read_warc(spark, location, payloads=False).records).drop("url", "archive", "start")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,12 +89,13 @@ def write_warc(
     rename_files(written.where("name != new_name"), folder)
 
 
-def read_warc(spark: SparkSession, location: str, *, part_bytes: int = 64 << 20) -> Salvage:
+def read_warc(spark: SparkSession, location: str, *, payloads: bool = True, part_bytes: int = 64 << 20) -> Salvage:
     """Recover all sound records of the plain or gzipped archives under a folder, and log the bytes between them.
 
     Damage never fails the job and costs only the records it touches. A task takes ``part_bytes`` of an archive and
     finds its first record the way it finds the next one after damage, so a large archive is shared by many tasks, and
-    each holds about one record at a time. The result does not depend on the parts.
+    each holds about one record at a time. The result does not depend on the parts. It is kept in scratch storage, so
+    where an index is enough, leave out the ``payloads``: they are then checked and measured, but returned as null.
 
     Empty and hidden files hold nothing, repeated records are each returned, and no files give two empty tables.
     """
@@ -110,7 +111,8 @@ def read_warc(spark: SparkSession, location: str, *, part_bytes: int = 64 << 20)
         for name, size, start in zip(*batch.to_pydict().values()):
             with storage.open_input_file(f"/{name}") as file:
                 archive = ByteSource(size, lambda first, end: file.read_at(end - first, first))
-                yield from (_as_row(name, start, found) for found in salvage(archive, start, start + part_bytes))
+                for found in salvage(archive, start, start + part_bytes):
+                    yield _as_row(name, start, found) | ({} if payloads else {"payload": None})
 
     return _salvaged(parts.repartition(tasks), read_parts)
 
