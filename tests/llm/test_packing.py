@@ -15,7 +15,7 @@ from tillhouse.llm.packing import Piece, harmonic_bins, pack_documents, piece_le
 from tillhouse.llm.queries import VOCABULARY
 from tillhouse.llm.tokens import Encoder, vocabulary_path
 
-AWKWARD_PARTS = [*" \n\x0b\x1c\x85\xa0'Σİ\u0301e.", "'s", "12", "<|endoftext|>"]
+AWKWARD_PARTS = [*" \n\x01\x0b\x1c\x85\xa0'Σİ\u0301e.", "'s", "12", "<|endoftext|>"]
 
 
 def as_ids(packed):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +18,11 @@ from tillhouse.llm.texts import split_words
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 600_000
-_WORDS_PER_CALL = 2_000
+_ID_BYTES = TOKEN_TYPE.itemsize
+_CACHED_WORDS, _LONGEST_CACHED_WORD = 500_000, 40
+_WORDS_PER_CALL = 200
+# New words are encoded together, with a word between them that texts hardly ever have.
+_DIVIDER = b" \x01 "
 _PROBE = " It's a  Test,\tof 12 words;\nand\r\n\x0b\x0c \N{COMBINING ACUTE ACCENT}marks É !\n"
 
 
@@ -56,6 +61,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
+        self._divider = self._whole([_DIVIDER])[0]
         added = self._tokenizer.get_added_tokens_decoder().values()
         probe = [_PROBE.encode()]
         self.drops_white_space = self._by_word(probe) == self._whole(probe) and all(
@@ -66,24 +72,24 @@ class Encoder:
         return self._by_word(texts) if self.drops_white_space else self._whole(texts)
 
     def _whole(self, texts: list[bytes]) -> list[bytes]:
-        encoded = (self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
-        return [np.array(one.ids, TOKEN_TYPE).tobytes() for one in encoded]
+        # One text per call keeps the work on this thread, while the batch form spares the tracking of offsets.
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [np.array(encode([text.decode(errors="replace")])[0].ids, TOKEN_TYPE).tobytes() for text in texts]
 
     def _by_word(self, texts: list[bytes]) -> list[bytes]:
-        # Frequent words turn up early, so the latest are the ones to forget.
-        while len(self._known) > _CACHED_WORDS:
-            self._known.popitem()
         distinct, words = split_words(pa.array(texts, pa.large_binary()).view(pa.large_string()))
-        new = [word for word in distinct if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary()).take(words.values)
-        per_text = pa.LargeListArray.from_arrays(words.bounds, ids)
+        ids = list(map(self._known.get, distinct))
+        for places in batched((place for place, known in enumerate(ids) if known is None), _WORDS_PER_CALL):
+            new = [distinct[place] for place in places]
+            for place, word, encoded in zip(places, new, self._each(new)):
+                ids[place] = encoded
+                # Frequent words turn up early, so there is little to gain from making room for later ones.
+                if len(self._known) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
+                    self._known[word] = encoded
+        per_text = pa.LargeListArray.from_arrays(words.bounds, pa.array(ids, pa.large_binary()).take(words.values))
         return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
-    def _learn(self, words: list[bytes]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoded = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, TOKEN_TYPE).tobytes()
-        bounds = (np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * TOKEN_TYPE.itemsize).tolist()
-        self._known.update((word, ids[start:end]) for word, start, end in zip(words, bounds, bounds[1:]))
+    def _each(self, words: list[bytes]) -> list[bytes]:
+        parts = self._whole([_DIVIDER.join(words)])[0].split(self._divider) if len(self._divider) == _ID_BYTES else []
+        is_clear = len(parts) == len(words) and not any(len(part) % _ID_BYTES for part in parts)
+        return parts if is_clear else self._whole(words)
