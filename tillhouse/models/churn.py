@@ -1,32 +1,14 @@
-"""Who will stop buying: a logistic regression on the rhythm of each customer's purchases.
-
-The history teaches itself. It is cut at several earlier points; what each customer had done by such a point is an
-example, and whether they bought in the window after it is the label. The odds of buying are taken to grow in
-proportion to the window, so windows that a short history cuts off still teach a rate per day. The regression corrects
-a first guess made from each customer's own pace, and stays near that guess where examples are few.
-"""
+"""Who will stop buying: a logistic regression on the rhythm of each customer's purchases."""
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-from math import ceil
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import elapsed_days
 from tillhouse.functions.measures import ratio
+from tillhouse.models.purchases import chance_of_buying, purchase_examples
 from tillhouse.models.training import HOLDOUT_DAYS, Holdout
 from tillhouse.operators.ordering import with_running_totals
-from tillhouse.runtime.scratch import materialize, materialize_measured
-
-_INPUTS = 7
-# The pull of each weight towards zero, as much as that of some twenty examples.
-_RIDGE = 5.0
-_MAX_STEPS = 20
-# Sums of doubles differ in their last digits from run to run. Fitted weights are cut short of those.
-_DIGITS = 5
 
 
 def churn_probabilities(
@@ -37,18 +19,8 @@ def churn_probabilities(
     Labels come from so many ``training_points``, one horizon apart or spread evenly over a shorter history. Four
     horizons of 90 days span the seasons, so that none sets the general level of churn. Inputs use the whole history.
     """
-    days = history.groupBy("customer_id", elapsed_days("invoice_date", as_of).alias("age"))
-    visits = days.agg(F.sum("revenue").alias("revenue"), F.max("invoice_date").alias("time"))
-    usual_spend = F.avg(F.log1p(F.greatest("revenue", F.lit(0))))
-    visits, figures = materialize_measured(visits, span=F.max("age") + 1, spend=F.round(usual_spend, _DIGITS))
-    span = figures["span"] or 1
-    spacing = min(horizon_days, span / (training_points + 1))
-    points = sorted({ceil(spacing * number) for number in range(training_points + 1)})
-
-    timed = visits.withColumn("exact_age", (as_of - F.col("time")).cast("bigint") / 86_400)
-    examples = materialize(_examples(timed, points, span, horizon_days, figures["spend"] or 0.0))
-    log_odds = F.expr(_log_odds(_fit(examples.where("days_back > 0"))))
-    return examples.where("days_back = 0").select("customer_id", (1 / (1 + F.exp(log_odds))).alias("churn_probability"))
+    earlier, present = purchase_examples(history, as_of, horizon_days, training_points)
+    return present.select("customer_id", (1 - chance_of_buying(earlier)).alias("churn_probability"))
 
 
 def backtest_churn(split: Holdout, horizon_days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -72,55 +44,3 @@ def churn_quality(backtest: DataFrame) -> DataFrame:
         ratio(F.sum(left * (F.col("stayed_so_far") - stayed / 2)), F.sum(left * 1.0) * F.sum(stayed)).alias("roc_auc"),
         ratio(F.sum(left * (1 - probability) ** 2 + stayed * probability**2), customers).alias("squared_error"),
     )
-
-
-def _examples(visits: DataFrame, points: list[int], span: int, horizon_days: int, usual_spend: float) -> DataFrame:
-    """Per customer and point ``days_back`` from the end: the ``guess`` and ``inputs`` then, and if they ``bought``."""
-    back = F.col("days_back")
-    age = F.col("age") - back
-    known = age >= 0
-    customers = (
-        visits.withColumn("days_back", F.explode(F.lit(points)))
-        .groupBy("customer_id", "days_back")
-        .agg(
-            F.min(F.when(known, F.col("exact_age") - back)).alias("recency"),
-            F.max(F.when(known, F.col("exact_age") - back)).alias("tenure"),
-            F.count_if(known).alias("visits"),
-            F.count_if(known & (age < horizon_days)).alias("recent_visits"),
-            F.greatest(F.sum(F.when(known, F.col("revenue"))), F.lit(0)).alias("spend"),
-            (F.count_if(~known & (age >= -horizon_days)) > 0).cast("double").alias("bought"),
-        )
-        .where("visits > 0")
-    )
-    recency, tenure, visit_count = F.col("recency"), F.col("tenure"), F.col("visits")
-    # How many visits the silence since the last one would have held at the customer's earlier pace.
-    missed_visits = recency * (visit_count - 1) / (tenure - recency + horizon_days)
-    measures = (recency / horizon_days, tenure / horizon_days, "visits", "recent_visits", missed_visits)
-    inputs = F.array(F.lit(1.0), *map(F.log1p, measures), F.log1p("spend") - usual_spend)
-
-    window = F.when(back.between(1, horizon_days), back).otherwise(horizon_days)
-    pace = visit_count / (F.least(span - back, F.lit(horizon_days)) + horizon_days + recency)
-    guess = F.ln(window * pace / 2)
-    return customers.select("customer_id", "days_back", guess.alias("guess"), inputs.alias("inputs"), "bought")
-
-
-def _log_odds(weights: np.ndarray) -> str:
-    return "guess" + "".join(f" + inputs[{i}] * {weight:.{_DIGITS}f}D" for i, weight in enumerate(weights))
-
-
-def _fit(examples: DataFrame) -> np.ndarray:
-    """Newton's method, with one aggregate per step. Unlike MLlib's, it also takes no examples, or all of one kind."""
-    weights, pairs = np.zeros(_INPUTS), list(combinations_with_replacement(range(_INPUTS), 2))
-    sums = [f"sum((bought - chance) * inputs[{i}])" for i in range(_INPUTS)]
-    sums += [f"sum(chance * (1 - chance) * inputs[{i}] * inputs[{j}])" for i, j in pairs]
-    for _ in range(_MAX_STEPS):
-        scored = examples.withColumn("chance", F.expr(f"1 / (1 + exp(-({_log_odds(weights)})))"))
-        totals = np.array([value or 0.0 for value in scored.selectExpr(*sums).first()])
-        curvature = np.zeros((_INPUTS, _INPUTS))
-        rows, columns = zip(*pairs)
-        curvature[rows, columns] = curvature[columns, rows] = totals[_INPUTS:]
-        step = np.linalg.solve(curvature + _RIDGE * np.eye(_INPUTS), totals[:_INPUTS] - _RIDGE * weights)
-        weights += step / max(np.abs(step).max(), 1)
-        if np.abs(step).max() < 0.01:
-            break
-    return weights

@@ -14,6 +14,7 @@ from tillhouse.models.churn import backtest_churn, churn_probabilities, churn_qu
 from tillhouse.models.clusters import fit_clusters
 from tillhouse.models.forecast import backtest_forecast, forecast_ahead, forecast_quality
 from tillhouse.models.recommendations import recommend, recommendation_quality
+from tillhouse.models.spend import backtest_spend, spend_quality
 from tillhouse.models.training import hold_out, latest
 from tillhouse.operators.marts import customer_rfm
 from tillhouse.runtime.scratch import materialize
@@ -46,6 +47,13 @@ def churn_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_probabilities(staged, latest(staged, "invoice_date"))
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's spend in the latest 90 days, as expected from the sales before them and as it was."""
+    backtest = materialize(backtest_spend(hold_out(read_staged(spark, data_dir))))
+    _report("spend", spend_quality(backtest))
+    return backtest
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each customer that they had not bought 90 days before the latest sale."""
     split = hold_out(read_staged(spark, data_dir))
