@@ -80,6 +80,7 @@ _COLUMNS = {
     "landing_updates": {"file_name": "string", "content": "string"},
     "workbook_year1": _SHEET,
     "workbook_year2": {**_SHEET, "order_note": "string"},
+    "erasure_requests": {"request_id": "bigint", "customer_id": "bigint"},
 }
 
 # The last two codes sort one way by code point and the other way in UTF-16.
@@ -94,7 +95,7 @@ _Sale = namedtuple("_Sale", "invoice code name time customer country")
 
 
 def write_snapshot(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
-    """Write all seven tables of a snapshot. Those that are not given are empty."""
+    """Write all eight tables of a snapshot. Those that are not given are empty."""
     for name, columns in _COLUMNS.items():
         schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()})
         rows = [dict(zip(columns, row)) for row in tables.get(name, ())]
@@ -145,6 +146,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "landing_updates": list({**SECOND_DELIVERY, "wide.csv": "", "cut off.csv": content()}.items()),
         "workbook_year1": [(3 * n, *row) for n, row in enumerate(sheet[:100])],
         "workbook_year2": [(-n, *row, random.choice(_NAMES)) for n, row in enumerate(sheet[80:])],
+        "erasure_requests": list(enumerate([None, 0, -1, 1, 1, 3, 2**62])),
     }
 
 

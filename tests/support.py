@@ -28,6 +28,7 @@ SNAPSHOT_TABLES = (
     "landing_updates",
     "workbook_year1",
     "workbook_year2",
+    "erasure_requests",
 )
 _SPARK_TYPES = {"varchar": "string", "varchar[]": "array<string>", "integer": "int", "timestamp": "timestamp_ntz"}
 _using_duckdb = Lock()

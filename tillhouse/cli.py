@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tillhouse.audits.profiles import folder_header_drift
 from tillhouse.functions.parsing import TIME_FORMAT
 from tillhouse.plans.backfill import backfill, export_by_month
+from tillhouse.plans.corrections import FURTHER_TIME_FORMATS, recover_dates, reload_files
 from tillhouse.plans.daily import run_daily
+from tillhouse.plans.erasure import erase
 from tillhouse.plans.ingest import FAILED, ingest, summarize
 from tillhouse.plans.merge import merge_all
 from tillhouse.plans.publish import publish
@@ -95,6 +97,25 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     stored_totals(warehouse).show(truncate=False)
 
 
+def _reload(spark: SparkSession, options: Namespace) -> None:
+    """Load staged files again from their present content, and show or save the lines that changed."""
+    changes = reload_files(_warehouse(spark, options), _landing(spark, options))
+    _deliver("reloaded_lines", changes.where("change_kind != 'unchanged'"), options)
+
+
+def _recover(spark: SparkSession, options: Namespace) -> None:
+    """Try further time formats on the rows rejected for their date, and show or save the outcomes."""
+    formats = [*options.time_format, *FURTHER_TIME_FORMATS]
+    _deliver("recovered_dates", recover_dates(_warehouse(spark, options), formats), options)
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Write the warehouse anew without the customers who asked to be forgotten."""
+    requests, successor = spark.read.parquet(options.requests), Warehouse(spark, options.successor)
+    erase(_warehouse(spark, options), requests, successor).show(truncate=False)
+    print(f"Use {options.successor} from now on. The erasure is complete once you have deleted {options.warehouse}.")
+
+
 def _check(spark: SparkSession, options: Namespace) -> None:
     """Fail unless the stored star has unique keys, and a fact without nulls or orphans."""
     check_star(_warehouse(spark, options))
@@ -174,6 +195,8 @@ _OPTIONS = {
     "--incremental": {"action": "store_true", "help": "merge newly staged lines instead of rebuilding"},
     "--again": {"action": "store_true", "help": "take another look at files that staged nothing"},
     "--time-format": {"action": "append", "default": [TIME_FORMAT], "help": "also accept times like 'd/M/yyyy H:mm'"},
+    "--requests": {"required": True, "help": "Parquet table with the customer_id of each erasure request"},
+    "--successor": {"required": True, "help": "root folder of the new warehouse, which must not exist yet"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--every": {"help": "keep going at an interval such as '5 minutes' instead of stopping when idle"},
     "--table": {"choices": _TABLES_BY_NAME, "default": CUSTOMER_RFM.full_name},
@@ -191,6 +214,9 @@ _COMMANDS = {
     "ingest": (_ingest, "--warehouse", "--landing", "--recursive", "--rows"),
     "validate": (_validate, "--warehouse", "--time-format", "--again"),
     "refresh": (_refresh, "--warehouse", "--incremental"),
+    "reload": (_reload, "--warehouse", "--landing", "--recursive", "--output", "--rows"),
+    "recover": (_recover, "--warehouse", "--time-format", "--output", "--rows"),
+    "erase": (_erase, "--warehouse", "--requests", "--successor"),
     "check": (_check, "--warehouse"),
     "export": (_export, "sheets", "--landing", "--rows"),
     "backfill": (_backfill, "sheets", "--warehouse", "--landing"),

@@ -18,7 +18,9 @@ from tillhouse.operators.quality import classify
 from tillhouse.operators.staging import continue_load_order, new_lines, source_files, typed_values, unstaged_rows
 from tillhouse.plans import merge
 from tillhouse.plans.backfill import WORKBOOK_ORDER, backfill, combine_sheets, export_by_month
+from tillhouse.plans.corrections import recover_dates, reload_files
 from tillhouse.plans.daily import run_daily
+from tillhouse.plans.erasure import erase
 from tillhouse.plans.ingest import ingest, summarize
 from tillhouse.plans.publish import publish
 from tillhouse.plans.rebuild import (
@@ -31,7 +33,7 @@ from tillhouse.plans.rebuild import (
 from tillhouse.plans.recovery import run_with_stops
 from tillhouse.plans.validate import quarantine, quarantine_unstorable, validate
 from tillhouse.runtime.parallel import concurrently
-from tillhouse.runtime.scratch import materialize, scratch_scope
+from tillhouse.runtime.scratch import materialize, new_location, scratch_scope
 from tillhouse.schemas import (
     CUSTOMER_RFM,
     DIM_CUSTOMER,
@@ -57,6 +59,7 @@ from tillhouse.sources.snapshot import (
     new_landing,
     new_warehouse,
     read_archive,
+    read_erasure_requests,
     read_raw,
     read_sheets,
     read_staged,
@@ -260,6 +263,29 @@ def merge_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(warehouse, CUSTOMER_RFM)
 
 
+def reload_corrected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What happens to each staged line when its landing file is loaded again from its present content."""
+    return reload_files(*_with_delivery(spark, data_dir, SALES_RAW, SALES_VALID))
+
+
+def recover_rejected_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each row that validation rejects for its date, when further time formats are tried."""
+    warehouse = restore(new_warehouse(spark), data_dir, SALES_VALID)
+    validate(warehouse, read_raw(spark, data_dir))
+    return recover_dates(warehouse)
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each table loses when the customers who asked to be forgotten are erased."""
+    successor, report, raw = new_warehouse(spark), new_location(spark, "erasure"), read_raw(spark, data_dir)
+    # The earlier warehouse is scratch of this call, and goes at the end of the block.
+    with scratch_scope(spark):
+        warehouse = restore(new_warehouse(spark), data_dir, SALES_RAW, SALES_VALID)
+        reject = partial(quarantine, warehouse, classify(raw), replacing=source_files(raw))
+        concurrently(spark, reject, partial(rebuild, warehouse))
+        return materialize(erase(warehouse, read_erasure_requests(spark, data_dir), successor), report)
+
+
 def export_monthly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source sheets written as monthly landing files, and read back from those."""
     sheets, folder = read_sheets(spark, data_dir), new_landing(spark).folder

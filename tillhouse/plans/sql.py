@@ -226,21 +226,21 @@ FROM ({CLASSIFIED_ROWS}) WHERE reject_reason IS NULL AND NOT {FITS_STAGING}
 """
 ADDED_LINES = _added_lines_of("sales_raw")
 
-_EXTENDED_STAGING = _staging_after("sales_raw")
-MERGED_FACT_SALES = fact_of(_EXTENDED_STAGING)
-MERGED_DIM_CUSTOMER = dim_customer_of(_EXTENDED_STAGING)
-MERGED_CUSTOMER_RFM = customer_rfm_of(_EXTENDED_STAGING)
+EXTENDED_STAGING = _staging_after("sales_raw")
+MERGED_FACT_SALES = fact_of(EXTENDED_STAGING)
+MERGED_DIM_CUSTOMER = dim_customer_of(EXTENDED_STAGING)
+MERGED_CUSTOMER_RFM = customer_rfm_of(EXTENDED_STAGING)
 MERGED_DIM_PRODUCT = f"""
 SELECT stock_code, merged.description,
        CASE WHEN earlier.stock_code IS NULL THEN 'inserted'
             WHEN earlier.description IS DISTINCT FROM merged.description THEN 'updated'
             ELSE 'unchanged' END AS change_kind
-FROM ({dim_product_of(_EXTENDED_STAGING)}) merged LEFT JOIN ({DIM_PRODUCT}) earlier USING (stock_code)
+FROM ({dim_product_of(EXTENDED_STAGING)}) merged LEFT JOIN ({DIM_PRODUCT}) earlier USING (stock_code)
 """
 MERGED_SALES_MONTHLY = f"""
 SELECT merged.*, {money("merged.revenue - coalesce(earlier.revenue, 0)")} AS added_revenue,
        merged.order_count - coalesce(earlier.order_count, 0) AS added_orders
-FROM ({sales_monthly_of(_EXTENDED_STAGING)}) merged LEFT JOIN ({SALES_MONTHLY}) earlier USING (month_key)
+FROM ({sales_monthly_of(EXTENDED_STAGING)}) merged LEFT JOIN ({SALES_MONTHLY}) earlier USING (month_key)
 """
 
 _LOGGED_AS_LOADED = "SELECT source_file FROM ingestion_log WHERE status = 'success'"
@@ -320,3 +320,58 @@ WITH raw AS (
     FROM ({EXPORTED_LINES}))
 {customer_rfm_of(f"({_first_lines_of('raw')})")}
 """
+
+_LINE_KEY = "invoice_no, stock_code, invoice_date"
+_LINE_VALUES = "struct_pack(description, quantity, unit_price, customer_id, country, revenue, source_file)"
+RELOADED_LINES = f"""
+WITH taken AS (
+    SELECT * FROM ({_file_outcomes_of("landing_files", "''")}) SEMI JOIN sales_valid USING (source_file)
+    WHERE outcome = 'loaded'),
+raw AS (
+    SELECT row_number() OVER (ORDER BY source_file, record_no) AS id, source_file, {_BOUND_FIELDS}
+    FROM ({csv_records_of("landing_files")}) JOIN taken ON file_name = source_file WHERE record_no > 0),
+earlier AS (SELECT {_LINE_KEY}, {_LINE_VALUES} AS was FROM sales_valid SEMI JOIN taken USING (source_file)),
+others AS (SELECT * FROM sales_valid ANTI JOIN taken USING (source_file)),
+later AS (
+    SELECT {_LINE_KEY}, {_LINE_VALUES} AS now FROM ({_first_lines_of("raw")}) ANTI JOIN others USING ({_LINE_KEY}))
+SELECT {_LINE_KEY}, coalesce(now.source_file, was.source_file) AS source_file,
+       CASE WHEN now IS NULL THEN 'deleted' WHEN was IS NULL THEN 'inserted'
+            WHEN was IS DISTINCT FROM now THEN 'updated' ELSE 'unchanged' END AS change_kind,
+       was.revenue AS old_revenue, now.revenue AS new_revenue
+FROM earlier FULL JOIN later USING ({_LINE_KEY})
+"""
+
+RECOVERED_DATES = rf"""
+WITH shaped AS (
+    SELECT id, {FIELDS}, source_file, regexp_replace(invoice_date, '[0-9]', '9', 'g') AS shape
+    FROM ({classified_of(unstaged_of("sales_raw"))}) WHERE reject_reason = 'invalid_invoice_date'),
+retried AS (
+    SELECT * REPLACE (CASE shape
+        WHEN '9999-99-99T99:99:99' THEN replace(invoice_date, 'T', ' ')
+        WHEN '9999-99-99 99:99' THEN invoice_date || ':00'
+        WHEN '9999-99-99' THEN invoice_date || ' 00:00:00'
+        WHEN '99/99/9999 99:99' THEN regexp_replace(invoice_date, '(..)/(..)/(....)(.*)', '\3-\2-\1\4:00')
+        END AS invoice_date)
+    FROM shaped),
+added AS (SELECT raw_id, revenue FROM ({_first_lines_of("retried")}) ANTI JOIN {EXTENDED_STAGING} USING ({_LINE_KEY}))
+SELECT id AS raw_id, t AS invoice_date,
+       coalesce(reject_reason, if(NOT {FITS_STAGING}, 'unstorable', if(revenue IS NULL, 'duplicate', 'staged')))
+           AS outcome,
+       revenue
+FROM ({classified_of("retried")}) LEFT JOIN added ON added.raw_id = id
+"""
+
+_IS_KEPT = "NOT coalesce({} IN (SELECT customer_id FROM erasure_requests), false)"
+ERASED_ROW_COUNTS = f"""
+WITH remaining AS (SELECT * FROM sales_valid WHERE {_IS_KEPT.format("customer_id")}),
+raw AS (SELECT reject_reason, {_IS_KEPT.format("trunc(c)::BIGINT")} AS is_kept FROM ({CLASSIFIED_ROWS})),
+counts(table_name, rows_before, rows_after, revenue_after) AS (
+    SELECT table_name, earlier.row_count, later.row_count, later.revenue
+    FROM ({DERIVED_TABLE_TOTALS}) earlier JOIN ({_derived_totals_of("remaining")}) later USING (table_name)
+    UNION ALL SELECT 'raw.sales_raw', count(*), count(*) FILTER (is_kept), NULL FROM raw
+    UNION ALL SELECT 'staging.rejected_records', count(reject_reason), count(reject_reason) FILTER (is_kept), NULL
+    FROM raw
+    UNION ALL SELECT 'staging.sales_valid', (SELECT count(*) FROM sales_valid), count(*), sum(revenue)::DECIMAL(24,2)
+    FROM remaining)
+SELECT table_name, rows_before, rows_before - rows_after AS rows_removed, rows_after, revenue_after FROM counts
+"""

@@ -121,6 +121,7 @@ SALES_VALID = Table(
     partition=DatePartition("sale_month", "trunc(CAST(invoice_date AS DATE), 'MM')"),
     sequence="load_seq",
     is_ledger=True,
+    in_steps=True,
 )
 
 # A rejected or unstorable line keeps the id of its raw row.

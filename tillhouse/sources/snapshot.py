@@ -75,6 +75,10 @@ def read_archive(spark: SparkSession, data_dir: str, name: str = LANDING_FILES)
     return spark.read.schema("file_name string, content string").parquet(_path(spark, data_dir, name))
 
 
+def read_erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema("customer_id bigint").parquet(_path(spark, data_dir, "erasure_requests"))
+
+
 def read_sheets(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [spark.read.parquet(_path(spark, data_dir, name)) for name in SHEETS]
 

@@ -113,11 +113,14 @@ class Warehouse:
         return self._ledger_note(table).read().get("superseded", [])
 
     def highest(self, table: Table) -> int | None:
-        """The highest value that a table's sequence has reached. Only a write that was cut short costs a scan."""
+        """The highest value that a table's sequence has reached. Only a write that was cut short costs a scan.
+
+        A derived table has none if staged lines that it accounts for have since been withdrawn.
+        """
         noted = self._ledger_note(table).read() if table.is_ledger else self._edition(table)
         if table.is_ledger and noted.get("is_growing"):
             return _greatest(noted["highest"], self.read(table).agg(F.max(table.sequence)).first()[0])
-        return noted.get("highest")
+        return None if noted.get("is_outdated") else noted.get("highest")
 
     def released_rows(self, table: Table) -> int | None:
         """How many rows a table other than a ledger has, or None if it has never been released."""
@@ -151,7 +154,7 @@ class Warehouse:
             note.update({"highest": before, "is_growing": True})
             folder = self._home(table) / _new_step() if table.in_steps else self._home(table)
             written = _write(table, rows, folder, "append", clustered)
-            note.update({"highest": _greatest(before, written["highest"]), "is_growing": False})
+            note.update({"highest": _greatest(before, written["highest"], up_to), "is_growing": False})
         elif self.is_complete(table):
             with self.new_release() as draft:
                 draft._extend(table, rows, clustered, up_to)
@@ -185,10 +188,11 @@ class Warehouse:
             self.supersede(table, files.select("source_file"), F.col("source_file").between(first, last))
         self.append(table, rows, clustered=True)
 
-    def supersede(self, table: Table, keys: DataFrame, among: Column) -> None:
+    def supersede(self, table: Table, keys: DataFrame, among: Column, successors: DataFrame | None = None) -> None:
         """Withdraw the rows of a ledger in steps that match one of the distinct ``keys``, all of which are ``among``.
 
         Their folders, which normally are none, stop counting at the moment that a copy of their other rows begins to.
+        Any ``successors`` of the withdrawn rows appear at the same moment.
         """
         stored, folder = self._scan(table), F.expr(_folder_name(table))
         leaving = lookup(stored.where(among), keys, keys.columns, "left_semi", spread_by=table.sequence)
@@ -197,7 +201,12 @@ class Warehouse:
             note.update({"superseded": [*earlier, step]})
             neighbours = stored.where(folder.isin(affected))
             kept = lookup(neighbours, keys, keys.columns, "left_anti", spread_by=table.sequence)
+            if successors is not None:
+                kept = kept.select(*table.columns).union(successors.select(*table.columns))
             _write(table, kept, self._home(table) / step, "append", clustered=True)
+            if table is SALES_VALID:
+                editions = self._releases.read()
+                self._releases.update({name: {**edition, "is_outdated": True} for name, edition in editions.items()})
             note.update({"superseded": [*earlier, *sorted(affected)]})
 
     def _extend(self, table: Table, rows: DataFrame, clustered: bool, up_to: int | None) -> None:

@@ -18,8 +18,9 @@ from tillhouse.functions.dates import day_of, month_key, month_of
 from tillhouse.functions.measures import ratio, total
 from tillhouse.operators.marts import latest_purchase, rfm_columns, with_average_order_value
 from tillhouse.operators.quality import classify
-from tillhouse.schemas import CUSTOMER_RFM, LOAD_STEP, REJECT_RATES, SALES_MONTHLY, SALES_RAW
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.runtime.files import Folder, Note
+from tillhouse.schemas import CUSTOMER_RFM, LOAD_STEP, REJECT_RATES, SALES_MONTHLY, SALES_RAW, SALES_VALID
+from tillhouse.sources.warehouse import Warehouse, WarehouseError
 from tillhouse.streaming.runner import start, state_layout
 
 _BATCHES_THINNED_TOGETHER = 100
@@ -29,7 +30,8 @@ def stream_sales_monthly(
     warehouse: Warehouse, staged: DataFrame, checkpoint: str, *, every: str | None = None, partitions: int | None = None
 ) -> StreamingQuery:
     """Store the monthly mart anew after each increment of staged lines."""
-    lines = staged.select(month_of("invoice_date").alias("month"), "invoice_no", "revenue")
+    standing = _standing_lines(warehouse, staged, checkpoint)
+    lines = standing.select(month_of("invoice_date").alias("month"), "invoice_no", "revenue")
     months = _with_order_marks(lines, "month").groupBy("month")
     totals = months.agg(total("revenue").alias("revenue"), F.count("opens_order").alias("order_count"))
 
@@ -50,7 +52,8 @@ def stream_customer_rfm(
     A new sale moves everyone's recency, so the mart is written whole. Nothing else is, and no customer is shuffled
     who did not buy.
     """
-    lines = staged.select("customer_id", "invoice_no", "invoice_date", "revenue")
+    standing = _standing_lines(warehouse, staged, checkpoint)
+    lines = standing.select("customer_id", "invoice_no", "invoice_date", "revenue")
     customers = _with_order_marks(lines, "customer_id").groupBy("customer_id")
     totals = customers.agg(
         F.max("invoice_date").alias("last_purchase"),
@@ -89,6 +92,16 @@ def stream_reject_rates(
         return start(counts, store, checkpoint, mode="complete", every=every)
 
 
+def _standing_lines(warehouse: Warehouse, staged: DataFrame, checkpoint: str) -> DataFrame:
+    """The lines that have not been withdrawn. Totals cannot give a line back, so a stream does not outlive that."""
+    note, superseded = Note(Folder(warehouse.spark, checkpoint), "staging"), warehouse.superseded_folders(SALES_VALID)
+    if not note.read():
+        note.update({"superseded": superseded})
+    elif note.read()["superseded"] != superseded:
+        raise WarehouseError("staged lines were withdrawn since this stream began; start it with a new checkpoint")
+    return staged.where(warehouse.visible_rows(SALES_VALID))
+
+
 def _with_order_marks(lines: DataFrame, key: str) -> DataFrame:
     """The lines, plus one row marked ``opens_order`` when an invoice first appears under a key.
 
