@@ -1,3 +1,3 @@
 """Tillhouse: a retail sales warehouse on Spark, from landing CSV files to marts and reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
