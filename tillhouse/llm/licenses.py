@@ -6,7 +6,7 @@ marks and line breaks do not matter. Built-in functions only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.license_templates import standard_templates
@@ -77,19 +77,22 @@ def template_similarities(passages: DataFrame, templates: DataFrame) -> DataFram
     size = counted.select("license", "template").distinct().count()
     rarity = materialize(counted.groupBy("term").agg((1 + F.ln((1 + size) / (1 + F.count("*")))).alias("rarity")))
 
-    def vectors(terms: DataFrame, *keys: str) -> DataFrame:
-        weight = F.col("weight") * F.coalesce("rarity", F.lit(1.0))
-        length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*keys)))
+    def vectors(terms: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
         weighed = lookup(terms, rarity, ["term"], "left", spread_by=keys[-1])
-        return weighed.select(*keys, "term", weight.alias("weight"), (weight / length).alias("unit"))
-
-    postings = vectors(counted, "license", "template").groupBy("term")
-    postings = postings.agg(F.collect_list(F.struct("license", "template", "weight", "unit")).alias("postings"))
-    shared = lookup(vectors(_term_weights(passages, "passage"), "passage"), postings, ["term"], spread_by="passage")
-    pairs = shared.withColumn("other", F.explode("postings")).groupBy("passage", "other.license", "other.template")
+        weights = materialize(weighed.selectExpr(*keys, "term", "weight * coalesce(rarity, 1) AS weight"))
+        return weights, weights.groupBy(*keys).agg(F.expr("sqrt(sum(weight * weight))").alias(f"{keys[-1]}_length"))
+
+    template_terms, template_lengths = vectors(counted, "license", "template")
+    passage_terms, passage_lengths = vectors(_term_weights(passages, "passage"), "passage")
+    posting = F.struct("license", "template", F.col("weight").alias("other"))
+    postings = template_terms.groupBy("term").agg(F.collect_list(posting).alias("postings"))
+    shared = lookup(passage_terms, postings, ["term"], spread_by="passage").select("*", F.inline("postings"))
+    pairs = shared.groupBy("passage", "license", "template").agg(F.expr("sum(weight * other)").alias("product"))
+    pairs = pairs.join(passage_lengths, "passage")
+    scaled = lookup(pairs, template_lengths, ["license", "template"], spread_by="passage")
     # Rounding keeps the order of addition from breaking ties.
-    sums = [F.round(F.sum(F.col(name) * F.col(f"other.{name}")), 9) for name in ("weight", "unit")]
-    return pairs.agg(sums[0].alias("product"), sums[1].alias("similarity")).drop("template")
+    cosine = "round(product / passage_length / template_length, 9) AS similarity"
+    return scaled.selectExpr("passage", "license", "round(product, 9) AS product", cosine)
 
 
 def _passages(text: Column, is_license_file: Column, cues: str) -> Column:
