@@ -12,6 +12,7 @@ import corpus_pipeline
 from tests.llm.corpus import documents, odd_documents
 from tests.support import assert_matches_sql, executed_plans, rows_of
 from tillhouse.llm import queries, sql
+from tillhouse.llm.decontamination import find_leaks
 from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.simhash import fingerprint
 from tillhouse.llm.urls import judge_urls
@@ -90,6 +91,14 @@ def test_leaks_are_the_documents_that_hold_an_item(spark, planted):
     assert rows_of(queries.benchmark_leaks(spark, folder), "doc_id", "item_ids") == expected
 
 
+def test_any_13_words_of_an_item_are_a_leak(spark, snapshots):
+    items = rows_of(queries.read_corpus_table(spark, snapshots["sf0.1"], "benchmark"))
+    words = [(item_id, text.split()) for item_id, text in items]
+    excerpts = [(n, " ".join(item[start : start + 13])) for n, item in words for start in range(len(item) - 12)]
+    found = find_leaks(documents(spark, excerpts), queries.benchmark_items(spark, snapshots["sf0.1"]))
+    assert found.where("array_contains(leaks.item_id, doc_id)").count() == len(excerpts) > 1000
+
+
 def test_sharding_and_the_licence_and_url_scans_run_no_python(spark, planted):
     docs, pages = (queries.read_corpus_table(spark, planted[0], name) for name in ("documents", "pages"))
     with executed_plans(spark) as plans:

@@ -93,6 +93,12 @@ def test_part_of_a_long_item_is_found_and_no_leak_spans_two_documents(spark):
     assert leaked_items(find_leaks(documents(spark, enumerate(texts)).coalesce(1), items)) == {0: [1]}
 
 
+def test_a_long_repetitive_item_in_a_long_document_is_verified_once(spark):
+    text = "again and again " * 50_000
+    found = find_leaks(documents(spark, [(1, text)]), documents(spark, [(7, text, None)], ITEMS))
+    assert [tuple(leak) for leak in found.first().leaks] == [(7, 1.0, 1.0, None)]
+
+
 def test_the_last_sentence_is_the_answer(spark):
     texts = ["One. Two? Three. ", "Only one.", "Line\nend", None]
     split = questions_and_answers(documents(spark, enumerate(texts), "item_id long, text string"))

@@ -82,4 +82,10 @@ def _block(items: pa.Table, postings: pa.Table) -> dict:
     item, part, term, impact = (postings[name].to_numpy() for name in ("item", "part", "term", "impact"))
     parts = part.max(initial=0) + 1
     entries, entry = np.unique(items["item"].to_numpy().searchsorted(item) * parts + part, return_inverse=True)
-    return {"index": build_index(term, entry, impact)._asdict(), "item_of_entry": entries // parts, "items": items}
+
+    # An item that repeats itself has equal entries. Each would be retrieved by the same passages, so one is enough.
+    checksums = np.zeros(len(entries), np.int64)
+    np.add.at(checksums, entry, term * (2 * impact + 1))
+    needed = np.isin(entry, np.unique(np.column_stack([entries // parts, checksums]), axis=0, return_index=True)[1])
+    index = build_index(term[needed], entry[needed], impact[needed])
+    return {"index": index._asdict(), "item_of_entry": entries // parts, "items": items}

@@ -11,6 +11,7 @@ from functools import partial, reduce
 from math import ceil
 
 import numpy as np
+import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ class LeakSearch:
     """What counts as a leak, and how much of the benchmark a task holds.
 
     - ``passage_words``: passages overlap by half, so any entry of up to half this length lies whole in one.
-    - ``min_score``: an entry is retrieved from this share of the BM25 score that its own text would get.
+    - ``min_score``: an entry is retrieved from this share of the BM25 score that its own text would get. The
+      default is a little below what ``telling_words`` of the longest entry score.
     - ``run_words``: a word of an item is found if it is in a run of so many words that the document has too.
     - ``min_overlap``: a question or answer is present from this share of found words.
     - ``telling_words``: so many found words are no accident, even if they are only part of an item.
@@ -38,7 +40,7 @@ class LeakSearch:
     """
 
     passage_words: int = 128
-    min_score: float = 0.2
+    min_score: float = 0.15
     run_words: int = 4
     min_overlap: float = 0.5
     telling_words: int = 13
@@ -61,8 +63,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, search: LeakSearch = Leak
     """One row per document, with the items (``item_id``, ``question``, ``answer``) that have leaked into it.
 
     Returns ``doc_id``, ``contaminated`` and ``leaks``, each with its ``item_id``, ``score``, ``question_overlap`` and
-    ``answer_overlap``. An item has leaked if its question and its answer are both present near one passage, or if a
-    telling number of its words is. Case, Unicode form, punctuation and spacing do not count.
+    ``answer_overlap``. An item has leaked if its question and its answer are both present where it was retrieved, or
+    if a telling number of its words is. Case, Unicode form, punctuation and spacing do not count.
 
     Null and empty documents are clean, and long ones are searched whole. An item's null or empty part need not be
     present and has a null overlap. Repeated items count once; repeated documents and null ids are treated like any
@@ -109,25 +111,26 @@ def _text_digest() -> Column:
 
 
 def _leaks(texts: list[bytes], block: Broadcast, search: LeakSearch) -> list[list[tuple]]:
-    """For each text, its leaks. Of several passages with the same item, that with the most found words counts."""
-    best: list[dict[int, tuple]] = [{} for _ in texts]
-    words, items = word_hashes(texts), block.value["items"]
-    for text, start, entry, score in _retrieved(words, InvertedIndex(**block.value["index"]), search).tolist():
-        item = int(block.value["item_of_entry"][entry])
+    """For each text, its leaks. An item is verified once, from the first to the last passage that retrieves it."""
+    words, items, leaks = word_hashes(texts), block.value["items"], [[] for _ in texts]
+    hits = _retrieved(words, InvertedIndex(**block.value["index"]), search)
+    candidates = hits.assign(item=block.value["item_of_entry"][hits["entry"]]).groupby(["text", "item"])
+    stretches = candidates.agg(first=("start", "min"), last=("start", "max"), score=("score", "max"))
+    for (text, item), first, last, score in stretches.itertuples():
         parts = [items[name][item].values.to_numpy() for name in ("question", "answer")]
         reach = sum(map(len, parts))
-        around = words.of(text)[max(start - reach, 0) : start + search.passage_words + reach]
-        found = [_found_words(part, around, search.run_words) for part in parts]
-        overlaps = [count / len(part) if len(part) else None for count, part in zip(found, parts)]
+        around = words.of(text)[max(first - reach, 0) : last + search.passage_words + reach]
+        whole, *apart = (_found_words(part, around, search.run_words) for part in (np.concatenate(parts), *parts))
+        found = whole | np.concatenate(apart)
+        overlaps = [float(marks.mean()) if len(marks) else None for marks in np.split(found, [len(parts[0])])]
         present = all(overlap is None or overlap >= search.min_overlap for overlap in overlaps)
-        if present or sum(found) >= search.telling_words:
-            leak = (sum(found), score / FULL_SCORE, *overlaps)
-            best[text][item] = max(leak, best[text].get(item, leak))
-    return [[(items["item_id"][item].as_py(), *leak[1:]) for item, leak in leaks.items()] for leaks in best]
+        if present or found.sum() >= search.telling_words:
+            leaks[text].append((items["item_id"][item].as_py(), min(score / FULL_SCORE, 1.0), *overlaps))
+    return leaks
 
 
-def _retrieved(words: Words, index: InvertedIndex, search: LeakSearch) -> np.ndarray:
-    """A row (text, first word of the passage, entry, score) for each entry that a passage retrieves."""
+def _retrieved(words: Words, index: InvertedIndex, search: LeakSearch) -> pd.DataFrame:
+    """Each ``entry`` that a passage retrieves, with the ``text``, the passage's ``start`` in it, and the ``score``."""
     stride, terms = search.passage_words // 2, max(len(index.terms), 1)
     known = index.terms.get_indexer(run_hashes(words.values, TERM_WORDS))
     position = np.flatnonzero(known >= 0)
@@ -141,14 +144,14 @@ def _retrieved(words: Words, index: InvertedIndex, search: LeakSearch) -> np.nda
     passage, term = np.divmod(sorted_distinct(np.append(pairs, pairs[latest > text_start] - stride * terms)), terms)
     passage, entry, score = retrieve(index, passage, term, ceil(search.min_score * FULL_SCORE)).T
     text = words.bounds.searchsorted(passage, "right") - 1
-    return np.column_stack([text, passage - words.bounds[text], entry, np.minimum(score, FULL_SCORE)])
+    return pd.DataFrame({"text": text, "start": passage - words.bounds[text], "entry": entry, "score": score})
 
 
-def _found_words(part: np.ndarray, around: np.ndarray, run_words: int) -> int:
-    """How many words of a question or answer lie in runs that also occur ``around``. A short one is a single run."""
+def _found_words(part: np.ndarray, around: np.ndarray, run_words: int) -> np.ndarray:
+    """Which words of an item, or of a part of it, lie in runs that also occur ``around``. A short part is one run."""
     length = min(run_words, len(part))
     if not length:
-        return 0
-    seen = set(run_hashes(around, length).tolist())
-    shared = [run in seen for run in run_hashes(part, length).tolist()]
-    return int(np.count_nonzero(np.convolve(shared, np.ones(length))))
+        return np.zeros(0, bool)
+    seen, runs = np.sort(run_hashes(around, length)), run_hashes(part, length)
+    shared = seen.searchsorted(runs, "right") - seen.searchsorted(runs)
+    return np.convolve(shared, np.ones(length)) > 0
