@@ -66,6 +66,7 @@ def test_crowded_buckets_and_small_tasks_change_nothing(spark):
     dense = [signed(sum(bits)) for bits in product(*[(0, 1 << bit) for bit in (1, 5, 9, 40, 50, 63)])]
     with settings(spark, AS_IF_LARGE):
         assert_roots_are_exact(spark, sharing_a_half + dense, 3, bucket_limit=6, links_per_task=5000)
+    assert_roots_are_exact(spark, sharing_a_half + dense, 3, links_per_task=100)
 
 
 def test_groups_equal_brute_force_and_hold_the_planted_copies(spark):

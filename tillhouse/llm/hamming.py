@@ -123,19 +123,24 @@ def _thinned(links: DataFrame, links_per_task: int) -> DataFrame:
 
 
 def _as_stars(pairs: Iterable[np.ndarray], limit: int) -> Iterator[pa.RecordBatch]:
-    """Replace links, about ``limit`` at a time, by one from each node to the lowest node they connect it to."""
+    """Replace links by one from each node to the lowest it is connected to, holding about ``limit`` at most.
+
+    Those of a dense group shrink so much that they can stay and absorb the next ones.
+    """
     held, count = [], 0
     for ends in pairs:
         held.append(ends)
         count += ends.shape[1]
         if count >= limit:
-            yield _stars(np.hstack(held))
-            held, count = [], 0
+            held = [_stars(np.hstack(held))]
+            if held[0].shape[1] > limit // 2:
+                yield pa.record_batch([*held.pop()], ["high", "low"])
+            count = sum(stars.shape[1] for stars in held)
     if count:
-        yield _stars(np.hstack(held))
+        yield pa.record_batch([*_stars(np.hstack(held))], ["high", "low"])
 
 
-def _stars(links: np.ndarray) -> pa.RecordBatch:
+def _stars(links: np.ndarray) -> np.ndarray:
     nodes, positions = np.unique(links, return_inverse=True)
     ends, root = positions.reshape(2, -1), np.arange(len(nodes))
     while ends.size:
@@ -145,4 +150,4 @@ def _stars(links: np.ndarray) -> pa.RecordBatch:
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
     attached = nodes[root] != nodes
-    return pa.record_batch({"high": nodes[attached], "low": nodes[root[attached]]})
+    return np.stack([nodes[attached], nodes[root[attached]]])
