@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import closing
 from copy import copy
 from functools import cache
+from threading import Lock
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject, JVMView, get_java_class
@@ -22,6 +23,7 @@ _GETTERS = (
     ("FileStatus.getLen",),
     ("FileStatus.getModificationTime",),
 )
+_updating_note = Lock()
 
 
 class FileEntry(NamedTuple):
@@ -107,9 +109,10 @@ class Note:
         return self._latest()["content"]
 
     def update(self, changes: dict) -> None:
-        latest = self._latest()
-        following = {"version": latest["version"] + 1, "content": latest["content"] | changes}
-        self._folder.write_small(self._names[following["version"] % 2], json.dumps(following, indent=1).encode())
+        with _updating_note:
+            latest = self._latest()
+            following = {"version": latest["version"] + 1, "content": latest["content"] | changes}
+            self._folder.write_small(self._names[following["version"] % 2], json.dumps(following, indent=1).encode())
 
     def _latest(self) -> dict:
         whole = filter(None, map(self._if_whole, self._names))
