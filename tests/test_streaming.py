@@ -118,13 +118,14 @@ def test_a_stream_lists_once_and_takes_files_that_arrive_with_an_old_date(spark,
     assert warehouse.read(SALES_RAW).count() == 4
 
 
-def test_reject_rates_count_a_retried_file_once(spark, warehouse, tmp_path):
+def test_streams_count_a_retried_file_once(spark, warehouse, tmp_path):
     folder = write_files(tmp_path / "landing", {"2010-01.csv": FIRST_DELIVERY["2010-01.csv"]})
     landing = Landing(Folder(spark, folder))
 
     def counted_and_stored() -> tuple[int, int]:
         raw = read_stream(warehouse.folder(SALES_RAW), SALES_RAW)
         marts.stream_reject_rates(warehouse, raw, str(tmp_path / "checkpoint"), partitions=2).awaitTermination()
+        stream_into_warehouse(warehouse, raw, str(tmp_path / "staging")).awaitTermination()
         return warehouse.read(REJECT_RATES).agg(F.sum("row_count")).first()[0], warehouse.read(SALES_RAW).count()
 
     ingest(warehouse, landing)
@@ -135,3 +136,4 @@ def test_reject_rates_count_a_retried_file_once(spark, warehouse, tmp_path):
     assert counted_and_stored() == (14, 14)
     ingest(warehouse, landing, files_per_load=2)
     assert counted_and_stored() == (14, 14)
+    assert (warehouse.read(REJECTED_RECORDS).count(), warehouse.read(FACT_SALES).count()) == (7, 5)

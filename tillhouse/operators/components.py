@@ -18,13 +18,13 @@ def component_roots(links: DataFrame) -> DataFrame:
     one, other = links.columns
     ordered = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
 
-    def contract() -> DataFrame:
+    def until_stars() -> DataFrame:
         edges = materialize(ordered.where("high != low").distinct())
         while not _forms_stars(edges):
             edges = materialize(_small_star(materialize(_large_star(edges))))
         return edges.selectExpr("high AS node", "low AS root")
 
-    return materialize_tidily(links.sparkSession, contract)
+    return materialize_tidily(links.sparkSession, until_stars)
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

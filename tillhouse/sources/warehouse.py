@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import is_among
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, sieve_of
 from tillhouse.runtime.files import Folder, Note
 from tillhouse.schemas import DERIVED_TABLES, LAYERS, LOAD_STEP, SALES_VALID, TABLES, WORK_AREA, Table, ddl
 
@@ -112,6 +112,11 @@ class Warehouse:
         """The subfolders of a ledger that no longer count. The library never deletes them, but their owner may."""
         return self._ledger_note(table).read().get("superseded", [])
 
+    def withdrawn_keys(self, table: Table) -> DataFrame:
+        """The keys of a ledger in steps that only its superseded folders hold."""
+        hidden = self._files(table).where(f"NOT ({self.visible_rows(table)})").select(*table.key).distinct()
+        return hidden.join(sieve_of(hidden, table.key[0])(self.read(table)), list(table.key), "left_anti")
+
     def highest(self, table: Table) -> int | None:
         """The highest value that a table's sequence has reached. Only a write that was cut short costs a scan.
 

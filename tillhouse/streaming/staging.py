@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.staging import source_files
 from tillhouse.plans.merge import merge_all
 from tillhouse.plans.validate import stage_batch
-from tillhouse.schemas import SALES_RAW, SALES_VALID, WORK_AREA, Table
+from tillhouse.runtime.files import Note
+from tillhouse.runtime.scratch import materialize_measured
+from tillhouse.schemas import REJECTED_RECORDS, SALES_RAW, SALES_VALID, UNSTORABLE_RECORDS, WORK_AREA, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start
 
@@ -29,8 +32,19 @@ def stream_into_warehouse(
         notes.replace(_STAGED_AT_START, source_files(warehouse.create().read(SALES_VALID)))
 
     def store(increment: DataFrame, _: int) -> None:
+        _follow_withdrawals(warehouse, Note(notes.root, "raw"))
         standing = increment.where(warehouse.visible_rows(SALES_RAW))
         stage_batch(warehouse, standing, notes.read(_STAGED_AT_START), whole_files=False)
         merge_all(warehouse)
 
     return start(raw, store, checkpoint, every=every)
+
+
+def _follow_withdrawals(warehouse: Warehouse, note: Note) -> None:
+    """A retried file comes again under new ids, so what was set aside of its earlier rows has to go."""
+    superseded = warehouse.superseded_folders(SALES_RAW)
+    if superseded != note.read().get("superseded", []):
+        ids, ends = materialize_measured(warehouse.withdrawn_keys(SALES_RAW), first=F.min("id"), last=F.max("id"))
+        for table in (REJECTED_RECORDS, UNSTORABLE_RECORDS):
+            warehouse.supersede(table, ids, F.col("id").between(ends["first"], ends["last"]))
+        note.update({"superseded": superseded})
