@@ -72,24 +72,24 @@ def template_similarities(passages: DataFrame, templates: DataFrame) -> DataFram
     ``(1 + ln n) * (1 + ln((1 + N) / (1 + d)))``. A term of no template has 1 for the second factor, as it is mostly a
     name or a year. Returns ``passage``, ``license``, the dot ``product`` and the cosine ``similarity``.
     """
-    known = templates.select("license", "text").dropna().distinct()
-    counted = materialize(_term_weights(known.withColumn("template", F.sha2("text", 256)), "license", "template"))
-    size = counted.select("license", "template").distinct().count()
+    distinct = templates.select("license", "text").dropna().distinct()
+    known = materialize(distinct.withColumn("template", F.monotonically_increasing_id()))
+    counted, size = materialize(_term_weights(known, "template")), known.count()
     rarity = materialize(counted.groupBy("term").agg((1 + F.ln((1 + size) / (1 + F.count("*")))).alias("rarity")))
 
-    def vectors(terms: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
-        weighed = lookup(terms, rarity, ["term"], "left", spread_by=keys[-1])
-        weights = materialize(weighed.selectExpr(*keys, "term", "weight * coalesce(rarity, 1) AS weight"))
-        return weights, weights.groupBy(*keys).agg(F.expr("sqrt(sum(weight * weight))").alias(f"{keys[-1]}_length"))
+    def vectors(terms: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        weighed = lookup(terms, rarity, ["term"], "left", spread_by=key)
+        weights = materialize(weighed.selectExpr(key, "term", "weight * coalesce(rarity, 1) AS weight"))
+        return weights, weights.groupBy(key).agg(F.expr("sqrt(sum(weight * weight))").alias(f"{key}_length"))
 
-    template_terms, template_lengths = vectors(counted, "license", "template")
+    template_terms, template_lengths = vectors(counted, "template")
     passage_terms, passage_lengths = vectors(_term_weights(passages, "passage"), "passage")
-    posting = F.struct("license", "template", F.col("weight").alias("other"))
+    posting = F.struct("template", F.col("weight").alias("other"))
     postings = template_terms.groupBy("term").agg(F.collect_list(posting).alias("postings"))
     shared = lookup(passage_terms, postings, ["term"], spread_by="passage").select("*", F.inline("postings"))
-    pairs = shared.groupBy("passage", "license", "template").agg(F.expr("sum(weight * other)").alias("product"))
-    pairs = pairs.join(passage_lengths, "passage")
-    scaled = lookup(pairs, template_lengths, ["license", "template"], spread_by="passage")
+    pairs = shared.groupBy("passage", "template").agg(F.expr("sum(weight * other)").alias("product"))
+    named = template_lengths.join(known.drop("text"), "template")
+    scaled = lookup(pairs.join(passage_lengths, "passage"), named, ["template"], spread_by="passage")
     # Rounding keeps the order of addition from breaking ties.
     cosine = "round(product / passage_length / template_length, 9) AS similarity"
     return scaled.selectExpr("passage", "license", "round(product, 9) AS product", cosine)
@@ -110,20 +110,20 @@ def _passages(text: Column, is_license_file: Column, cues: str) -> Column:
 def _best_per_file(scanned: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """Each distinct passage is compared once, however many files repeat it."""
     uses = scanned.select("file", F.explode(F.array_distinct("passages")).alias("text"))
-    uses = uses.withColumn("passage", F.unhex(F.sha2("text", 256)))
-    similar = template_similarities(uses.select("passage", "text").distinct(), templates)
-    close = similar.where(F.col("similarity") >= min_similarity)
+    uses = uses.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    passages = materialize(uses.drop("file").distinct().withColumn("passage", F.monotonically_increasing_id()))
+    close = template_similarities(passages, templates).where(F.col("similarity") >= min_similarity)
     best = top_per_group(close, ["passage"], 1, [F.desc("similarity"), "license", "product"]).drop("place")
-    matches = lookup(uses.drop("text"), best, ["passage"], spread_by="file")
+    matches = lookup(uses.drop("text"), best.join(passages.drop("text"), "passage"), ["digest"], spread_by="file")
     order = [F.desc("product"), "license", F.desc("similarity")]
     return top_per_group(matches, ["file"], 1, order).select("file", "license", "similarity")
 
 
-def _term_weights(texts: DataFrame, *keys: str) -> DataFrame:
-    words = texts.select(*keys, F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words"))
+def _term_weights(texts: DataFrame, key: str) -> DataFrame:
+    words = texts.select(key, F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words"))
     pairs = F.expr("zip_with(words, slice(words, 2, size(words)), (word, next) -> word || ' ' || next)")
-    terms = words.select(*keys, F.explode(F.concat("words", pairs)).alias("term")).where("term IS NOT NULL")
-    return terms.groupBy(*keys, "term").agg((1 + F.ln(F.count("*"))).alias("weight"))
+    terms = words.select(key, F.explode(F.concat("words", pairs)).alias("term")).where("term IS NOT NULL")
+    return terms.groupBy(key, "term").agg((1 + F.ln(F.count("*"))).alias("weight"))
 
 
 def _directory(path: Column) -> Column:
