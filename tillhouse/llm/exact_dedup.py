@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tillhouse.llm.quotient_filter import FILTER_COLUMNS, QuotientFilter, build_filter, merge_filters
 from tillhouse.llm.selection import kept_documents
 from tillhouse.llm.texts import per_text, starts_run
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, sieve_of
 from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.session import useful_tasks
 
@@ -104,8 +104,12 @@ def _sorted_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _groups_of_equal_bytes(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The groups of two or more among the suspected documents. Each is named by the digest of its text."""
-    chosen = texts.join(suspects, texts["doc_id"].eqNullSafe(suspects["doc_id"]), "left_semi")
+    """The groups of two or more among the suspected documents. Each is named by the digest of its text.
+
+    The sieve keeps most other texts out of the shuffle when the suspects are too many to broadcast.
+    """
+    likely = sieve_of(suspects, "doc_id")(texts)
+    chosen = likely.join(suspects, texts["doc_id"].eqNullSafe(suspects["doc_id"]), "left_semi")
     lowered = chosen.select("doc_id", per_text(lambda group: map(bytes.lower, group), "binary").alias("bytes"))
     groups = lowered.groupBy("bytes").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     return groups.where("group_size > 1").select(F.unhex(F.sha2("bytes", 256)).alias("digest"), "keep_id", "group_size")
