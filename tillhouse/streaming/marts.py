@@ -36,6 +36,7 @@ def stream_sales_monthly(
     totals = months.agg(total("revenue").alias("revenue"), F.count("opens_order").alias("order_count"))
 
     def store(all_months: DataFrame, _: int) -> None:
+        _require_no_withdrawal(warehouse, checkpoint)
         # Lines come in any order, so there is no point in the load order up to which the mart is complete.
         named = all_months.withColumns({"month_key": month_key("month"), "load_seq": F.lit(None)})
         warehouse.replace(SALES_MONTHLY, with_average_order_value(named))
@@ -62,6 +63,7 @@ def stream_customer_rfm(
     )
 
     def store(all_customers: DataFrame, _: int) -> None:
+        _require_no_withdrawal(warehouse, checkpoint)
         everyone = all_customers.persist()
         try:
             warehouse.replace(CUSTOMER_RFM, everyone.select(*rfm_columns(latest_purchase(everyone))))
@@ -93,13 +95,18 @@ def stream_reject_rates(
 
 
 def _standing_lines(warehouse: Warehouse, staged: DataFrame, checkpoint: str) -> DataFrame:
-    """The lines that have not been withdrawn. Totals cannot give a line back, so a stream does not outlive that."""
+    """The lines that had not been withdrawn when the stream first started."""
+    _require_no_withdrawal(warehouse, checkpoint)
+    return staged.where(warehouse.visible_rows(SALES_VALID))
+
+
+def _require_no_withdrawal(warehouse: Warehouse, checkpoint: str) -> None:
+    """Running totals cannot give a line back, so a stream stops rather than store a mart that still counts one."""
     note, superseded = Note(Folder(warehouse.spark, checkpoint), "staging"), warehouse.superseded_folders(SALES_VALID)
     if not note.read():
         note.update({"superseded": superseded})
     elif note.read()["superseded"] != superseded:
         raise WarehouseError("staged lines were withdrawn since this stream began; start it with a new checkpoint")
-    return staged.where(warehouse.visible_rows(SALES_VALID))
 
 
 def _with_order_marks(lines: DataFrame, key: str) -> DataFrame:
