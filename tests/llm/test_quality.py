@@ -3,7 +3,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.support import physical_plan, rows_of
-from tillhouse.llm.ordinal import fit_cumulative_logit
+from tillhouse.llm.ordinal import fit_cumulative_logit, one_sidedness
 from tillhouse.llm.quality import CLEAN_GRADE, drop_low_quality, fit_quality, grade_documents, grades_from_labels
 from tillhouse.llm.queries import read_corpus_table
 
@@ -31,6 +31,25 @@ def test_the_fit_recovers_the_model_that_made_the_ratings():
     assert fitted[1] - fitted[0][0] == pytest.approx(thresholds, abs=0.1)
 
 
+def test_a_feature_is_one_sided_in_either_direction_and_more_so_with_more_evidence():
+    everywhere, low, high, seldom_low = range(4)
+    examples = [[everywhere, low, seldom_low]] * 3 + [[everywhere, low]] * 47 + [[everywhere, high]] * 50
+    bounds = np.cumsum([0, *map(len, examples)])
+    ratios = np.exp(one_sidedness(np.concatenate(examples), bounds, np.repeat([0, 1], 50)))
+    assert ratios[everywhere] == pytest.approx(1, abs=0.05)
+    assert 2 < ratios[seldom_low] < 3 and min(ratios[low], ratios[high]) > 20
+
+
+@pytest.mark.parametrize("marked_grade", [0, 1])
+def test_unseen_forms_of_a_telling_word_count_like_the_seen_ones(spark, marked_grade):
+    marked = [(n, f"{prose(n, 60)} Grümbl{n}", marked_grade) for n in range(0, 400, 2)]
+    plain = [(n, prose(n, 60), 1 - marked_grade) for n in range(1, 400, 2)]
+    rows = documents(spark, marked + plain, "doc_id long, text string, grade int")
+    held_out = rows.where("doc_id >= 300")
+    kept = drop_low_quality(held_out, fit_quality(rows, rows.where("doc_id < 300")), 1)
+    assert rows_of(kept, "doc_id") == rows_of(held_out.where("grade = 1"), "doc_id")
+
+
 def test_held_out_documents_get_their_grade(corpus):
     model = fit_quality(corpus, corpus.where("doc_id < 300"))
     assert model.grades.tolist() == [1, 3, 5] and model.thresholds[0] < model.thresholds[1]
@@ -47,7 +66,7 @@ def test_labelled_junk_goes_and_clean_documents_stay(spark, snapshots):
     model = fit_quality(docs, ratings.where("doc_id < 7500"))
     held_out = grade_documents(docs.join(ratings.where("doc_id >= 7500"), "doc_id"), model, CLEAN_GRADE)
     kept = dict(rows_of(held_out.selectExpr("grade", "int(kept) AS kept").groupBy("grade").avg("kept")))
-    assert kept[3] > 0.99 and kept[2] < 0.35 and kept[1] < 0.02 and kept[0] < 0.02
+    assert kept[3] > 0.99 and kept[2] < 0.15 and kept[1] < 0.02 and kept[0] < 0.02
 
 
 def test_the_sample_is_bounded_and_ignores_partitioning(corpus):

@@ -8,24 +8,44 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable
+from itertools import permutations
 
 import numpy as np
 
 _REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-5
+# Counts are doubted: a little is taken from those that speak for a feature, and some is added to both sides of a ratio.
+_DISCOUNT, _PSEUDO_COUNT = 0.5, 2
 
 
 def logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def one_sidedness(features: np.ndarray, bounds: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """How much rarer each feature is on one side of a threshold than the other side predicts, as a logarithm.
+
+    This is the log-count ratio of Wang and Manning ("Baselines and Bigrams", 2012), at the threshold and in the
+    direction where it is greatest. It is 0 for a feature that all grades use alike.
+    """
+    rank_of_use, uses = np.repeat(ranks, np.diff(bounds)), np.bincount(features)
+    ratios = np.ones(len(uses))
+    for cut in range(ranks.max()):
+        below = np.bincount(features[rank_of_use <= cut], minlength=len(uses))
+        for here, there in permutations((below, uses - below)):
+            predicted = (here - _DISCOUNT) * there.sum() / here.sum()
+            ratios = np.maximum(ratios, (predicted + _PSEUDO_COUNT) / (there + _PSEUDO_COUNT))
+    return np.log(ratios)
+
+
 def fit_cumulative_logit(
-    features: np.ndarray, bounds: np.ndarray, ranks: np.ndarray, penalty: float, max_steps: int
+    features: np.ndarray, bounds: np.ndarray, ranks: np.ndarray, penalty: float | np.ndarray, max_steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest likelihood, with ``penalty`` for each unit of absolute weight.
 
     Example ``i`` has the ``features`` from ``bounds[i]`` to the next bound, at least one, and the grade ``ranks[i]``.
-    Features and grades are numbered from 0 without gaps, and there are at least two grades.
+    Features and grades are numbered from 0 without gaps, and there are at least two grades. Each feature may have a
+    penalty of its own.
     """
     width, cuts, lengths = features.max() + 1, ranks.max(), np.diff(bounds)
 

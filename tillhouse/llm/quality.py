@@ -7,17 +7,23 @@ from dataclasses import dataclass
 from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.ordinal import fit_cumulative_logit, logistic
-from tillhouse.llm.texts import Words, per_text, sorted_distinct, starts_run, word_hashes
+from tillhouse.llm.ordinal import fit_cumulative_logit, logistic, one_sidedness
+from tillhouse.llm.texts import Words, folded_words, hashes_of, per_text, sorted_distinct, starts_run
 from tillhouse.runtime.scratch import materialize, scratch_scope
 
 # The best grade that grades_from_labels gives.
 CLEAN_GRADE = 3
 
 _HASH_BITS = 22
+# The forms of a word share their first letters, so what is learnt of one form carries over to unseen ones.
+_STEM_LETTERS = (4, 5)
+# A feature gets a weight only if it is so many times as frequent on one side of some threshold as on the other.
+_MIN_RATIO = 3
 _CHARACTER_KINDS = [*punctuation, ascii_uppercase, digits, "\n", "\t"]
 # A measure of style has one feature for each of these shares that it exceeds.
 _SHARES = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 1.5])
@@ -48,14 +54,14 @@ def fit_quality(
     *,
     max_examples: int = 20_000,
     max_features: int = 6_000_000,
-    penalty: float = 1.0,
+    penalty: float = 2.0,
     max_steps: int = 200,
 ) -> QualityModel:
     """Fit an ordinal regression to the documents that have ``ratings`` (``doc_id`` and a whole-number ``grade``).
 
     The fit runs in the application, on a sample that is the same for every run and partitioning: at most
     ``max_examples`` ratings, whose whole texts have at most ``max_features`` features in all. ``penalty`` is the price
-    of a unit of weight, which leaves most features without one.
+    of a unit of weight, which leaves most features without one. The more one-sided a feature is, the less it pays.
 
     Ratings with a null, and those of unknown documents, are ignored. A repeated rating counts once, and differing ones
     of a document each count. With fewer than two grades there is nothing to learn, and the model has no weights.
@@ -103,17 +109,22 @@ def drop_low_quality(
 
 
 def text_features(texts: list[bytes]) -> Words:
-    """Each text's distinct features in ascending order: its hashed words, the levels of its style, and feature 0."""
-    words, size = word_hashes(texts), 1 << _HASH_BITS
-    vocabulary = sorted_distinct(words.owners() * size + words.values % size)
-    measures = _style(texts, words, np.bincount(vocabulary // size, minlength=len(texts)))
+    """Each text's distinct features in ascending order: hashed words and stems, the levels of its style, and 0."""
+    (distinct, words), size = folded_words(texts), 1 << _HASH_BITS
+    user, word = np.divmod(sorted_distinct(words.owners() << 32 | words.values), 1 << 32)
+    vocabulary = [user * size + (hashes_of(forms) % size)[word] for forms in (distinct, *_stems(distinct))]
+    measures = _style(texts, words, np.bincount(user, minlength=len(texts)))
     owner, level = np.nonzero((measures[:, :, None] > _SHARES).reshape(len(texts), -1))
-    every = np.concatenate([vocabulary, owner * size + level + 1, np.arange(len(texts)) * size])
-    every.sort(kind="stable")
-    every = every[starts_run(every)]
+    every = sorted_distinct(np.concatenate([*vocabulary, owner * size + level + 1, np.arange(len(texts)) * size]))
     return Words((every % size).astype(np.int32), every.searchsorted(np.arange(len(texts) + 1) * size))
 
 
+def _stems(words: list[bytes]) -> Iterator[np.ndarray]:
+    spelled = pa.array(words, pa.large_binary()).view(pa.large_string())
+    for letters in _STEM_LETTERS:
+        yield pc.utf8_slice_codeunits(spelled, 0, letters).view(pa.large_binary()).to_numpy(zero_copy_only=False)
+
+
 def _style(texts: list[bytes], words: Words, distinct_words: np.ndarray) -> np.ndarray:
     """Per word: each kind of character, words seen before, and words just seen. Per line: lines seen before."""
     counts, owners = np.diff(words.bounds), words.owners()
@@ -130,14 +141,16 @@ def _feature_lists(texts: list[bytes]) -> Iterator[np.ndarray]:
 
 
 def _fitted(grades: np.ndarray, ranks: np.ndarray, examples: Words, penalty: float, max_steps: int) -> QualityModel:
-    # An example pulls at a weight with a force below 1, so rarer features could never pay the penalty.
-    can_pay = np.bincount(examples.values) > penalty
-    can_pay[0] = True
-    usable = can_pay[examples.values]
+    """The adaptive lasso (Zou, 2006). At one price for all, common words would stand in for rare, telling ones."""
+    ratios = one_sidedness(*examples, ranks)
+    telling = (np.bincount(examples.values) > 1) & (ratios >= np.log(_MIN_RATIO))
+    # Every text has feature 0, so no example is left without one.
+    telling[0], ratios[0] = True, 1
+    usable = telling[examples.values]
     bounds = np.append(0, np.add.reduceat(usable, examples.bounds[:-1], dtype=np.int64).cumsum())
-    numbers = (can_pay.cumsum() - 1)[examples.values[usable]]
-    weights, thresholds = fit_cumulative_logit(numbers, bounds, ranks, penalty, max_steps)
-    return QualityModel(grades, thresholds, np.flatnonzero(can_pay)[weights != 0], weights[weights != 0])
+    numbers = (telling.cumsum() - 1)[examples.values[usable]]
+    weights, thresholds = fit_cumulative_logit(numbers, bounds, ranks, penalty / ratios[telling] ** 2, max_steps)
+    return QualityModel(grades, thresholds, np.flatnonzero(telling)[weights != 0], weights[weights != 0])
 
 
 def _scores(model: QualityModel, min_grade: int) -> Column:

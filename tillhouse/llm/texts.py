@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -78,13 +78,21 @@ def split_words(texts: pa.Array) -> tuple[list[bytes], Words]:
     return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), words
 
 
-def word_hashes(texts: list[bytes]) -> Words:
-    """A 64-bit hash for each run of letters and digits. Case, Unicode form, punctuation and spacing do not count."""
+def folded_words(texts: list[bytes]) -> tuple[list[bytes], Words]:
+    """Like ``split_words`` for runs of letters and digits. Case, Unicode form, punctuation and spacing do not count."""
     folded = (unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold() for text in texts)
     plain = pa.array([text.encode().translate(_ASCII_MARKS_TO_SPACES) for text in folded], pa.large_string())
-    distinct, words = split_words(pc.replace_substring_regex(plain, _STANDS_ALONE_OR_SEPARATES, r" \1 "))
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct)).view(np.int64)
-    return Words(hashes[words.values], words.bounds)
+    return split_words(pc.replace_substring_regex(plain, _STANDS_ALONE_OR_SEPARATES, r" \1 "))
+
+
+def word_hashes(texts: list[bytes]) -> Words:
+    """A 64-bit hash for each of the ``folded_words``."""
+    distinct, words = folded_words(texts)
+    return Words(hashes_of(distinct)[words.values], words.bounds)
+
+
+def hashes_of(words: Sequence[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
