@@ -101,6 +101,14 @@ def test_unreadable_files_are_logged_with_their_cause_and_load_nothing(spark, wa
     assert {name: causes[name] in message for name, message in errors.items()} == dict.fromkeys(causes, True), errors
 
 
+def test_each_of_many_unreadable_files_gets_its_own_cause(spark, warehouse, tmp_path):
+    content, names = (HEADER + "1\n").encode(), [f"shop{n}.csv" for n in range(40)]
+    files = dict.fromkeys(names, content) | {f".{name}.crc": checksums(content, 0) for name in names}
+    outcomes = ingest(warehouse, Landing(Folder(spark, write_files(tmp_path / "landing", files))))
+    errors = rows_of(outcomes, "source_file", "error_message")
+    assert [name for name, message in errors if "Checksum" in message and name in message] == sorted(names)
+
+
 def test_a_large_file_is_shared_by_tasks_and_keeps_its_order(spark, tmp_path):
     text = BYTE_ORDER_MARK + HEADER + "".join(f'{n},A1,"line\r\n""{n}""\n",1\r\n' for n in range(1, 301))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
