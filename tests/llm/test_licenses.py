@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpus import LONG_TEXT, documents, prose, with_clashing_columns
 from tests.support import AS_IF_LARGE, rows_of
 from tillhouse.llm.license_templates import APACHE_HEADER, BSD_2_TEXT, BSD_3_TEXT, MIT_TEXT, TEMPLATES
-from tillhouse.llm.licenses import UNRECOGNISED, scan_licenses, template_similarities
+from tillhouse.llm.licenses import UNRECOGNISED, run_similarities, scan_licenses, template_similarities
 from tillhouse.runtime.session import settings
 
 FILES = "doc_id long, path string, text string"
@@ -49,6 +49,17 @@ def test_similarities_equal_a_dense_cosine(spark):
     assert {row[:2]: row[2] for row in rows_of(found, "passage", "license", "similarity")} == pytest.approx(expected)
 
 
+def test_runs_of_lines_score_as_if_each_were_compared_alone(spark):
+    lines = textwrap.wrap(f"{BSD_3_TEXT} {prose(6, 40)}", 78)
+    templates = documents(spark, TEMPLATES, "license string, text string")
+    alone = [(line, " ".join(lines[: line + 1])) for line in range(len(lines))]
+    compared = template_similarities(documents(spark, alone, "passage long, text string"), templates)
+    expected = sorted(rows_of(compared.where("similarity >= 0.6"), "passage", "license", "similarity"))
+    runs = run_similarities(documents(spark, [(0, "\n".join(lines))], "passage long, text string"), templates, 0.6)
+    assert expected
+    assert sorted(rows_of(runs, "line", "license", "similarity")) == [pytest.approx(row) for row in expected]
+
+
 def test_every_template_is_told_from_the_others(spark):
     tree = {f"{name}/{number}/LICENSE": text for number, (name, text) in enumerate(TEMPLATES)}
     assert scanned(spark, tree, "license") == {path: [path.split("/")[0]] for path in tree}
@@ -72,6 +83,19 @@ def test_notices_are_found_in_any_form_and_place(spark):
     assert found == {path: [name] for path, (_, name) in cases.items()}
 
 
+def test_wrapped_headers_without_comment_marks_are_found_in_long_texts(spark):
+    before, after, cases = prose(4, 1000), prose(5, 1000), {"LICENSE": (APACHE_HEADER, "Apache-2.0")}
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "GPL-2.0", "GPL-3.0"):
+        wording = max((text for of, text in TEMPLATES if of == name), key=len)
+        paragraphs = [textwrap.fill(paragraph, 78) for paragraph in wording.split("\n\n")]
+        parts = [before, HOLDER.strip(), *paragraphs, after]
+        layouts = ["\n\n".join(parts), "\n".join(parts).replace("\n", "\r\n"), " ".join(parts).replace("\n", " ")]
+        cases |= {f"{name}/{number}.txt": (text, name) for number, text in enumerate(layouts)}
+    cases["split cue.txt"] = (f"{before} All rights\n  reserved. {after}", "LicenseRef-Proprietary")
+    found = scanned(spark, {path: text for path, (text, _) in cases.items()}, "license", "similarity", "license_path")
+    assert found == {path: [name, pytest.approx(1), path] for path, (_, name) in cases.items()}
+
+
 def test_files_inherit_from_the_nearest_licence_file(spark):
     tree = {
         "p/LICENSE.md": HOLDER + MIT_TEXT,

@@ -6,7 +6,9 @@ marks and line breaks do not matter. Built-in functions only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.license_templates import standard_templates
@@ -26,6 +28,7 @@ _COMMENT = (
 )
 # A word, or a number with its decimals, since versions tell licences apart.
 _WORD = r"\d++(?:\.\d++)*+|[\p{L}\p{N}]++"
+_PARAGRAPH_BREAK = r"\n[ \t\r]*+\n"
 
 
 def scan_licenses(
@@ -35,19 +38,22 @@ def scan_licenses(
 
     Returns ``doc_id``, ``path``, ``license``, ``similarity`` (the cosine), ``origin`` and ``license_path`` (the file
     that states the licence). The origin is ``header``, ``license_file`` or ``inherited``; without a licence all four
-    are null. A header is any comment, line or sentence in which the pattern ``cues`` occurs, wherever it stands. Of a
-    file's matches from ``min_similarity``, the one that shares most with its template counts. A licence file that
-    matches none is ``NOASSERTION``, and hides the licences further up.
+    are null. A header is any comment, paragraph, line or sentence in which the pattern ``cues`` occurs, wherever it
+    stands, or a run of lines and sentences from there on, up to the length of the longest template. Of a file's
+    matches from ``min_similarity``, the one that shares most with its template names the licence, and that licence's
+    closest match gives the similarity. A licence file that matches none is ``NOASSERTION``, and hides the licences
+    further up.
 
     Ties go to the first licence, and then path, in alphabetical order. Null and empty texts have no notice, and long
     ones are searched whole. A file without a path inherits nothing. Repeated rows and null ids are each returned.
     Other columns are ignored, and an empty table gives an empty result.
     """
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    passages = _passages(F.col("text").cast("string"), is_license_file, cues)
+    templates = standard_templates(files.sparkSession) if templates is None else templates
+    longest = max(templates.agg(F.max(F.size(_words(F.col("text"))))).first()[0] or 0, 1)
+    passages = _passages(F.col("text").cast("string"), is_license_file, cues, longest)
     scanned = files.select("doc_id", "path", is_license_file.alias("is_license_file"), passages.alias("passages"))
     scanned = materialize(scanned.withColumn("file", F.monotonically_increasing_id()))
-    templates = standard_templates(files.sparkSession) if templates is None else templates
 
     best = _best_per_file(scanned, templates, min_similarity)
     matched = lookup(scanned.drop("passages"), best, ["file"], "left", spread_by="file")
@@ -72,39 +78,97 @@ def template_similarities(passages: DataFrame, templates: DataFrame) -> DataFram
     ``(1 + ln n) * (1 + ln((1 + N) / (1 + d)))``. A term of no template has 1 for the second factor, as it is mostly a
     name or a year. Returns ``passage``, ``license``, the dot ``product`` and the cosine ``similarity``.
     """
-    distinct = templates.select("license", "text").dropna().distinct()
+    whole = passages.withColumn("text", _one_line(F.col("text")))
+    return run_similarities(whole, templates).drop("line")
+
+
+def run_similarities(passages: DataFrame, templates: DataFrame, min_similarity: float = 0.0) -> DataFrame:
+    """Like ``template_similarities``, from ``min_similarity``, for each passage up to each ``line`` that has a word.
+
+    Products and lengths are running sums over the lines, so all these runs together read a passage once.
+    """
+    distinct = templates.select("license", _one_line(F.col("text")).alias("text")).dropna().distinct()
     known = materialize(distinct.withColumn("template", F.monotonically_increasing_id()))
-    counted, size = materialize(_term_weights(known, "template")), known.count()
-    rarity = materialize(counted.groupBy("term").agg((1 + F.ln((1 + size) / (1 + F.count("*")))).alias("rarity")))
-
-    def vectors(terms: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-        weighed = lookup(terms, rarity, ["term"], "left", spread_by=key)
-        weights = materialize(weighed.selectExpr(key, "term", "weight * coalesce(rarity, 1) AS weight"))
-        return weights, weights.groupBy(key).agg(F.expr("sqrt(sum(weight * weight))").alias(f"{key}_length"))
-
-    template_terms, template_lengths = vectors(counted, "template")
-    passage_terms, passage_lengths = vectors(_term_weights(passages, "passage"), "passage")
-    posting = F.struct("template", F.col("weight").alias("other"))
-    postings = template_terms.groupBy("term").agg(F.collect_list(posting).alias("postings"))
-    shared = lookup(passage_terms, postings, ["term"], spread_by="passage").select("*", F.inline("postings"))
-    pairs = shared.groupBy("passage", "template").agg(F.expr("sum(weight * other)").alias("product"))
-    named = template_lengths.join(known.drop("text"), "template")
-    scaled = lookup(pairs.join(passage_lengths, "passage"), named, ["template"], spread_by="passage")
+    counted, size = materialize(_occurrences(known, "template")), known.count()
+    holders = counted.where("nth = 1").groupBy("term")
+    rarity = materialize(holders.agg((1 + F.ln((1 + size) / (1 + F.count("*")))).alias("rarity")))
+    template_terms = _gains(counted, rarity, "template")
+    passage_terms = _gains(_occurrences(passages, "passage"), rarity, "passage")
+    weights = template_terms.selectExpr("template", "term", "weight AS other")
+    lengths = template_terms.groupBy("template").agg(F.sqrt(F.sum("square")).alias("template_length"))
+
+    # By the Cauchy-Schwarz inequality, no run's cosine exceeds the share of the template's vector that its passage has.
+    postings = weights.groupBy("term").agg(F.collect_list(F.struct("template", "other")).alias("postings"))
+    shared = lookup(passage_terms.where("is_new"), postings, ["term"], spread_by="passage")
+    pairs = shared.select("passage", F.inline("postings")).groupBy("passage", "template")
+    covered = pairs.agg(F.expr("sqrt(sum(other * other))").alias("covered"))
+    named = lookup(covered, lengths.join(known.drop("text"), "template"), ["template"], spread_by="passage")
+    possible = named.where(F.col("covered") / F.col("template_length") >= min_similarity - 1e-9)
+
+    terms = lookup(possible.join(passage_terms, "passage"), weights, ["template", "term"], "left", spread_by="passage")
+    lines = terms.groupBy("passage", "template", "license", "template_length", "line").agg(
+        F.expr("sum(weight * coalesce(other, 0))").alias("product"), F.sum("square").alias("square")
+    )
+    so_far = Window.partitionBy("passage", "template").orderBy("line")
+    runs = lines.withColumns({name: F.sum(name).over(so_far) for name in ("product", "square")})
     # Rounding keeps the order of addition from breaking ties.
-    cosine = "round(product / passage_length / template_length, 9) AS similarity"
-    return scaled.selectExpr("passage", "license", "round(product, 9) AS product", cosine)
+    cosine = "round(product / sqrt(square) / template_length, 9) AS similarity"
+    compared = runs.selectExpr("passage", "line", "license", "round(product, 9) AS product", cosine)
+    return compared.where((F.col("product") > 0) & (F.col("similarity") >= min_similarity))
+
+
+def _one_line(text: Column) -> Column:
+    return F.replace(text, F.lit("\n"), F.lit(" "))
+
 
+def _has_cue(text: Column, cues: str) -> Column:
+    """A cue also counts if a line break falls between its words."""
+    return text.rlike(cues) | F.regexp_replace(text, r"\s\s++|\n", " ").rlike(cues)
 
-def _passages(text: Column, is_license_file: Column, cues: str) -> Column:
-    """What could be a notice: a licence file and its paragraphs, and any comment, line or sentence with a cue."""
+
+def _passages(text: Column, is_license_file: Column, cues: str, longest: int) -> Column:
+    """What could be a notice: a licence file and its paragraphs, any comment, paragraph, line or sentence with a cue,
+    and the ``_stretches``. A passage has a line break wherever a notice could end early.
+    """
 
     def legal(parts: Column) -> Column:
-        return F.filter(parts, lambda part: part.rlike(cues))
+        return F.filter(parts, lambda part: _has_cue(part, cues))
 
     lines, comments = legal(F.split(text, "\n")), legal(F.regexp_extract_all(text, F.lit(_COMMENT), 0))
     lines = F.concat(lines, legal(F.flatten(F.transform(lines, lambda line: F.split(line, r"(?<=[.!?]) ")))))
-    of_license_file = F.concat(F.array(text), F.split(text, r"\n[ \t\r]*+\n"), lines)
-    return F.when(is_license_file, of_license_file).when(text.rlike(cues), F.concat(comments, lines))
+    paragraphs = F.split(text, _PARAGRAPH_BREAK)
+    of_license_file = F.concat(F.array(text), paragraphs, lines)
+    whole = F.when(is_license_file, of_license_file).otherwise(F.concat(comments, legal(paragraphs), lines))
+    passages = F.concat(F.transform(whole, _one_line), _stretches(text, cues, longest))
+    return F.when(is_license_file | _has_cue(text, cues), passages)
+
+
+def _stretches(text: Column, cues: str, words: int) -> Column:
+    """So many words from the start of each paragraph, sentence or line with a cue. Every sentence starts a line."""
+
+    def divided(parts: Column, separator: str) -> Column:
+        def pieces(part: Column) -> Column:
+            def marked(piece: Column, place: Column) -> Column:
+                opens = ((place == 0) & part["opens"]) | _has_cue(piece, cues)
+                return F.struct(piece.alias("text"), opens.alias("opens"))
+
+            return F.transform(F.filter(F.split(part["text"], separator), lambda piece: piece.rlike(_WORD)), marked)
+
+        return F.flatten(F.transform(parts, pieces))
+
+    def from_openings(lines: Column) -> Column:
+        def stretch(line: Column, place: Column) -> Column:
+            # Every line has a word, so that as many lines as words are enough.
+            following = F.array_join(F.slice(lines, place + 1, words)["text"], "\n")
+            first_words = rf"^(?:[^\p{{L}}\p{{N}}]*+(?:{_WORD})){{1,{words}}}+"
+            return F.when(line["opens"], F.regexp_extract(following, first_words, 0))
+
+        return F.array_compact(F.transform(lines, stretch))
+
+    whole = F.array(F.struct(text.alias("text"), F.lit(False).alias("opens")))
+    lines = reduce(divided, [_PARAGRAPH_BREAK, r"(?<=[.!?])\s", "\n"], whole)
+    # As the argument of a function, the lines are worked out once instead of once for each stretch.
+    return F.array_distinct(F.flatten(F.transform(F.array(lines), from_openings)))
 
 
 def _best_per_file(scanned: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
@@ -112,18 +176,45 @@ def _best_per_file(scanned: DataFrame, templates: DataFrame, min_similarity: flo
     uses = scanned.select("file", F.explode(F.array_distinct("passages")).alias("text"))
     uses = uses.withColumn("digest", F.unhex(F.sha2("text", 256)))
     passages = materialize(uses.drop("file").distinct().withColumn("passage", F.monotonically_increasing_id()))
-    close = template_similarities(passages, templates).where(F.col("similarity") >= min_similarity)
-    best = top_per_group(close, ["passage"], 1, [F.desc("similarity"), "license", "product"]).drop("place")
+    close = run_similarities(passages, templates, min_similarity)
+    closest = top_per_group(close, ["passage", "line"], 1, [F.desc("similarity"), "license", "product"])
+    most = [F.max(name).alias(name) for name in ("product", "similarity")]
+    stated = closest.groupBy("passage", "license").agg(*most)
+    best = stated.groupBy("passage").agg(F.collect_list(F.struct("license", "product", "similarity")).alias("stated"))
     matches = lookup(uses.drop("text"), best.join(passages.drop("text"), "passage"), ["digest"], spread_by="file")
-    order = [F.desc("product"), "license", F.desc("similarity")]
-    return top_per_group(matches, ["file"], 1, order).select("file", "license", "similarity")
+    licenses = matches.select("file", F.inline("stated")).groupBy("file", "license").agg(*most)
+    return top_per_group(licenses, ["file"], 1, [F.desc("product"), "license"]).select("file", "license", "similarity")
 
 
-def _term_weights(texts: DataFrame, key: str) -> DataFrame:
-    words = texts.select(key, F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words"))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+
+
+def _occurrences(texts: DataFrame, key: str) -> DataFrame:
+    """The ``nth`` occurrence of each ``term`` in each text, and the ``line`` on which it ends."""
+    # With the texts dealt out by key, their far more numerous terms need no shuffle.
+    lines = texts.repartition(key).select(key, F.transform(F.split("text", "\n"), _words).alias("lines"))
+    numbers = "flatten(transform(lines, (words, line) -> array_repeat(line, size(words)))) AS numbers"
+    words = lines.selectExpr(key, "flatten(lines) AS words", numbers)
     pairs = F.expr("zip_with(words, slice(words, 2, size(words)), (word, next) -> word || ' ' || next)")
-    terms = words.select(key, F.explode(F.concat("words", pairs)).alias("term")).where("term IS NOT NULL")
-    return terms.groupBy(key, "term").agg((1 + F.ln(F.count("*"))).alias("weight"))
+    placed = F.arrays_zip(F.concat("words", pairs), F.expr("numbers || slice(numbers, 2, size(numbers))"))
+    terms = words.select(key, F.inline(placed).alias("term", "line")).where("term IS NOT NULL")
+    return terms.withColumn("nth", F.row_number().over(Window.partitionBy(key, "term").orderBy("line")))
+
+
+def _gains(occurrences: DataFrame, rarity: DataFrame, key: str) -> DataFrame:
+    """What each line adds to a term's ``weight`` and to its ``square``, and whether the term ``is_new`` there.
+
+    Terms of no template only add to a vector's length, so they are taken together as null.
+    """
+    rated = lookup(occurrences, rarity, ["term"], "left", spread_by=key)
+    now, before = (F.expr(f"if({n} = 0, 0, 1 + ln({n})) * coalesce(rarity, 1)") for n in ("nth", "nth - 1"))
+    gains = rated.groupBy(key, "line", F.when(F.col("rarity").isNotNull(), F.col("term")).alias("term")).agg(
+        F.sum(now - before).alias("weight"),
+        F.sum(now * now - before * before).alias("square"),
+        (F.min("nth") == 1).alias("is_new"),
+    )
+    return materialize(gains)
 
 
 def _directory(path: Column) -> Column:
