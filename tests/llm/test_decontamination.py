@@ -93,6 +93,23 @@ def test_part_of_a_long_item_is_found_and_no_leak_spans_two_documents(spark):
     assert leaked_items(find_leaks(documents(spark, enumerate(texts)).coalesce(1), items)) == {0: [1]}
 
 
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(passage_words=16)], ids=["long entries", "short entries"])
+def test_a_telling_excerpt_is_found_at_every_offset_of_an_item(spark, search):
+    # The words that all items share weigh little, so excerpts with them score far below the others.
+    shared = prose(7, 10)
+    texts = [f"{prose(5, 120)} {shared} {prose(6, 120)}", f"{prose(8, 20)} {shared} {prose(9, 30)}"]
+    others = [f"{shared} {question}" for question in QUESTIONS]
+    items = documents(spark, [(number, text, None) for number, text in enumerate(texts + others)], ITEMS)
+    excerpts = [
+        (item, length, f"{'filler ' * (start % 70)}{' '.join(words[start : start + length])} filler")
+        for item, words in enumerate(map(str.split, texts))
+        for length in (12, 13)
+        for start in range(len(words) - length + 1)
+    ]
+    found = find_leaks(documents(spark, enumerate(text for *_, text in excerpts)), items, search)
+    assert leaked_items(found) == {number: [item] for number, (item, length, _) in enumerate(excerpts) if length == 13}
+
+
 def test_a_long_repetitive_item_in_a_long_document_is_verified_once(spark):
     text = "again and again " * 50_000
     found = find_leaks(documents(spark, [(1, text)]), documents(spark, [(7, text, None)], ITEMS))

@@ -24,13 +24,19 @@ FULL_SCORE = 1 << 20
 _K1, _B = 1.2, 0.75
 
 
-def index_blocks(items: DataFrame, entry_terms: int, min_words: int, block_words: int) -> Iterator[Broadcast]:
+def index_blocks(
+    items: DataFrame, entry_terms: int, min_words: int, block_words: int, telling_words: int, threshold: int
+) -> Iterator[Broadcast]:
     """Index the items (``item_id``, ``question``, ``answer``) of at least ``min_words`` words, block by block.
 
     A block holds ``block_words`` words and at most one item more. An item is indexed in even parts, its entries, of
     at most ``entry_terms`` terms. Term statistics cover all items, so scores do not depend on the blocks.
 
-    Each broadcast value has the fields of the ``index``, the ``item_of_entry``, and the ``items`` as an Arrow table.
+    Any ``telling_words`` consecutive words of an item reach the ``threshold``: entries overlap so that one holds them
+    all, and an entry whose weakest such run would fall short has its impacts multiplied by a boost.
+
+    Each broadcast value has the fields of the ``index``, the ``item_of_entry``, the ``boost_of_entry``, and the
+    ``items`` as an Arrow table.
     """
     distinct = items.select("item_id", "question", "answer").distinct()
     hashed = distinct.withColumn("text", F.concat_ws(" ", "question", "answer")).select(
@@ -45,11 +51,14 @@ def index_blocks(items: DataFrame, entry_terms: int, min_words: int, block_words
     else:
         numbered = numbered.withColumn("shard", F.lit(0))
 
-    postings = materialize(_postings(numbered, entry_terms))
+    # Where entries are too short to share a telling run, a part of that run is made to suffice.
+    overlap = max(min(telling_words, entry_terms // 2), 0)
+    run_terms = max(overlap - TERM_WORDS + 1, 1)
+    postings = materialize(_with_weakest_run(_postings(_entries(numbered, entry_terms, overlap)), run_terms))
     for block in range(blocks):
         inside = F.col("shard") == block
         members = numbered.where(inside).select("item", "item_id", "question", "answer").toArrow()
-        yield items.sparkSession.sparkContext.broadcast(_block(members, postings.where(inside).toArrow()))
+        yield items.sparkSession.sparkContext.broadcast(_block(members, postings.where(inside).toArrow(), threshold))
 
 
 def _runs(column: str, length: int) -> Column:
@@ -60,12 +69,22 @@ def _runs(column: str, length: int) -> Column:
     return per_text(runs, "array<long>", column).alias(column)
 
 
-def _postings(items: DataFrame, entry_terms: int) -> DataFrame:
-    """For each term of each entry, its share of ``FULL_SCORE`` by BM25 weight."""
-    terms = items.select("shard", "item", F.size("terms").alias("all"), F.posexplode("terms").alias("position", "term"))
-    part = F.expr(f"position * ceil(all / {int(entry_terms)}) div all").alias("part")
+def _entries(items: DataFrame, entry_terms: int, overlap: int) -> DataFrame:
+    """The ``terms`` of each ``part`` of each item. The last ``overlap`` of one part are the first of the next."""
+    spread = f"bigint(size(terms) - {int(overlap)})"
+    parts = f"greatest(ceil({spread} / {int(entry_terms - overlap)}), 1)"
+    start, next_start = (f"({part} * {spread} div {parts})" for part in ("part", "(part + 1)"))
+    terms = f"slice(terms, int({start} + 1), int({next_start} - {start} + {int(overlap)}))"
+    cut = F.expr(f"transform(sequence(0, {parts} - 1), part -> {terms})")
+    return items.select("shard", "item", F.posexplode(cut).alias("part", "terms"))
+
+
+def _postings(parts: DataFrame) -> DataFrame:
+    """For each term of each entry, its ``positions`` there and its share of ``FULL_SCORE`` by BM25 weight."""
+    terms = parts.select("shard", "item", "part", F.posexplode("terms").alias("position", "term"))
     entry = Window.partitionBy("item", "part")
-    counted = terms.groupBy("shard", "item", part, "term").agg(F.count("*").alias("frequency"))
+    placed = terms.groupBy("shard", "item", "part", "term").agg(F.collect_list("position").alias("positions"))
+    counted = placed.withColumn("frequency", F.size("positions"))
     counted = materialize(counted.withColumn("length", F.sum("frequency").over(entry)))
     entries, total = counted.agg(F.count_distinct("item", "part"), F.sum("frequency")).first()
 
@@ -74,18 +93,34 @@ def _postings(items: DataFrame, entry_terms: int) -> DataFrame:
     damping = _K1 * (1 - _B + _B * F.col("length") * entries / (total or 1))
     weight = F.col("rarity") * F.col("frequency") * (_K1 + 1) / (F.col("frequency") + damping)
     impact = F.ceil(weight / F.sum(weight).over(entry) * FULL_SCORE)
-    return weighed.select("shard", "item", "part", "term", impact.alias("impact"))
+    return weighed.select("shard", "item", "part", "length", "term", "positions", impact.alias("impact"))
+
+
+def _with_weakest_run(postings: DataFrame, run_terms: int) -> DataFrame:
+    """The postings with the ``weakest`` score of ``run_terms`` consecutive terms of their entry, or of all it has."""
+    entry = Window.partitionBy("item", "part")
+    run = entry.orderBy("position").rowsBetween(0, run_terms - 1)
+    placed = postings.select("*", F.posexplode("positions").alias("repeat", "position")).drop("positions")
+    # A passage scores for a term once, however often it has it.
+    runs = placed.withColumn("run", F.collect_set(F.struct("term", "impact")).over(run))
+    score = F.aggregate("run", F.lit(0).cast("long"), lambda total, posting: total + posting["impact"])
+    is_whole = (F.col("position") == 0) | (F.col("position") + run_terms <= F.col("length"))
+    scored = runs.withColumn("weakest", F.min(F.when(is_whole, score)).over(entry))
+    return scored.where(F.col("repeat") == 0).select("shard", "item", "part", "term", "impact", "weakest")
 
 
-def _block(items: pa.Table, postings: pa.Table) -> dict:
+def _block(items: pa.Table, postings: pa.Table, threshold: int) -> dict:
     items = items.sort_by("item").combine_chunks()
     item, part, term, impact = (postings[name].to_numpy() for name in ("item", "part", "term", "impact"))
     parts = part.max(initial=0) + 1
     entries, entry = np.unique(items["item"].to_numpy().searchsorted(item) * parts + part, return_inverse=True)
+    boost = np.ones(len(entries))
+    boost[entry] = np.maximum(threshold / postings["weakest"].to_numpy(), 1)
+    impact = np.ceil(impact * boost[entry]).astype(np.int64)
 
     # An item that repeats itself has equal entries. Each would be retrieved by the same passages, so one is enough.
     checksums = np.zeros(len(entries), np.int64)
     np.add.at(checksums, entry, term * (2 * impact + 1))
     needed = np.isin(entry, np.unique(np.column_stack([entries // parts, checksums]), axis=0, return_index=True)[1])
     index = build_index(term[needed], entry[needed], impact[needed])
-    return {"index": index._asdict(), "item_of_entry": entries // parts, "items": items}
+    return {"index": index._asdict(), "item_of_entry": entries // parts, "boost_of_entry": boost, "items": items}

@@ -30,8 +30,8 @@ class LeakSearch:
     """What counts as a leak, and how much of the benchmark a task holds.
 
     - ``passage_words``: passages overlap by half, so any entry of up to half this length lies whole in one.
-    - ``min_score``: an entry is retrieved from this share of the BM25 score that its own text would get. The
-      default is a little below what ``telling_words`` of the longest entry score.
+    - ``min_score``: an entry is retrieved from this share of the BM25 score that its own text would get, or from
+      what its weakest run of ``telling_words`` scores, if that is less. So no such run is missed.
     - ``run_words``: a word of an item is found if it is in a run of so many words that the document has too.
     - ``min_overlap``: a question or answer is present from this share of found words.
     - ``telling_words``: so many found words are no accident, even if they are only part of an item.
@@ -51,6 +51,11 @@ class LeakSearch:
         if min(self.passage_words // 2, self.run_words, self.block_words) < 1 or not 0 < self.min_score <= 1:
             raise ValueError("lengths must be positive, and the score above 0 and at most 1")
 
+    @property
+    def threshold(self) -> int:
+        """``min_score`` in the units of the index."""
+        return ceil(self.min_score * FULL_SCORE)
+
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:
     """Read items that are stored as one ``text``: the last sentence is the answer, unless it is the only one."""
@@ -93,7 +98,14 @@ def _search_blocks(documents: DataFrame, items: DataFrame, search: LeakSearch) -
     """
     id_type = items.select("item_id").schema[0].dataType.simpleString()
     leak_type = f"array<struct<item_id: {id_type}, score: double, question_overlap: double, answer_overlap: double>>"
-    blocks = index_blocks(items, search.passage_words // 2, search.min_item_words, search.block_words)
+    blocks = index_blocks(
+        items,
+        entry_terms=search.passage_words // 2,
+        min_words=search.min_item_words,
+        block_words=search.block_words,
+        telling_words=search.telling_words,
+        threshold=search.threshold,
+    )
     found, leaks = [], F.array().cast(leak_type)
     for number, block in enumerate(blocks):
         if number:
@@ -114,6 +126,7 @@ def _leaks(texts: list[bytes], block: Broadcast, search: LeakSearch) -> list[lis
     """For each text, its leaks. An item is verified once, from the first to the last passage that retrieves it."""
     words, items, leaks = word_hashes(texts), block.value["items"], [[] for _ in texts]
     hits = _retrieved(words, InvertedIndex(**block.value["index"]), search)
+    hits["score"] = hits["score"] / block.value["boost_of_entry"][hits["entry"]]
     candidates = hits.assign(item=block.value["item_of_entry"][hits["entry"]]).groupby(["text", "item"])
     stretches = candidates.agg(first=("start", "min"), last=("start", "max"), score=("score", "max"))
     for (text, item), first, last, score in stretches.itertuples():
@@ -142,7 +155,7 @@ def _retrieved(words: Words, index: InvertedIndex, search: LeakSearch) -> pd.Dat
     latest = position - (position - text_start) % stride
     pairs = latest * terms + known[position]
     passage, term = np.divmod(sorted_distinct(np.append(pairs, pairs[latest > text_start] - stride * terms)), terms)
-    passage, entry, score = retrieve(index, passage, term, ceil(search.min_score * FULL_SCORE)).T
+    passage, entry, score = retrieve(index, passage, term, search.threshold).T
     text = words.bounds.searchsorted(passage, "right") - 1
     return pd.DataFrame({"text": text, "start": passage - words.bounds[text], "entry": entry, "score": score})
 
