@@ -79,6 +79,15 @@ def test_a_span_covers_just_the_encoded_value(text, value, encodings):
     assert covered(text) == [(ASSIGN, value, encodings)]
 
 
+@pytest.mark.parametrize(("width", "gap"), [(64, "\n    "), (76, " \r\n\t"), (40, "\n"), (7, "\n  ")])
+def test_a_key_is_found_at_every_offset_of_indented_or_narrow_base64(width, gap):
+    for offset in range(60):
+        digits = b64encode(b"." * offset + KEY + b"." * 50).decode()
+        block = gap.join(digits[start : start + width] for start in range(0, len(digits), width))
+        found = [(kind, span.replace(gap, ""), names) for kind, span, names in covered(f"é: |{gap}{block}\nnext: 1")]
+        assert found == [(ACCESS, digits[offset * 8 // 6 : ((offset + len(KEY)) * 8 + 5) // 6], ("base64",))]
+
+
 def test_a_plain_secret_beside_escapes_is_reported_once():
     assert covered("a%20b token=abcdef &amp;") == [(ASSIGN, "abcdef", ())]
 

@@ -28,8 +28,12 @@ _UNICODE_ESCAPE = re.compile(
     # ASCII in UTF-16 or UTF-32 is ASCII with zeros in between.
     rb"|\x00"
 )
-# Sixteen characters hold the shortest secret. Long lines may be wrapped, as in mail and key files.
-_BASE64_RUN = re.compile(rb"(?<![\w+/-])(?=[\w+/-]{16})(?:[\w+/-]{60,}+\r?\n)*[\w+/-]++={0,2}")
+# So many characters hold the shortest secret.
+_MIN_BASE64_DIGITS = 16
+# Long lines may be wrapped, as in mail and key files.
+_BASE64_RUN = re.compile(rb"(?<![\w+/-])(?=[\w+/-]{%d})(?:[\w+/-]{60,}+\r?\n)*[\w+/-]++={0,2}" % _MIN_BASE64_DIGITS)
+# Lines of any width and indentation, as in YAML. They may as well be unrelated, so their runs are also read alone.
+_BASE64_BLOCK = re.compile(rb"(?<![\w+/-])[\w+/-]++(?:[ \t]*+\r?\n[ \t]*+[\w+/-]++)++={0,2}")
 _TO_STANDARD_BASE64 = bytes.maketrans(b"-_", b"+/")
 _COMPRESSED_START = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]1AY|\xfd7zXZ\x00")
 _DECOMPRESS_STEP = 256
@@ -116,11 +120,14 @@ def _plain_character(escape: bytes) -> bytes:
 
 def _from_base64(data: bytes) -> Iterator[tuple]:
     """Each run of base64 that is not simply a word, at all four alignments, since other text may cling to its start."""
-    for run in _BASE64_RUN.finditer(data):
+    runs = {run.span(): run for pattern in (_BASE64_RUN, _BASE64_BLOCK) for run in pattern.finditer(data)}
+    for run in runs.values():
         if run[0].isalpha() and (run[0].isupper() or run[0][1:].islower()):
             continue
-        digits = run[0].translate(_TO_STANDARD_BASE64, b"\r\n=")
-        breaks = np.flatnonzero(np.frombuffer(run[0], np.uint8) < 32)
+        digits = run[0].translate(_TO_STANDARD_BASE64, b" \t\r\n=")
+        if len(digits) < _MIN_BASE64_DIGITS:
+            continue
+        breaks = np.flatnonzero(np.frombuffer(run[0], np.uint8) <= ord(" "))
         breaks -= np.arange(len(breaks))
         for skipped in range(4):
             usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
