@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, components, documents, odd_documents, prose
-from tests.support import AS_IF_LARGE, rows_of
+from tests.support import AS_IF_LARGE, executed_plans, rows_of
 from tillhouse.llm.hamming import hamming_roots
 from tillhouse.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
 from tillhouse.runtime.session import settings
@@ -69,6 +69,14 @@ def test_crowded_buckets_and_small_tasks_change_nothing(spark):
     assert_roots_are_exact(spark, sharing_a_half + dense, 3, links_per_task=100)
 
 
+def test_segments_and_their_variants_are_never_broadcast(spark):
+    with executed_plans(spark) as plans:
+        assert_roots_are_exact(spark, [0, 1, 7, 255, 2**40], 3)
+    joins = [plan for plan in plans if "segment#" in plan and "Join" in plan]
+    assert len(joins) == 2
+    assert not any("Broadcast" in plan for plan in joins)
+
+
 def test_groups_equal_brute_force_and_hold_the_planted_copies(spark):
     texts = [prose(seed, 3000) for seed in range(20)]
     texts += [texts[0].replace(".", ".\n")] * 30 + [f"{text} End." for text in texts[:10]]

@@ -59,6 +59,7 @@ def _into_buckets(members: DataFrame, segments: int, step: int) -> DataFrame:
     """Divide each bucket into those of its members that share a segment or a variant of one, with their ``size``.
 
     Variants are made of distinct segments. A variant then has at most two rows, so their join cannot be skewed.
+    Neither join may broadcast: Spark sizes exploded rows by the table they came from, which is many times smaller.
     """
     pieces = F.array(*[_segment(index, segments, step) for index in range(segments)])
     cut = members.select("fingerprint", F.inline(pieces))
@@ -72,7 +73,7 @@ def _into_buckets(members: DataFrame, segments: int, step: int) -> DataFrame:
     )
     zeros = variants.where("hidden = 0").drop("hidden").withColumnRenamed("count", "zeros")
     ones = variants.where("hidden = 1").drop("hidden").withColumnRenamed("count", "ones")
-    one_bit_apart = zeros.join(ones, ["variant", "wildcard", "scope"]).selectExpr(
+    one_bit_apart = zeros.join(ones.hint("merge"), ["variant", "wildcard", "scope"]).selectExpr(
         "explode(array(variant, variant | shiftleft(1L, wildcard))) AS segment",
         "scope",
         "xxhash64(scope, variant, wildcard) AS bucket",
@@ -80,7 +81,8 @@ def _into_buckets(members: DataFrame, segments: int, step: int) -> DataFrame:
     )
     equal = values.where("count > 1").select("segment", "scope", F.xxhash64("scope", "segment"), "count")
     # A segment is in at most one bucket per bit and its own. Adaptive execution splits a frequent segment's rows.
-    return cut.join(materialize(one_bit_apart.union(equal)), ["segment", "scope"]).drop("segment", "scope")
+    buckets = materialize(one_bit_apart.union(equal))
+    return cut.join(buckets.hint("merge"), ["segment", "scope"]).drop("segment", "scope")
 
 
 def _segment(index: int, segments: int, step: int) -> Column:
