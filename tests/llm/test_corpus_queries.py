@@ -78,11 +78,20 @@ def test_checksums_and_fingerprints_are_those_of_the_texts(spark, planted):
 def test_plain_and_decoded_secrets_are_listed(spark, planted):
     folder, ids = planted
     found = {doc_id: row for doc_id, *row in rows_of(queries.secret_findings(spark, folder))}
-    plain = "assign:8:32,hex:8:32"
-    assert found[ids["secret"]] == [1, 0, 1, sha256(plain.encode()).hexdigest(), f"{plain},decoded_assign:42:49"]
+    plain = "assign:2:32,hex:8:32"
+    assert found[ids["secret"]] == [1, 0, 1, sha256(plain.encode()).hexdigest(), f"{plain},decoded_assign:33:49"]
     assert found[ids["null"]] == [0, 0, 0, sha256(b"").hexdigest(), ""]
 
 
+def test_the_span_of_an_assignment_is_its_whole_match(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = f"\N{GRINNING FACE} API_Key' : 'AKIA{'X' * 16}' token=short passwd=made-up"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:34,access:14:34,assign:48:62"
+    expected = [(1, 2, 1, 0, sha256(spans.encode()).hexdigest(), spans)]
+    assert rows_of(queries.secret_findings(spark, str(tmp_path))) == expected
+
+
 def test_leaks_are_the_documents_that_hold_an_item(spark, planted):
     folder, _ = planted
     items = rows_of(queries.read_corpus_table(spark, folder, "benchmark"))
