@@ -5,11 +5,13 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import executed_plans
 from tillhouse.operators import integrity
 from tillhouse.plans.rebuild import BrokenStar, checked_release, rebuild
+from tillhouse.plans.validate import validate
 from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.writing import is_clustered
-from tillhouse.schemas import FACT_SALES, SALES_VALID
+from tillhouse.schemas import FACT_SALES, LINE_FIELDS, SALES_VALID
 
 
 def staged_lines(spark, count, months=1):
@@ -31,6 +33,13 @@ def staged_lines(spark, count, months=1):
     return materialize(lines)
 
 
+def raw_rows(spark, count):
+    """The same lines as text, followed by repeats of the first ten."""
+    texts = [F.col(name).cast("string") for name in LINE_FIELDS]
+    rows = staged_lines(spark, count).select(F.col("load_seq").alias("id"), *texts, "source_file", "loaded_at")
+    return materialize(rows.union(rows.where("id < 10").withColumn("id", F.col("id") + count)).coalesce(1))
+
+
 @pytest.mark.parametrize(("count", "months", "expected"), [(40_000, 2, True), (40_000, 3, False), (800_000, 40, False)])
 def test_rows_are_clustered_if_they_make_few_full_files(spark, count, months, expected):
     day = F.expr(f"add_months(DATE '2020-01-05', int(id % {months}))")
@@ -44,3 +53,9 @@ def test_a_refusal_counts_only_the_constraint_that_is_broken(spark, warehouse):
             draft.replace(FACT_SALES, warehouse.read(FACT_SALES).union(warehouse.read(FACT_SALES)))
     assert (refusal.value.duplicate_keys, refusal.value.orphan_rows) == (30, 0)
     count_orphans.assert_not_called()
+
+
+def test_validation_reads_back_only_the_fields_it_needs(spark, warehouse):
+    with executed_plans(spark) as plans:
+        validate(warehouse, raw_rows(spark, 30))
+    assert "line:struct<invoice_no:string>>" in "".join(plans)
