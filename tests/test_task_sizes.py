@@ -1,11 +1,12 @@
 """Whole rows are sorted and shuffled only where they must be. All sales here are made up for the test."""
 
+import re
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plans
+from tests.support import executed_plans, rows_of
 from tillhouse.operators import integrity
 from tillhouse.plans.rebuild import BrokenStar, checked_release, rebuild
 from tillhouse.plans.validate import validate
@@ -40,6 +41,20 @@ def raw_rows(spark, count):
     return materialize(rows.union(rows.where("id < 10").withColumn("id", F.col("id") + count)).coalesce(1))
 
 
+def sorts_by_month(plans):
+    return re.search(r"sale_month#\d+ ASC", "".join(plans)) is not None
+
+
+@pytest.mark.parametrize("months", [3, 40])
+def test_a_write_to_any_number_of_partitions_plans_no_sort(spark, warehouse, months):
+    lines = staged_lines(spark, 400, months)
+    with executed_plans(spark) as plans:
+        warehouse.append(SALES_VALID, lines, clustered=True)
+    assert not sorts_by_month(plans)
+    assert rows_of(warehouse.read(SALES_VALID)) == rows_of(lines)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 @pytest.mark.parametrize(("count", "months", "expected"), [(40_000, 2, True), (40_000, 3, False), (800_000, 40, False)])
 def test_rows_are_clustered_if_they_make_few_full_files(spark, count, months, expected):
     day = F.expr(f"add_months(DATE '2020-01-05', int(id % {months}))")

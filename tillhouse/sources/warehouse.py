@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from copy import copy
 from datetime import UTC, date, datetime
 from functools import reduce
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import is_among
 from tillhouse.operators.joins import lookup, sieve_of
 from tillhouse.runtime.files import Folder, Note
+from tillhouse.runtime.writing import unsorted_writes
 from tillhouse.schemas import DERIVED_TABLES, LAYERS, LOAD_STEP, SALES_VALID, TABLES, WORK_AREA, Table, ddl
 
 _SIDES = ("a", "b")
@@ -269,7 +270,8 @@ def _write(table: Table, rows: DataFrame, folder: Folder, mode: str, clustered:
         # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
         declared = declared if clustered else declared.hint("rebalance", *levels)
     writer = declared.observe(written, *_figures(table)).write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder.location, mode, levels)
+    with unsorted_writes(rows.sparkSession) if levels else nullcontext():
+        writer.parquet(folder.location, mode, levels)
     return written.get
 
 
