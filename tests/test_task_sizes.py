@@ -12,7 +12,8 @@ from tillhouse.plans.rebuild import BrokenStar, checked_release, rebuild
 from tillhouse.plans.validate import validate
 from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.writing import is_clustered
-from tillhouse.schemas import FACT_SALES, LINE_FIELDS, SALES_VALID
+from tillhouse.schemas import FACT_SALES, LINE_FIELDS, LOAD_STEP, SALES_VALID
+from tillhouse.streaming.runner import read_stream, start
 
 
 def staged_lines(spark, count, months=1):
@@ -74,3 +75,13 @@ def test_validation_reads_back_only_the_fields_it_needs(spark, warehouse):
     with executed_plans(spark) as plans:
         validate(warehouse, raw_rows(spark, 30))
     assert "line:struct<invoice_no:string>>" in "".join(plans)
+
+
+def test_a_stream_tells_the_load_step_without_a_cast_that_fails(spark, warehouse, tmp_path):
+    inbox, steps = warehouse.root / "inbox", []
+    for folder in ("loose", f"{LOAD_STEP}=17/sale_month=2020-01-01"):
+        staged_lines(spark, 2).write.parquet((inbox / folder).location)
+    stream = read_stream(inbox, SALES_VALID)
+    start(stream, lambda rows, _: steps.extend(rows_of(rows, LOAD_STEP)), str(tmp_path / "progress")).awaitTermination()
+    assert steps == [(0,), (0,), (17,), (17,)]
+    assert "try_cast" not in stream._jdf.queryExecution().analyzed().toString()

@@ -33,8 +33,9 @@ def read_stream(folder: Folder, table: Table) -> DataFrame:
     The columns of its folders come with them. A file that lies in no load step's folder is of step 0.
     """
     reader = folder.spark.readStream.schema(ddl(table.columns)).option("recursiveFileLookup", True)
-    step = F.regexp_extract("_metadata.file_path", rf"/{LOAD_STEP}=(\d+)/[^/]+/[^/]+$", 1).try_cast("bigint")
-    levels = {LOAD_STEP: F.coalesce(step, F.lit(0))} if table.in_steps else {}
+    digits = F.regexp_extract(F.substring_index("_metadata.file_path", "/", -3), rf"^{LOAD_STEP}=(\d{{1,18}})/", 1)
+    # The leading zero makes a number of no digits too. A cast that fails would cost an exception for every row.
+    levels = {LOAD_STEP: F.concat(F.lit("0"), digits).cast("bigint")} if table.in_steps else {}
     if table.partition:
         levels[table.partition.column] = F.expr(table.partition.expression)
     return reader.parquet(folder.pattern).withColumns(levels)
