@@ -6,13 +6,14 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plans, rows_of
+from tests.support import executed_plans, logged_events, rows_of
 from tillhouse.operators import integrity
 from tillhouse.plans.rebuild import BrokenStar, checked_release, rebuild
 from tillhouse.plans.validate import validate
 from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.writing import is_clustered
 from tillhouse.schemas import FACT_SALES, LINE_FIELDS, LOAD_STEP, SALES_VALID
+from tillhouse.sources.snapshot import restore
 from tillhouse.streaming.runner import read_stream, start
 
 
@@ -42,6 +43,12 @@ def raw_rows(spark, count):
     return materialize(rows.union(rows.where("id < 10").withColumn("id", F.col("id") + count)).coalesce(1))
 
 
+def shuffled_bytes(spark):
+    return logged_events(
+        spark, "TaskEnd", lambda task: task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+    )
+
+
 def sorts_by_month(plans):
     return re.search(r"sale_month#\d+ ASC", "".join(plans)) is not None
 
@@ -85,3 +92,10 @@ def test_a_stream_tells_the_load_step_without_a_cast_that_fails(spark, warehouse
     start(stream, lambda rows, _: steps.extend(rows_of(rows, LOAD_STEP)), str(tmp_path / "progress")).awaitTermination()
     assert steps == [(0,), (0,), (17,), (17,)]
     assert "try_cast" not in stream._jdf.queryExecution().analyzed().toString()
+
+
+def test_restoring_clustered_rows_does_not_shuffle_them(spark, warehouse, tmp_path):
+    staged_lines(spark, 30_000).write.parquet(str(tmp_path / "sales_valid.parquet"))
+    with shuffled_bytes(spark) as sizes:
+        restore(warehouse, str(tmp_path), SALES_VALID)
+    assert sum(sizes) < warehouse.read(SALES_VALID).count() == 30_000

@@ -14,6 +14,7 @@ from tillhouse.operators import marts, star
 from tillhouse.runtime.files import Folder
 from tillhouse.runtime.parallel import concurrently
 from tillhouse.runtime.scratch import new_location
+from tillhouse.runtime.writing import is_clustered
 from tillhouse.schemas import (
     CUSTOMER_RFM,
     DIM_CUSTOMER,
@@ -95,7 +96,12 @@ def new_landing(spark: SparkSession) -> Landing:
 def restore(warehouse: Warehouse, data_dir: str, *tables: Table, landing: Landing | None = None) -> Warehouse:
     """Copy tables of a snapshot into a new warehouse, and its archived files into a ``landing`` folder."""
     spark = warehouse.spark
-    copies = [partial(warehouse.append, table, read_table(spark, data_dir, table)) for table in tables]
+
+    def copy(table: Table) -> None:
+        rows = read_table(spark, data_dir, table)
+        warehouse.append(table, rows, clustered=is_clustered(table, rows))
+
+    copies = [partial(copy, table) for table in tables]
     if landing:
         copies.append(partial(unpack_files, read_archive(spark, data_dir), landing.folder))
     concurrently(spark, warehouse.create, *copies)
