@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import executed_plans, logged_events, rows_of
 from tillhouse.operators import integrity
+from tillhouse.operators.ordering import first_per_key, first_per_new_key
 from tillhouse.plans.rebuild import BrokenStar, checked_release, rebuild
 from tillhouse.plans.validate import validate
 from tillhouse.runtime.scratch import materialize
@@ -99,3 +100,19 @@ def test_restoring_clustered_rows_does_not_shuffle_them(spark, warehouse, tmp_pa
     with shuffled_bytes(spark) as sizes:
         restore(warehouse, str(tmp_path), SALES_VALID)
     assert sum(sizes) < warehouse.read(SALES_VALID).count() == 30_000
+
+
+def test_first_rows_of_new_keys_equal_a_window_and_a_join(spark):
+    # Nulls do not enter a hash, so the keys (1, null) and (null, 1) collide.
+    keyed = spark.range(3000).selectExpr("id", "nullif(id % 41, 0) AS one", "nullif(id % 59, 0) AS other")
+    known, keys = keyed.where("id % 7 = 0"), ["one", "other"]
+    expected = first_per_key(keyed, keys, "id").join(known, keys, "left_anti")
+    assert rows_of(first_per_new_key(keyed, keys, "id", known)) == rows_of(expected, *keyed.columns)
+
+
+def test_validation_moves_only_contested_lines_whole(spark, warehouse):
+    raw = raw_rows(spark, 30_000)
+    with shuffled_bytes(spark) as sizes:
+        validate(warehouse, raw)
+    assert sum(sizes) < 30 * 30_000
+    assert rows_of(warehouse.read(SALES_VALID), "raw_id") == list(zip(range(30_000)))
