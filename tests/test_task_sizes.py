@@ -1,6 +1,7 @@
 """Whole rows are sorted and shuffled only where they must be. All sales here are made up for the test."""
 
 import re
+from collections import Counter
 from unittest.mock import patch
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import executed_plans, logged_events, rows_of
 from tillhouse.operators import integrity
 from tillhouse.operators.ordering import first_per_key, first_per_new_key
+from tillhouse.operators.ranges import number_chosen
 from tillhouse.plans.rebuild import BrokenStar, checked_release, rebuild
 from tillhouse.plans.validate import validate
 from tillhouse.runtime.scratch import materialize
@@ -116,3 +118,11 @@ def test_validation_moves_only_contested_lines_whole(spark, warehouse):
         validate(warehouse, raw)
     assert sum(sizes) < 30 * 30_000
     assert rows_of(warehouse.read(SALES_VALID), "raw_id") == list(zip(range(30_000)))
+
+
+def test_more_rows_are_numbered_in_more_tasks_not_larger_ones(spark):
+    rows = spark.range(20_000)
+    numbered = number_chosen(rows, rows, "id", "n", start=0, min_rows=10, ample_rows=1000)
+    found = rows_of(numbered.withColumn("task", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(n, n) for n in range(20_000)]
+    assert max(Counter(task for *_, task in found).values()) < 1500

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.runtime.session import MIN_ROWS_PER_TASK, useful_tasks
 
 _SAMPLED_PER_PART = 100
+# A task sorts the whole rows of its range, which should fit its memory without spilling.
+_ROWS_PER_RANGE = 300_000
 
 
 def even_cuts(frame: DataFrame, size: int, number: Column | str, parts: int) -> list[int]:
@@ -36,18 +38,19 @@ def number_chosen(
     start: int = 1,
     size: int | None = None,
     min_rows: int = MIN_ROWS_PER_TASK,
+    ample_rows: int = _ROWS_PER_RANGE,
 ) -> DataFrame:
     """Keep the rows whose unique ``order`` is listed, once, in ``chosen``, and number them from ``start`` along it.
 
     The choice can thus be made on a few narrow columns, and whole rows are shuffled only once: to the task of
     their range, which both picks and numbers them. The chosen values alone tell where each range starts.
-    Pass the rows' ``size`` if it is known.
+    Beyond ``ample_rows`` for each core, more rows make more ranges, not larger ones. Pass their ``size`` if known.
     """
     size = rows.count() if size is None else size
     if size <= min_rows:
         number = F.row_number().over(Window.orderBy(order)).cast("long") + (start - 1)
         return rows.join(F.broadcast(chosen), order, "left_semi").coalesce(1).select(number.alias(name), *rows.columns)
-    cuts = even_cuts(rows, size, order, useful_tasks(rows.sparkSession, size, min_rows))
+    cuts = even_cuts(rows, size, order, useful_tasks(rows.sparkSession, size, min_rows, ample_rows))
 
     candidates, picks = _with_range(rows, order, cuts), _with_range(chosen.select(order), order, cuts)
     left, right = (side.repartitionById(len(cuts) + 1, "_range") for side in (candidates, picks))

@@ -51,13 +51,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def useful_tasks(spark: SparkSession, rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
+def useful_tasks(
+    spark: SparkSession, rows: int, min_rows: int = MIN_ROWS_PER_TASK, ample_rows: int = _AMPLE_ROWS_PER_TASK
+) -> int:
     """Into how many parts to shuffle rows where Spark cannot adapt that itself.
 
-    Every core gets a part, within Spark's setting, if parts keep ``min_rows``. Beyond that, the rows decide.
+    Every core gets a part, within Spark's setting, if parts keep ``min_rows``. Beyond that, ``ample_rows`` make one.
     """
     busy = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark), rows // min_rows)
-    return max(busy, min(rows // _AMPLE_ROWS_PER_TASK, _MAX_TASKS), 2)
+    return max(busy, min(rows // ample_rows, _MAX_TASKS), 2)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
