@@ -126,3 +126,10 @@ def test_more_rows_are_numbered_in_more_tasks_not_larger_ones(spark):
     found = rows_of(numbered.withColumn("task", F.spark_partition_id()))
     assert [row[:2] for row in found] == [(n, n) for n in range(20_000)]
     assert max(Counter(task for *_, task in found).values()) < 1500
+
+
+def test_a_rebuild_does_not_sort_the_fact_again_to_write_it(spark, warehouse):
+    with executed_plans(spark) as plans:
+        rebuild(warehouse, staged_lines(spark, 30, months=3))
+    assert not sorts_by_month(plans)
+    assert rows_of(warehouse.read(FACT_SALES), "id", "load_seq") == list(enumerate(range(30), 1))
