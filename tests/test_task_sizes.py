@@ -11,12 +11,14 @@ from tests.support import executed_plans, logged_events, rows_of
 from tillhouse.operators import integrity
 from tillhouse.operators.ordering import first_per_key, first_per_new_key
 from tillhouse.operators.ranges import number_chosen
+from tillhouse.plans.erasure import erase
 from tillhouse.plans.rebuild import BrokenStar, checked_release, rebuild
 from tillhouse.plans.validate import validate
 from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.writing import is_clustered
 from tillhouse.schemas import FACT_SALES, LINE_FIELDS, LOAD_STEP, SALES_VALID
 from tillhouse.sources.snapshot import restore
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import read_stream, start
 
 
@@ -133,3 +135,13 @@ def test_a_rebuild_does_not_sort_the_fact_again_to_write_it(spark, warehouse):
         rebuild(warehouse, staged_lines(spark, 30, months=3))
     assert not sorts_by_month(plans)
     assert rows_of(warehouse.read(FACT_SALES), "id", "load_seq") == list(enumerate(range(30), 1))
+
+
+def test_erasure_does_not_regroup_clustered_lines(spark, warehouse, tmp_path):
+    warehouse.append(SALES_VALID, staged_lines(spark, 20_000))
+    successor = Warehouse(spark, str(tmp_path / "successor"))
+    with executed_plans(spark) as plans:
+        erase(warehouse, spark.range(1).toDF("customer_id"), successor)
+    (copying,) = [plan for plan in plans if re.search(r"Arguments: \S*/successor/staging/sales_valid/", plan)]
+    assert "REBALANCE" not in copying
+    assert successor.read(SALES_VALID).count() == 18_000

@@ -18,6 +18,7 @@ from tillhouse.plans.rebuild import rebuild, stored_totals
 from tillhouse.plans.validate import staged_files
 from tillhouse.runtime.parallel import concurrently
 from tillhouse.runtime.scratch import materialize, materialize_tidily
+from tillhouse.runtime.writing import is_clustered
 from tillhouse.schemas import (
     DERIVED_TABLES,
     INGESTION_LOG,
@@ -51,11 +52,12 @@ def _erase(warehouse: Warehouse, requests: DataFrame, successor: Warehouse) -> D
 
     def carry_over(table: Table) -> None:
         rows, customer = warehouse.read(table), F.col("customer_id")
+        clustered = is_clustered(table, rows)
         if "customer_id" in table.columns:
             number = truncate(parse_number(customer)) if table.columns["customer_id"] == "string" else customer
             named = rows.withColumn("customer", number)
             rows = lookup(named, erased, ["customer"], "left_anti", spread_by=table.sequence)
-        successor.append(table, rows, up_to=warehouse.highest(table))
+        successor.append(table, rows, clustered=clustered, up_to=warehouse.highest(table))
 
     concurrently(warehouse.spark, *[partial(carry_over, table) for table in _LEDGERS])
     successor.replace(STAGED_FILES, staged_files(warehouse))
