@@ -145,3 +145,12 @@ def test_erasure_does_not_regroup_clustered_lines(spark, warehouse, tmp_path):
     (copying,) = [plan for plan in plans if re.search(r"Arguments: \S*/successor/staging/sales_valid/", plan)]
     assert "REBALANCE" not in copying
     assert successor.read(SALES_VALID).count() == 18_000
+
+
+def test_withdrawing_a_file_does_not_sort_its_neighbours(spark, warehouse):
+    lines = staged_lines(spark, 30, months=3)
+    warehouse.append(SALES_VALID, lines)
+    with executed_plans(spark) as plans:
+        warehouse.supersede(SALES_VALID, spark.sql("SELECT '0.csv' AS source_file"), F.lit(True))
+    assert not sorts_by_month(plans)
+    assert rows_of(warehouse.read(SALES_VALID)) == rows_of(lines.where("source_file = '1.csv'"))
