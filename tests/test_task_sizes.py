@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tests.support import executed_plans, logged_events, rows_of
 from tillhouse.operators import integrity
 from tillhouse.operators.ordering import first_per_key, first_per_new_key
+from tillhouse.operators.quality import classify
 from tillhouse.operators.ranges import number_chosen
+from tillhouse.operators.staging import new_lines
 from tillhouse.plans.erasure import erase
 from tillhouse.plans.rebuild import BrokenStar, checked_release, rebuild
 from tillhouse.plans.validate import validate
@@ -154,3 +156,11 @@ def test_withdrawing_a_file_does_not_sort_its_neighbours(spark, warehouse):
         warehouse.supersede(SALES_VALID, spark.sql("SELECT '0.csv' AS source_file"), F.lit(True))
     assert not sorts_by_month(plans)
     assert rows_of(warehouse.read(SALES_VALID)) == rows_of(lines.where("source_file = '1.csv'"))
+
+
+def test_new_lines_are_found_without_shuffling_all_of_them(spark):
+    raw, staged = raw_rows(spark, 30_000), staged_lines(spark, 5)
+    with shuffled_bytes(spark) as sizes:
+        added = materialize(new_lines(classify(raw), staged))
+    assert sum(sizes) < 30 * 30_000
+    assert rows_of(added, "raw_id") == list(zip(range(5, 30_000)))

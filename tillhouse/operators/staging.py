@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import line_revenue, to_money, truncate
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import first_per_key
+from tillhouse.operators.ordering import first_per_new_key
 from tillhouse.operators.quality import valid_rows
+from tillhouse.runtime.scratch import materialize
 from tillhouse.schemas import SALES_VALID
 
 # Columns that staging requires but a valid row can still lack, and those whose number can overflow.
@@ -69,15 +70,12 @@ def storable_lines(classified: DataFrame) -> DataFrame:
     return typed_lines(classified).dropna(subset=REQUIRED)
 
 
-def first_lines(classified: DataFrame) -> DataFrame:
-    """The first storable line per invoice, product and time. Repeats are dropped, not summed."""
-    return first_per_key(storable_lines(classified), SALES_VALID.key, "raw_id")
-
-
 def new_lines(classified: DataFrame, staged: DataFrame) -> DataFrame:
-    """The lines that a batch adds to staging, where a stored line always wins."""
-    lines = first_lines(classified)
-    return lines.join(staged, list(SALES_VALID.key), "left_anti").select(*lines.columns)
+    """The lines that a batch adds to staging: the first storable one per invoice, product and time.
+
+    Repeats are dropped, not summed, and a stored line always wins.
+    """
+    return first_per_new_key(materialize(storable_lines(classified)), SALES_VALID.key, "raw_id", staged)
 
 
 def continue_load_order(lines: DataFrame, last_load_seq: int | None, first_raw_id: int) -> DataFrame:
