@@ -164,3 +164,9 @@ def test_new_lines_are_found_without_shuffling_all_of_them(spark):
         added = materialize(new_lines(classify(raw), staged))
     assert sum(sizes) < 30 * 30_000
     assert rows_of(added, "raw_id") == list(zip(range(5, 30_000)))
+
+
+def test_fact_keys_are_shuffled_before_they_are_counted(spark, warehouse):
+    with executed_plans(spark) as plans:
+        rebuild(warehouse, staged_lines(spark, 30))
+    assert re.search(r"hashpartitioning\(invoice_no.*REPARTITION_BY_COL", "".join(plans))
