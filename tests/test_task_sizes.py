@@ -7,14 +7,14 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plans, logged_events, rows_of
-from tillhouse.operators import integrity
+from tests.support import executed_plans, logged_events, physical_plan, rows_of
+from tillhouse.operators import integrity, star
 from tillhouse.operators.ordering import first_per_key, first_per_new_key
 from tillhouse.operators.quality import classify
 from tillhouse.operators.ranges import number_chosen
 from tillhouse.operators.staging import new_lines
 from tillhouse.plans.erasure import erase
-from tillhouse.plans.rebuild import BrokenStar, checked_release, rebuild
+from tillhouse.plans.rebuild import BrokenStar, check_star, checked_release, rebuild
 from tillhouse.plans.validate import validate
 from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.writing import is_clustered
@@ -56,6 +56,10 @@ def shuffled_bytes(spark):
     )
 
 
+def fact_key_tasks(plans):
+    return {int(tasks) for tasks in re.findall(r"hashpartitioning\(invoice_no[^)]*, (\d+)\)", "".join(plans))}
+
+
 def sorts_by_month(plans):
     return re.search(r"sale_month#\d+ ASC", "".join(plans)) is not None
 
@@ -170,3 +174,27 @@ def test_fact_keys_are_shuffled_before_they_are_counted(spark, warehouse):
     with executed_plans(spark) as plans:
         rebuild(warehouse, staged_lines(spark, 30))
     assert re.search(r"hashpartitioning\(invoice_no.*REPARTITION_BY_COL", "".join(plans))
+
+
+def test_fact_keys_are_shuffled_before_their_first_lines_are_chosen(spark):
+    lines = staged_lines(spark, 30_000)
+    repeats = lines.where("load_seq % 7 = 0").withColumn("load_seq", F.col("load_seq") + 30_000)
+    fact = star.fact_sales(lines.union(repeats), star.fact_lines(lines.where("load_seq < 5")), first_id=6)
+    assert not re.search(r"Exchange hashpartitioning\(invoice_no.*\n.*Aggregate", physical_plan(fact))
+    assert rows_of(fact, "id", "load_seq") == list(enumerate(range(5, 30_000), 6))
+
+
+@pytest.mark.parametrize(("size", "tasks"), [(5_000_000, 10), (15_000_000, 30)])
+def test_first_lines_of_more_keys_are_chosen_in_more_tasks(spark, size, tasks):
+    lines = spark.range(size).toDF("load_seq").crossJoin(staged_lines(spark, 1).drop("load_seq"))
+    assert fact_key_tasks([physical_plan(star.fact_sales(lines))]) == {tasks}
+
+
+def test_the_keys_of_a_larger_fact_are_checked_in_more_tasks(spark, warehouse):
+    rebuild(warehouse, staged_lines(spark, 30))
+    warehouse.replace(FACT_SALES, warehouse.read(FACT_SALES).union(warehouse.read(FACT_SALES).where("id < 4")))
+    with patch.object(Warehouse, "released_rows", return_value=10_000_000), executed_plans(spark) as plans:
+        with pytest.raises(BrokenStar) as refusal:
+            check_star(warehouse)
+    assert fact_key_tasks(plans) == {20}
+    assert refusal.value.duplicate_keys == 3
